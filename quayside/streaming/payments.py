@@ -1,0 +1,100 @@
+"""Streams on the payments topic."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from quayside.endpoints import HASH_COLUMN, ORDERS, PAYMENTS
+from quayside.functions.records import nothing_more, whole_row
+from quayside.operators.frames import decimals_as_doubles
+from quayside.operators.messages import MESSAGE_ID, parse_messages, valid_records
+from quayside.sinks.versions import ROWS, Transaction, VersionedFolder
+from quayside.sources.dataset import Dataset
+from quayside.streaming.runtime import Batch, replay_messages, start_appending, start_batches
+from quayside.workspace import new_folder
+
+PAYMENT_MAY_LEAD = "INTERVAL 10 MINUTES"
+PAYMENT_MAY_FOLLOW = "INTERVAL 24 HOURS"
+MATCH_SALTS = 4
+
+MATCH_SCHEMA = """order_partition INT, order_offset BIGINT, payment_partition INT, payment_offset BIGINT,
+    order_id STRING, order_time TIMESTAMP_NTZ, payment_time TIMESTAMP_NTZ, payment_sequential INT,
+    payment_value DOUBLE"""
+
+
+def start_new_payments(
+    messages: DataFrame, stored: DataFrame, feed: VersionedFolder, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Appends each version of a payment to the feed once, unless a stored row has its fingerprint.
+
+    Repeats are removed by an aggregate, which unlike ``dropDuplicates`` also works before the shuffle. A
+    batch has one ``current_timestamp``, so a version is new as long as it has been seen at only one.
+    """
+    versions = (
+        valid_records(parse_messages(messages, [PAYMENTS], whole_row))
+        .selectExpr("*", "current_timestamp() AS seen_at")
+        .groupBy(*PAYMENTS.data_columns)
+        .agg(
+            F.expr(f"min({HASH_COLUMN}) AS {HASH_COLUMN}"),
+            F.expr("min(seen_at) = max(seen_at) AS is_new"),
+        )
+        .where("is_new")
+        .drop("is_new")
+    )
+
+    def handle(batch: Batch) -> None:
+        def pass_on(transaction: Transaction) -> None:
+            transaction.append(ROWS, batch.rows.join(stored, HASH_COLUMN, "left_anti").select(*PAYMENTS.columns))
+
+        batch.commit(feed, pass_on)
+
+    return start_batches(versions, handle, checkpoint, every)
+
+
+def stream_new_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Passes on every payment version from the topic that staging does not know, and returns them."""
+    data, output = Dataset(spark, data_dir), output or new_folder(spark, "new-payments")
+    messages, feed = replay_messages(data, output), VersionedFolder(spark, f"{output}/new_payments")
+    start_new_payments(messages, data.staged(PAYMENTS), feed, f"{output}/checkpoints/new_payments").awaitTermination()
+    return decimals_as_doubles(feed.read())
+
+
+def start_payment_match(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Appends each pair of an order message and a timely payment message to ``<output>/matches``.
+
+    The join has no watermark, so no pair is lost to a late row. Besides the order id it is keyed by the
+    payment's day and a salt, with the order repeated under each, which spreads a hot order id's state.
+    """
+    first, last = f"order_time - {PAYMENT_MAY_LEAD}", f"order_time + {PAYMENT_MAY_FOLLOW}"
+    orders = (
+        valid_records(parse_messages(messages, [ORDERS], nothing_more))
+        .dropDuplicates(list(MESSAGE_ID))
+        .selectExpr(
+            "partition_no AS order_partition", "msg_offset AS order_offset", "key_id AS order_id", "msg_time AS order_time"
+        )
+        .selectExpr("*", f"explode(sequence(unix_date(date({first})), unix_date(date({last})))) AS day")
+        .selectExpr("*", f"explode(sequence(0, {MATCH_SALTS - 1})) AS salt")
+    )
+    payments = (
+        valid_records(parse_messages(messages, [PAYMENTS], whole_row))
+        .dropDuplicates(list(MESSAGE_ID))
+        .selectExpr(
+            "partition_no AS payment_partition",
+            "msg_offset AS payment_offset",
+            "order_id",
+            "msg_time AS payment_time",
+            "payment_sequential",
+            "double(payment_value) AS payment_value",
+            "unix_date(date(msg_time)) AS day",
+            f"pmod(hash(partition_no, msg_offset), {MATCH_SALTS}) AS salt",
+        )
+    )
+    pairs = orders.join(payments, ["order_id", "day", "salt"]).where(f"payment_time >= {first} AND payment_time <= {last}")
+    return start_appending(pairs.drop("day", "salt"), f"{output}/matches", f"{output}/checkpoints/matches", every)
+
+
+def stream_order_payment_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pairs order messages with their payment messages from ten minutes before to a day after."""
+    output = output or new_folder(spark, "payment-matches")
+    start_payment_match(replay_messages(Dataset(spark, data_dir), output), output).awaitTermination()
+    return spark.read.schema(MATCH_SCHEMA).parquet(f"{output}/matches")
