@@ -41,15 +41,16 @@ def _parse(text: str, schema: str) -> str:
     """The document with tokens for values, or null unless it is strict JSON of the schema's shape.
 
     ``from_json`` ignores whatever follows a complete value. The document is therefore wrapped in an
-    array with a bare null behind it. All its own nulls are marked, so only the wrapper's can be the
-    second element, and it is so exactly if nothing lies in between.
+    array, between two bare nulls. All its own nulls are marked, so it cannot forge these, and they come
+    out first and third only if exactly one value lies between them.
     """
     marked = f"""regexp_replace({text}, r'{_NEXT_TO_MARK}', '$1"|$2|$3"')"""
-    wrapped = f"""concat('{{"doc":[', {marked}, ',null]}}')"""
+    wrapped = f"""concat('{{"doc":[null,', {marked}, ',null]}}')"""
+    is_enclosed = "size(parsed.doc) = 3 AND parsed.doc[0] IS NULL AND parsed.doc[2] IS NULL"
     return let(
         "parsed",
         f"from_json({wrapped}, {literal(f'doc ARRAY<{schema}>, corrupt STRING')}, {_STRICT})",
-        "if(parsed.corrupt IS NULL AND size(parsed.doc) = 2 AND parsed.doc[1] IS NULL, parsed.doc[0], NULL)",
+        f"if(parsed.corrupt IS NULL AND {is_enclosed}, parsed.doc[1], NULL)",
     )
 
 

@@ -1,4 +1,4 @@
-"""Numbers: the canonical text of doubles, on which fingerprints depend, and exact sums."""
+"""The canonical text of floating-point numbers, on which fingerprints depend."""
 
 from quayside.functions.sql import array, first_of, let
 
@@ -34,8 +34,3 @@ def _shortest_with_exponent(x: str) -> str:
         abs({x}) >= 1e16 AND abs({x}) < 9.22337203685e18,
         concat({with_point}, 'e+', length(string(bigint(abs({x})))) - 1),
         filter({printed}, {reads_back})[0])"""
-
-
-def exact_total(amount: str) -> str:
-    """An aggregate: the decimal sum as a double. Nulls add nothing, and an empty sum is 0."""
-    return f"double(coalesce(sum({amount}), 0))"

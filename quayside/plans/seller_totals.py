@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.endpoints import ORDER_ITEMS
+from quayside.functions.totals import as_total, sum_totals, total_as
 from quayside.operators.frames import union_all
 from quayside.plans.load import load
 from quayside.sinks.staging import StagingTable
@@ -13,7 +14,8 @@ from quayside.workspace import new_folder
 
 
 def _contributions(items: DataFrame, sign: str) -> DataFrame:
-    return items.where("seller_id IS NOT NULL").selectExpr("seller_id", f"{sign}1L AS items", f"{sign}price AS revenue")
+    revenue = as_total(f"{sign}price")
+    return items.where("seller_id IS NOT NULL").selectExpr("seller_id", f"{sign}1L AS items", f"{revenue} AS total")
 
 
 def refresh_totals(totals: VersionedFolder, items: StagingTable) -> None:
@@ -33,10 +35,10 @@ def refresh_totals(totals: VersionedFolder, items: StagingTable) -> None:
             terms = [_contributions(items.read(now), "+")]
         else:
             old, new = (items.rows_for(changed, version) for version in (then, now))
-            terms = [totals.read(), _contributions(old, "-"), _contributions(new, "+")]
+            terms = [totals.read().drop("revenue"), _contributions(old, "-"), _contributions(new, "+")]
         summed = union_all(terms).groupBy("seller_id")
-        summed = summed.agg(F.expr("sum(items) AS items"), F.expr("coalesce(sum(revenue), 0) AS revenue"))
-        transaction.replace(ROWS, summed.where("items > 0"))
+        summed = summed.agg(F.expr("sum(items) AS items"), F.expr(f"{sum_totals('total')} AS total"))
+        transaction.replace(ROWS, summed.where("items > 0").selectExpr("*", f"{total_as('total', 'DOUBLE')} AS revenue"))
         transaction.draft.marks["items_version"] = now.number
 
 
@@ -52,7 +54,7 @@ def refresh_seller_totals(spark: SparkSession, data_dir: str, output: str | None
     return before.join(after, "seller_id", "full").selectExpr(
         "seller_id",
         "coalesce(before.items, 0) AS items_before",
-        "double(coalesce(before.revenue, 0)) AS revenue_before",
+        "coalesce(before.revenue, 0) AS revenue_before",
         "coalesce(after.items, 0) AS items_after",
-        "double(coalesce(after.revenue, 0)) AS revenue_after",
+        "coalesce(after.revenue, 0) AS revenue_after",
     )

@@ -7,7 +7,8 @@ from quayside.concurrency import run_concurrently
 from quayside.endpoints import FEEDBACK, LOAD_TIME_COLUMN, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Endpoint
 from quayside.functions.dates import month_text
 from quayside.functions.sql import literal
-from quayside.operators.frames import decimals_as_doubles, union_all
+from quayside.functions.totals import exact_sum
+from quayside.operators.frames import union_all
 from quayside.sinks.outputs import append_missing, replace_table
 from quayside.sources.dataset import Dataset
 from quayside.workspace import new_folder
@@ -63,14 +64,14 @@ def order_facts(spark: SparkSession, data_dir: str, output: str | None = None) -
         .agg(
             F.expr("count(1) AS items"),
             F.expr("count(DISTINCT seller_id) AS sellers"),
-            F.expr("sum(price) AS goods_value"),
-            F.expr("sum(freight_value) AS freight_value"),
+            F.expr(f"{exact_sum('price')} AS goods_value"),
+            F.expr(f"{exact_sum('freight_value')} AS freight_value"),
         )
     )
     payments = (
         data.staged(PAYMENTS)
         .groupBy("order_id")
-        .agg(F.expr("count(1) AS payments"), F.expr("sum(payment_value) AS paid_value"))
+        .agg(F.expr("count(1) AS payments"), F.expr(f"{exact_sum('payment_value')} AS paid_value"))
     )
     latest_rating = F.expr("max(struct(feedback_date, feedback_id, rating)).rating AS rating")
     ratings = data.staged(FEEDBACK).groupBy("order_id").agg(latest_rating)
@@ -90,4 +91,4 @@ def order_facts(spark: SparkSession, data_dir: str, output: str | None = None) -
         )
     )
     table = replace_table(facts, output or new_folder(spark, "order-facts"), partition_by=["order_month"])
-    return decimals_as_doubles(table.drop("order_month"))
+    return table.drop("order_month")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quayside.endpoints import ORDER_ITEMS, ORDERS, PAYMENTS
 from quayside.functions.dates import month_text
-from quayside.functions.numbers import exact_total
 from quayside.functions.text import folded
+from quayside.functions.totals import exact_sum
 from quayside.sources.dataset import Dataset
 
 
@@ -21,20 +21,20 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "false AS is_payment", "explode(array(price, freight_value)) AS amount"
     )
     ledger = charges.union(data.staged(PAYMENTS).selectExpr("order_id", "true", "payment_value"))
-    signed = "if(is_payment, amount, -amount)"
+    difference = exact_sum("if(is_payment, amount, -amount)")
     finding = f"""CASE
         WHEN NOT bool_or(is_payment) THEN 'no_payment'
         WHEN bool_and(is_payment) THEN 'no_items'
-        WHEN sum({signed}) < 0 THEN 'underpaid'
-        WHEN sum({signed}) > 0 THEN 'overpaid'
+        WHEN {difference} < 0 THEN 'underpaid'
+        WHEN {difference} > 0 THEN 'overpaid'
     END"""
     return (
         ledger.groupBy("order_id")
         .agg(
             F.expr(f"{finding} AS finding"),
-            F.expr(f"{exact_total('if(is_payment, NULL, amount)')} AS billed"),
-            F.expr(f"{exact_total('if(is_payment, amount, NULL)')} AS paid"),
-            F.expr(f"{exact_total(signed)} AS difference"),
+            F.expr(f"{exact_sum('if(is_payment, NULL, amount)')} AS billed"),
+            F.expr(f"{exact_sum('if(is_payment, amount, NULL)')} AS paid"),
+            F.expr(f"{difference} AS difference"),
         )
         .where("finding IS NOT NULL")
     )
@@ -55,7 +55,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(
             F.expr("count(1) AS payments"),
-            F.expr(f"{exact_total('payment_value')} AS total_value"),
+            F.expr(f"{exact_sum('payment_value')} AS total_value"),
             F.expr("avg(payment_installments) FILTER (WHERE payment_installments >= 1) AS avg_installments"),
         )
         .selectExpr(

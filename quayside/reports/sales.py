@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
 from quayside.functions.dates import month_text
-from quayside.functions.numbers import exact_total
+from quayside.functions.totals import as_total, exact_sum, sum_totals, total_as
 from quayside.operators.frames import lookup
 from quayside.operators.pairs import repeated_pairs
 from quayside.operators.windows import SlicedWindow, running_sum
@@ -39,8 +39,8 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'month' ELSE 'total' END AS grain"),
             F.expr("count(order_id) AS units"),
             F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr(f"{exact_total('price')} AS revenue"),
-            F.expr(f"{exact_total('freight_value')} AS freight"),
+            F.expr(f"{exact_sum('price')} AS revenue"),
+            F.expr(f"{exact_sum('freight_value')} AS freight"),
         )
         .where("units > 0 OR grain = 'total'")
         .selectExpr(
@@ -67,7 +67,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = (
         data.staged(ORDER_ITEMS)
         .groupBy("seller_id", "order_id")
-        .agg(F.expr("count(1) AS items"), F.expr("sum(price) AS revenue"))
+        .agg(F.expr("count(1) AS items"), F.expr(f"{sum_totals(as_total('price'))} AS sold"))
     )
     totals = (
         lookup(sales, reviews, ["order_id"])
@@ -75,20 +75,28 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("sum(items) AS items"),
             F.expr("count(1) AS order_count"),
-            F.expr("sum(revenue) AS revenue"),
+            F.expr(f"{sum_totals('sold')} AS sold"),
             F.expr("sum(reviews) AS reviews"),
             F.expr("sum(stars) / sum(reviews) AS avg_rating"),
         )
     )
-    zero_filled = [f"coalesce({name}, 0) AS {name}" for name in ("items", "order_count", "revenue", "reviews")]
     sellers = data.staged(SELLERS).join(totals, "seller_id", "left")
-    sellers = materialize(sellers.selectExpr("seller_id", "seller_state", *zero_filled, "avg_rating"), "seller-totals")
-    return _rank_within_state(sellers).withColumn("revenue", F.expr("double(revenue)"))
+    sellers = sellers.selectExpr(
+        "seller_id",
+        "seller_state",
+        "coalesce(items, 0) AS items",
+        "coalesce(order_count, 0) AS order_count",
+        f"{total_as('sold', 'DOUBLE')} AS revenue",
+        "coalesce(reviews, 0) AS reviews",
+        "avg_rating",
+        f"{total_as('sold', 'DECIMAL(38, 18)')} AS exact_revenue",
+    )
+    return _rank_within_state(materialize(sellers, "seller-totals")).drop("exact_revenue")
 
 
 def _rank_within_state(sellers: DataFrame) -> DataFrame:
     """Ranks the distinct revenues instead of the sellers, so that neither a big state nor a big tie is one task."""
-    placed = sellers.selectExpr("*", "-revenue AS descending")
+    placed = sellers.selectExpr("*", "struct(-revenue, -exact_revenue) AS descending")
     levels = placed.groupBy("seller_state", "descending").agg(F.expr("count(1) AS ties"))
     window = SlicedWindow(placed, ["seller_state"], ["descending"])
     # Inside a struct, a null state equals a null state.
@@ -109,7 +117,7 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("count(1) AS units"),
             F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr(f"{exact_total('price')} AS revenue"),
+            F.expr(f"{exact_sum('price')} AS revenue"),
         )
         .join(data.staged(PRODUCTS).selectExpr("product_id", _CATEGORY), "product_id")
         .selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.endpoints import LOAD_TIME_COLUMN, ORDER_ITEMS, SELLERS
-from quayside.functions.numbers import exact_total
+from quayside.functions.totals import exact_sum
 from quayside.sinks.staging import StagingTable
 from quayside.sinks.versions import Transaction
 from quayside.sources.dataset import Dataset
@@ -24,7 +24,7 @@ def _sales(items: DataFrame) -> DataFrame:
         .groupBy("seller_id")
         .agg(
             F.expr("count(1) AS items"),
-            F.expr(f"{exact_total('price')} AS revenue"),
+            F.expr(f"{exact_sum('price')} AS revenue"),
             F.expr(f"max({LOAD_TIME_COLUMN}) AS last_msg_time"),
         )
     )
