@@ -38,6 +38,11 @@ def timestamp_text(timestamp: str) -> str:
     return f"substring_index(string({timestamp}), '.', 1)"
 
 
+def us_minute_text(timestamp: str) -> str:
+    """``MM/DD/YYYY HH:MM``, with seconds cut off."""
+    return rf"regexp_replace(string({timestamp}), r'(\d+)-(\d+)-(\d+) (\d+:\d+).*', '$2/$3/$1 $4')"
+
+
 def month_text(timestamp: str) -> str:
     """``YYYY-MM``."""
     return f"substring_index(string(date({timestamp})), '-', 2)"

@@ -7,7 +7,7 @@ In every method ``sent`` is a struct of JSON ``kind`` and ``text`` (see ``json_v
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from quayside.functions.dates import parse_timestamp, timestamp_text
+from quayside.functions.dates import parse_timestamp, timestamp_text, us_minute_text
 from quayside.functions.numbers import double_text
 from quayside.functions.sql import first_of, one_of
 
@@ -56,6 +56,10 @@ class FieldType(ABC):
         """The hashed text as far as a stored value still tells it."""
         return f"string({value})"
 
+    def to_send(self, value: str) -> str:
+        """A stored value in a form that ``read`` takes again."""
+        return value
+
     def conversions(self, sent: str, value: str) -> dict[str, str]:
         """The ways in which a valid value may be altered on its way in, each with its condition."""
         return {}
@@ -161,6 +165,9 @@ class Timestamp(FieldType):
     def stored_text(self, value: str) -> str:
         return timestamp_text(value)
 
+    def to_send(self, value: str) -> str:
+        return timestamp_text(value) if "iso" in self.forms else us_minute_text(value)
+
 
 def _is_blank(sent: str) -> str:
     """Whether the value says "no date": missing, an empty string, zero or false."""

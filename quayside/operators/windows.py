@@ -99,7 +99,7 @@ class SlicedWindow:
         """The rows with the given columns added. They need not be the rows that were sampled."""
         if not self.is_sliced:
             return rows.selectExpr("*", *self._results(columns, self._keys, carried=False))
-        sliced = self._assign_slices(rows)
+        sliced = self.with_slices(rows)
         return sliced.join(self._carries(sliced, columns), ["_group", "_slice"], "left").selectExpr(
             *rows.columns, *self._results(columns, [*self._keys, "_slice"], carried=True)
         )
@@ -124,7 +124,7 @@ class SlicedWindow:
         cuts = materialize(cuts, "window-cuts")
         return None if cuts.isEmpty() else cuts
 
-    def _assign_slices(self, rows: DataFrame) -> DataFrame:
+    def with_slices(self, rows: DataFrame) -> DataFrame:
         """Adds ``_slice``, the number of cuts at or before the row, by binary search; null in uncut groups."""
         steps = ", ".join(str(2**power) for power in reversed(range(self._max_cuts.bit_length())))
         search = f"""aggregate(

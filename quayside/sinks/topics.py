@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame
 
 from quayside.endpoints import Endpoint
-from quayside.functions.dates import timestamp_text, utc_time
+from quayside.functions.dates import utc_time
 from quayside.functions.sql import literal, struct
 
-RECORD_SCHEMA = "topic STRING, key BINARY, value BINARY"
-
 
 def as_json_records(rows: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Staging rows as unkeyed JSON records for the endpoint's topic, in the shape Spark's Kafka sink takes.
 
     Fields carry the names the API uses, nulls are explicit, and audit columns are left out.
     """
-    fields = {
-        field.sent_name: timestamp_text(field.column) if field.type.sql_type == "timestamp_ntz" else field.column
-        for field in endpoint.fields
-    }
+    fields = {field.sent_name: field.type.to_send(field.column) for field in endpoint.fields}
     return rows.selectExpr(
         f"{literal(endpoint.name)} AS topic",
         "binary(NULL) AS key",

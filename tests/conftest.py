@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from quayside.files import Location
 from tests.support.made_up import write_dataset, write_hostile_dataset
 
 
@@ -41,3 +42,23 @@ def empty(tmp_path_factory):
 def dataset(request):
     """The folder of each dataset in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Makes a job stop just before, or just after, its next commits whose path contains the given text."""
+    create = Location.create_atomically
+
+    def arm(path_part, times=1, after=False):
+        stops = iter([True] * times)
+
+        def create_or_stop(self, text):
+            must_stop = path_part in self.path and next(stops, False)
+            if after or not must_stop:
+                create(self, text)
+            if must_stop:
+                raise OSError("stopped for the test")
+
+        monkeypatch.setattr(Location, "create_atomically", create_or_stop)
+
+    return arm

@@ -61,9 +61,11 @@ def write_dataset(folder, **tables):
 
 
 def land(folder, table, rows):
-    """Adds one more file to a landing folder."""
+    """Adds one more file to a landing folder. It is hidden from readers until it is complete."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), f"{folder}/{len(list(Path(folder).iterdir())):04d}.parquet")
+    name = f"{len(list(Path(folder).iterdir())):04d}.parquet"
+    pq.write_table(arrow_table(table, rows), Path(folder, f".{name}"))
+    Path(folder, f".{name}").rename(Path(folder, name))
 
 
 def response(response_id, endpoint, records, minute=None, status=200):
