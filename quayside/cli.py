@@ -108,6 +108,13 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
         table.compact()
 
 
+def unused_folders(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the data folders that the latest versions do not need. Ask only while no job is writing."""
+    for table in _tables(spark, arguments):
+        for folder in table.folder.unused_folders(arguments.keep_versions):
+            print(folder)
+
+
 def stream_responses(spark: SparkSession, arguments: Arguments) -> None:
     """Load one endpoint's responses as they land."""
     table = _table(spark, arguments, arguments.endpoint)
@@ -197,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
     target.add_argument("--as-of", type=datetime.fromisoformat, help="keep the load days that were over by then")
     target.add_argument("--version", type=int)
     store_command(compact, ENDPOINTS, creates=False)
+    store_command(unused_folders, ENDPOINTS, creates=False).add_argument("--keep-versions", type=int, default=30)
 
     on_responses = store_command(stream_responses, None, creates=True)
     on_responses.add_argument("--responses", required=True, help="folder in which Parquet files of responses land")

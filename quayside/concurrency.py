@@ -1,19 +1,37 @@
 """Submitting independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yields ``start(job, *arguments)``. The block ends once all jobs have, and raises if one of them failed."""
+    futures = []
+    with ThreadPoolExecutor(MAX_JOBS) as pool:
+
+        def start(job: Callable, *arguments: Any) -> Future:
+            # Each thread gets its own copy of the caller's job group and other local properties.
+            futures.append(pool.submit(inheritable_thread_target(spark)(job), *arguments))
+            return futures[-1]
+
+        yield start
+    for future in futures:
+        future.result()
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Runs ``job`` for every item. All of them finish before the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        # Each thread gets its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with background_jobs(spark) as start:
+        futures = [start(job, item) for item in items]
     return [future.result() for future in futures]

@@ -1,6 +1,7 @@
 """Timestamp parsing and arithmetic that never depend on the session's time zone."""
 
 from collections.abc import Iterable
+from datetime import date, timedelta
 
 _YEAR = r"(?!0000)\d{4}"
 _PART = r"\d\d?"
@@ -56,3 +57,10 @@ def seconds_between(start: str, end: str) -> str:
 def utc_time(instant: str) -> str:
     """An instant as a zone-less timestamp in UTC."""
     return f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL 1 MICROSECOND"
+
+
+def within_days(moment: str, first_day: date | None, last_day: date | None = None) -> str:
+    """Whether a date or timestamp lies in a range of days, either end of which may be open."""
+    after_last = last_day and last_day + timedelta(days=1)
+    bounds = [f"{moment} {test} DATE'{day}'" for test, day in ((">=", first_day), ("<", after_last)) if day]
+    return " AND ".join(bounds) or "true"

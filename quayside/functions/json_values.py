@@ -20,9 +20,9 @@ from collections.abc import Callable, Sequence
 from quayside.functions.numbers import double_text
 from quayside.functions.sql import array, first_of, let, literal, struct
 
-_PUNCTUATION = r'(?>[^"\w-]*)'
+_PUNCTUATION = r"[ \t\r\n,:{}\[\]]*+"
 _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
-_PLAIN_STRING = rf'"(?![|{{\[\\]){_CHARACTERS}"'
+_PLAIN_STRING = rf'"\w[^"\\]*"|"(?![|{{\[\\]){_CHARACTERS}"'
 _NAME = rf'"{_CHARACTERS}"(?=\s*:)'
 _SCALAR = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null)(?!\s*:)"
 

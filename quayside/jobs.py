@@ -5,7 +5,7 @@ shared folder. Give the same ``output`` again to go on where the last run ended.
 """
 
 from quayside.models import categories, freight, ratings, unusual_loads
-from quayside.monitoring import lag, pulls, sketches
+from quayside.monitoring import lag, partitions, pulls, sketches
 from quayside.plans import (
     change_tracking,
     daily,
@@ -79,6 +79,7 @@ JOB_GROUPS = {
         keys.page_duplicate_keys,
         keys.incoming_key_check,
         keys.upsert_preview,
+        keys.unrecovered_records,
         keys.ignored_updates,
         fingerprints.fingerprint_collisions,
         fingerprints.stored_hash_audit,
@@ -93,6 +94,7 @@ JOB_GROUPS = {
         pulls.late_arriving_orders,
         lag.staging_load_lag,
         lag.consumer_lag,
+        partitions.topic_partition_health,
         sketches.approx_distinct_keys,
         sketches.approx_payment_quantiles,
         sketches.approx_hot_keys,

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -26,12 +26,12 @@ _TERMS = let(
 
 
 def train_rating_model(labelled: DataFrame) -> PipelineModel:
-    """Fits a logistic regression on the hashed terms of ``comments`` to ``is_low``."""
+    """Fits naive Bayes on the hashed terms of ``comments`` to ``is_low``, which takes one pass over them."""
     examples = labelled.selectExpr(f"{_TERMS} AS terms", "double(is_low) AS label")
     # One empty comment per label acts as a prior, so a model exists even if a label was never seen.
     prior = labelled.sparkSession.sql("SELECT CAST(array() AS ARRAY<STRING>), explode(array(0D, 1D))")
     terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True)
-    return Pipeline(stages=[terms, LogisticRegression(regParam=0.05, maxIter=25, tol=1e-4)]).fit(examples.union(prior))
+    return Pipeline(stages=[terms, NaiveBayes(smoothing=0.05)]).fit(examples.union(prior))
 
 
 def score_comments(rows: DataFrame, model_path: str) -> DataFrame:
@@ -51,7 +51,7 @@ def predict_low_rating(
         Dataset(spark, data_dir)
         .staged(FEEDBACK)
         .where(r"comments RLIKE r'[^ \t\r\n]'")
-        .selectExpr("feedback_id", "feedback_date", "comments", "if(rating BETWEEN 1 AND 5, rating <= 2, NULL) AS is_low")
+        .selectExpr("*", "if(rating BETWEEN 1 AND 5, rating <= 2, NULL) AS is_low")
     )
     is_training = f"(is_low IS NOT NULL AND feedback_date < TIMESTAMP_NTZ'{train_before}') IS TRUE"
     path = save_model(train_rating_model(comments.where(is_training)), output or new_folder(spark, "rating-model"))

@@ -44,7 +44,8 @@ def _magnitudes(record: Record) -> dict[str, str]:
 
     def magnitude(field: Field) -> str:
         value = record.value(field.column)
-        by_type = {"string": f"length({value})", "timestamp_ntz": f"double({seconds_between(value, 'fetched_at')}) / 86400"}
+        age = f"double({seconds_between(value, 'fetched_at')}) / 86400"
+        by_type = {"string": f"length({value})", "timestamp_ntz": age}
         return f"double({by_type.get(field.type.sql_type, value)})"
 
     return {"magnitudes": array(map(magnitude, record.endpoint.fields))}
@@ -122,7 +123,9 @@ def flag_unusual(measurements: DataFrame, baseline: DataFrame) -> DataFrame:
     return (
         measurements.join(F.broadcast(baseline.where(f"history >= {MIN_HISTORY}")), _SERIES)
         .selectExpr(
-            *measurements.columns, f"coalesce(null_rate, {_from_scale('level')}) AS usual", f"{deviations} AS deviations"
+            *measurements.columns,
+            f"coalesce(null_rate, {_from_scale('level')}) AS usual",
+            f"{deviations} AS deviations",
         )
         .where(f"abs(deviations) >= {THRESHOLD}")
     )

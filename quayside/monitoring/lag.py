@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.endpoints import FEEDBACK, LOAD_TIME_COLUMN, ORDERS, Endpoint
 from quayside.functions.dates import seconds_between
-from quayside.operators.frames import lookup
+from quayside.operators.joins import lookup
 from quayside.operators.messages import MESSAGE_ID, PARTITION, with_stretch
 from quayside.operators.windows import SlicedWindow, running_sum
 from quayside.sources.dataset import Dataset

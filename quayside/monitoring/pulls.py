@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS
 from quayside.functions.dates import seconds_between
 from quayside.functions.records import Record
-from quayside.operators.frames import lookup
+from quayside.operators.joins import lookup
 from quayside.operators.responses import accepted_records, check_readable
 from quayside.operators.windows import SlicedWindow, running_min, running_sum
 from quayside.sources.dataset import Dataset

@@ -21,9 +21,9 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def check_key(rows: DataFrame, endpoint: Endpoint) -> None:
     """Raises unless the table's key is filled and unique in all rows."""
     violations = key_violations(rows, endpoint.keys)
-    found = violations.selectExpr("count(1) AS keys", "any_value(to_json(struct(*))) AS example").first()
-    if found["keys"]:
-        raise ConstraintError(f"{endpoint.name}: {found['keys']} keys are null or repeated, such as {found.example}")
+    count = violations.count()
+    if count:
+        raise ConstraintError(f"{endpoint.name}: {count} keys are null or repeated, such as {violations.first()}")
 
 
 def conform(rows: DataFrame, endpoint: Endpoint, extra: Mapping[str, str]) -> DataFrame:

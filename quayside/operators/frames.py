@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
@@ -16,19 +16,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Joins rows with possibly hot keys to a table that was aggregated by those keys.
-
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. An
-    aggregate that is partitioned by the keys already does not, and the hot key would stay in one
-    task. Joining on the keys' hash as well gives both sides a shuffle of their own. Spark still
-    broadcasts the table instead when it finds it small.
-    """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the given order. A hot key is reduced to one row per task before the shuffle."""
     others = ", ".join(column for column in rows.columns if column not in keys)
@@ -36,6 +23,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
 
 
+def observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """The rows, and SQL aggregates by name that are taken while they are written.
+
+    Nothing may be shuffled after this point: only in a job's last stage does a repeated task count once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())), observation
+
+
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """The rows with exact decimals converted for display and for clients without a decimal type."""
     return rows.selectExpr(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quayside.endpoints import HASH_COLUMN, Endpoint
+from quayside.operators.joins import narrowed
 from quayside.operators.responses import ARRIVAL_ORDER
 from quayside.operators.windows import SlicedWindow, following, previous, running_sum
 
@@ -17,7 +18,7 @@ def _timeline(records: DataFrame, stored: DataFrame, columns: Sequence[str]) ->
 def with_predecessor(records: DataFrame, stored: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Adds ``predecessor``: the columns of the key's previous record, else of its stored row, else null."""
     window = SlicedWindow(records, keys, ARRIVAL_ORDER)
-    timeline = _timeline(records, stored, [*keys, *columns])
+    timeline = _timeline(records, narrowed(stored, records, keys), [*keys, *columns])
     return window.add(timeline, predecessor=previous(f"struct({', '.join(columns)})")).where("response_id IS NOT NULL")
 
 

@@ -39,7 +39,6 @@ def parse_messages(messages: DataFrame, endpoints: Sequence[Endpoint], members:
     text = utf8_text("msg_value")
     tokens = switch("topic", {e.name: object_tokens(text, [f.sent_name for f in e.fields]) for e in endpoints})
     record = switch("topic", {e.name: read_record(e, with_bad_field) for e in endpoints})
-    found = let("sent", sent_values(tokens), f"if(sent IS NULL, NULL, {record})")
     failure = f"""CASE
         WHEN found.is_valid THEN NULL
         WHEN found IS NOT NULL THEN 'invalid_record'
@@ -48,7 +47,13 @@ def parse_messages(messages: DataFrame, endpoints: Sequence[Endpoint], members:
         ELSE 'bad_json'
     END"""
     columns = {"failure": failure, "bad_field": "found.bad_field", "record": "if(found.is_valid, found, NULL)"}
-    return for_topics(messages, endpoints).selectExpr("*", columns_from("found", found, columns))
+    return (
+        for_topics(messages, endpoints)
+        .selectExpr("*", f"{tokens} AS _tokens")
+        .selectExpr("*", f"{sent_values('_tokens')} AS _sent")
+        .selectExpr("*", f"{let('sent', '_sent', f'if(sent IS NULL, NULL, {record})')} AS _record")
+        .selectExpr("* EXCEPT (_tokens, _sent, _record)", columns_from("found", "_record", columns))
+    )
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:

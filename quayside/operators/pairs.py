@@ -22,7 +22,8 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     sizes = materialize(members.groupBy("basket").agg(F.expr("count(1) AS size")), "basket-sizes")
     sized = members.join(sizes, "basket")
     items = sized.groupBy("item").agg(F.expr("count(1) AS baskets"), F.expr("max(struct(size, basket)) AS largest"))
-    prefixes = sized.where("size > 1").join(materialize(items, "basket-items"), "item").where("basket != largest.basket")
+    items = materialize(items, "basket-items")
+    prefixes = sized.where("size > 1").join(items, "item").where("basket != largest.basket")
 
     # Of the two baskets that a pair's items left, only the smaller can hold both.
     candidates = _count_pairs(prefixes).selectExpr(

@@ -25,13 +25,15 @@ from quayside.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-STINT_RECORDS = 200_000
+STINT_RECORDS = 50_000
 
 _KEY = ["key_id", "key_no"]
 _EARLIER_STINTS = "ORDER BY stint RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def replay_runs(runs: DataFrame, stored: DataFrame, endpoint: Endpoint, stint_records: int = STINT_RECORDS) -> DataFrame:
+def replay_runs(
+    runs: DataFrame, stored: DataFrame, endpoint: Endpoint, stint_records: int = STINT_RECORDS
+) -> DataFrame:
     """The runs' records, each with its run's ``outcome`` and with ``in_delta`` and ``inserts_key``.
 
     ``runs`` are parsed responses whose records are all valid, in a table that is cheap to read.
@@ -48,9 +50,11 @@ def replay_runs(runs: DataFrame, stored: DataFrame, endpoint: Endpoint, stint_re
         stints = some_records.groupBy("stint").cogroup(their_starts.groupBy("stint"))
         return stints.applyInArrow(_stint_replayer(endpoint.page_size), schema)
 
+    last_stint = records.selectExpr("coalesce(max(stint), 0)").first()[0]
+    if last_stint:
+        stored = materialize(_rows_that_matter(stored, records), "replay-stored")
     starts = materialize(_starting_rows(records, stored, written=records), "replay-starts")
     results = materialize(replay(records, starts), "replay-results")
-    last_stint = records.selectExpr("coalesce(max(stint), 0)").first()[0]
     for _ in range(last_stint):
         written = results.where("in_delta AND outcome = 'loaded'")
         guessed, starts = starts, materialize(_starting_rows(records, stored, written), "replay-starts")
@@ -64,6 +68,11 @@ def replay_runs(runs: DataFrame, stored: DataFrame, endpoint: Endpoint, stint_re
     return results
 
 
+def _rows_that_matter(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored rows that share a key or a hash with a record. Further passes need no others."""
+    return union_all(stored.join(records, shared, "left_semi") for shared in (_KEY, [HASH_COLUMN])).distinct()
+
+
 def _starting_rows(records: DataFrame, stored: DataFrame, written: DataFrame) -> DataFrame:
     """What each stint must know of the table before it, supposing that ``written`` are the records written.
 

@@ -13,7 +13,9 @@ from quayside.endpoints import ENDPOINTS, HASH_COLUMN, Endpoint
 from quayside.functions.json_values import array_elements, array_length, array_tokens
 from quayside.functions.records import Members, Record, fingerprint_only, read_record, sent_values
 from quayside.functions.sql import columns_from, let, literal, switch
-from quayside.operators.frames import lookup, union_all
+from quayside.operators.frames import union_all
+from quayside.operators.joins import is_large, lookup, narrowed
+from quayside.workspace import materialize
 
 ARRIVAL_ORDER = ("fetched_at", "response_id", "record_no")
 IS_ACCEPTED = "outcome IN ('loaded', 'nothing_new')"
@@ -54,10 +56,15 @@ def parse_responses(responses: DataFrame, endpoints: Sequence[Endpoint], members
     """
     tokens = switch("endpoint", {e.name: array_tokens("body", [f.sent_name for f in e.fields]) for e in endpoints})
     record = switch("endpoint", {e.name: read_record(e, members, record_no="place") for e in endpoints})
-    records = f"""transform(
-        if({PASSES_GATE}, {tokens}, NULL), (tokens, place) -> {let("sent", sent_values("tokens"), record)})"""
     columns = {"failure": _failure("found"), "records": "coalesce(found, array())"}
-    return for_endpoints(responses, endpoints).selectExpr("*", columns_from("found", records, columns))
+    # Catalyst fuses these steps again, but analyses them much faster one by one than as one expression.
+    return (
+        for_endpoints(responses, endpoints)
+        .selectExpr("*", f"if({PASSES_GATE}, {tokens}, NULL) AS _tokens")
+        .selectExpr("*", f"transform(_tokens, tokens -> {sent_values('tokens')}) AS _sent")
+        .selectExpr("*", f"transform(_sent, (sent, place) -> {record}) AS _records")
+        .selectExpr("* EXCEPT (_tokens, _sent, _records)", columns_from("found", "_records", columns))
+    )
 
 
 def explode_records(parsed: DataFrame, condition: str = "true") -> DataFrame:
@@ -80,7 +87,7 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
     """One row per invalid record, with its ``record_json`` and ``problems``, after ``with_invalid_json``."""
     set_aside = """transform(
         filter(records, r -> NOT r.is_valid),
-        r -> named_struct('record_no', r.record_no, 'record_json', get(sent_json, r.record_no), 'problems', r.problems))"""
+        r -> struct(r.record_no AS record_no, get(sent_json, r.record_no) AS record_json, r.problems AS problems))"""
     return parsed.selectExpr("response_id", "endpoint", "fetched_at", f"inline({set_aside})")
 
 
@@ -115,12 +122,17 @@ def _mark_known(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     The records travel to their hashes and back. What is collected again is one response, so no group
     outgrows the input row it came from. Only its first record carries the response's own columns.
     """
+    hashes = stored.select(HASH_COLUMN)
+    if is_large(hashes):
+        parsed = materialize(parsed, "parsed-responses")
+        hashes = narrowed(hashes, parsed.selectExpr(f"explode(records.{HASH_COLUMN}) AS {HASH_COLUMN}"), [HASH_COLUMN])
+    known = hashes.distinct().selectExpr(HASH_COLUMN, "true AS is_known")
+
     envelope = ", ".join(column for column in parsed.columns if column != "records")
     records = parsed.selectExpr("response_id", f"struct({envelope}) AS envelope", "explode_outer(records) AS record")
     records = records.selectExpr(
         "response_id", "if(record.record_no > 0, NULL, envelope) AS envelope", "record", f"record.{HASH_COLUMN}"
     )
-    known = stored.select(HASH_COLUMN).distinct().selectExpr(HASH_COLUMN, "true AS is_known")
     marked = F.col("record").withField("is_fresh", F.expr("record.is_fresh AND is_known IS NULL"))
     return (
         lookup(records, known, [HASH_COLUMN])

@@ -7,7 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import background_jobs
 from quayside.endpoints import HASH_COLUMN, ORDER_ITEMS, ORDERS
+from quayside.functions.dates import within_days
 from quayside.operators.frames import small_frame
 from quayside.operators.responses import ARRIVAL_ORDER, IS_ACCEPTED, explode_records
 from quayside.operators.upsert import LAST_POSITION, as_changes, fold
@@ -15,6 +17,7 @@ from quayside.plans.load import RUN_LOG, RUN_LOG_COLUMNS, judge_pending
 from quayside.sinks.staging import CHANGES, StagingTable
 from quayside.sinks.versions import ROWS, Part, Version, Written
 from quayside.sources.dataset import Dataset
+from quayside.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,23 +40,22 @@ def load_by_day(
     endpoint = table.endpoint
     if endpoint.skips_known_hashes:
         raise ValueError(f"each day of {endpoint.name} depends on the day before, so it cannot be loaded in one pass")
-    if first_day:
-        responses = responses.where(f"fetched_at >= TIMESTAMP_NTZ'{first_day}'")
-    if last_day:
-        responses = responses.where(f"fetched_at < TIMESTAMP_NTZ'{last_day}' + INTERVAL 1 DAY")
-    table.create()
-    start = table.folder.current()
-    judged = judge_pending(table, responses, start)
-    changes = as_changes(explode_records(judged, IS_ACCEPTED), endpoint, ARRIVAL_ORDER, keep=[_LOAD_DATE])
-    all_changes = table.folder.write(CHANGES, fold(changes, endpoint, per=["load_date"]), ["load_date"])
-    all_entries = table.folder.write(RUN_LOG, judged.selectExpr(_LOAD_DATE, *RUN_LOG_COLUMNS), ["load_date"])
+    responses = responses.where(within_days("fetched_at", first_day, last_day))
+    with background_jobs(table.spark) as start_job:
+        pending = judge_pending(table, responses, table.folder.current() or Version(-1))
+        start_job(table.create)
+        judged = materialize(pending, f"judged-{endpoint.name}")
+        entries = start_job(table.folder.write, RUN_LOG, judged.selectExpr(_LOAD_DATE, *RUN_LOG_COLUMNS), ["load_date"])
+        changes = as_changes(explode_records(judged, IS_ACCEPTED), endpoint, ARRIVAL_ORDER, keep=[_LOAD_DATE])
+        all_changes = table.folder.write(CHANGES, fold(changes, endpoint, per=["load_date"]), ["load_date"])
 
+    start = table.folder.current()
     rows = row_count(table, start)
     for day in _day_effects(table, start, judged, all_changes):
         load_date, rows = day.pop("load_date").isoformat(), rows + day["keys_inserted"]
         keys_sent = day["keys_inserted"] + day["keys_changed"] + day["keys_same"]
         with table.folder.transaction(operation="load_day", load_date=load_date, **day, rows_after=rows) as transaction:
-            transaction.add(RUN_LOG, _one_day(all_entries, load_date, day["responses"]))
+            transaction.add(RUN_LOG, _one_day(entries.result(), load_date, day["responses"]))
             table.add_changes(transaction, _one_day(all_changes, load_date, keys_sent))
             marks = transaction.draft.marks
             marks["loaded_through"] = max(load_date, marks.get("loaded_through", load_date))

@@ -13,7 +13,7 @@ from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from quayside.functions.dates import utc_time
 from quayside.functions.records import whole_row
 from quayside.functions.text import preview
-from quayside.operators.frames import decimals_as_doubles, last_per_key
+from quayside.operators.frames import decimals_as_doubles, last_per_key, observed
 from quayside.operators.responses import (
     ARRIVAL_ORDER,
     IS_ACCEPTED,
@@ -25,11 +25,13 @@ from quayside.operators.upsert import as_changes, fold
 from quayside.sinks.staging import StagingTable, UpsertEffect
 from quayside.sinks.versions import Transaction, Version
 from quayside.sources.dataset import Dataset
-from quayside.workspace import materialize
+from quayside.sources.landing import read_responses
+from quayside.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
+LOG_ENTRIES_PER_FILE = 500_000
 RUN_LOG_COLUMNS = (
     "response_id",
     "endpoint",
@@ -79,6 +81,22 @@ class LoadResult:
     effect: UpsertEffect
 
 
+def load_endpoint(
+    spark: SparkSession,
+    endpoint: Endpoint,
+    responses_location: str,
+    table_location: str,
+    initial: DataFrame | None = None,
+) -> StagingTable:
+    """Loads an endpoint's responses from one location into the table at another, and returns the table.
+
+    An absent table is created, from the ``initial`` rows if there are any.
+    """
+    table = StagingTable(spark, endpoint, table_location, initial)
+    load(table, read_responses(spark, responses_location))
+    return table
+
+
 def load(table: StagingTable, responses: DataFrame, clock: str = "fetched", strict: bool = False) -> LoadResult:
     """Applies the pending responses of the table's endpoint, all or nothing.
 
@@ -93,8 +111,7 @@ def load_in(
     transaction: Transaction, table: StagingTable, responses: DataFrame, clock: str = "fetched", strict: bool = False
 ) -> LoadResult:
     """Like ``load``, as part of a larger commit."""
-    judged = judge_pending(table, responses, transaction.draft)
-    totals = log_responses(transaction, table, judged)
+    judged, totals = log_responses(transaction, table, judge_pending(table, responses, transaction.draft))
     if strict and totals.refused_responses:
         example = judged.where(f"NOT {IS_ACCEPTED}").select("response_id", "status_code", "outcome").first()
         raise RefusedResponsesError(f"{table.endpoint.name}: {totals.refused_responses} refused, such as {example}")
@@ -134,22 +151,27 @@ def with_preview(responses: DataFrame) -> DataFrame:
 
 
 def judge_pending(table: StagingTable, responses: DataFrame, version: Version) -> DataFrame:
-    """The pending responses with their outcomes and typed records. Each body is parsed only here."""
+    """The pending responses with their outcomes and typed records."""
     endpoint = table.endpoint
     stored = table.read(version) if endpoint.skips_known_hashes else None
-    pending = with_preview(pending_responses(table, responses, version))
-    return materialize(judge_responses(pending, [endpoint], whole_row, stored), f"judged-{endpoint.name}")
+    return judge_responses(with_preview(pending_responses(table, responses, version)), [endpoint], whole_row, stored)
+
 
+def log_responses(transaction: Transaction, table: StagingTable, judged: DataFrame) -> tuple[DataFrame, RunTotals]:
+    """Adds one run log entry per judged response, with its outcome and counts, and reports the totals.
 
-def log_responses(transaction: Transaction, table: StagingTable, judged: DataFrame) -> RunTotals:
-    """Adds one run log entry per response, with its outcome and counts, and reports the totals."""
-    written = transaction.append(RUN_LOG, judged.selectExpr(*RUN_LOG_COLUMNS), RUN_TOTALS)
-    totals = RunTotals(**written.metrics)
-    logger.info("%s: %s", table.endpoint.name, totals)
+    Returns a written copy of the responses to go on with, so that each body is parsed only once.
+    """
+    name = table.endpoint.name
+    judged, observation = observed(judged, RUN_TOTALS)
+    judged = materialize(judged, f"judged-{name}")
+    totals = RunTotals(**observation.get)
+    entries = judged.selectExpr(*RUN_LOG_COLUMNS).coalesce(totals.responses // LOG_ENTRIES_PER_FILE + 1)
+    transaction.meanwhile(transaction.append, RUN_LOG, entries)
+    logger.info("%s: %s", name, totals)
     if totals.refused_responses:
-        where = table.folder.path(written.part)
-        logger.warning("%s: %d responses refused, listed in %s", table.endpoint.name, totals.refused_responses, where)
-    return totals
+        logger.warning("%s: %d responses refused; the table's run log lists them", name, totals.refused_responses)
+    return judged, totals
 
 
 def accepted_changes(judged: DataFrame, endpoint: Endpoint, load_time: str | None = None) -> DataFrame:
@@ -166,9 +188,9 @@ def accepted_changes(judged: DataFrame, endpoint: Endpoint, load_time: str | Non
 
 
 def _load_dataset(spark: SparkSession, data_dir: str, output: str | None, endpoint: Endpoint) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    table = data.table(endpoint, output)
-    load(table, data.responses())
+    data, store = Dataset(spark, data_dir), output or new_folder(spark, "store")
+    location = f"{store}/{endpoint.name}"
+    table = load_endpoint(spark, endpoint, data.path("api_responses"), location, initial=data.staged(endpoint))
     return decimals_as_doubles(table.read())
 
 

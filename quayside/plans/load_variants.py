@@ -52,13 +52,13 @@ def load_with_quarantine(table: StagingTable, responses: DataFrame) -> LoadResul
     with table.folder.transaction(operation="load_with_quarantine") as transaction:
         pending = with_preview(pending_responses(table, responses, transaction.draft))
         parsed = with_invalid_json(parse_responses(pending, [endpoint], members))
-        judged = materialize(with_outcome(parsed, refuse_invalid=False), f"judged-{endpoint.name}")
-        totals = log_responses(transaction, table, judged)
+        judged, totals = log_responses(transaction, table, with_outcome(parsed, refuse_invalid=False))
         set_aside = invalid_records(judged).selectExpr(
             "* EXCEPT (problems)",
             "array_join(transform(problems, p -> concat(p.field_name, ': ', p.reason)), ', ') AS reason",
         )
-        logger.info("%s: %d records quarantined", endpoint.name, transaction.append(QUARANTINE, set_aside).part.rows)
+        transaction.meanwhile(transaction.append, QUARANTINE, set_aside)
+        logger.info("%s: %d records quarantined", endpoint.name, totals.records_read - totals.rows_to_write)
         if not totals.rows_to_write:
             return LoadResult(totals, skip_upsert(transaction, table))
         return LoadResult(totals, table.upsert(transaction, accepted_changes(judged, endpoint)))
@@ -72,8 +72,7 @@ def load_changed_only(table: StagingTable, responses: DataFrame) -> DataFrame:
     """
     endpoint = table.endpoint
     with table.folder.transaction(operation="load_changed_only") as transaction:
-        judged = judge_pending(table, responses, transaction.draft)
-        totals = log_responses(transaction, table, judged)
+        judged, totals = log_responses(transaction, table, judge_pending(table, responses, transaction.draft))
         records = explode_records(judged, IS_ACCEPTED).where("is_fresh")
         compared = with_predecessor(records, table.read(transaction.draft), endpoint.keys, [HASH_COLUMN])
         applied = materialize(compared.where(f"NOT predecessor.{HASH_COLUMN} <=> {HASH_COLUMN}"), "applied-records")

@@ -29,8 +29,8 @@ def load_run_by_run(table: StagingTable, responses: DataFrame, stint_records: in
         pending = with_preview(pending_responses(table, responses, transaction.draft))
         parsed = materialize(with_record_counts(parse_responses(pending, [endpoint], whole_row)).drop("body"), "runs")
         records = replay_runs(parsed.where(f"NOT {_IS_REFUSED}"), stored, endpoint, stint_records)
-        runs = materialize(_run_entries(parsed, records), "replayed-runs")
-        if log_responses(transaction, table, runs).rows_to_write:
+        runs, totals = log_responses(transaction, table, _run_entries(parsed, records))
+        if totals.rows_to_write:
             written = records.where("in_delta AND outcome = 'loaded'")
             table.upsert(transaction, fold(as_changes(written, endpoint, ARRIVAL_ORDER), endpoint))
         else:

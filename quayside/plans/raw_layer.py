@@ -1,10 +1,12 @@
 """Tables derived from landed responses before any of them is applied."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.endpoints import ENDPOINTS, HASH_COLUMN, PAYMENTS
+from quayside.functions.dates import within_days
 from quayside.functions.json_values import array_elements
 from quayside.functions.records import fingerprint_only, nothing_more, whole_row
 from quayside.operators.frames import decimals_as_doubles
@@ -16,13 +18,17 @@ from quayside.workspace import materialize, new_folder
 logger = logging.getLogger(__name__)
 
 
-def land_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def land_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_day: date | None = None
+) -> DataFrame:
     """Splits all readable responses into single records and stores them by endpoint and day.
 
     Each stored record keeps its whole JSON, in which absent and null fields stay apart, so a load can be
-    replayed from here. An invalid record has no key and no fingerprint.
+    replayed from here. An invalid record has no key and no fingerprint. Responses land roughly in time
+    order, so a task writes to few folders and nothing needs shuffling. ``first_day`` skips older responses.
     """
-    parsed = parse_responses(Dataset(spark, data_dir).responses(), ENDPOINTS, fingerprint_only)
+    responses = Dataset(spark, data_dir).responses(spread_by="struct(endpoint, date(fetched_at))")
+    parsed = parse_responses(responses.where(within_days("fetched_at", first_day)), ENDPOINTS, fingerprint_only)
     pairs = f"zip_with(records, {array_elements('body')}, (r, json) -> named_struct('r', r, 'record_json', json))"
     records = parsed.selectExpr(
         "response_id", "endpoint", "fetched_at", f"inline(if(size(records) > 0, {pairs}, NULL))"
@@ -36,26 +42,33 @@ def land_records(spark: SparkSession, data_dir: str, output: str | None = None)
         "fetched_at",
         "record_json",
     )
-    folders = ["endpoint", "fetched_date"]
-    location = output or new_folder(spark, "raw-records")
-    landed = append_missing(records, location, ["response_id", "record_no", *folders], partition_by=folders)
+    landed = append_missing(
+        records,
+        output or new_folder(spark, "raw-records"),
+        keys=["response_id", "record_no"],
+        partition_by=["endpoint", "fetched_date"],
+        within=within_days("fetched_date", first_day),
+    )
     return landed.drop("fetched_at", "record_json")
 
 
-def load_run_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_run_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_day: date | None = None
+) -> DataFrame:
     """Logs, for every response, what a load would make of it and how many rows it would write.
 
-    A response of an unknown endpoint fails the status gate. Entries that exist already are kept.
+    A response of an unknown endpoint fails the status gate. Entries that exist already are kept, and
+    ``first_day`` skips older responses.
     """
-    data = Dataset(spark, data_dir)
-    responses, counts = data.responses(), ["records_read", "invalid_records", "rows_to_write"]
+    data, is_recent = Dataset(spark, data_dir), within_days("fetched_at", first_day)
+    responses, counts = data.responses().where(is_recent), ["records_read", "invalid_records", "rows_to_write"]
     identity = ["response_id", "endpoint", "fetched_at"]
     known = judge_responses(responses, ENDPOINTS, nothing_more, data.staged(PAYMENTS))
     unknown = responses.where(~responses.endpoint.isin([endpoint.name for endpoint in ENDPOINTS]))
     entries = known.selectExpr(*identity, "outcome", *counts).union(
         unknown.selectExpr(*identity, "'bad_status'", *("0L" for _ in counts))
     )
-    return append_missing(entries, output or new_folder(spark, "run-log"), ["response_id"])
+    return append_missing(entries, output or new_folder(spark, "run-log"), ["response_id"], within=is_recent)
 
 
 def payments_delta(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

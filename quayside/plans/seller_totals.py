@@ -38,7 +38,8 @@ def refresh_totals(totals: VersionedFolder, items: StagingTable) -> None:
             terms = [totals.read().drop("revenue"), _contributions(old, "-"), _contributions(new, "+")]
         summed = union_all(terms).groupBy("seller_id")
         summed = summed.agg(F.expr("sum(items) AS items"), F.expr(f"{sum_totals('total')} AS total"))
-        transaction.replace(ROWS, summed.where("items > 0").selectExpr("*", f"{total_as('total', 'DOUBLE')} AS revenue"))
+        revenue = f"{total_as('total', 'DOUBLE')} AS revenue"
+        transaction.replace(ROWS, summed.where("items > 0").selectExpr("*", revenue))
         transaction.draft.marks["items_version"] = now.number
 
 

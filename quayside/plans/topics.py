@@ -1,10 +1,12 @@
 """Batch jobs on topics: publish, archive, read as a table, and an end-to-end check."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.endpoints import ORDER_ITEMS, ORDERS, Endpoint
+from quayside.functions.dates import within_days
 from quayside.functions.records import whole_row
 from quayside.functions.sql import literal
 from quayside.functions.text import utf8_text
@@ -83,13 +85,17 @@ def publish_orders_to_topic(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
-def archive_topic_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_topic_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_day: date | None = None
+) -> DataFrame:
     """Stores every message once, raw and decoded, in folders by topic and day, and returns the archive.
 
     Bytes that are not valid UTF-8 give a null text; they are never replaced. An archived message is not
-    touched again, so ``deliveries`` is the count as of the run that archived it.
+    touched again, so ``deliveries`` is the count as of the run that archived it. ``first_day`` skips older
+    messages.
     """
-    messages = count_deliveries(Dataset(spark, data_dir).messages()).selectExpr(
+    deliveries = Dataset(spark, data_dir).messages().where(within_days("msg_time", first_day))
+    messages = count_deliveries(deliveries).selectExpr(
         *MESSAGE_ID,
         "msg_time",
         "date(msg_time) AS msg_date",
@@ -100,8 +106,10 @@ def archive_topic_messages(spark: SparkSession, data_dir: str, output: str | Non
         "msg_key",
         "msg_value",
     )
-    location = output or new_folder(spark, "topic-archive")
-    archive = append_missing(messages, location, [*MESSAGE_ID, "msg_date"], partition_by=["topic", "msg_date"])
+    # Rebalancing gives few files per folder, and still splits a folder that is too much for one task.
+    folders, location = ["topic", "msg_date"], output or new_folder(spark, "topic-archive")
+    balanced = messages.hint("rebalance", *folders)
+    archive = append_missing(balanced, location, MESSAGE_ID, folders, within_days("msg_date", first_day))
     # An empty string in a folder name reads back as null.
     return archive.selectExpr("coalesce(topic, '') AS topic", "* EXCEPT (topic, msg_key, msg_value)")
 

@@ -11,6 +11,7 @@ from quayside.functions.sql import array
 from quayside.operators.messages import MESSAGE_ORDER, parse_messages, valid_records
 from quayside.operators.responses import ARRIVAL_ORDER, readable_records
 from quayside.sources.dataset import Dataset
+from quayside.workspace import materialize
 
 # The tables whose stored values still tell the texts that were hashed. The others hash dates and
 # decimals as they were spelled.
@@ -39,14 +40,18 @@ def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sent = readable_records(data.responses(), ENDPOINTS, sent_content).where("is_valid")
     stored = data.all_staged(stored_content).where(f"{HASH_COLUMN} IS NOT NULL")
-    contents = (
-        sent.selectExpr("endpoint", *identity, "true AS is_sent")
-        .union(stored.selectExpr("table_name", *identity, "false"))
-        .groupBy("endpoint", *identity)
-        .agg(F.expr("count_if(is_sent) AS sent"), F.expr("count_if(NOT is_sent) AS stored"))
+    pool = materialize(sent.selectExpr("endpoint", *identity, "true AS is_sent"), "sent-contents").union(
+        stored.selectExpr("table_name", *identity, "false")
     )
+    # Nearly all fingerprints are sound. A 64-bit digest singles out the others, and only their contents move.
+    digests = pool.selectExpr("endpoint", HASH_COLUMN, "xxhash64(to_json(content)) AS digest")
+    suspects = digests.groupBy("endpoint", HASH_COLUMN).agg(F.expr("min(digest) != max(digest) AS differs"))
+    suspects = materialize(suspects.where("differs"), "suspect-hashes")
     return (
-        contents.groupBy("endpoint", HASH_COLUMN)
+        pool.join(suspects, ["endpoint", HASH_COLUMN], "left_semi")
+        .groupBy("endpoint", *identity)
+        .agg(F.expr("count_if(is_sent) AS sent"), F.expr("count_if(NOT is_sent) AS stored"))
+        .groupBy("endpoint", HASH_COLUMN)
         .agg(
             F.expr("count(1) AS contents"),
             F.expr("count(DISTINCT key_id, key_no) AS distinct_keys"),

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from quayside.endpoints import ENDPOINTS, HASH_COLUMN, PAYMENTS, Endpoint
 from quayside.functions.records import Record, fingerprint_only, nothing_more
 from quayside.functions.sql import array, literal, switch
-from quayside.operators.frames import lookup
+from quayside.operators.joins import lookup, narrowed
 from quayside.operators.responses import (
     ARRIVAL_ORDER,
+    IS_ACCEPTED,
     PAGE_SIZE,
     accepted_records,
     judge_responses,
@@ -21,6 +22,11 @@ _KEY = ["endpoint", "key_id", "key_no"]
 _ARRIVAL = f"struct({', '.join(ARRIVAL_ORDER)})"
 
 
+def _stored_hashes(data: Dataset) -> DataFrame:
+    stored = data.all_staged(lambda e: [*e.common_key, f"{HASH_COLUMN} AS stored_hash", "true AS is_stored"])
+    return stored.withColumnRenamed("table_name", "endpoint")
+
+
 def page_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the keys that come twice within one page of records to write, and so get their response refused."""
     data = Dataset(spark, data_dir)
@@ -67,18 +73,47 @@ def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*_KEY)
         .agg(F.expr("count(1) AS sent"), F.expr(f"max_by({HASH_COLUMN}, {_ARRIVAL}) AS new_hash"))
     )
-    stored = data.all_staged(lambda e: [*e.common_key, f"{HASH_COLUMN} AS stored_hash", "true AS is_stored"])
     verdict = """CASE
         WHEN is_stored IS NULL THEN 'insert'
         WHEN sent IS NULL THEN 'keep'
         WHEN stored_hash = new_hash THEN 'same'
         ELSE 'update'
     END"""
-    return sent.join(stored.withColumnRenamed("table_name", "endpoint"), _KEY, "full").selectExpr(
+    return sent.join(_stored_hashes(data), _KEY, "full").selectExpr(
         *_KEY, f"{verdict} AS verdict", "coalesce(sent, 0) AS records", "stored_hash", "new_hash"
     )
 
 
+def unrecovered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the good records that went down with a refused response and were never sent again.
+
+    These are the keys to request anew. ``loss`` tells whether the loaded table lacks the row (missing_row)
+    or holds another version of it (stale_row).
+    """
+    data = Dataset(spark, data_dir)
+    judged = judge_responses(data.responses(), ENDPOINTS, fingerprint_only, data.staged(PAYMENTS))
+    latest = (
+        judged.selectExpr("* EXCEPT (records)", "inline(filter(records, r -> r.is_valid))")
+        .groupBy(*_KEY)
+        .agg(
+            F.expr(f"max(struct({', '.join(ARRIVAL_ORDER)}, outcome, {HASH_COLUMN})) AS last"),
+            F.expr(f"max_by({HASH_COLUMN}, {_ARRIVAL}) FILTER (WHERE {IS_ACCEPTED}) AS accepted_hash"),
+        )
+        .selectExpr(*_KEY, "last.*", "accepted_hash")
+        .where(f"NOT {IS_ACCEPTED}")
+    )
+    return (
+        latest.join(_stored_hashes(data), _KEY, "left")
+        .where(f"NOT {HASH_COLUMN} <=> coalesce(accepted_hash, stored_hash)")
+        .selectExpr(
+            *_KEY,
+            *ARRIVAL_ORDER,
+            "outcome AS refused_as",
+            "if(accepted_hash IS NULL AND is_stored IS NULL, 'missing_row', 'stale_row') AS loss",
+        )
+    )
+
+
 def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the values sent for insert-only columns that differ from what staging keeps, and so are lost."""
     data = Dataset(spark, data_dir)
@@ -92,10 +127,11 @@ def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = accepted_records(data.responses(), partial, sent_values)
     records = materialize(records.selectExpr(*_KEY, *ARRIVAL_ORDER, "sent"), "insert-only-values")
+    stored = data.all_staged(stored_values, partial).withColumnRenamed("table_name", "endpoint")
     kept = (
         records.groupBy(*_KEY)
         .agg(F.expr(f"min_by(sent, {_ARRIVAL}) AS first_sent"))
-        .join(data.all_staged(stored_values, partial).withColumnRenamed("table_name", "endpoint"), _KEY, "left")
+        .join(narrowed(stored, records, _KEY), _KEY, "left")
         .selectExpr(*_KEY, "coalesce(stored, first_sent) AS kept")
     )
     names = switch("endpoint", {e.name: array(map(literal, e.insert_only)) for e in partial})

@@ -65,4 +65,5 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     declared = [{"table_name": e.name, "column_name": name} for e in ENDPOINTS for name in e.data_columns]
-    return small_frame(spark, declared, "table_name STRING, column_name STRING").join(profiles, column, "left").fillna(0)
+    all_columns = small_frame(spark, declared, "table_name STRING, column_name STRING")
+    return all_columns.join(profiles, column, "left").fillna(0)

@@ -1,6 +1,6 @@
 -- Customers who order again, by month of first order and months since.
 WITH dated AS (
-    SELECT customer_id, order_date, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
     FROM stg_orders
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), cohorts AS (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.endpoints import ORDERS, USERS
 from quayside.functions.text import folded
 from quayside.operators.components import connected_components
-from quayside.operators.frames import lookup
+from quayside.operators.joins import lookup
 from quayside.sources.dataset import Dataset
 from quayside.workspace import materialize
 

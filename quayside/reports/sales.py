@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
 from quayside.functions.dates import month_text
 from quayside.functions.totals import as_total, exact_sum, sum_totals, total_as
-from quayside.operators.frames import lookup
+from quayside.operators.joins import lookup
 from quayside.operators.pairs import repeated_pairs
 from quayside.operators.windows import SlicedWindow, running_sum
 from quayside.sources.dataset import Dataset

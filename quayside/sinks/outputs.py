@@ -16,20 +16,19 @@ def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
     return folder.read()
 
 
-def append_missing(rows: DataFrame, location: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Appends the rows whose key a plain Parquet folder lacks, and returns the whole folder.
+def append_missing(
+    rows: DataFrame, location: str, keys: Sequence[str], partition_by: Sequence[str] = (), within: str = "true"
+) -> DataFrame:
+    """Appends the rows whose key a plain Parquet folder lacks, and returns what it then holds.
 
-    A second run adds nothing, and a run that follows an interrupted one completes it. Where the
-    partition columns are among the keys, only the folders that ``rows`` touches need to be read.
+    A second run adds nothing, and a run that follows an interrupted one completes it. ``within`` is a
+    condition that all the rows meet, such as a range of days; only that part of the folder is read.
     """
     spark = rows.sparkSession
 
     def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
+        return spark.read.schema(rows.schema).parquet(location).where(within).selectExpr(*rows.columns)
 
     missing = rows.join(stored(), list(keys), "left_anti") if Location(spark, location).exists() else rows
-    if partition_by:
-        # Few files per folder, while adaptive execution still splits a folder that is too much for one task.
-        missing = missing.hint("rebalance", *partition_by)
     missing.write.mode("append").partitionBy(*partition_by).parquet(location)
     return stored()

@@ -3,9 +3,13 @@
 A small load must not rewrite a large table. So an upsert writes only its folded changes, and readers
 merge them over the base rows. Once the changes reach half the size of the base, both are rewritten
 as a new base, which keeps the total work proportional to the records loaded.
+
+Nor must it shuffle a large table. A large base is bucketed by its key, and a smaller one is filtered by a
+broadcast of the changed keys.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +17,20 @@ from pyspark.sql import functions as F
 from quayside.endpoints import HASH_COLUMN, Endpoint
 from quayside.operators.constraints import check_key, conform
 from quayside.operators.frames import small_frame
+from quayside.operators.joins import input_bytes
 from quayside.operators.upsert import MERGE_DETAILS, POSITION_TYPE, fold, merge, position_columns
-from quayside.sinks.versions import ROWS, Section, Transaction, Version, VersionedFolder, Written
+from quayside.sinks.buckets import Buckets
+from quayside.sinks.versions import ROWS, Transaction, Version, VersionedFolder, Written
 
 CHANGES = "changes"
 REWRITE_AT_SHARE = 0.5
 
+BUCKET_BYTES = 128 * 1024**2
+MIN_BUCKETS, MAX_BUCKETS = 16, 100_000
+
 # The keys of pending changes are broadcast only while the changes stay within both bounds.
 BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024**2
 
 _EFFECT = {
     "rows_inserted": "count_if(action = 'insert')",
@@ -76,8 +85,8 @@ class StagingTable:
         base = chosen(self._base(version))
         if not version.rows(CHANGES):
             return base
-        changes = self.folder.read(CHANGES, version)
-        folded = fold(chosen(changes), self.endpoint)
+        changes, buckets = chosen(self.folder.read(CHANGES, version)), version.sections[ROWS].buckets
+        folded = fold(buckets.align(changes) if buckets else changes, self.endpoint)
         if keys is not None or not self._few_changes(version):
             return merge(base, folded, self.endpoint).drop(*MERGE_DETAILS)
         changed_keys = F.broadcast(changes.select(*on))
@@ -104,15 +113,14 @@ class StagingTable:
             missing = {name: kind for name, kind in self.endpoint.audit_types.items() if name not in present}
             old = transaction.draft.sections[ROWS]
             schema = ", ".join([old.schema, *(f"{name} {kind}" for name, kind in missing.items())])
-            transaction.draft.sections[ROWS] = Section(schema, old.parts)
+            transaction.draft.sections[ROWS] = replace(old, schema=schema)
         return list(missing)
 
     def upsert(self, transaction: Transaction, changes: DataFrame) -> UpsertEffect:
         """Applies folded changes and counts their effect. An absent table is created in the same pass."""
         if ROWS not in transaction.draft.sections:
-            self._declare(transaction)
             merged = merge(self._base(transaction.draft), changes, self.endpoint)
-            return UpsertEffect(**transaction.replace(ROWS, merged, metrics=_EFFECT, without=MERGE_DETAILS).metrics)
+            return UpsertEffect(**self.rewrite(transaction, merged, metrics=_EFFECT, without=MERGE_DETAILS).metrics)
         written, changes = self.write_changes(changes)
         merged = merge(self.rows_for(changes, transaction.draft), changes, self.endpoint)
         effect = merged.selectExpr(*(f"{sql} AS {name}" for name, sql in _EFFECT.items())).first()
@@ -148,17 +156,18 @@ class StagingTable:
             if transaction.draft.rows(CHANGES):
                 self.rewrite(transaction, self.read_with_positions(transaction.draft))
 
-    def rewrite(self, transaction: Transaction, rows: DataFrame) -> None:
+    def rewrite(self, transaction: Transaction, rows: DataFrame, **options: Any) -> Written:
         """Makes the rows, which must stem one for one from the table's own, its whole new content."""
         if ROWS not in transaction.draft.sections:
             self._declare(transaction)
-        transaction.replace(ROWS, rows)
+        written = transaction.replace(ROWS, rows, buckets=self._buckets_for(transaction.draft), **options)
         transaction.draft.sections.pop(CHANGES, None)
+        return written
 
     def _declare(self, transaction: Transaction) -> None:
         """Records the key and checks it in the initial rows. Upserts keep it unique from then on."""
         if self._initial is not None:
-            check_key(self._initial, self.endpoint)
+            transaction.meanwhile(check_key, self._initial, self.endpoint)
         transaction.draft.marks["key"] = list(self.endpoint.keys)
 
     def _base(self, version: Version) -> DataFrame:
@@ -168,6 +177,12 @@ class StagingTable:
             rows = small_frame(self.spark, [], self.endpoint.schema) if self._initial is None else self._initial
         return conform(rows, self.endpoint, dict.fromkeys(position_columns(self.endpoint), POSITION_TYPE))
 
+    def _buckets_for(self, version: Version) -> Buckets | None:
+        """The buckets for a new base with this version's content; none while that is small."""
+        size = input_bytes(self._base(version)) + self.folder.size(version.parts(CHANGES))
+        count = min(size // BUCKET_BYTES, MAX_BUCKETS)
+        return Buckets(count, list(self.endpoint.keys)) if count >= MIN_BUCKETS else None
+
     def _few_changes(self, version: Version) -> bool:
         """Whether the changed keys can be broadcast, which spares the base a shuffle."""
         return version.rows(CHANGES) <= BROADCAST_ROWS and self.folder.size(version.parts(CHANGES)) <= BROADCAST_BYTES

@@ -12,7 +12,8 @@ agree. A job that stops early leaves the previous version in force, and old vers
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -20,14 +21,16 @@ from datetime import datetime, timezone
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.concurrency import background_jobs
 from quayside.files import Location
-from quayside.operators.frames import small_frame
+from quayside.operators.frames import observed, small_frame
+from quayside.sinks.buckets import Buckets
 
 ROWS = "rows"
+VERSIONS = "_versions"
 MAX_PARTS = 32
 
 
@@ -45,10 +48,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Section:
-    """Parts that are read together, with one schema."""
+    """Parts that are read together, with one schema. A bucketed section has exactly one."""
 
     schema: str
     parts: list[Part]
+    buckets: Buckets | None = None
+
+    @classmethod
+    def from_json(cls, stored: Mapping[str, Any]) -> "Section":
+        buckets = stored["buckets"] and Buckets(**stored["buckets"])
+        return cls(stored["schema"], [Part(**part) for part in stored["parts"]], buckets)
 
 
 @dataclass
@@ -83,7 +92,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._versions = Location(spark, f"{self.location}/_versions")
+        self._versions = Location(spark, f"{self.location}/{VERSIONS}")
         self._latest: Version | None = None
 
     def current(self) -> Version | None:
@@ -97,10 +106,7 @@ class VersionedFolder:
 
     def version(self, number: int) -> Version:
         stored = json.loads(self._file(number).read_text())
-        sections = {
-            name: Section(section["schema"], [Part(**part) for part in section["parts"]])
-            for name, section in stored.pop("sections").items()
-        }
+        sections = {name: Section.from_json(section) for name, section in stored.pop("sections").items()}
         return Version(sections=sections, **stored)
 
     def history(self) -> list[Version]:
@@ -112,7 +118,10 @@ class VersionedFolder:
         version = version or self.current()
         if version is None or section not in version.sections:
             raise FileNotFoundError(f"{self.location} holds no {section}")
-        return self.read_parts(version.parts(section), version.sections[section].schema)
+        found = version.sections[section]
+        if found.buckets:
+            return found.buckets.read(self.spark, self.path(found.parts[0]), found.schema)
+        return self.read_parts(found.parts, found.schema)
 
     def read_parts(self, parts: Sequence[Part], schema: str) -> DataFrame:
         if not parts:
@@ -134,19 +143,24 @@ class VersionedFolder:
         metrics: Mapping[str, str] | None = None,
         without: Sequence[str] = (),
         rows_per_file: int | None = None,
+        buckets: Buckets | None = None,
     ) -> Written:
         """Writes the rows to a new folder and takes the ``metrics``, SQL aggregates, in the same pass.
 
         The columns in ``without`` serve only the metrics and are not stored.
         """
-        if partition_by:
+        if buckets:
+            rows = buckets.align(rows)
+        elif partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        observation = Observation()
-        aggregates = [F.expr(sql).alias(name) for name, sql in {"rows": "count(1)", **(metrics or {})}.items()]
-        stored = rows.observe(observation, *aggregates).drop(*without)
+        rows, observation = observed(rows, {"rows": "count(1)", **(metrics or {})})
+        stored = rows.drop(*without)
         folder = f"{section}/{uuid4().hex}"
-        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        stored.write.options(**options).partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
+        if buckets:
+            buckets.write(stored, f"{self.location}/{folder}")
+        else:
+            options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+            stored.write.options(**options).partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         taken = dict(observation.get)
         return Written(Part(folder, taken.pop("rows")), stored.schema.toNullable(), taken)
 
@@ -155,7 +169,8 @@ class VersionedFolder:
         """Commits the changes made in the block as one version, unless it fails or changes nothing."""
         parent = self.current() or Version(-1)
         draft = Version(parent.number + 1, dict(parent.sections), deepcopy(parent.marks), notes)
-        yield Transaction(self, draft)
+        with background_jobs(self.spark) as start:
+            yield Transaction(self, draft, start)
         if (draft.sections, draft.marks) == (parent.sections, parent.marks):
             return
         draft.committed_at = datetime.now(timezone.utc).isoformat()
@@ -171,6 +186,19 @@ class VersionedFolder:
             transaction.draft.sections = dict(version.sections)
             transaction.draft.marks = deepcopy(version.marks)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the latest versions needs. Removing them is left to the owner.
+
+        Folders that a running job has written but not yet committed are among them.
+        """
+        kept = [self.version(number) for number in sorted(self._numbers())[-keep_versions:]]
+        parts = [part for version in kept for section in version.sections.values() for part in section.parts]
+        used = {tuple(part.folder.split("/")[:2]) for part in parts}
+        root = Location(self.spark, self.location)
+        sections = set(root.names()) - {VERSIONS}
+        found = {(section, name) for section in sections for name in (root / section).names()}
+        return [f"{self.location}/{section}/{name}" for section, name in sorted(found - used)]
+
     def _file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
 
@@ -180,15 +208,20 @@ class VersionedFolder:
 
 @dataclass
 class Transaction:
-    """The next version while it is put together. Reading ``draft`` shows the changes made so far."""
+    """The next version while it is put together. Reading ``draft`` shows the changes made so far.
+
+    ``meanwhile(job, *arguments)`` starts a check, or the write of another section, in the background. The
+    commit waits for it, and does not happen if it fails.
+    """
 
     folder: VersionedFolder
     draft: Version
+    meanwhile: Callable[..., Future]
 
     def replace(self, section: str, rows: DataFrame, **options: Any) -> Written:
         """Makes the rows the section's whole content. The options are those of ``VersionedFolder.write``."""
         written = self.folder.write(section, rows, **options)
-        self.draft.sections[section] = Section(written.schema.toDDL(), [written.part])
+        self.draft.sections[section] = Section(written.schema.toDDL(), [written.part], options.get("buckets"))
         return written
 
     def append(self, section: str, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> Written:

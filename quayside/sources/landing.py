@@ -1,6 +1,7 @@
 """Landed API responses: one row per request."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.endpoints import Endpoint
 from quayside.functions.dates import utc_time
@@ -10,15 +11,15 @@ from quayside.functions.text import utf8_text
 RESPONSE_SCHEMA = "response_id BIGINT, endpoint STRING, fetched_at TIMESTAMP_NTZ, status_code INT, body STRING"
 
 
-def read_responses(spark: SparkSession, location: str) -> DataFrame:
+def read_responses(spark: SparkSession, location: str, spread_by: str = "response_id") -> DataFrame:
     """The responses in a Parquet file or folder, which may be partitioned by endpoint.
 
     Parsing costs far more than reading. An input with fewer splits than there are cores is therefore
-    spread over them; a larger one is never shuffled.
+    spread over them by the given expression; a larger one is never shuffled.
     """
     responses = spark.read.schema(RESPONSE_SCHEMA).parquet(location)
     cores = spark.sparkContext.defaultParallelism
-    return responses.repartition(cores, "response_id") if responses.rdd.getNumPartitions() < cores else responses
+    return responses.repartition(cores, F.expr(spread_by)) if responses.rdd.getNumPartitions() < cores else responses
 
 
 def read_payload_files(spark: SparkSession, location: str, endpoint: Endpoint) -> DataFrame:

@@ -103,6 +103,7 @@ def start_throughput(
 def stream_topic_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Counts deliveries, distinct messages, bytes and unkeyed messages per topic and hour, late rows included."""
     output = output or new_folder(spark, "throughput")
-    messages, windows = replay_messages(Dataset(spark, data_dir), output), VersionedFolder(spark, f"{output}/throughput")
+    messages = replay_messages(Dataset(spark, data_dir), output)
+    windows = VersionedFolder(spark, f"{output}/throughput")
     start_throughput(messages, windows, f"{output}/checkpoints/throughput").awaitTermination()
     return windows.read()

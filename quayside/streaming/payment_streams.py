@@ -70,7 +70,10 @@ def start_payment_match(messages: DataFrame, output: str, every: str | None = No
         valid_records(parse_messages(messages, [ORDERS], nothing_more))
         .dropDuplicates(list(MESSAGE_ID))
         .selectExpr(
-            "partition_no AS order_partition", "msg_offset AS order_offset", "key_id AS order_id", "msg_time AS order_time"
+            "partition_no AS order_partition",
+            "msg_offset AS order_offset",
+            "key_id AS order_id",
+            "msg_time AS order_time",
         )
         .selectExpr("*", f"explode(sequence(unix_date(date({first})), unix_date(date({last})))) AS day")
         .selectExpr("*", f"explode(sequence(0, {MATCH_SALTS - 1})) AS salt")
@@ -89,7 +92,8 @@ def start_payment_match(messages: DataFrame, output: str, every: str | None = No
             f"pmod(hash(partition_no, msg_offset), {MATCH_SALTS}) AS salt",
         )
     )
-    pairs = orders.join(payments, ["order_id", "day", "salt"]).where(f"payment_time >= {first} AND payment_time <= {last}")
+    is_timely = f"payment_time >= {first} AND payment_time <= {last}"
+    pairs = orders.join(payments, ["order_id", "day", "salt"]).where(is_timely)
     return start_appending(pairs.drop("day", "salt"), f"{output}/matches", f"{output}/checkpoints/matches", every)
 
 

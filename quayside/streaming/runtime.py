@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,10 +13,22 @@ from quayside.files import Location
 from quayside.sinks.versions import ROWS, Transaction, VersionedFolder
 from quayside.sources.dataset import Dataset
 from quayside.sources.topics import MESSAGE_SCHEMA
+from quayside.workspace import is_local
 
 MIN_BATCHES = 3
+MIN_PIECE_BYTES = 192 * 1024
 FILES_PER_CORE = 2
 
+# State without a watermark keeps growing, so it belongs on the executors' disks and not on their heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = Lock()
+
 
 def watch_folder(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in a folder or land there, as a stream.
@@ -35,7 +49,9 @@ def replay_table(spark: SparkSession, location: str, schema: str, scratch: str)
     rows, pieces = spark.read.schema(schema).parquet(location), VersionedFolder(spark, scratch)
     if pieces.current() is None and len(rows.inputFiles()) < MIN_BATCHES:
         with pieces.transaction(operation="cut") as transaction:
-            transaction.replace(ROWS, rows, rows_per_file=math.ceil(rows.count() / MIN_BATCHES))
+            worth_a_task = Location(spark, location).size() // (MIN_BATCHES * MIN_PIECE_BYTES)
+            per_batch = min(max(worth_a_task, 1), spark.sparkContext.defaultParallelism)
+            transaction.replace(ROWS, rows, rows_per_file=math.ceil(rows.count() / (MIN_BATCHES * per_batch)))
     if pieces.current() is not None:
         rows, location = pieces.read(), pieces.path(pieces.current().parts(ROWS)[0])
     return watch_folder(spark, location, schema, math.ceil(len(rows.inputFiles()) / MIN_BATCHES))
@@ -46,14 +62,31 @@ def replay_messages(data: Dataset, output: str) -> DataFrame:
     return replay_table(data.spark, data.path("topic_messages"), MESSAGE_SCHEMA, f"{output}/replayed_messages")
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fills in the state settings that the session leaves open, just while a stream starts and copies them."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _STARTING, _state_settings(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_appending(rows: DataFrame, location: str, checkpoint: str, every: str | None) -> StreamingQuery:
     """Appends the stream to a Parquet folder. Spark's file sink commits each batch exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", location), checkpoint, every)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", location), checkpoint, every)
 
 
 class Batch:
@@ -80,5 +113,5 @@ def start_batches(
     rows: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None, mode: str = "update"
 ) -> StreamingQuery:
     """Calls ``handle`` with each batch's new or updated rows, or in "complete" mode with all rows."""
-    writer = rows.writeStream.outputMode(mode)
-    return _start(writer.foreachBatch(lambda batch, number: handle(Batch(batch, number, checkpoint))), checkpoint, every)
+    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(Batch(batch, number, checkpoint)))
+    return _start(rows.sparkSession, writer.outputMode(mode), checkpoint, every)

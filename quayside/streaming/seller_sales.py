@@ -43,8 +43,10 @@ def _apply_batch(transaction: Transaction, items: StagingTable, messages: DataFr
         return
     sellers = items.rows_for(changes, before).select("seller_id").union(changes.select("seller_id")).distinct()
     with cached(sellers) as affected:
-        unchanged = items.folder.read(SELLER_SALES, before).join(affected, "seller_id", "left_anti")
-        transaction.replace(SELLER_SALES, unchanged.union(_sales(latest.join(affected, "seller_id", "left_semi"))))
+        if affected.count():
+            # Now that their number is known, Spark filters by the sellers before summing if they are few.
+            unchanged = items.folder.read(SELLER_SALES, before).join(affected, "seller_id", "left_anti")
+            transaction.replace(SELLER_SALES, unchanged.union(_sales(latest).join(affected, "seller_id", "left_semi")))
 
 
 def start_seller_sales(

@@ -32,11 +32,13 @@ def upsert_messages(transaction: Transaction, table: StagingTable, messages: Dat
     """Applies the valid records of the table's topic, sets the other messages aside, and returns the changes."""
     endpoint = table.endpoint
     with cached(parse_messages(messages, [endpoint], whole_row)) as parsed:
-        written, changes = table.write_changes(fold(as_changes(valid_records(parsed), endpoint, MESSAGE_ORDER), endpoint))
         unusable = dead_letters(parsed).distinct()
         if transaction.draft.rows(DEAD_LETTERS):
             unusable = unusable.join(table.folder.read(DEAD_LETTERS, transaction.draft), list(MESSAGE_ID), "left_anti")
-        transaction.append(DEAD_LETTERS, unusable)
+        set_aside = transaction.meanwhile(transaction.append, DEAD_LETTERS, unusable)
+        records = as_changes(valid_records(parsed), endpoint, MESSAGE_ORDER)
+        written, changes = table.write_changes(fold(records, endpoint))
+        set_aside.result()
     table.add_changes(transaction, written)
     return changes
 
@@ -70,8 +72,8 @@ def start_response_load(
     """Loads responses as they land, by the rules of the batch load and with the same run log."""
 
     def load_batch(transaction: Transaction, landed: DataFrame) -> None:
-        judged = judge_pending(table, landed, transaction.draft)
-        if log_responses(transaction, table, judged).rows_to_write:
+        judged, totals = log_responses(transaction, table, judge_pending(table, landed, transaction.draft))
+        if totals.rows_to_write:
             written, _ = table.write_changes(accepted_changes(judged, table.endpoint))
             table.add_changes(transaction, written)
 

@@ -19,7 +19,8 @@ def assert_same_rows(actual, expected, digits=17):
 
     def counted(rows):
         return Counter(
-            tuple(float(f"{float(v):.{digits}g}") if isinstance(v, (float, Decimal)) else v for v in row) for row in rows
+            tuple(float(f"{float(v):.{digits}g}") if isinstance(v, (float, Decimal)) else v for v in row)
+            for row in rows
         )
 
     actual, expected = counted(actual), counted(expected)

@@ -185,7 +185,8 @@ def order_item_change_feed(world):
         changed = ",".join(column for column, value in record.values.items() if old and old[column] != value)
         if changed or not old:
             kind = "update" if old else "insert"
-            yield *record.position[1:], *record.key, kind, changed, record.time, old and old["price"], record.values["price"]
+            prices = old and old["price"], record.values["price"]
+            yield *record.position[1:], *record.key, kind, changed, record.time, *prices
 
 
 def failed_responses(world):
@@ -223,6 +224,15 @@ def upsert_preview(world):
             yield name, *key, verdict, len(sent[key]), old, new
 
 
+def unrecovered_records(world):
+    for name in FIELDS:
+        table = upserted(world.stored[name], world.accepted(name))
+        latest = {record.key: (record, response) for response in world.of(name) for record in response.valid}
+        for key, (record, response) in latest.items():
+            if not response.accepted and table.get(key, {}).get("md5_hash") != record.hash:
+                yield name, *key, *record.position, response.outcome, "stale_row" if key in table else "missing_row"
+
+
 def invalid_values(world):
     for name, rules in FIELDS.items():
         for record in world.readable(name):
@@ -232,7 +242,8 @@ def invalid_values(world):
                     reason = "nested"
                 elif sent is None or sent is ABSENT:
                     reason = "null_number" if rules[column] in ("count", "amount") else "null_key"
-                yield *record.position[1:], sent_name(column), name, reason, str(sent) if reason == "bad_value" else None
+                text = str(sent) if reason == "bad_value" else None
+                yield *record.position[1:], sent_name(column), name, reason, text
 
 
 def _conversion(rule, sent, value):
@@ -251,7 +262,8 @@ def silent_conversions(world):
             for column, sent in record.sent.items():
                 conversion = _conversion(rules[column], sent, record.values[column])
                 if conversion:
-                    yield *record.position[1:], sent_name(column), name, conversion, None if sent is ABSENT else str(sent)
+                    text = None if sent is ABSENT else str(sent)
+                    yield *record.position[1:], sent_name(column), name, conversion, text
 
 
 def page_duplicate_keys(world):
@@ -316,7 +328,8 @@ def ignored_updates(world):
         for record in world.accepted(name):
             for column in columns:
                 if final[record.key][column] != record.values[column]:
-                    yield *record.position[1:], column, name, record.key[0], final[record.key][column], record.values[column]
+                    values = final[record.key][column], record.values[column]
+                    yield *record.position[1:], column, name, record.key[0], *values
 
 
 def endpoint_outages(world):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support.rules import DATE_RULES, FIELDS, STAMPED, TOPICS, Record, sent_name
 
@@ -16,7 +17,13 @@ _TYPES = {"text": pa.string(), "int": pa.int32(), "count": pa.int32()} | dict.fr
 
 SCHEMAS = {
     "api_responses": pa.schema(
-        {"response_id": pa.int64(), "endpoint": pa.string(), "fetched_at": TIME, "status_code": pa.int32(), "body": pa.string()}
+        {
+            "response_id": pa.int64(),
+            "endpoint": pa.string(),
+            "fetched_at": TIME,
+            "status_code": pa.int32(),
+            "body": pa.string(),
+        }
     ),
     "topic_messages": pa.schema(
         {
@@ -48,8 +55,7 @@ def arrow_table(table, rows):
 def frame(spark, table, rows):
     """Rows, given as dicts that may leave out null columns, as a DataFrame of the named table."""
     data = arrow_table(table, rows)
-    names = {"timestamp[us]": "timestamp_ntz", "int32": "int", "int64": "bigint", "decimal128(38, 18)": "decimal(38,18)"}
-    return spark.createDataFrame(data, ", ".join(f"{f.name} {names.get(str(f.type), f.type)}" for f in data.schema))
+    return spark.createDataFrame(data, from_arrow_schema(data.schema, prefer_timestamp_ntz=True))
 
 
 def write_dataset(folder, **tables):
@@ -213,7 +219,9 @@ class _Generator:
         return "{" + ",".join(members) + "}"
 
     def moment(self, hours):
-        return START + timedelta(hours=self.random.randrange(hours), milliseconds=self.random.choice([0, 0, 250, 600_000]))
+        hour = self.random.randrange(hours)
+        within_hour = timedelta(milliseconds=self.random.choice([0, 0, 250, 600_000]))
+        return START + timedelta(hours=hour) + within_hour
 
     def stored(self, endpoint):
         rows, texts = {}, []
@@ -250,8 +258,9 @@ class _Generator:
             rows.append(response(response_id, endpoint, body, status=status) | {"fetched_at": self.moment(120)})
         for response_id, repeat_at in ((500, 99), (501, 100), (502, 100)):
             ids = [f"long{0 if number == repeat_at else number}" for number in range(130)]
-            rows.append(response(response_id, "sellers", [{"seller_id": s, "seller_city": n} for n, s in enumerate(ids)]))
-            rows.append(response(response_id + 10, "payments", [{"order_id": s, "payment_value": n} for n, s in enumerate(ids)]))
+            sellers = [{"seller_id": name, "seller_city": number} for number, name in enumerate(ids)]
+            payments = [{"order_id": name, "payment_value": number} for number, name in enumerate(ids)]
+            rows += [response(response_id, "sellers", sellers), response(response_id + 10, "payments", payments)]
         return rows
 
     def messages(self, texts):
@@ -261,7 +270,8 @@ class _Generator:
             source = topic if topic in TOPICS else "orders"
             value = self.random.choice([self.record(source, 0.08), self.random.choice(texts[source])]).encode()
             if self.random.random() < 0.15:
-                broken = [None, b"", b" ", b"null", b"\xff{}", b"\xed\xa0\x80", "\ufffd".encode(), value[:-1], value * 2]
+                not_text = [b"\xff{}", b"\xed\xa0\x80"]
+                broken = [None, b"", b" ", b"null", *not_text, b"\xef\xbf\xbd", value[:-1], value * 2]
                 value = self.random.choice(broken + [b"[" + value + b"]", value + b",null"])
             row = message(topic, offset, value, partition=self.random.randrange(3))
             rows.append(row | {"msg_time": self.moment(72), "msg_key": self.random.choice([None, b"", b"o1", b"\xc3"])})
@@ -271,7 +281,8 @@ class _Generator:
 
     def commits(self):
         return [
-            {"group_id": group, "topic": topic, "partition_no": partition, "next_offset": self.random.choice([0, 301, 500, 5000])}
+            {"group_id": group, "topic": topic, "partition_no": partition}
+            | {"next_offset": self.random.choice([0, 301, 500, 5000])}
             for group in ("staging_loader", "audit", "billing", "idle")
             for topic in (*TOPICS, "heartbeat", "retired")
             for partition in range(4)

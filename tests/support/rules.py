@@ -22,7 +22,7 @@ FIELDS = {
     "feedback": "feedback_id:text order_id:text customer_id:text rating:int comments:text feedback_date:strict",
 }
 FIELDS = {endpoint: dict(field.split(":") for field in fields.split()) for endpoint, fields in FIELDS.items()}
-KEYS = {endpoint: list(fields)[: 2 if endpoint in ("order_items", "payments") else 1] for endpoint, fields in FIELDS.items()}
+KEYS = {name: list(fields)[: 2 if name in ("order_items", "payments") else 1] for name, fields in FIELDS.items()}
 INSERT_ONLY = {"orders": ["product_id", "customer_id"], "feedback": ["order_id", "customer_id"]}
 STAMPED = ("orders", "order_items", "feedback")
 PAGED = ("users", "sellers", "products", "payments")
@@ -190,7 +190,8 @@ class Response:
         elif not isinstance(document, list) or not all(isinstance(item, dict) for item in document):
             self.failure = "bad_body"
         items = [] if self.failure else document
-        self.records = [Record(self.endpoint, raw, (self.fetched_at, self.response_id, i)) for i, raw in enumerate(items)]
+        arrival = self.fetched_at, self.response_id
+        self.records = [Record(self.endpoint, raw, (*arrival, number)) for number, raw in enumerate(items)]
         self.valid = [record for record in self.records if not record.bad]
         self.fresh = [r for r in self.valid if self.endpoint != "payments" or r.hash not in self.known_hashes]
         self.outcome = self.failure or self._outcome()
@@ -199,7 +200,9 @@ class Response:
     def _passes_gate(self):
         if self.endpoint not in FIELDS or self.status_code is None:
             return False
-        return self.status_code not in range(400, 600) if self.endpoint in ("users", "sellers") else self.status_code == 200
+        if self.endpoint in ("users", "sellers"):
+            return self.status_code not in range(400, 600)
+        return self.status_code == 200
 
     def _outcome(self):
         if len(self.valid) < len(self.records):

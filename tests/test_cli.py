@@ -18,7 +18,8 @@ def call(line):
 
 def test_run_saves_a_result_and_refuses_foreign_options(spark, hostile, tmp_path):
     call(f"run incoming_key_check --data {hostile} --save {tmp_path}/result")
-    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/result")), expected.incoming_key_check(expected.World(hostile)))
+    saved = spark.read.parquet(f"{tmp_path}/result")
+    assert_same_rows(rows_of(saved), expected.incoming_key_check(expected.World(hostile)))
     with pytest.raises(SystemExit, match="takes no group"):
         call(f"run incoming_key_check --data {hostile} --group g")
 
@@ -47,8 +48,9 @@ def test_saved_bodies_are_loaded_as_they_appear(spark, tmp_path):
 
 def test_both_streams_can_feed_one_table(spark, tmp_path):
     land(tmp_path / "api", "api_responses", [response(5, "orders", [{"order_id": "a", "quantity": 5}])])
-    land(tmp_path / "log", "topic_messages", [message("orders", 1, {"order_id": "a", "product_id": "p", "quantity": 1})])
-    call(f"stream-responses --store {tmp_path} --endpoint orders --responses {tmp_path}/api --checkpoint {tmp_path}/one")
-    call(f"stream-topics --store {tmp_path} --endpoints orders --messages {tmp_path}/log --checkpoint {tmp_path}/two")
+    earlier = message("orders", 1, {"order_id": "a", "product_id": "p", "quantity": 1})
+    land(tmp_path / "log", "topic_messages", [earlier])
+    call(f"stream-responses --store {tmp_path} --endpoint orders --responses {tmp_path}/api --checkpoint {tmp_path}/1")
+    call(f"stream-topics --store {tmp_path} --endpoints orders --messages {tmp_path}/log --checkpoint {tmp_path}/2")
     table = StagingTable.in_store(spark, ORDERS, str(tmp_path)).read()
     assert rows_of(table.select("order_id", "product_id", "quantity")) == [("a", "p", 5)]

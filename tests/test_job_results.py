@@ -1,10 +1,11 @@
-"""Every job with an exact result, against its brute-force version or its plain SQL."""
+"""Every job with an exact result, against its brute-force version or its plain SQL, on all three datasets."""
 
 from pathlib import Path
 
 import pytest
 
 import quayside
+from quayside.concurrency import run_concurrently
 from quayside.jobs import JOBS
 from quayside.plain_sql import plain_sql
 from tests.support import expected
@@ -15,10 +16,16 @@ WITH_SQL = sorted(path.stem for path in Path(quayside.__file__).parent.rglob("*.
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_job_equals_brute_force(spark, dataset, name):
-    assert_same_rows(rows_of(JOBS[name](spark, dataset)), getattr(expected, name)(expected.World(dataset)))
+def test_job_equals_brute_force(spark, sample, hostile, empty, name):
+    def compare(folder):
+        assert_same_rows(rows_of(JOBS[name](spark, folder)), getattr(expected, name)(expected.World(folder)))
+
+    run_concurrently(spark, compare, [sample, hostile, empty])
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_equals_plain_sql(spark, dataset, name):
-    assert_matches_sql(JOBS[name](spark, dataset), plain_sql(JOBS[name]), dataset)
+def test_job_equals_plain_sql(spark, sample, hostile, empty, name):
+    def compare(folder):
+        assert_matches_sql(JOBS[name](spark, folder), plain_sql(JOBS[name]), folder)
+
+    run_concurrently(spark, compare, [sample, hostile, empty])

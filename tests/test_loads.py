@@ -1,4 +1,4 @@
-"""How loads behave across runs, stops and retries."""
+"""How loads behave across runs, stops and retries. All records here, sound or broken, are made up."""
 
 import json
 import logging
@@ -58,7 +58,8 @@ def data_parts(table):
 
 
 def test_partial_upsert_keeps_first_values_and_lets_null_overwrite(orders, landed):
-    result = load(orders, landed(response(1, "orders", [order("a", "p1", None), order("b", "p1", 1), order("b", "p2", 9)])))
+    records = [order("a", "p1", None), order("b", "p1", 1), order("b", "p2", 9)]
+    result = load(orders, landed(response(1, "orders", records)))
     assert content(orders) == [("a", None, None), ("b", "p1", 9)]
     assert result.effect == UpsertEffect(rows_inserted=1, rows_updated=1, rows_changed=1)
 
@@ -96,7 +97,8 @@ def test_a_stop_leaves_the_previous_table_and_a_restart_finishes(orders, landed,
 def test_the_run_log_reports_every_response(table_of, landed):
     sellers, seller = table_of(SELLERS), {"seller_id": "s"}
     bodies = [[seller], [seller, seller], [seller, {}], [], "x" * 300]
-    load(sellers, landed(*(response(n, "sellers", b) for n, b in enumerate(bodies)), response(9, "sellers", [], status=503)))
+    rows = [response(number, "sellers", body) for number, body in enumerate(bodies)]
+    load(sellers, landed(*rows, response(9, "sellers", [], status=503)))
     log = sellers.folder.read(RUN_LOG).selectExpr("response_id", "outcome", "records_read", "length(preview)")
     assert sorted(rows_of(log)) == [
         (0, "loaded", 1, 20),
@@ -109,8 +111,9 @@ def test_the_run_log_reports_every_response(table_of, landed):
 
 
 def test_a_strict_load_fails_on_a_refused_response(orders, landed):
+    responses = landed(response(1, "orders", [order("b", "p", 1)]), response(2, "orders", [], status=204))
     with pytest.raises(RefusedResponsesError, match="status_code=204"):
-        load(orders, landed(response(1, "orders", [order("b", "p", 1)]), response(2, "orders", [], status=204)), strict=True)
+        load(orders, responses, strict=True)
     assert orders.folder.current() is None
 
 
@@ -161,7 +164,8 @@ def test_widening_rewrites_nothing_and_happens_once(spark, tmp_path, landed):
     replace_table(bare, str(tmp_path))
     table = StagingTable(spark, ORDERS, str(tmp_path))
     loaded = widen_and_load(table, landed(response(1, "orders", [order("a", "q", 2)])))
-    assert sorted(rows_of(loaded.selectExpr("order_id", "md5_hash IS NULL"))) == [("a", False), ("b", True), ("c", True)]
+    assert sorted(rows_of(loaded.where("md5_hash IS NULL").select("order_id"))) == [("b",), ("c",)]
+    assert loaded.count() == 3
     assert dict(table.folder.read().dtypes) == ORDERS.column_types
     assert table.add_audit_columns() == []
     assert [version.parts(ROWS) for version in table.folder.history()] == [table.folder.version(0).parts(ROWS)] * 3
@@ -169,7 +173,10 @@ def test_widening_rewrites_nothing_and_happens_once(spark, tmp_path, landed):
 
 def test_a_failed_load_is_retried_and_a_restart_repeats_nothing(table_of, orders, landed, tmp_path, stop_at_commit):
     tables, location = [orders, table_of(SELLERS)], str(tmp_path / "summary")
-    rows = [response(1, "orders", [order("a", "p", 2), order("b", "p", 1)]), response(2, "sellers", [{"seller_id": "s"}])]
+    rows = [
+        response(1, "orders", [order("a", "p", 2), order("b", "p", 1)]),
+        response(2, "sellers", [{"seller_id": "s"}]),
+    ]
     stop_at_commit("/orders/", times=2)
     with pytest.raises(LoadsFailedError, match="orders"):
         load_tables(tables, landed(*rows), location)

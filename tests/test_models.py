@@ -32,7 +32,7 @@ def reported_quality(folder):
 def test_low_ratings_are_predicted_on_held_out_comments(spark, dataset, tmp_path):
     rows = [row for row in World(dataset).stored["feedback"].values() if (row["comments"] or "").strip(" \t\r\n")]
     labels = {row["feedback_id"]: row["rating"] <= 2 if row["rating"] in range(1, 6) else None for row in rows}
-    scored = [row["feedback_id"] for row in rows if labels[row["feedback_id"]] is None or not is_old(row["feedback_date"])]
+    scored = [r["feedback_id"] for r in rows if labels[r["feedback_id"]] is None or not is_old(r["feedback_date"])]
     found = rows_of(predict_low_rating(spark, dataset, str(tmp_path)))
     assert sorted(row[:2] for row in found) == sorted((name, labels[name]) for name in scored)
     assert all(0 <= probability <= 1 for _, _, probability in found)

@@ -37,7 +37,8 @@ def test_a_sliced_window_equals_a_plain_one(spark, monkeypatch):
     window = SlicedWindow(rows, ["key"], ["place"])
     found = window.add(rows, a=previous("value"), b=following("value"), c=running_sum("1"), d=running_min("-place"))
     over = "OVER (PARTITION BY key ORDER BY place)"
-    plain = rows.selectExpr("*", *(f"{call} {over}" for call in ("lag(value)", "lead(value)", "count(1)", "min(-place)")))
+    calls = ["lag(value)", "lead(value)", "count(1)", "min(-place)"]
+    plain = rows.selectExpr("*", *(f"{call} {over}" for call in calls))
     assert_same_rows(rows_of(found), rows_of(plain))
     assert window.with_slices(rows).groupBy("key", "_slice").count().selectExpr("max(count)").first()[0] < 800
 
@@ -56,7 +57,8 @@ def test_ranking_jobs_give_the_same_result_in_slices(spark, hostile, tiny_slices
 
 
 def memberships(spark, baskets):
-    return spark.createDataFrame(pa.Table.from_pylist([{"basket": b, "item": i} for b, held in baskets.items() for i in held]))
+    rows = [{"basket": basket, "item": item} for basket, held in baskets.items() for item in held]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def test_pairs_are_exact_across_blocks(spark, monkeypatch):
@@ -105,7 +107,8 @@ def test_a_replay_follows_effects_that_reach_across_keys_and_stints(spark, tmp_p
         return {"order_id": order_id, "payment_sequential": number, "payment_value": value}
 
     one, two, twin_of_one = payment("o1", 1, 1), payment("o1", 1, 2), payment("o", 11, 1)
-    runs = [[one], [twin_of_one], [one, two], [one, two], [one, two], [twin_of_one], [one, two], [payment("o1", 1, 3)] * 2]
+    both, repeated = [one, two], [payment("o1", 1, 3)] * 2
+    runs = [[one], [twin_of_one], both, both, both, [twin_of_one], both, repeated]
     folder = write_dataset(tmp_path, api_responses=[response(n, "payments", run) for n, run in enumerate(runs)])
     table, outcomes = assert_replay_is_sequential(spark, folder, stint_records=1)
     assert outcomes == ["loaded", "nothing_new", "loaded", "loaded", "loaded", "loaded", "nothing_new", "duplicate_key"]

@@ -7,12 +7,16 @@ import pytest
 from quayside.endpoints import ENDPOINTS, ORDER_ITEMS, ORDERS, PAYMENTS
 from quayside.functions.records import fingerprint_only, whole_row
 from quayside.jobs import JOBS
-from quayside.operators.frames import lookup
+from quayside.operators import joins
+from quayside.operators.joins import lookup
 from quayside.operators.responses import accepted_records
 from quayside.plans.load import load
+from quayside.sinks import staging
+from quayside.sinks.staging import StagingTable
 from quayside.sources.dataset import Dataset
 from quayside.workspace import shared_folder
-from tests.support.compare import final_plan, settings
+from tests.support import expected
+from tests.support.compare import assert_same_rows, final_plan, rows_of, settings
 
 EAGER_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,7 +46,8 @@ def test_a_filter_on_records_does_not_parse_bodies_again(responses):
 
 def test_delta_detection_reads_only_the_stored_hashes(spark, sample, responses):
     stored = Dataset(spark, sample).staged(PAYMENTS)
-    assert "ReadSchema: struct<md5_hash:string>" in final_plan(accepted_records(responses, [PAYMENTS], whole_row, stored))
+    plan = final_plan(accepted_records(responses, [PAYMENTS], whole_row, stored))
+    assert "ReadSchema: struct<md5_hash:string>" in plan
 
 
 def test_reading_a_table_with_few_changes_does_not_shuffle_its_base(spark, sample, responses):
@@ -51,7 +56,34 @@ def test_reading_a_table_with_few_changes_does_not_shuffle_its_base(spark, sampl
     load(table, responses)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(table.read())
-    assert [("Broadcast" in line) for line in plan.splitlines() if "LeftAnti" in line or "LeftSemi" in line] == [True, True]
+    filters = [line for line in plan.splitlines() if "LeftAnti" in line or "LeftSemi" in line]
+    assert len(filters) == 2 and all("Broadcast" in line for line in filters)
+
+
+def test_a_large_base_is_bucketed_and_never_shuffled(spark, sample, responses, monkeypatch):
+    monkeypatch.setattr(staging, "BUCKET_BYTES", 50_000)
+    monkeypatch.setattr(staging, "MIN_BUCKETS", 2)
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", 0)
+    table = Dataset(spark, sample).table(ORDER_ITEMS)
+    assert load(table, responses.where("response_id % 2 = 0")).effect.rows_inserted > 0
+    load(table, responses)
+    reopened = StagingTable(spark, ORDER_ITEMS, table.folder.location)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(reopened.read())
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert_same_rows(rows_of(reopened.read()), expected.load_order_items(expected.World(sample)))
+    reopened.compact()
+    assert_same_rows(rows_of(reopened.read()), expected.load_order_items(expected.World(sample)))
+    assert reopened.folder.current().rows("rows") == reopened.read().count()
+    assert spark.catalog.listTables(pattern="quayside*") == []
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+@pytest.mark.parametrize("name", ["load_payments", "order_item_change_feed", "ignored_updates"])
+def test_narrowing_a_large_table_changes_no_result(spark, hostile, monkeypatch, name, broadcast_limit):
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_limit)
+    assert_same_rows(rows_of(JOBS[name](spark, hostile)), getattr(expected, name)(expected.World(hostile)))
 
 
 def test_a_lookup_splits_a_hot_key(spark):

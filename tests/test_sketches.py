@@ -27,7 +27,8 @@ def is_close(estimate, records):
 
 def test_distinct_keys_are_close_for_any_range_of_days(spark, dataset, tmp_path):
     records = [record for name in FIELDS for record in World(dataset).valid(name)]
-    groups = grouped(records, lambda r: (r.endpoint, str(r.time.date()))) | grouped(records, lambda r: (r.endpoint, "all"))
+    groups = grouped(records, lambda r: (r.endpoint, str(r.time.date())))
+    groups |= grouped(records, lambda r: (r.endpoint, "all"))
     found = rows_of(approx_distinct_keys(spark, dataset, str(tmp_path)))
     assert sorted(row[:3] for row in found) == sorted((*key, len(group)) for key, group in groups.items())
     assert all(is_close(estimate, groups[endpoint, day]) for endpoint, day, _, estimate in found)

@@ -1,4 +1,4 @@
-"""Streams across stops, restarts and newly landed files."""
+"""Streams across stops, restarts and newly landed files. The corrupted messages are made up for the tests."""
 
 from pathlib import Path
 
@@ -44,7 +44,8 @@ def test_a_restart_after_a_stop_loses_and_repeats_nothing(spark, hostile, tmp_pa
     stop_at_commit(commit)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         JOBS[name](spark, hostile, str(tmp_path))
-    assert_same_rows(rows_of(JOBS[name](spark, hostile, str(tmp_path))), getattr(expected, name)(expected.World(hostile)))
+    result = JOBS[name](spark, hostile, str(tmp_path))
+    assert_same_rows(rows_of(result), getattr(expected, name)(expected.World(hostile)))
     assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) >= 3
 
 
@@ -62,7 +63,8 @@ def test_a_batch_that_comes_again_after_its_commit_is_not_applied_twice(spark, h
 
 def test_a_continuous_upsert_takes_late_and_repeated_messages(spark, tmp_path, deliver):
     table = StagingTable(spark, ORDERS, str(tmp_path / "orders"))
-    newer, broken = message("orders", 9, {"order_id": "a", "product_id": "p9", "quantity": 9}), message("orders", 7, b"{")
+    newer = message("orders", 9, {"order_id": "a", "product_id": "p9", "quantity": 9})
+    broken = message("orders", 7, b"{")
     query = start_topic_upserts(deliver(newer, broken), [table], str(tmp_path / "progress"), every="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -79,7 +81,8 @@ def test_dead_letters_are_remembered_across_restarts(spark, tmp_path, deliver):
     start_dead_letters(deliver(first), str(tmp_path)).awaitTermination()
     start_dead_letters(deliver(first, second), str(tmp_path)).awaitTermination()
     letters = spark.read.parquet(str(tmp_path / "dead_letters")).select("reason", "bad_field", "msg_value")
-    assert sorted(rows_of(letters)) == [("bad_utf8", None, b"\xff"), ("invalid_record", "payment_value", second["msg_value"])]
+    wanted = [("bad_utf8", None, b"\xff"), ("invalid_record", "payment_value", second["msg_value"])]
+    assert sorted(rows_of(letters)) == wanted
 
 
 def test_a_group_commits_its_position_and_still_gets_late_rows(spark, tmp_path, deliver):

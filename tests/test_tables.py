@@ -38,6 +38,8 @@ def test_many_appends_leave_few_parts(spark, tmp_path, monkeypatch):
     assert len(folder.current().parts(ROWS)) <= 4
     assert sorted(rows_of(folder.read())) == [(number,) for number in range(7)]
     assert folder.read(version=folder.version(2)).count() == 3
+    in_use = {folder.path(part) for part in folder.current().parts(ROWS)}
+    assert set(folder.unused_folders(keep_versions=1)) == set(map(str, tmp_path.glob("rows/*"))) - in_use
 
 
 @pytest.mark.parametrize("ids", [["a", "b", "a"], ["a", None]])
@@ -53,7 +55,7 @@ def test_initial_rows_must_have_a_proper_key(spark, tmp_path, hostile, ids, by_l
 
 
 def test_initial_rows_must_have_the_declared_types(spark, tmp_path):
-    rows = frame(spark, "stg_sellers", []).selectExpr("* EXCEPT (seller_zip_code_prefix)", "1 AS seller_zip_code_prefix")
+    rows = frame(spark, "stg_sellers", []).drop("seller_zip_code_prefix").selectExpr("*", "1 AS seller_zip_code_prefix")
     with pytest.raises(ConstraintError, match="must be string, but is int"):
         StagingTable(spark, SELLERS, str(tmp_path), rows).create()
 
@@ -136,7 +138,8 @@ def test_the_raw_layer_keeps_each_record_as_sent(spark, sample, tmp_path):
     JOBS["land_records"](spark, sample, str(tmp_path))
     assert Path(tmp_path, "endpoint=orders", "fetched_date=2025-07-02").is_dir()
     stored = rows_of(spark.read.parquet(str(tmp_path)).select("response_id", "record_no", "record_json"))
-    sent = {r.position[1:]: json.dumps(r.raw) for response in expected.World(sample).responses for r in response.records}
+    records = [record for response in expected.World(sample).responses for record in response.records]
+    sent = {record.position[1:]: json.dumps(record.raw) for record in records}
     assert {(response_id, number): json.dumps(json.loads(text)) for response_id, number, text in stored} == sent
 
 

@@ -16,7 +16,9 @@ from tests.support.made_up import message, write_dataset
 
 
 def test_a_later_round_trip_reads_on(spark, tmp_path, caplog):
-    data = write_dataset(tmp_path / "data", topic_messages=[message("heartbeat", 4, b"\xff"), message("heartbeat", 7, b"up")])
+    # The undecodable message is made up for the test.
+    heartbeats = [message("heartbeat", 4, b"\xff"), message("heartbeat", 7, b"up")]
+    data = write_dataset(tmp_path / "data", topic_messages=heartbeats)
     trips = [rows_of(topic_round_trip(spark, data, str(tmp_path / "check"))) for _ in range(3)]
     assert trips == [
         [("new_group", 4, None, False, 5)],

@@ -38,7 +38,8 @@ def test_every_odd_value_in_every_field(spark, endpoint, ansi):
 
 
 def test_known_fingerprints(spark):
-    item = {"order_id": "o1", "order_item_id": 1, "product_id": "p1", "seller_id": "s1", "price": 10.5, "freight_value": 0.0}
+    item = {"order_id": "o1", "order_item_id": 1, "product_id": "p1", "seller_id": "s1"}
+    item |= {"price": 10.5, "freight_value": 0.0}
     payment = {"order_id": "o1", "payment_sequential": 1, "payment_type": "card", "payment_value": 99.9}
     review = {"feedback_id": "f1", "order_id": "o1", "customer_id": "c1", "feedback_score": 5}
     order = {"order_id": "o1", "product_id": "p1", "quantity": 2, "order_date": "1/2/2018 3:04"}
@@ -98,8 +99,8 @@ def test_double_text_reads_back_at_every_size(spark):
 
 def test_dates_are_parsed_like_python_does(spark):
     dice = random.Random(1)
-    parts = ["1", "2", "02", "9", "12"] * 6 + ["0", "00", " 3", "13", "23", "24", "29", "30", "31", "59", "60", "001", ""]
-    pieces = {"y": ["2024", "2025", "0001", "1582", "9999", "0000", "25"], "p": parts, "_": [" ", " ", "  ", "\t", "T", ""]}
+    parts = "1 2 02 9 12".split() * 6 + ["0", "00", " 3", "13", "23", "24", "29", "30", "31", "59", "60", "001", ""]
+    pieces = {"y": "2024 2025 0001 1582 9999 0000 25".split(), "p": parts, "_": [" ", " ", "  ", "\t", "T", ""]}
     shapes = ["y-p-p_p:p:p", "p/p/y_p:p", "p/p/y", "y-p-p", "y-p-p_p:p", "p/p/y_"]
     texts = ["".join(dice.choice(pieces.get(sign, [sign])) for sign in dice.choice(shapes)) for _ in range(20_000)]
     parsed = evaluate(spark, texts, parse_timestamp("given", DATE_FORMS))
