@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,11 +25,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._handle)]
+    def names(self) -> Iterator[str]:
+        """The names in this folder, in no particular order; none if it does not exist."""
+        if self.exists():
+            entries = self._system.listStatusIterator(self._handle)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def size(self) -> int:
         """The bytes in this file or below this folder."""

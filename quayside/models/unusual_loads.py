@@ -111,7 +111,7 @@ def flag_unusual(measurements: DataFrame, baseline: DataFrame) -> DataFrame:
     """The measurements far from the baseline, with the ``usual`` value and their signed ``deviations``.
 
     A null rate is judged by the binomial deviance, so two nulls in three records weigh less than two
-    hundred in three hundred.
+    hundred in three hundred. A lowest value can only be too low, and a highest only too high.
     """
     distance = f"({_to_scale('observed')} - level)"
     divergence = """if(observed > 0, observed * ln(observed / null_rate), 0)
@@ -127,7 +127,7 @@ def flag_unusual(measurements: DataFrame, baseline: DataFrame) -> DataFrame:
             f"coalesce(null_rate, {_from_scale('level')}) AS usual",
             f"{deviations} AS deviations",
         )
-        .where(f"abs(deviations) >= {THRESHOLD}")
+        .where(f"abs(deviations) >= {THRESHOLD} AND measure != if(deviations > 0, 'lowest', 'highest')")
     )
 
 

@@ -10,12 +10,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+ROW_GROUP_BYTES = 128 * 1024**2
+
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other inputs that the rows are computed from. It runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(inputs.apply(place).computeStats().sizeInBytes())) for place in range(inputs.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def spread(rows: DataFrame, columns: Sequence[str], in_ranges: bool = False) -> DataFrame:
+    """Distributes a small input over all cores ahead of costly work such as parsing.
+
+    Parquet cannot be read in smaller pieces than row groups. An input large enough to give every core one
+    is left as it is. ``in_ranges`` keeps neighbouring values of the columns together.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartitionByRange(cores, *columns) if in_ranges else rows.repartition(cores, *columns)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the given order. A hot key is reduced to one row per task before the shuffle."""
     others = ", ".join(column for column in rows.columns if column not in keys)

@@ -5,18 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.frames import input_bytes
+
 LARGE_TABLE_BYTES = 1024**3
 BROADCAST_BYTES = 64 * 1024**2
 
 _BYTES_PER_BROADCAST_ROW = 48
-_UNKNOWN_SIZE = 2**63 - 1
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and other inputs that the rows are computed from. It runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(place).computeStats().sizeInBytes())) for place in range(inputs.size()))
-    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 def is_large(table: DataFrame) -> bool:

@@ -27,7 +27,7 @@ def land_records(
     replayed from here. An invalid record has no key and no fingerprint. Responses land roughly in time
     order, so a task writes to few folders and nothing needs shuffling. ``first_day`` skips older responses.
     """
-    responses = Dataset(spark, data_dir).responses(spread_by="struct(endpoint, date(fetched_at))")
+    responses = Dataset(spark, data_dir).responses(in_time_order=True)
     parsed = parse_responses(responses.where(within_days("fetched_at", first_day)), ENDPOINTS, fingerprint_only)
     pairs = f"zip_with(records, {array_elements('body')}, (r, json) -> named_struct('r', r, 'record_json', json))"
     records = parsed.selectExpr(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quayside.endpoints import ENDPOINTS, FEEDBACK, HASH_COLUMN, PAYMENTS, SELLERS, TOPIC_ENDPOINTS, Endpoint
 from quayside.functions.records import Record, fingerprint_only, stored_fingerprint
 from quayside.functions.sql import array
-from quayside.operators.messages import MESSAGE_ORDER, parse_messages, valid_records
+from quayside.operators.frames import spread
+from quayside.operators.messages import MESSAGE_ID, MESSAGE_ORDER, parse_messages, valid_records
 from quayside.operators.responses import ARRIVAL_ORDER, readable_records
 from quayside.sources.dataset import Dataset
 from quayside.workspace import materialize
@@ -105,7 +106,7 @@ def api_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         return records.groupBy(*key).agg(F.expr(f"max_by({HASH_COLUMN}, struct({', '.join(order)})) AS {name}"))
 
     pulled = readable_records(data.responses(), TOPIC_ENDPOINTS, fingerprint_only).where("is_valid")
-    received = valid_records(parse_messages(data.messages(), TOPIC_ENDPOINTS, fingerprint_only))
+    received = valid_records(parse_messages(spread(data.messages(), MESSAGE_ID), TOPIC_ENDPOINTS, fingerprint_only))
     finding = """CASE
         WHEN topic_hash IS NULL THEN 'api_only'
         WHEN api_hash IS NULL THEN 'topic_only'

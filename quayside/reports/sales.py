@@ -1,6 +1,6 @@
 """Sales by category, seller and product."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
@@ -20,34 +20,45 @@ _CATEGORY = "coalesce(product_category_name, 'unknown') AS category"
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports units, orders, revenue and freight by month and category, with monthly and overall totals.
 
-    An item without a dated order or a categorised product counts under 'unknown'.
+    An item without a dated order or a categorised product counts under 'unknown'. Items are first summed
+    per order and category. An order lies in one month, so counting it at its first category only makes the
+    distinct counts plain sums, and the totals roll up from the small result.
     """
     data = Dataset(spark, data_dir)
-    items = (
+
+    def added_up(*counts: str) -> list[Column]:
+        totals = [F.expr(f"{sum_totals(name)} AS {name}") for name in ("revenue", "freight")]
+        return [F.expr("coalesce(sum(units), 0) AS units"), *map(F.expr, counts), *totals]
+
+    categories = (
         data.staged(ORDER_ITEMS)
-        .join(data.staged(PRODUCTS).select("product_id", "product_category_name"), "product_id", "left")
-        .join(data.staged(ORDERS).select("order_id", "order_date"), "order_id", "left")
-        .selectExpr(
-            f"coalesce({month_text('order_date')}, 'unknown') AS month", _CATEGORY, "order_id", "price", "freight_value"
+        .join(data.staged(PRODUCTS), "product_id", "left")
+        .groupBy("order_id", F.expr(_CATEGORY))
+        .agg(
+            F.expr("count(1) AS units"),
+            F.expr(f"{sum_totals(as_total('price'))} AS revenue"),
+            F.expr(f"{sum_totals(as_total('freight_value'))} AS freight"),
         )
+        .selectExpr("*", "row_number() OVER (PARTITION BY order_id ORDER BY category) = 1 AS is_first")
+        .join(data.staged(ORDERS), "order_id", "left")
+        .groupBy(F.expr(f"coalesce({month_text('order_date')}, 'unknown') AS month"), "category")
+        .agg(*added_up("count(1) AS orders", "count_if(is_first) AS first_orders"))
     )
     # A rollup over no rows has no total either. One row of nulls, which counts for nothing, keeps it.
-    padded = items.unionByName(spark.sql("SELECT string(NULL) AS order_id"), allowMissingColumns=True)
+    padded = categories.unionByName(spark.sql("SELECT 0L AS first_orders"), allowMissingColumns=True)
+    grain = "CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'month' ELSE 'total' END AS grain"
     return (
         padded.rollup("month", "category")
-        .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'month' ELSE 'total' END AS grain"),
-            F.expr("count(order_id) AS units"),
-            F.expr("count(DISTINCT order_id) AS order_count"),
-            F.expr(f"{exact_sum('price')} AS revenue"),
-            F.expr(f"{exact_sum('freight_value')} AS freight"),
-        )
+        .agg(*added_up(grain, "if(grouping_id() = 0, sum(orders), sum(first_orders)) AS order_count"))
         .where("units > 0 OR grain = 'total'")
         .selectExpr(
             "grain",
             "coalesce(month, 'all') AS order_month",
             "coalesce(category, 'all') AS category",
-            "* EXCEPT (grain, month, category)",
+            "units",
+            "order_count",
+            f"{total_as('revenue', 'DOUBLE')} AS revenue",
+            f"{total_as('freight', 'DOUBLE')} AS freight",
         )
     )
 

@@ -134,6 +134,10 @@ class StagingTable:
 
     def add_changes(self, transaction: Transaction, written: Written) -> None:
         """Applies written changes. The table itself is read only when a rewrite is due."""
+        if ROWS not in transaction.draft.sections and self._initial is None:
+            self._declare(transaction)
+            transaction.add(ROWS, written)
+            return
         self.create_in(transaction)
         transaction.add(CHANGES, written)
         if transaction.draft.rows(CHANGES) > REWRITE_AT_SHARE * transaction.draft.rows(ROWS):

@@ -97,9 +97,10 @@ class VersionedFolder:
 
     def current(self) -> Version | None:
         """The version in force, or None before the first commit."""
-        number = self._latest.number if self._latest else max(self._numbers(), default=-1)
-        while self._file(number + 1).exists():
-            number += 1
+        # Numbers have no gaps, so from any one of them the last is found in a few growing and shrinking steps.
+        number, step = self._latest.number if self._latest else next(self._numbers(), -1), 1
+        while step:
+            number, step = (number + step, 2 * step) if self._file(number + step).exists() else (number, step // 2)
         if number >= 0 and (self._latest is None or self._latest.number != number):
             self._latest = self.version(number)
         return self._latest
@@ -202,8 +203,8 @@ class VersionedFolder:
     def _file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
 
-    def _numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
+    def _numbers(self) -> Iterator[int]:
+        return (int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json"))
 
 
 @dataclass

@@ -30,8 +30,8 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
-    def responses(self, spread_by: str = "response_id") -> DataFrame:
-        return read_responses(self.spark, self.path("api_responses"), spread_by)
+    def responses(self, in_time_order: bool = False) -> DataFrame:
+        return read_responses(self.spark, self.path("api_responses"), in_time_order)
 
     def messages(self) -> DataFrame:
         return read_messages(self.spark, self.path("topic_messages"))

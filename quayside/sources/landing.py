@@ -1,25 +1,25 @@
 """Landed API responses: one row per request."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.endpoints import Endpoint
 from quayside.functions.dates import utc_time
 from quayside.functions.sql import literal
 from quayside.functions.text import utf8_text
+from quayside.operators.frames import spread
 
 RESPONSE_SCHEMA = "response_id BIGINT, endpoint STRING, fetched_at TIMESTAMP_NTZ, status_code INT, body STRING"
 
 
-def read_responses(spark: SparkSession, location: str, spread_by: str = "response_id") -> DataFrame:
+def read_responses(spark: SparkSession, location: str, in_time_order: bool = False) -> DataFrame:
     """The responses in a Parquet file or folder, which may be partitioned by endpoint.
 
-    Parsing costs far more than reading. An input with fewer splits than there are cores is therefore
-    spread over them by the given expression; a larger one is never shuffled.
+    A small input is spread over all cores; ``in_time_order`` then gives each task few endpoints and days.
     """
     responses = spark.read.schema(RESPONSE_SCHEMA).parquet(location)
-    cores = spark.sparkContext.defaultParallelism
-    return responses.repartition(cores, F.expr(spread_by)) if responses.rdd.getNumPartitions() < cores else responses
+    if in_time_order:
+        return spread(responses, ["endpoint", "fetched_at", "response_id"], in_ranges=True)
+    return spread(responses, ["response_id"])
 
 
 def read_payload_files(spark: SparkSession, location: str, endpoint: Endpoint) -> DataFrame:

@@ -27,6 +27,13 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default way of writing checkpoints starts several processes for every file.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _STARTING = Lock()
 
 
@@ -63,11 +70,13 @@ def replay_messages(data: Dataset, output: str) -> DataFrame:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Fills in the state settings that the session leaves open, just while a stream starts and copies them."""
     defaults = dict(STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if Location(spark, checkpoint).uri().startswith("file:"):
+        defaults |= LOCAL_DISK_DEFAULTS
     left_open = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in left_open:
         spark.conf.set(name, defaults[name])
@@ -80,7 +89,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _state_settings(spark):
+    with _STARTING, _state_settings(spark, checkpoint):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

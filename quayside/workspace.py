@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are mostly ids and hashes and are read a few times at most, so dictionaries do not pay.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
@@ -39,7 +42,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and lets the planner see the true size.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

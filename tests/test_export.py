@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from quayside.endpoints import ENDPOINTS, SELLERS
 from quayside.plans.export import configured_database, embedded_database, export_staging_to_database
-from quayside.sinks.database import upsert_into_database
+from quayside.sinks.database import Database, upsert_into_database
 from tests.support.compare import assert_same_rows, rows_of, settings
 from tests.support.expected import World, table_rows
 from tests.support.made_up import frame
@@ -19,10 +19,12 @@ def sellers(spark, *pairs):
     return frame(spark, "stg_sellers", [{"seller_id": name, "seller_city": city} for name, city in pairs])
 
 
-def test_all_tables_read_back_unchanged(spark, sample, tmp_path):
-    stored = World(sample).stored
-    counts = export_staging_to_database(spark, sample, str(tmp_path))
+def test_all_tables_read_back_unchanged(spark, dataset, tmp_path):
+    stored = World(dataset).stored
+    counts = export_staging_to_database(spark, dataset, str(tmp_path))
     assert_same_rows(rows_of(counts), [(name, len(rows), len(rows), len(rows)) for name, rows in stored.items()])
+    counts = export_staging_to_database(spark, dataset, str(tmp_path))
+    assert_same_rows(rows_of(counts), [(name, len(rows), 0, len(rows)) for name, rows in stored.items()])
     database = embedded_database(spark, str(tmp_path))
     for endpoint in ENDPOINTS:
         assert_same_rows(rows_of(exported(spark, database, endpoint)), table_rows(stored[endpoint.name]))
@@ -31,18 +33,26 @@ def test_all_tables_read_back_unchanged(spark, sample, tmp_path):
 def test_an_upsert_updates_inserts_and_fails_as_a_whole(spark, tmp_path):
     database = embedded_database(spark, str(tmp_path))
     upsert_into_database(sellers(spark, ("a", "x"), ("b", "x")), SELLERS, database)
-    sent_twice = sellers(spark, ("a", None), ("a ", "y"), ("a ", "y"))
-    assert upsert_into_database(sent_twice, SELLERS, database) == {"rows_sent": 2, "rows_inserted": 1, "rows_after": 3}
+    edits = sellers(spark, ("a", None), ("a ", "y"))
+    assert upsert_into_database(edits, SELLERS, database) == {"rows_sent": 2, "rows_inserted": 1, "rows_after": 3}
 
     with database.connect(spark) as connection:
-        connection.createStatement().executeUpdate("""ALTER TABLE "sellers" ADD CHECK ("seller_city" <> 'bad')""")
+        connection.execute("""ALTER TABLE "sellers" ADD CHECK ("seller_id" <> 'bad')""")
     with pytest.raises(Py4JJavaError):
-        upsert_into_database(sellers(spark, ("b", "z"), ("c", "z"), ("d", "bad")), SELLERS, database)
+        upsert_into_database(sellers(spark, ("b", "z"), ("c", "z"), ("bad", "z")), SELLERS, database)
     found = exported(spark, database, SELLERS).select("seller_id", "seller_city")
     assert sorted(rows_of(found)) == [("a", None), ("a ", "y"), ("b", "x")]
     assert rows_of(database.read(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("sellers",)]
 
 
+def test_rows_that_a_repeated_task_sends_twice_arrive_once_and_whole(spark, tmp_path, monkeypatch):
+    append, database = Database.append, embedded_database(spark, str(tmp_path))
+    monkeypatch.setattr(Database, "append", lambda self, rows, table: append(self, rows.union(rows), table))
+    for rows in ([("a", "x" * 100_000), ("a ", None)], [("a", None), ("a ", "y" * 100_000)]):
+        assert upsert_into_database(sellers(spark, *rows), SELLERS, database)["rows_sent"] == 2
+        assert sorted(rows_of(exported(spark, database, SELLERS).select("seller_id", "seller_city"))) == rows
+
+
 def test_the_target_comes_from_the_session(spark):
     assert configured_database(spark) is None
     # This address and these credentials are made up for the test.
