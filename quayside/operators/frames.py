@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+MIN_TASK_BYTES = 128 * 1024
 ROW_GROUP_BYTES = 128 * 1024**2
 
 _UNKNOWN_SIZE = 2**63 - 1
@@ -31,12 +32,13 @@ def spread(rows: DataFrame, columns: Sequence[str], in_ranges: bool = False) ->
     """Distributes a small input over all cores ahead of costly work such as parsing.
 
     Parquet cannot be read in smaller pieces than row groups. An input large enough to give every core one
-    is left as it is. ``in_ranges`` keeps neighbouring values of the columns together.
+    is left as it is, and so is a tiny one. ``in_ranges`` keeps neighbouring values of the columns together.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * ROW_GROUP_BYTES:
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // MIN_TASK_BYTES, cores)
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
         return rows
-    return rows.repartitionByRange(cores, *columns) if in_ranges else rows.repartition(cores, *columns)
+    return rows.repartitionByRange(tasks, *columns) if in_ranges else rows.repartition(tasks, *columns)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.frames import input_bytes
 
-LARGE_TABLE_BYTES = 1024**3
+LARGE_TABLE_BYTES = 256 * 1024**2
 BROADCAST_BYTES = 64 * 1024**2
 
 _BYTES_PER_BROADCAST_ROW = 48

@@ -16,7 +16,7 @@ from quayside.sinks.outputs import append_missing, replace_table
 from quayside.sinks.topics import as_json_records, message_after
 from quayside.sinks.versions import VersionedFolder
 from quayside.sources.dataset import Dataset
-from quayside.workspace import new_folder
+from quayside.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +39,9 @@ def consume_one(log: VersionedFolder, topic: str, partition_no: int, groups: Dat
     """
     commits, position_key = log.read(COMMITS), ["group_id", *PARTITION]
     positions = groups.selectExpr("group_id", f"{literal(topic)} AS topic", f"{partition_no} AS partition_no")
+    positions = materialize(positions.join(commits, position_key, "left"), "positions")
     partition = log.read(MESSAGES).where(f"topic = {literal(topic)} AND partition_no = {partition_no}")
-    received = next_messages(partition, positions.join(commits, position_key, "left")).selectExpr(
+    received = next_messages(partition, positions).selectExpr(
         *position_key, "msg_offset", f"{utf8_text('msg_value')} AS message_text", "msg_offset + 1 AS next_offset"
     )
     with log.transaction(operation="consume") as transaction:

@@ -4,8 +4,8 @@ A small load must not rewrite a large table. So an upsert writes only its folded
 merge them over the base rows. Once the changes reach half the size of the base, both are rewritten
 as a new base, which keeps the total work proportional to the records loaded.
 
-Nor must it shuffle a large table. A large base is bucketed by its key, and a smaller one is filtered by a
-broadcast of the changed keys.
+Nor must it shuffle a large table. While the changes are few, the base is only filtered by a broadcast of
+their keys. Beyond that they are joined to it, for which a large base is bucketed by key.
 """
 
 from dataclasses import dataclass, replace
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.endpoints import HASH_COLUMN, Endpoint
 from quayside.operators.constraints import check_key, conform
-from quayside.operators.frames import small_frame
-from quayside.operators.joins import input_bytes
+from quayside.operators.frames import input_bytes, small_frame
 from quayside.operators.upsert import MERGE_DETAILS, POSITION_TYPE, fold, merge, position_columns
 from quayside.sinks.buckets import Buckets
 from quayside.sinks.versions import ROWS, Transaction, Version, VersionedFolder, Written
@@ -164,7 +163,7 @@ class StagingTable:
         """Makes the rows, which must stem one for one from the table's own, its whole new content."""
         if ROWS not in transaction.draft.sections:
             self._declare(transaction)
-        written = transaction.replace(ROWS, rows, buckets=self._buckets_for(transaction.draft), **options)
+        written = transaction.replace(ROWS, rows, buckets=self._buckets_for(rows), **options)
         transaction.draft.sections.pop(CHANGES, None)
         return written
 
@@ -181,10 +180,9 @@ class StagingTable:
             rows = small_frame(self.spark, [], self.endpoint.schema) if self._initial is None else self._initial
         return conform(rows, self.endpoint, dict.fromkeys(position_columns(self.endpoint), POSITION_TYPE))
 
-    def _buckets_for(self, version: Version) -> Buckets | None:
-        """The buckets for a new base with this version's content; none while that is small."""
-        size = input_bytes(self._base(version)) + self.folder.size(version.parts(CHANGES))
-        count = min(size // BUCKET_BYTES, MAX_BUCKETS)
+    def _buckets_for(self, rows: DataFrame) -> Buckets | None:
+        """The buckets for a new base of these rows; none while it is small."""
+        count = min(input_bytes(rows) // BUCKET_BYTES, MAX_BUCKETS)
         return Buckets(count, list(self.endpoint.keys)) if count >= MIN_BUCKETS else None
 
     def _few_changes(self, version: Version) -> bool:

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.endpoints import HASH_COLUMN, ORDERS, PAYMENTS
 from quayside.functions.records import nothing_more, whole_row
 from quayside.operators.frames import decimals_as_doubles
+from quayside.operators.joins import narrowed
 from quayside.operators.messages import MESSAGE_ID, parse_messages, valid_records
 from quayside.sinks.versions import ROWS, Transaction, VersionedFolder
 from quayside.sources.dataset import Dataset
 from quayside.streaming.runtime import Batch, replay_messages, start_appending, start_batches
-from quayside.workspace import new_folder
+from quayside.workspace import cached, new_folder
 
 PAYMENT_MAY_LEAD = "INTERVAL 10 MINUTES"
 PAYMENT_MAY_FOLLOW = "INTERVAL 24 HOURS"
@@ -44,7 +45,9 @@ def start_new_payments(
 
     def handle(batch: Batch) -> None:
         def pass_on(transaction: Transaction) -> None:
-            transaction.append(ROWS, batch.rows.join(stored, HASH_COLUMN, "left_anti").select(*PAYMENTS.columns))
+            with cached(batch.rows) as new:
+                known = narrowed(stored.select(HASH_COLUMN), new, [HASH_COLUMN]).distinct()
+                transaction.append(ROWS, new.join(known, HASH_COLUMN, "left_anti").select(*PAYMENTS.columns))
 
         batch.commit(feed, pass_on)
 

@@ -46,7 +46,8 @@ def _apply_batch(transaction: Transaction, items: StagingTable, messages: DataFr
         if affected.count():
             # Now that their number is known, Spark filters by the sellers before summing if they are few.
             unchanged = items.folder.read(SELLER_SALES, before).join(affected, "seller_id", "left_anti")
-            transaction.replace(SELLER_SALES, unchanged.union(_sales(latest).join(affected, "seller_id", "left_semi")))
+            summed_again = _sales(latest).join(affected, "seller_id", "left_semi")
+            transaction.replace(SELLER_SALES, unchanged.unionByName(summed_again))
 
 
 def start_seller_sales(
