@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.endpoints import HASH_COLUMN, Endpoint
-from quayside.operators.frames import union_all
+from quayside.operators.frames import observed, union_all
 from quayside.operators.responses import ARRIVAL_ORDER
 from quayside.operators.windows import SlicedWindow, running_sum
 from quayside.workspace import materialize
@@ -42,6 +42,7 @@ def replay_runs(
     records = window.add(runs, read_so_far=running_sum("size(records)")).selectExpr(
         f"(read_so_far - size(records)) DIV {stint_records} AS stint", "fetched_at", "response_id", "inline(records)"
     )
+    records, observation = observed(records, {"last_stint": "max(stint)"})
     records = materialize(records, "replay-records")
     stored = stored.selectExpr("-1L AS stint", *endpoint.common_key, HASH_COLUMN)
     schema = f"{records.schema.toDDL()}, outcome STRING, in_delta BOOLEAN, inserts_key BOOLEAN"
@@ -50,9 +51,11 @@ def replay_runs(
         stints = some_records.groupBy("stint").cogroup(their_starts.groupBy("stint"))
         return stints.applyInArrow(_stint_replayer(endpoint.page_size), schema)
 
-    last_stint = records.selectExpr("coalesce(max(stint), 0)").first()[0]
-    if last_stint:
-        stored = materialize(_rows_that_matter(stored, records), "replay-stored")
+    last_stint = observation.get["last_stint"]
+    if not last_stint:
+        return materialize(replay(records, _starting_rows(records, stored, records.limit(0))), "replay-results")
+
+    stored = materialize(_rows_that_matter(stored, records), "replay-stored")
     starts = materialize(_starting_rows(records, stored, written=records), "replay-starts")
     results = materialize(replay(records, starts), "replay-results")
     for _ in range(last_stint):

@@ -63,8 +63,8 @@ def topic_round_trip(spark: SparkSession, data_dir: str, output: str | None = No
     data, log = Dataset(spark, data_dir), VersionedFolder(spark, output or new_folder(spark, "topic-check"))
     if log.current() is None:
         with log.transaction(operation="copy") as transaction:
+            transaction.meanwhile(transaction.replace, COMMITS, data.commits())
             transaction.replace(MESSAGES, data.messages().where(f"topic = {literal(CHECK_TOPIC)}"))
-            transaction.replace(COMMITS, data.commits())
     sent_at = publish_text(log, CHECK_TOPIC, CHECK_PARTITION, CHECK_TEXT)
     newcomer = small_frame(spark, [{"group_id": CHECK_GROUP}], "group_id STRING")
     groups = log.read(COMMITS).select("group_id").union(newcomer).distinct()

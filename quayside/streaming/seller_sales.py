@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.endpoints import LOAD_TIME_COLUMN, ORDER_ITEMS, SELLERS
 from quayside.functions.totals import exact_sum
+from quayside.operators.joins import is_large
 from quayside.sinks.staging import StagingTable
 from quayside.sinks.versions import Transaction
 from quayside.sources.dataset import Dataset
@@ -34,11 +35,12 @@ def _apply_batch(transaction: Transaction, items: StagingTable, messages: DataFr
     """Upserts the items, and sums up again the sellers that gained or may have lost one.
 
     A latest time cannot be corrected by subtraction, which is why these sellers are not just adjusted.
+    While the items are few, summing all of them is cheaper than finding out which sellers those are.
     """
     before = items.folder.current()
     changes = upsert_messages(transaction, items, messages)
     latest = items.read(transaction.draft)
-    if before is None:
+    if before is None or not is_large(latest):
         transaction.replace(SELLER_SALES, _sales(latest))
         return
     sellers = items.rows_for(changes, before).select("seller_id").union(changes.select("seller_id")).distinct()

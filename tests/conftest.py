@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quayside.files import Location
+from quayside.operators import joins
 from tests.support.made_up import write_dataset, write_hostile_dataset
 
 
@@ -45,6 +46,12 @@ def dataset(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def all_tables_large(monkeypatch):
+    """Makes jobs take the paths that they reserve for large tables."""
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", -1)
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Makes a job stop just before, or just after, its next commits whose path contains the given text."""

@@ -37,12 +37,16 @@ def test_an_upsert_updates_inserts_and_fails_as_a_whole(spark, tmp_path):
     assert upsert_into_database(edits, SELLERS, database) == {"rows_sent": 2, "rows_inserted": 1, "rows_after": 3}
 
     with database.connect(spark) as connection:
-        connection.execute("""ALTER TABLE "sellers" ADD CHECK ("seller_id" <> 'bad')""")
+        # A foreign key, because Derby's MERGE applies a CHECK only to the last row it inserts.
+        connection.create_table("allowed", {"id": "VARCHAR(32672)"}, key=["id"])
+        connection.execute("""INSERT INTO "allowed" VALUES 'a', 'b', 'c'""")
+        connection.execute('ALTER TABLE "sellers" ADD FOREIGN KEY ("seller_id") REFERENCES "allowed"')
     with pytest.raises(Py4JJavaError):
         upsert_into_database(sellers(spark, ("b", "z"), ("c", "z"), ("bad", "z")), SELLERS, database)
     found = exported(spark, database, SELLERS).select("seller_id", "seller_city")
     assert sorted(rows_of(found)) == [("a", None), ("a ", "y"), ("b", "x")]
-    assert rows_of(database.read(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("sellers",)]
+    tables = database.read(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert sorted(rows_of(tables)) == [("allowed",), ("sellers",)]
 
 
 def test_rows_that_a_repeated_task_sends_twice_arrive_once_and_whole(spark, tmp_path, monkeypatch):

@@ -82,6 +82,13 @@ def test_a_later_run_places_a_late_response_by_its_request_time(orders, landed):
     assert orders.folder.current().parts(ROWS) == base
 
 
+def test_a_large_landing_table_yields_exactly_the_new_responses(orders, landed, all_tables_large):
+    def responses_read(*ids):
+        return load(orders, landed(*(response(number, "orders", []) for number in ids))).totals.responses
+
+    assert [responses_read(*ids) for ids in ([2, 4], [2, 4], [2, 4, 5], [2, 3, 4, 5])] == [2, 0, 1, 1]
+
+
 def test_a_stop_leaves_the_previous_table_and_a_restart_finishes(orders, landed, stop_at_commit):
     orders.create()
     responses = landed(response(1, "orders", [order("a", "p", 7)]))

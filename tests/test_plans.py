@@ -18,6 +18,7 @@ from quayside.workspace import shared_folder
 from tests.support import expected
 from tests.support.compare import assert_same_rows, final_plan, rows_of, settings
 
+NARROWING_JOBS = ["load_payments", "order_item_change_feed", "ignored_updates", "stream_new_payments"]
 EAGER_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -78,11 +79,10 @@ def test_a_large_base_is_bucketed_and_never_shuffled(spark, sample, responses, m
     assert spark.catalog.listTables(pattern="quayside*") == []
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-@pytest.mark.parametrize("name", ["load_payments", "order_item_change_feed", "ignored_updates"])
-def test_narrowing_a_large_table_changes_no_result(spark, hostile, monkeypatch, name, broadcast_limit):
-    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_limit)
+@pytest.mark.parametrize("limit", [0, 10**6])
+@pytest.mark.parametrize("name", NARROWING_JOBS)
+def test_narrowing_a_large_table_changes_no_result(spark, hostile, all_tables_large, monkeypatch, name, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     assert_same_rows(rows_of(JOBS[name](spark, hostile)), getattr(expected, name)(expected.World(hostile)))
 
 

@@ -40,6 +40,7 @@ def deliver(spark, tmp_path):
         ("stream_seller_sales", "/live_items/_versions/0000000001"),
     ],
 )
+@pytest.mark.usefixtures("all_tables_large")
 def test_a_restart_after_a_stop_loses_and_repeats_nothing(spark, hostile, tmp_path, stop_at_commit, name, commit):
     stop_at_commit(commit)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
