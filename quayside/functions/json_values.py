@@ -33,8 +33,11 @@ _NEXT_TO_MARK = (
     rf'(?:({_SCALAR})|"({_CHARACTERS})")'
 )
 
-_STRICT = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
+_PARSER_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'maxStringLen', '2147483647',
+    'columnNameOfCorruptRecord', 'corrupt')"""
 
 
 def _parse(text: str, schema: str) -> str:
@@ -49,7 +52,7 @@ def _parse(text: str, schema: str) -> str:
     is_enclosed = "size(parsed.doc) = 3 AND parsed.doc[0] IS NULL AND parsed.doc[2] IS NULL"
     return let(
         "parsed",
-        f"from_json({wrapped}, {literal(f'doc ARRAY<{schema}>, corrupt STRING')}, {_STRICT})",
+        f"from_json({wrapped}, {literal(f'doc ARRAY<{schema}>, corrupt STRING')}, {_PARSER_OPTIONS})",
         f"if(parsed.corrupt IS NULL AND {is_enclosed}, parsed.doc[1], NULL)",
     )
 

@@ -38,6 +38,22 @@ def for_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
     return responses.where(f"endpoint IN ({', '.join(literal(endpoint.name) for endpoint in endpoints)})")
 
 
+def responses_not_in(responses: DataFrame, handled: DataFrame) -> DataFrame:
+    """The responses whose ``response_id`` has not been handled yet.
+
+    In a large landing table, ids alone are compared first. They normally grow as responses land, so the
+    lowest pending id becomes a filter on the scan, and no old body is read or shuffled.
+    """
+    handled = handled.select("response_id")
+    pending = responses.join(handled, "response_id", "left_anti")
+    if not is_large(responses):
+        return pending
+    lowest = pending.selectExpr("min(response_id)").first()[0]
+    is_recent = "false" if lowest is None else f"response_id >= {lowest}"
+    responses, handled = responses.where(is_recent), handled.where(is_recent)
+    return responses if handled.isEmpty() else responses.join(handled, "response_id", "left_anti")
+
+
 def _failure(content: str) -> str:
     return f"CASE WHEN NOT {PASSES_GATE} THEN 'bad_status' WHEN {content} IS NULL THEN 'bad_body' END"
 

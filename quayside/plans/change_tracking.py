@@ -1,57 +1,68 @@
 """What the loads change over time: row histories and change feeds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.endpoints import ORDER_ITEMS, PRODUCTS, Endpoint
+from quayside.endpoints import HASH_COLUMN, ORDER_ITEMS, PRODUCTS, Endpoint
 from quayside.functions.records import whole_row
-from quayside.functions.sql import literal
 from quayside.operators.frames import decimals_as_doubles
-from quayside.operators.history import row_versions, with_predecessor
-from quayside.operators.responses import ARRIVAL_ORDER, accepted_records
-from quayside.sinks.outputs import replace_table
+from quayside.operators.history import change_feed, row_versions
+from quayside.operators.responses import (
+    ARRIVAL_ORDER,
+    IS_ACCEPTED,
+    explode_records,
+    for_endpoints,
+    judge_responses,
+    responses_not_in,
+)
+from quayside.sinks.versions import ROWS, VersionedFolder
 from quayside.sources.dataset import Dataset
 from quayside.workspace import materialize, new_folder
 
+RESPONSES = "responses"
 
-def _accepted(data: Dataset, endpoint: Endpoint) -> DataFrame:
-    records = accepted_records(data.responses(), [endpoint], whole_row)
-    return materialize(records.selectExpr(*ARRIVAL_ORDER, *endpoint.data_columns, "md5_hash"), endpoint.name)
+Derivation = Callable[[DataFrame, DataFrame, Endpoint], DataFrame]
+"""Computes, key by key, a table from accepted records and the rows stored before them."""
 
 
-def product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Writes and returns every version of each product with its period of validity.
+def track_changes(
+    folder: VersionedFolder, endpoint: Endpoint, responses: DataFrame, stored: DataFrame, derive: Derivation
+) -> DataFrame:
+    """Brings a derived table up to date with the responses, and returns it.
 
-    A late response can fall between two known versions, so each run replaces the history as a whole.
+    The typed records are kept beside the table, so a run parses only new responses. A late response can
+    fall between known ones, which is why the keys it touches are derived again from all their records.
+    ``stored`` must be the same in every run.
     """
-    data = Dataset(spark, data_dir)
-    versions = row_versions(_accepted(data, PRODUCTS), data.staged(PRODUCTS), PRODUCTS)
-    return decimals_as_doubles(replace_table(versions, output or new_folder(spark, "product-history")))
 
+    def records_of(judged: DataFrame) -> DataFrame:
+        return explode_records(judged, IS_ACCEPTED).selectExpr(*ARRIVAL_ORDER, *endpoint.data_columns, HASH_COLUMN)
 
-def change_feed(records: DataFrame, stored: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """One row per record that inserts its key or changes a value, with whole rows ``before`` and ``after``.
+    is_first_run, keys = folder.current() is None, list(endpoint.keys)
+    if not is_first_run:
+        responses = responses_not_in(for_endpoints(responses, [endpoint]), folder.read(RESPONSES))
+    with folder.transaction(operation="track_changes") as transaction:
+        new = transaction.append(RESPONSES, judge_responses(responses, [endpoint], whole_row, stored))
+        records = records_of(folder.read(RESPONSES, transaction.draft))
+        if is_first_run:
+            transaction.replace(ROWS, derive(records, stored, endpoint))
+        elif new.part.rows:
+            touched = materialize(records_of(folder.read_written(new)).select(*keys).distinct(), "touched-keys")
+            redone = derive(records.join(touched, keys, "left_semi"), stored.join(touched, keys, "left_semi"), endpoint)
+            transaction.replace(ROWS, redone.unionByName(folder.read().join(touched, keys, "left_anti")))
+    return folder.read()
 
-    Typed values are compared, not hashes, so another spelling of the same value is no change.
-    """
-    compared = [column for column in endpoint.data_columns if column not in endpoint.keys]
-    differing = ", ".join(f"if(predecessor.{column} <=> {column}, NULL, {literal(column)})" for column in compared)
-    feed = with_predecessor(records, stored, endpoint.keys, endpoint.data_columns).selectExpr(
-        "response_id",
-        "record_no",
-        *endpoint.keys,
-        "if(predecessor IS NULL, 'insert', 'update') AS change_type",
-        f"if(predecessor IS NULL, '', concat_ws(',', {differing})) AS changed_columns",
-        "fetched_at AS changed_at",
-        "predecessor AS before",
-        f"struct({', '.join(endpoint.data_columns)}) AS after",
-    )
-    return feed.where("change_type = 'insert' OR changed_columns != ''")
+
+def product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keeps and returns every version of each product with its period of validity."""
+    data, folder = Dataset(spark, data_dir), VersionedFolder(spark, output or new_folder(spark, "product-history"))
+    return decimals_as_doubles(track_changes(folder, PRODUCTS, data.responses(), data.staged(PRODUCTS), row_versions))
 
 
 def order_item_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Writes the inserts and real updates of order items as a feed, and returns them with old and new price."""
-    data = Dataset(spark, data_dir)
-    feed = change_feed(_accepted(data, ORDER_ITEMS), data.staged(ORDER_ITEMS), ORDER_ITEMS)
-    return replace_table(feed, output or new_folder(spark, "order-item-changes")).selectExpr(
+    """Keeps a feed of the inserts and real updates of order items, and returns them with old and new price."""
+    data, folder = Dataset(spark, data_dir), VersionedFolder(spark, output or new_folder(spark, "order-item-changes"))
+    return track_changes(folder, ORDER_ITEMS, data.responses(), data.staged(ORDER_ITEMS), change_feed).selectExpr(
         "* EXCEPT (before, after)", "double(before.price) AS old_price", "double(after.price) AS new_price"
     )

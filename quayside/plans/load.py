@@ -14,13 +14,13 @@ from quayside.functions.dates import utc_time
 from quayside.functions.records import whole_row
 from quayside.functions.text import preview
 from quayside.operators.frames import decimals_as_doubles, last_per_key, observed
-from quayside.operators.joins import is_large
 from quayside.operators.responses import (
     ARRIVAL_ORDER,
     IS_ACCEPTED,
     explode_records,
     for_endpoints,
     judge_responses,
+    responses_not_in,
 )
 from quayside.operators.upsert import as_changes, fold
 from quayside.sinks.staging import StagingTable, UpsertEffect
@@ -131,22 +131,9 @@ def skip_upsert(transaction: Transaction, table: StagingTable) -> UpsertEffect:
 
 
 def pending_responses(table: StagingTable, responses: DataFrame, version: Version) -> DataFrame:
-    """The responses of the table's endpoint that its run log does not list.
-
-    In a large landing table, ids alone are compared first. They normally grow as responses land, so the
-    lowest pending id becomes a filter on the scan, and no old body is read or shuffled.
-    """
+    """The responses of the table's endpoint that its run log does not list."""
     responses = for_endpoints(responses, [table.endpoint])
-    if not version.rows(RUN_LOG):
-        return responses
-    logged = table.folder.read(RUN_LOG, version).select("response_id")
-    pending = responses.join(logged, "response_id", "left_anti")
-    if not is_large(responses):
-        return pending
-    lowest = pending.selectExpr("min(response_id)").first()[0]
-    is_recent = "false" if lowest is None else f"response_id >= {lowest}"
-    responses, logged = responses.where(is_recent), logged.where(is_recent)
-    return responses if logged.isEmpty() else responses.join(logged, "response_id", "left_anti")
+    return responses_not_in(responses, table.folder.read(RUN_LOG, version)) if version.rows(RUN_LOG) else responses
 
 
 def with_preview(responses: DataFrame) -> DataFrame:

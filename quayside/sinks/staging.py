@@ -129,7 +129,7 @@ class StagingTable:
     def write_changes(self, changes: DataFrame) -> tuple[Written, DataFrame]:
         """Writes folded changes without applying them, and returns the part with its rows."""
         written = self.folder.write(CHANGES, changes)
-        return written, self.folder.read_parts([written.part], written.schema.toDDL())
+        return written, self.folder.read_written(written)
 
     def add_changes(self, transaction: Transaction, written: Written) -> None:
         """Applies written changes. The table itself is read only when a rewrite is due."""

@@ -129,6 +129,10 @@ class VersionedFolder:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(self.path(part) for part in parts))
 
+    def read_written(self, written: Written) -> DataFrame:
+        """The rows of one write, whether or not it is committed."""
+        return self.read_parts([written.part], written.schema.toDDL())
+
     def path(self, part: Part) -> str:
         return f"{self.location}/{part.folder}"
 

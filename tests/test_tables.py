@@ -1,9 +1,11 @@
 """Versioned folders, staging tables and outputs that can be written again."""
 
 import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.endpoints import ORDER_ITEMS, ORDERS, SELLERS
@@ -134,6 +136,27 @@ def test_a_second_run_into_the_same_output_repeats_nothing(spark, hostile, tmp_p
     assert_same_rows(rows_of(JOBS[name](spark, hostile, str(tmp_path / "out"))), first)
 
 
+@pytest.mark.parametrize("name", ["product_history", "order_item_change_feed", "land_records", "load_run_log"])
+def test_responses_that_land_later_complete_an_output(spark, hostile, tmp_path, name):
+    earlier = shutil.copytree(hostile, tmp_path / "earlier")
+    responses = pq.read_table(f"{hostile}/api_responses.parquet")
+    pq.write_table(responses.slice(0, 300), earlier / "api_responses.parquet")
+    JOBS[name](spark, str(earlier), str(tmp_path / "out"))
+    completed = JOBS[name](spark, hostile, str(tmp_path / "out"))
+    assert_same_rows(rows_of(completed), getattr(expected, name)(expected.World(hostile)))
+
+
+@pytest.mark.parametrize(
+    ("name", "day"),
+    [("land_records", "fetched_date"), ("load_run_log", "date(fetched_at)"), ("archive_topic_messages", "msg_date")],
+)
+def test_a_run_can_skip_older_days(spark, hostile, tmp_path, name, day):
+    recent = rows_of(JOBS[name](spark, hostile, str(tmp_path / "out"), first_day=date(2025, 7, 7)))
+    whole = JOBS[name](spark, hostile, str(tmp_path / "out"))
+    assert 0 < len(recent) < whole.count()
+    assert_same_rows(recent, rows_of(whole.where(f"{day} >= DATE'2025-07-07'")))
+
+
 def test_the_raw_layer_keeps_each_record_as_sent(spark, sample, tmp_path):
     JOBS["land_records"](spark, sample, str(tmp_path))
     assert Path(tmp_path, "endpoint=orders", "fetched_date=2025-07-02").is_dir()

@@ -16,7 +16,7 @@ from quayside.functions.totals import exact_sum
 from quayside.operators.responses import check_readable, readable_records
 from tests.support.compare import assert_same_rows, rows_of, settings
 from tests.support.made_up import BROKEN_BODIES, ODD_VALUES, frame, response
-from tests.support.rules import FIELDS, KEYS, Response, date_form, sent_name
+from tests.support.rules import FIELDS, KEYS, Response, date_form, md5, sent_name
 
 
 def evaluate(spark, values, expression):
@@ -76,11 +76,11 @@ def test_only_strict_json_is_readable(spark):
 
 
 def test_long_texts_and_long_bodies_are_read_whole(spark):
-    comment = 'a "quoted" \\ line\n\U0001f600' * 50_000
+    comment = 'a "quoted" \\ line\n\U0001f600' * 50_000 + "x" * 21_000_000
     records = [{"feedback_id": str(number)} for number in range(20_000)] + [{"feedback_id": "x", "comments": comment}]
     responses = frame(spark, "api_responses", [response(1, "feedback", json.dumps(records))])
     found = readable_records(responses, [BY_NAME["feedback"]], whole_row)
-    assert rows_of(found.selectExpr("count_if(is_valid)", "max(comments)")) == [(20_001, comment)]
+    assert rows_of(found.selectExpr("count_if(is_valid)", "max(md5(comments))")) == [(20_001, md5(comment))]
 
 
 def test_double_text_is_the_shortest_that_reads_back(spark):
