@@ -39,10 +39,11 @@ def track_changes(
     def records_of(judged: DataFrame) -> DataFrame:
         return explode_records(judged, IS_ACCEPTED).selectExpr(*ARRIVAL_ORDER, *endpoint.data_columns, HASH_COLUMN)
 
-    is_first_run, keys = folder.current() is None, list(endpoint.keys)
-    if not is_first_run:
-        responses = responses_not_in(for_endpoints(responses, [endpoint]), folder.read(RESPONSES))
+    keys = list(endpoint.keys)
     with folder.transaction(operation="track_changes") as transaction:
+        is_first_run = ROWS not in transaction.draft.sections
+        if not is_first_run:
+            responses = responses_not_in(for_endpoints(responses, [endpoint]), folder.read(RESPONSES))
         new = transaction.append(RESPONSES, judge_responses(responses, [endpoint], whole_row, stored))
         records = records_of(folder.read(RESPONSES, transaction.draft))
         if is_first_run:

@@ -70,7 +70,7 @@ def _one_day(written: Written, load_date: str, rows: int) -> Written:
 def _day_effects(table: StagingTable, start: Version, judged: DataFrame, all_changes: Written) -> list[dict]:
     """Each day's counts, in date order. A key has one folded change per day, which bounds its window."""
     keys = ", ".join(table.endpoint.keys)
-    changes = table.folder.read_parts([all_changes.part], all_changes.schema.toDDL())
+    changes = table.folder.read_written(all_changes)
     state = f"struct({LAST_POSITION}, {HASH_COLUMN})"
     earlier_days = f"PARTITION BY {keys} ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     is_same = f"before.{HASH_COLUMN} <=> greatest(before, sent).{HASH_COLUMN}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quayside.endpoints import HASH_COLUMN, Endpoint
 from quayside.operators.constraints import check_key, conform
 from quayside.operators.frames import input_bytes, small_frame
+from quayside.operators.joins import is_large
 from quayside.operators.upsert import MERGE_DETAILS, POSITION_TYPE, fold, merge, position_columns
 from quayside.sinks.buckets import Buckets
 from quayside.sinks.versions import ROWS, Transaction, Version, VersionedFolder, Written
@@ -116,7 +117,12 @@ class StagingTable:
         return list(missing)
 
     def upsert(self, transaction: Transaction, changes: DataFrame) -> UpsertEffect:
-        """Applies folded changes and counts their effect. An absent table is created in the same pass."""
+        """Applies folded changes and counts their effect.
+
+        An absent table is created in the same pass, unless its initial rows are too many to shuffle for that.
+        """
+        if self._initial is not None and is_large(self._initial):
+            self.create_in(transaction)
         if ROWS not in transaction.draft.sections:
             merged = merge(self._base(transaction.draft), changes, self.endpoint)
             return UpsertEffect(**self.rewrite(transaction, merged, metrics=_EFFECT, without=MERGE_DETAILS).metrics)

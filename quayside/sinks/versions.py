@@ -12,6 +12,7 @@ agree. A job that stops early leaves the previous version in force, and old vers
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -202,7 +203,8 @@ class VersionedFolder:
         root = Location(self.spark, self.location)
         sections = set(root.names()) - {VERSIONS}
         found = {(section, name) for section in sections for name in (root / section).names()}
-        return [f"{self.location}/{section}/{name}" for section, name in sorted(found - used)]
+        unused = [(section, name) for section, name in found - used if re.fullmatch("[0-9a-f]{32}", name)]
+        return [f"{self.location}/{section}/{name}" for section, name in sorted(unused)]
 
     def _file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"

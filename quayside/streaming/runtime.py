@@ -19,6 +19,9 @@ MIN_BATCHES = 3
 MIN_PIECE_BYTES = 192 * 1024
 FILES_PER_CORE = 2
 
+# By default Spark passes over a file that is moved in with a time more than a week before the newest one's.
+MAX_FILE_AGE = "3650d"
+
 # State without a watermark keeps growing, so it belongs on the executors' disks and not on their heaps.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,8 +46,8 @@ def watch_folder(spark: SparkSession, location: str, schema: str, files_per_batc
     A batch takes at most a few files per core, which bounds what one task can receive even of a hot key.
     """
     limit = FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", min(files_per_batch or limit, limit))
-    return reader.parquet(location)
+    options = {"maxFilesPerTrigger": min(files_per_batch or limit, limit), "maxFileAge": MAX_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(location)
 
 
 def replay_table(spark: SparkSession, location: str, schema: str, scratch: str) -> DataFrame:
@@ -61,7 +64,7 @@ def replay_table(spark: SparkSession, location: str, schema: str, scratch: str)
             transaction.replace(ROWS, rows, rows_per_file=math.ceil(rows.count() / (MIN_BATCHES * per_batch)))
     if pieces.current() is not None:
         rows, location = pieces.read(), pieces.path(pieces.current().parts(ROWS)[0])
-    return watch_folder(spark, location, schema, math.ceil(len(rows.inputFiles()) / MIN_BATCHES))
+    return watch_folder(spark, location, schema, max(len(rows.inputFiles()) // MIN_BATCHES, 1))
 
 
 def replay_messages(data: Dataset, output: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams across stops, restarts and newly landed files. The corrupted messages are made up for the tests."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -77,10 +79,12 @@ def test_a_continuous_upsert_takes_late_and_repeated_messages(spark, tmp_path, d
     assert rows_of(table.folder.read(DEAD_LETTERS).select("reason", "msg_value")) == [("bad_json", b"{")]
 
 
-def test_dead_letters_are_remembered_across_restarts(spark, tmp_path, deliver):
+def test_a_restart_remembers_dead_letters_and_takes_old_files(spark, tmp_path, deliver):
     first, second = message("orders", 1, b"\xff"), message("payments", 2, {"order_id": "a", "payment_value": None})
     start_dead_letters(deliver(first), str(tmp_path)).awaitTermination()
-    start_dead_letters(deliver(first, second), str(tmp_path)).awaitTermination()
+    stream, a_month_ago = deliver(first, second), time.time() - 30 * 86400
+    os.utime(tmp_path / "landing" / "0001.parquet", (a_month_ago, a_month_ago))
+    start_dead_letters(stream, str(tmp_path)).awaitTermination()
     letters = spark.read.parquet(str(tmp_path / "dead_letters")).select("reason", "bad_field", "msg_value")
     wanted = [("bad_utf8", None, b"\xff"), ("invalid_record", "payment_value", second["msg_value"])]
     assert sorted(rows_of(letters)) == wanted
