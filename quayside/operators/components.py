@@ -1,6 +1,6 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +14,9 @@ EDGES_PER_TASK = 100_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(``node``, ``component``) for the nodes that an edge (``a``, ``b``) links to another node.
 
-    A component is named after one of its nodes. Each pass merges every node into its first-ranked
-    neighbour, which shrinks even a chain by a constant factor, so the passes are logarithmic in number.
-    Once the edges that remain are counted to fit one task, that task finishes them.
+    Nodes are strings or longs, and a component is named after one of its nodes. Each pass merges every node
+    into its first-ranked neighbour, which shrinks even a chain by a constant factor, so the passes are
+    logarithmic in number. Once the edges that remain are counted to fit one task, that task finishes them.
     """
     merges = []
     edges = _simplified(edges)
@@ -58,9 +58,9 @@ def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
 
 def _finish(edges: DataFrame) -> DataFrame:
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
+        parents: dict[Hashable, Hashable] = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while parents.setdefault(node, node) != node:
                 parents[node] = parents[parents[node]]
                 node = parents[node]
@@ -73,4 +73,5 @@ def _finish(edges: DataFrame) -> DataFrame:
         if nodes:
             yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node STRING, component STRING")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.coalesce(1).mapInArrow(union_find, f"node {kind}, component {kind}")
