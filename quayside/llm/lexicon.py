@@ -18,6 +18,10 @@ STEM_BYTES = (4, 5, 6)
 MAX_TERMS = 50_000
 USES_PER_DOCUMENT = 3
 
+# A term marks toxic text from these log-odds on, if at most so many terms are expected to lean as far by chance.
+MIN_LOG_ODDS = 1.5
+CHANCE_TERMS = 100
+
 _CELLS = 2 * FOLDS
 _CONTEXT_BITS = 64
 
@@ -87,7 +91,7 @@ def fit_lexicons(examples: DataFrame, max_terms: int = MAX_TERMS) -> tuple[Lexic
 
     def of_folds(folds: np.ndarray) -> Lexicon:
         seen = np.bitwise_or.reduce(contexts[:, folds].view(np.uint64), axis=1)
-        counts = np.minimum(uses[:, folds].sum(1), _distinct_contexts(seen))
+        counts = np.minimum(uses[:, folds].sum(1), _most_contexts(seen))
         return _lexicon(hashes, counts, totals[folds].sum(0), vocabulary)
 
     return of_folds(np.arange(FOLDS)), [of_folds(np.arange(FOLDS) != fold) for fold in range(FOLDS)]
@@ -117,10 +121,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _distinct_contexts(bitmaps: np.ndarray) -> np.ndarray:
-    """Linear counting. A term counts no more often than this, so a much-copied passage counts about once."""
-    with np.errstate(divide="ignore"):
-        return np.log1p(-(np.bitwise_count(bitmaps) / _CONTEXT_BITS)) / np.log1p(-1 / _CONTEXT_BITS)
+def _most_contexts(bitmaps: np.ndarray) -> np.ndarray:
+    """An upper estimate of the distinct contexts, by linear counting. A nearly full bitmap sets no bound.
+
+    A term counts no more often than this, so the words of a much-copied passage count about once.
+    """
+    filled = np.bitwise_count(bitmaps) / _CONTEXT_BITS
+    return np.where(filled < 0.75, -1.25 * _CONTEXT_BITS * np.log1p(-np.minimum(filled, 0.75)), np.inf)
 
 
 def _toxic_share(totals: np.ndarray) -> float:
@@ -131,15 +138,14 @@ def _lexicon(hashes: np.ndarray, counts: np.ndarray, totals: np.ndarray, vocabul
     """Scores the terms whose (clean, toxic) counts lean to the toxic side by more than chance allows.
 
     The Dirichlet priors give every term one imagined use, shared by the classes in proportion to their sizes, so
-    an unseen term has even odds. A term is kept if its likelihood ratio exceeds the number of terms tried.
-    All others are pooled, and their common log-odds are slightly negative.
+    an unseen term has even odds. The terms that are not kept are pooled, which gives them slightly negative log-odds.
     """
     shares = np.array([1 - _toxic_share(totals), _toxic_share(totals)])
     rates = (counts + shares) / shares
     log_odds = np.log(rates[:, 1] / rates[:, 0])
     expected = np.maximum(counts.sum(1, keepdims=True), 1) * shares
     likelihood = (counts * np.log(np.maximum(counts, 1e-9) / expected)).sum(1)
-    kept = np.flatnonzero((log_odds > 0) & (likelihood > np.log(vocabulary + 1)))
+    kept = np.flatnonzero((log_odds >= MIN_LOG_ODDS) & (likelihood > np.log1p(vocabulary / CHANCE_TERMS)))
     kept = kept[np.argsort(hashes[kept])]
     rest = (totals + 1 - counts[kept].sum(0)) / (totals + 1)
     return Lexicon(hashes[kept], log_odds[kept], min(float(np.log(rest[1] / rest[0])), -1e-6))
