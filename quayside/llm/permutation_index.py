@@ -40,13 +40,14 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Indexes every row (``vec_id``, ``embedding``) under a share of the pivots, its nearest.
 
-        The pivots are a sample of at most ``pivots`` distinct vectors, chosen by their hash. Rows without an id, and
-        vectors that are null, zero or not finite, take no part. A short vector is filled up with zeros, a repeated
-        row is a candidate of its own, and other columns are ignored.
+        The pivots are at most ``pivots`` distinct vectors from a sample of twice as many rows, chosen by a hash.
+        Rows without an id, and vectors that are null, zero or not finite, take no part. A short vector is filled up
+        with zeros, a repeated row is a candidate of its own, and other columns are ignored.
         """
         vectors = _directed(embeddings)
-        sample = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivots).toArrow()
-        chosen = _unit_rows(as_matrix(sample["vector"]))[0]
+        sample = as_matrix(vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(2 * pivots).toArrow()["vector"])
+        distinct = np.sort(np.unique(sample, axis=0, return_index=True)[1])
+        chosen = _unit_rows(sample[distinct[:pivots]])[0]
         posted = math.ceil(posted_share * len(chosen))
 
         def post(matrix: np.ndarray) -> Arrays:
