@@ -106,7 +106,8 @@ class _BlockReader(HTMLParser):
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         silent = outer.silent or hidden or tag in _TEXTLESS_TAGS
         if is_block:
-            element = _Element(tag, self._path(outer.path, tag, words, furniture), len(self._open), silent, outer.in_link)
+            path = self._path(outer.path, tag, words, furniture)
+            element = _Element(tag, path, len(self._open), silent, outer.in_link)
         else:
             # Highlighted source code has classes such as "comment" too.
             silent = silent or (furniture and not self._open_tags["pre"] and not self._open_tags["code"])

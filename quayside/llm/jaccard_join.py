@@ -83,7 +83,8 @@ def _linked_texts(
     linked = scratch.step(
         sets.join(classes, "node", "left")
         .join(links, "node", "left")
-        .selectExpr("digest", "first_id", "ifnull(component, node) AS component", "ifnull(links, 0) + copies - 1 AS n_links")
+        .withColumn("n_links", F.expr("ifnull(links, 0) + copies - 1"))
+        .selectExpr("digest", "first_id", "ifnull(component, node) AS component", "n_links")
         .where("n_links > 0")
     )
     leaders = linked.groupBy("component").agg(F.min(F.struct("first_id", "digest")).alias("leader"))
@@ -92,12 +93,12 @@ def _linked_texts(
 
 
 def _distinct_sets(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """One numbered ``node`` per distinct text with words: ``digest``, ``sketch``, ``size``, ``first_id``, ``copies``."""
+    """A ``node`` for each distinct text with words: ``digest``, ``sketch``, ``size``, ``first_id``, ``copies``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for numbers, values in sketches(batch["text"], shingle_words):
-                yield batch.select(["first_id", "digest", "size"]).take(numbers).append_column("sketch", to_binary(values))
+                yield batch.drop_columns("text").take(numbers).append_column("sketch", to_binary(values))
 
     return (
         rows.withColumn("size", F.octet_length("text"))
@@ -121,14 +122,15 @@ def _verify(members: DataFrame, shingle_words: int, threshold: float) -> DataFra
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, _TILE, "text"):
             rows = rows.filter(changes(*(rows[key].to_numpy() for key in (*_TILE, "node"))))
-            nodes, copies, blocks, low, high = (rows[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
+            nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
+            is_diagonal = rows["low"].to_numpy() == rows["high"].to_numpy()
             shingles, bounds = shingle_hashes(rows["text"], shingle_words)
             tiles, pairs = run_bounds(*(rows[key].to_numpy() for key in _TILE)), []
             for start, end in zip(tiles[:-1], tiles[1:]):
                 similar = _similar(shingles[bounds[start] : bounds[end]], np.diff(bounds[start : end + 1]), threshold)
                 pairs.append(start + np.array(np.nonzero(np.triu(similar, 1))))
             a, b = np.hstack(pairs)
-            own = (low[a] == high[a]) | (blocks[a] != blocks[b])
+            own = is_diagonal[a] | (blocks[a] != blocks[b])
             a, b = a[own], b[own]
             links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(nodes)).astype(np.int64)
             found = {"node": nodes, "root": nodes[lowest_connected(len(nodes), a, b)], "links": links}

@@ -61,7 +61,8 @@ def mix_documents(
 
     # The plan cannot tell repeated rows apart, so one of them stands for all. The join reuses this shuffle.
     key, draw, share = (free_name(documents, name) for name in ("id", "draw", "share"))
-    distinct = documents.withColumns({key: doc_id(), draw: _draw(seed)}).repartition(key, draw).dropDuplicates([key, draw])
+    keyed = documents.withColumns({key: doc_id(), draw: _draw(seed)})
+    distinct = keyed.repartition(key, draw).dropDuplicates([key, draw])
     chosen = with_looked_up(distinct, shares, {"id": F.col(key), "draw": F.col(draw)}, lambda match: {share: match})
 
     size, taken = F.col(share)["size"], F.col(share)["taken"]

@@ -61,7 +61,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for attention masks."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths`` for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -63,7 +63,12 @@ class PermutationIndex:
         return PermutationIndex(chosen, posted, materialize(build_shards(vectors, post, shard_vectors), "pivot-files"))
 
     def search(
-        self, queries: DataFrame, k: int, read_share: float = 0.5, rerank_share: float = 0.04, block_queries: int = BLOCK_QUERIES
+        self,
+        queries: DataFrame,
+        k: int,
+        read_share: float = 0.5,
+        rerank_share: float = 0.04,
+        block_queries: int = BLOCK_QUERIES,
     ) -> DataFrame:
         """(``query_id``, ``rank``, ``vec_id``, ``score``): the k nearest found for each query, other than its own id.
 

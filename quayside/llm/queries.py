@@ -77,7 +77,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learns toxicity from four fifths of the labels, scores every document and lists its toxic passages."""
     documents = read_table(spark, data_dir, "documents")
     scored = score_toxicity(documents, toxicity_model(documents, data_dir))
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages"))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages")
+    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

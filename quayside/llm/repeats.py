@@ -83,7 +83,8 @@ def with_spans(documents: DataFrame, ranges: DataFrame, scratch: Scratch) -> Dat
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "source"))).alias("spans"))
     )
     keys = {"scope": doc_id(), "digest": F.xxhash64(text())}
-    return with_looked_up(documents, scratch.result(spans), keys, lambda own: {"spans": F.ifnull(own["spans"], F.array())})
+    spans = scratch.result(spans)
+    return with_looked_up(documents, spans, keys, lambda own: {"spans": F.ifnull(own["spans"], F.array())})
 
 
 def removed_length(spans: Column) -> Column:
@@ -99,7 +100,9 @@ def between_spans(spans: Column, total: Column, part: Callable[[Column, Column],
 def _search(texts: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     """One round over texts that stand for ``copies`` equal ones, of which the first is in the document ``source``."""
     pieces = scratch.step(_cut_pieces(texts, scratch.step(_shared_runs(texts, search)), search))
-    distinct = pieces.groupBy("anchor", "offset", "text").agg(F.min("source").alias("source"), F.sum("copies").alias("copies"))
+    distinct = pieces.groupBy("anchor", "offset", "text").agg(
+        F.min("source").alias("source"), F.sum("copies").alias("copies")
+    )
     distinct = scratch.step(distinct.withColumnRenamed("anchor", "scope").withColumn("digest", F.xxhash64("text")))
     crowded = scratch.step(distinct.groupBy("scope").count().where(F.col("count") > search.max_pieces).drop("count"))
 
@@ -170,7 +173,8 @@ def _cut_pieces(texts: DataFrame, shared: DataFrame, search: Search) -> DataFram
             starts = units.bounds[rows] + first
             piece = units.slices(starts, starts + windows + search.window - 1)
             inherited = {name: batch[name].take(rows) for name in (*_KEY, "source", "copies")}
-            yield pa.record_batch(inherited | {"first": first, "anchor": runs.field("anchor"), "offset": offset, "text": piece})
+            own = {"first": first, "anchor": runs.field("anchor"), "offset": offset, "text": piece}
+            yield pa.record_batch(inherited | own)
 
     numbers = ", ".join(f"{name} BIGINT" for name in (*_KEY, "source", "copies", "first", "anchor", "offset"))
     return texts.join(shared, _KEY).mapInArrow(cut, f"{numbers}, text BINARY").withColumn("piece", F.xxhash64("text"))
@@ -197,7 +201,8 @@ def _match(distinct: DataFrame, search: Search) -> DataFrame:
             first, last = bounds[:-1], bounds[1:] - 1
             starts -= units.bounds[rows]
             keys = {name: block[name].take(rows[first]) for name in _KEY}
-            yield pa.record_batch(keys | {"start": starts[first], "end": starts[last] + search.window, "source": sources[first]})
+            ranges = {"start": starts[first], "end": starts[last] + search.window, "source": sources[first]}
+            yield pa.record_batch(keys | ranges)
 
     schema = "scope BIGINT, digest BIGINT, start BIGINT, end BIGINT, source BIGINT"
     return distinct.repartition("scope").sortWithinPartitions("scope").mapInArrow(compare, schema)

@@ -132,7 +132,8 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     branches = branches.withColumn("similar", ~variable & (own >= settings.min_labelled) & alike)
 
     merged = branches.where("similar").groupBy(*node).agg(F.min("segment").alias("first"), F.count("*").alias("count"))
-    merged = merged.where("count > 1").select(*node, F.format_string("{%s,+%d}", "first", F.col("count") - 1).alias("name"))
+    name = F.format_string("{%s,+%d}", "first", F.col("count") - 1)
+    merged = merged.where("count > 1").select(*node, name.alias("name"))
     child = F.coalesce(F.when(variable, "*").when(F.col("similar"), F.col("name")), F.col("segment"))
     children = lookup(branches, merged, node).select(*node, "segment", child.alias("child"), "purity")
     return (

@@ -1,7 +1,7 @@
 """What the vector searches share: vectors in shards, queries in blocks, and the merge of the shards' best hits.
 
-A shard is one row that holds some thousand vectors and their index. Every block of queries meets every shard in a
-task of its own, so neither side is broadcast or collected and both may be of any size.
+A shard is a few rows that hold some thousand vectors and their index as arrays. Every block of queries meets every
+shard in a group of its own, so neither side is broadcast or collected and both may be of any size.
 """
 
 from collections.abc import Callable
@@ -45,7 +45,7 @@ ShardSearch = Callable[[Arrays, np.ndarray, np.ndarray], Hits]
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """(``vec_id``, ``vector`` as doubles) of the rows with an id and an ``embedding`` whose components are all finite."""
+    """(``vec_id``, ``vector`` as doubles) of the rows with an id and an ``embedding`` of finite components."""
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     return vectors.where(F.isnotnull("vec_id") & F.forall("vector", lambda value: F.abs(value) < float("inf")))
 
@@ -69,12 +69,9 @@ def build_shards(vectors: DataFrame, index: Callable[[np.ndarray], Arrays], shar
         rows = rows.sort_by("vec_id")
         matrix = as_matrix(rows["vector"])
         arrays = {"ids": rows["vec_id"].to_numpy(), "vectors": matrix} | index(matrix)
-        return pa.Table.from_pylist(
-            [
-                {"shard": rows["shard"][0], "name": name, "dtype": array.dtype.str, "shape": array.shape, "data": array.tobytes()}
-                for name, array in arrays.items()
-            ]
-        )
+        stored = ((name, array.dtype.str, array.shape, array.tobytes()) for name, array in arrays.items())
+        table = pa.table(list(zip(*stored)), names=["name", "dtype", "shape", "data"])
+        return table.add_column(0, "shard", pa.repeat(rows["shard"][0], len(arrays)))
 
     sharded = vectors.withColumn("shard", _part(_parts(vectors, shard_vectors)))
     schema = "shard BIGINT, name STRING, dtype STRING, shape ARRAY<BIGINT>, data BINARY"
@@ -82,7 +79,7 @@ def build_shards(vectors: DataFrame, index: Callable[[np.ndarray], Arrays], shar
 
 
 def search_shards(shards: DataFrame, queries: DataFrame, search: ShardSearch, k: int, block_queries: int) -> DataFrame:
-    """(``query_id``, ``rank``, ``vec_id``, ``score``): the k best of what ``search`` finds for each query in each shard.
+    """(``query_id``, ``rank``, ``vec_id``, ``score``): each query's k best of what ``search`` finds in the shards.
 
     ``search`` gets a shard's arrays and some queries' ids and vectors. Of queries with one id, the smallest counts.
     """
@@ -92,13 +89,16 @@ def search_shards(shards: DataFrame, queries: DataFrame, search: ShardSearch, k:
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         kind = pa.struct({"cost": block["vector"].type.value_type, "vec_id": pa.int64()})
         found = [pa.schema({"query_id": pa.int64(), "shard": pa.int64(), "hits": pa.list_(kind)}).empty_table()]
-        arrays = {row["name"]: np.frombuffer(row["data"], row["dtype"]).reshape(row["shape"]) for row in shard.to_pylist()}
+        arrays = {
+            row["name"]: np.frombuffer(row["data"], row["dtype"]).reshape(row["shape"]) for row in shard.to_pylist()
+        }
         for some in block.to_batches(_QUERIES_AT_ONCE) if arrays else ():
             ids, width = some["vec_id"].to_numpy(), arrays["vectors"].shape[1]
             hits = search(arrays, ids, as_matrix(some["vector"], width)[:, :width]).best(k)
             bounds = run_bounds(hits.query)
             entries = pa.StructArray.from_arrays([0 - hits.score, hits.vec_id], fields=kind)
-            columns = [ids[hits.query[bounds[:-1]]], some["shard"][: len(bounds) - 1], pa.ListArray.from_arrays(bounds, entries)]
+            answered = hits.query[bounds[:-1]]
+            columns = [ids[answered], some["shard"].take(answered), pa.ListArray.from_arrays(bounds, entries)]
             found.append(pa.table(columns, schema=found[0].schema))
         return pa.concat_tables(found)
 
@@ -109,7 +109,8 @@ def search_shards(shards: DataFrame, queries: DataFrame, search: ShardSearch, k:
     score = queries.schema["vector"].dataType.elementType.simpleString()
     blocks = for_each(queries.withColumn("block", _part(block_count)), "shard", shard_count)
     found = for_each(shards, "block", block_count).cogroup(blocks)
-    found = found.applyInArrow(search_tile, f"query_id BIGINT, shard BIGINT, hits ARRAY<STRUCT<cost: {score}, vec_id: BIGINT>>")
+    schema = f"query_id BIGINT, shard BIGINT, hits ARRAY<STRUCT<cost: {score}, vec_id: BIGINT>>"
+    found = found.applyInArrow(search_tile, schema)
 
     while shard_count > 1:
         best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)

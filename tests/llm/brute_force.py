@@ -36,7 +36,9 @@ def without_repeated_bytes(texts, window):
 def without_repeated_passages(rows, window):
     """For each (id, text), its removed spans and its remaining words."""
     documents = [(float("inf") if doc_id is None else doc_id, words_of(text)) for doc_id, text in rows]
-    windows = [[hash(tuple(words[at : at + window])) for at in range(len(words) - window + 1)] for _, words in documents]
+    windows = [
+        [hash(tuple(words[at : at + window])) for at in range(len(words) - window + 1)] for _, words in documents
+    ]
     first = {}
     for (doc_id, _), keys in zip(documents, windows):
         for key in keys:

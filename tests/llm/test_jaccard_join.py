@@ -30,7 +30,7 @@ def test_classes_and_link_counts_are_those_of_brute_force(spark, rows, bucket_si
 
 def test_one_document_of_each_class_stays(spark):
     one, other = prose(1, 200), prose(2, 200)
-    rows = [(4, one), (3, edited(one, 1, 1)), (3, edited(one, 2, 1)), (5, other), (5, other), (6, ""), (7, ""), (8, "x")]
+    rows = [(4, one), (3, edited(one, 1, 1)), (3, edited(one, 2, 1)), *[(5, other)] * 2, (6, ""), (7, ""), (8, "x")]
     frame = documents(spark, rows)
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns

@@ -15,6 +15,7 @@ from tests.llm.made_up import assert_clashing_columns_kept, with_clashing_column
 FIRST = "The harbour opened in spring, after years of work. Ships came at once, and trade grew."
 SECOND = "Nobody had expected it; the town, long asleep, woke up."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+MARKUP = "<p>|</p>|<li>|<td>|<h1>|<a href=x>|</a>|<nav>|<article>|</div>|<![|<!|<|>|&|&#|9|x. |<svg/>".split("|")
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news</a></ul>"
 
 
@@ -64,12 +65,12 @@ def test_templates_carry_labels_over_to_unlabelled_urls_of_their_host(spark):
     [
         f"<title>Site</title><nav>{LINKS}</nav><article><h1>Port</h1>{BODY}</article><footer>{FIRST}</footer>",
         f"<header>{FIRST}</header><article><header><h1><a href=x>Port</a></h1></header><div>{BODY}</div></article>",
-        f"<div id=a>{LINKS}</div><div id=b><h2>Port</h2><div>{BODY}</div></div><div id=c><div>All rights kept</div></div>",
+        f"<div id=a>{LINKS}</div><div id=b><h2>Port</h2><div>{BODY}</div></div><div id=c><div>Rights kept</div></div>",
         f"<main><h1>Port</h1>{BODY}<section id=userComments>{BODY * 9}</section><aside>{BODY}</aside></main>",
-        f"<table><tr><td class=l>Menu<br>Shop<td class=r><b>Port</b><br>{FIRST}<br>{SECOND}<tr><td class=l>Imprint</table>",
+        f"<table><tr><td class=l>Menu<br>Shop<td class=r><b>Port</b><br>{FIRST}<br>{SECOND}<tr><td class=l>Imprint",
         f"<form><nav>{LINKS}</nav><article><h1>Port</h1>{BODY}<div class=ad>Buy, now!</div></article></form>",
-        f"<div class='page has-sidebar'><h1>Port<p>{FIRST}<span class=ad>Buy!</span><p hidden>No.<p>{SECOND}{LINKS}</div>",
-        f"<h1>Port</h1><script>a = '<p>{FIRST}</p>'</script><![if x]><!-- <p>No.</p> -->{BODY}<form>Name, please.</form>",
+        f"<div class=has-sidebar><h1>Port<p>{FIRST}<span class=ad>Buy!</span><p hidden>No.<p>{SECOND}{LINKS}</div>",
+        f"<h1>Port</h1><script>a = '<p>{FIRST}</p>'</script><![if x]><!-- <p>No.</p> -->{BODY}<form>Name, please.",
     ],
 )
 def test_only_the_article_is_extracted(page):
@@ -77,12 +78,13 @@ def test_only_the_article_is_extracted(page):
 
 
 def test_blocks_are_decoded_and_trimmed_and_inline_tags_split_nothing():
-    page = "<article><h1> A &amp;amp; B </h1><p>un<b>ter</b>wegs\n\t &#233;&lt;p&gt; <a href=x>x</a><p> <ul><li>1<li>2</article>"
+    page = "<article><h1> A &amp;amp; B </h1><p>un<b>ter</b>wegs\n\t &#233;&lt;p&gt; <a href=x>x</a><p>"
+    page += " <ul><li>1<li>2</article>"
     assert main_text(page) == "A &amp; B\nunterwegs é<p> x\n1\n2"
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <h1> <a href=x> </a> <nav> <article> </div> <![ <! < > & &# 9 x. <svg/>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_broken_markup_never_fails(parts):
     assert "\n\n" not in main_text("".join(parts))
 
@@ -92,7 +94,8 @@ def test_every_page_gets_its_whole_text(spark):
     rows = [(1, None), (2, ""), (3, f"<nav>{FIRST}</nav>"), (4, "\U0001f600"), (4, "\U0001f600"), (None, long)]
     found = extract_main_text(pages(spark, rows, "page_id BIGINT, html STRING").withColumn("text", F.lit(7))).collect()
     whole = "\n".join([FIRST, SECOND] * 10_000)
-    assert sorted((row.n_chars, row.text) for row in found) == [*[(0, "")] * 3, *[(1, "\U0001f600")] * 2, (len(whole), whole)]
+    wanted = [*[(0, "")] * 3, *[(1, "\U0001f600")] * 2, (len(whole), whole)]
+    assert sorted((row.n_chars, row.text) for row in found) == wanted
     assert_clashing_columns_kept(found)
 
 

@@ -17,7 +17,8 @@ from tests.llm.made_up import assert_clashing_columns_kept, with_clashing_column
 @pytest.fixture(scope="module")
 def stages(spark, sample):
     """Each stage's input and output rows by its name."""
-    docs = with_clashing_columns(read_table(spark, sample, "documents").selectExpr("*", "'own' AS score", "'own' AS spans"))
+    docs = with_clashing_columns(read_table(spark, sample, "documents"))
+    docs = docs.selectExpr("*", "'own' AS score", "'own' AS spans")
     found, before = {}, docs.collect()
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, sample), name)

@@ -60,7 +60,8 @@ def test_every_passage_of_a_long_text_is_found_and_odd_texts_are_clean(spark, mo
     long = f"{filler}«GRUBLING, you snarfwit» {filler}snarfish grubface!"
     rows = [(1, long), (2, filler), (3, None), (3, None), (None, ""), (4, "harmless kittens, harmless kittens")]
     toxic, *clean = sorted(score_toxicity(documents(spark, rows), model).collect(), key=lambda row: -row.score)
-    assert [long[passage.start : passage.end] for passage in toxic.passages] == ["GRUBLING, you snarfwit", "snarfish grubface"]
+    passages = [long[passage.start : passage.end] for passage in toxic.passages]
+    assert passages == ["GRUBLING, you snarfwit", "snarfish grubface"]
     assert toxic.predicted == 1
     assert [(row.predicted, row.passages, row.score) for row in clean] == [(0, [], clean[0].score)] * 5
 
