@@ -73,7 +73,9 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select([name if name in _OPERATOR_INPUTS else rows["others"][name].alias(name) for name in docs.columns])
+    return rows.select(
+        [name if name in _OPERATOR_INPUTS else rows["others"][name].alias(name) for name in docs.columns]
+    )
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
