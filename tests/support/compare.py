@@ -15,11 +15,11 @@ def rows_of(frame):
 
 
 def assert_same_rows(actual, expected, digits=17):
-    """Both hold the same rows equally often. Numbers with a fraction are compared to that many digits."""
+    """Both hold the same rows equally often. Numbers with a fraction are compared to that many digits, or exactly."""
 
     def counted(rows):
         return Counter(
-            tuple(float(f"{float(v):.{digits}g}") if isinstance(v, (float, Decimal)) else v for v in row)
+            tuple(float(f"{float(v):.{digits}g}") if digits and isinstance(v, (float, Decimal)) else v for v in row)
             for row in rows
         )
 

@@ -1,18 +1,21 @@
 """The export, against a database embedded in the test's own process."""
 
+from contextlib import nullcontext
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from quayside.endpoints import ENDPOINTS, SELLERS
+from quayside.endpoints import ENDPOINTS, ORDER_ITEMS, SELLERS
 from quayside.plans.export import configured_database, embedded_database, export_staging_to_database
-from quayside.sinks.database import Database, upsert_into_database
+from quayside.sinks.database import Connection, Database, upsert_into_database
 from tests.support.compare import assert_same_rows, rows_of, settings
 from tests.support.expected import World, table_rows
 from tests.support.made_up import frame
 
 
 def exported(spark, database, endpoint):
-    return database.read(spark, f'SELECT * FROM "{endpoint.name}"').select(*endpoint.columns)
+    typed = (f"CAST({column} AS {kind})" for column, kind in endpoint.column_types.items())
+    return database.read(spark, f'SELECT * FROM "{endpoint.name}"').selectExpr(*typed)
 
 
 def sellers(spark, *pairs):
@@ -27,7 +30,7 @@ def test_all_tables_read_back_unchanged(spark, dataset, tmp_path):
     assert_same_rows(rows_of(counts), [(name, len(rows), 0, len(rows)) for name, rows in stored.items()])
     database = embedded_database(spark, str(tmp_path))
     for endpoint in ENDPOINTS:
-        assert_same_rows(rows_of(exported(spark, database, endpoint)), table_rows(stored[endpoint.name]))
+        assert_same_rows(rows_of(exported(spark, database, endpoint)), table_rows(stored[endpoint.name]), digits=None)
 
 
 def test_an_upsert_updates_inserts_and_fails_as_a_whole(spark, tmp_path):
@@ -66,3 +69,38 @@ def test_the_target_comes_from_the_session(spark):
     assert {"url": database.url, **database.properties} == made_up
     assert database.dialect.key(SELLERS) == ["seller_id"]
     assert "not-a-secret" not in repr(database)
+
+
+class RecordingConnection(Connection):
+    """Stands in for a database that has a filled table without audit columns."""
+
+    def __init__(self):
+        self.statements = []
+
+    def execute(self, sql):
+        self.statements.append(sql)
+        return 1
+
+    def count(self, table):
+        return 1
+
+    def columns(self, table):
+        return list(ORDER_ITEMS.data_columns)
+
+
+def test_postgresql_gets_the_audit_columns_and_an_upsert_on_conflict(spark, monkeypatch):
+    connection = RecordingConnection()
+    monkeypatch.setattr(Database, "connect", lambda *_: nullcontext(connection))
+    monkeypatch.setattr(Database, "append", lambda *_: None)
+    rows = frame(spark, "stg_order_items", [{"order_id": "o", "order_item_id": 1}])
+    # This address is made up for the test.
+    upsert_into_database(rows, ORDER_ITEMS, Database("jdbc:postgresql://db.invalid/shop"))
+    *widening, create, upsert, drop = connection.statements
+    assert widening == [
+        'ALTER TABLE "order_items" ADD COLUMN "md5_hash" TEXT',
+        'ALTER TABLE "order_items" ADD COLUMN "dv_load_timestamp" TIMESTAMP',
+    ]
+    assert '"price" NUMERIC' in create and drop == f"DROP TABLE {create.split()[2]}"
+    assert upsert.startswith('INSERT INTO "order_items" ("order_id", "order_item_id", "product_id",')
+    assert 'ON CONFLICT ("order_id", "order_item_id") DO UPDATE SET "product_id" = EXCLUDED."product_id",' in upsert
+    assert upsert.endswith('"dv_load_timestamp" = EXCLUDED."dv_load_timestamp"')
