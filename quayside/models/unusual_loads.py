@@ -5,6 +5,8 @@ highest and typical value. The *baseline* holds each measurement's usual level a
 taken from quantiles so that the very responses it should expose do not bend it.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,16 @@ from quayside.sinks.outputs import replace_table
 from quayside.sources.dataset import Dataset
 from quayside.workspace import materialize, new_folder
 
-# A measurement is unusual from this many standard deviations, once there is enough history to say so.
+# A measurement is unusual from this many standard deviations.
 THRESHOLD = 5.0
-MIN_HISTORY = 20
 
 # The least spread assumed on the logarithmic scale, so that a field which never varied may still do so a little.
 MIN_SPREAD = 0.25
 
-# A normal distribution's 95th percentile lies this many standard deviations above its median.
-_DEVIATIONS_TO_P95 = 1.645
+# The quantiles that are taken of each series, and how many deviations the lower ones lie below a normal median.
+_QUANTILES = [step / 20 for step in range(1, 20)]
+_MEDIAN = len(_QUANTILES) // 2
+_NORMAL_DISTANCES = [-NormalDist().inv_cdf(share) for share in _QUANTILES[:_MEDIAN]]
 
 _SERIES = ["endpoint", "field_name", "measure"]
 
@@ -85,24 +88,27 @@ def measure_responses(responses: DataFrame) -> DataFrame:
 def learn_baseline(measurements: DataFrame) -> DataFrame:
     """One row per endpoint, field and measure, so a few hundred at most.
 
-    The spread is measured below and above the median separately, since most series are lopsided.
+    The spread is measured below and above the median separately, since most series are lopsided. It is taken
+    at the outermost quantiles that leave out a measurement at each end, and widened the shorter the history is.
     """
+    outer = f"int(least({len(_QUANTILES) + 1} DIV history, {_MEDIAN - 1}))"
 
     def spread(low: str, high: str) -> str:
-        return f"greatest(({high} - {low}) / {_DEVIATIONS_TO_P95}D, {MIN_SPREAD}D)"
+        normal = f"{array(f'{distance}D' for distance in _NORMAL_DISTANCES)}[{outer}]"
+        return f"greatest((levels[{high}] - levels[{low}]) / {normal}, {MIN_SPREAD}D) * (1 + 5 / history)"
 
     return (
         measurements.groupBy(*_SERIES)
         .agg(
             F.expr("count(1) AS history"),
-            F.expr(f"percentile_approx({_to_scale('observed')}, array(0.05, 0.5, 0.95)) AS levels"),
+            F.expr(f"percentile_approx({_to_scale('observed')}, {array(map(str, _QUANTILES))}) AS levels"),
             F.expr("if(measure = 'null_rate', (sum(observed * records) + 1) / (sum(records) + 2), NULL) AS null_rate"),
         )
         .selectExpr(
             "* EXCEPT (levels)",
-            "levels[1] AS level",
-            f"{spread('levels[0]', 'levels[1]')} AS spread_below",
-            f"{spread('levels[1]', 'levels[2]')} AS spread_above",
+            f"levels[{_MEDIAN}] AS level",
+            f"{spread(outer, str(_MEDIAN))} AS spread_below",
+            f"{spread(str(_MEDIAN), f'{2 * _MEDIAN} - {outer}')} AS spread_above",
         )
     )
 
@@ -110,6 +116,9 @@ def learn_baseline(measurements: DataFrame) -> DataFrame:
 def flag_unusual(measurements: DataFrame, baseline: DataFrame) -> DataFrame:
     """The measurements far from the baseline, with the ``usual`` value and their signed ``deviations``.
 
+    Their ``finding`` is 'unusual'. Of fewer than three measurements none can be told to be the odd one, so those of
+    such a series, or of one that the baseline lacks, are returned as 'not_judged' rather than left to look clean.
+
     A null rate is judged by the binomial deviance, so two nulls in three records weigh less than two
     hundred in three hundred. A lowest value can only be too low, and a highest only too high.
     """
@@ -120,14 +129,16 @@ def flag_unusual(measurements: DataFrame, baseline: DataFrame) -> DataFrame:
         measure = 'null_rate',
         signum(observed - null_rate) * sqrt(2 * records * greatest({divergence}, 0)),
         {distance} / if({distance} < 0, spread_below, spread_above))"""
+    is_unusual = f"abs(deviations) >= {THRESHOLD} AND measure != if(deviations > 0, 'lowest', 'highest')"
     return (
-        measurements.join(F.broadcast(baseline.where(f"history >= {MIN_HISTORY}")), _SERIES)
+        measurements.join(F.broadcast(baseline), _SERIES, "left")
         .selectExpr(
             *measurements.columns,
             f"coalesce(null_rate, {_from_scale('level')}) AS usual",
-            f"{deviations} AS deviations",
+            f"if(history >= 3, {deviations}, NULL) AS deviations",
+            "if(history >= 3, 'unusual', 'not_judged') AS finding",
         )
-        .where(f"abs(deviations) >= {THRESHOLD} AND measure != if(deviations > 0, 'lowest', 'highest')")
+        .where(f"deviations IS NULL OR {is_unusual}")
     )
 
 

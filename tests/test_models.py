@@ -119,3 +119,13 @@ def test_only_a_few_valid_responses_are_flagged(spark, dataset):
     valid = {r.response_id for r in World(dataset).responses if r.records and len(r.valid) == len(r.records)}
     flagged = {response_id for response_id, *_ in rows_of(detect_unusual_loads(spark, dataset))}
     assert flagged <= valid and len(flagged) <= 0.15 * len(valid)
+
+
+def test_a_short_history_is_judged_and_a_shorter_one_is_marked(spark, tmp_path):
+    def priced(price):
+        return [{"order_id": "o", "order_item_id": 1, "price": price}]
+
+    rows = [response(n, "order_items", priced(price)) for n, price in enumerate([20, 22, 19, 21, 23, 20, 210_000])]
+    folder = write_dataset(tmp_path, api_responses=[*rows, response(9, "sellers", [{"seller_id": "s"}])])
+    findings = rows_of(detect_unusual_loads(spark, folder).select("response_id", "finding").distinct())
+    assert sorted(findings) == [(6, "unusual"), (9, "not_judged")]
