@@ -1,27 +1,31 @@
 """Exact replay of runs that each skip the fingerprints which the runs before them left stored.
 
-What a run writes depends on every run before it, across all keys, so the runs cannot be split by key.
-They are split in time instead, into *stints* of bounded size. All stints are replayed in parallel, each
-from a guess of the rows it starts from. The results give better guesses, and the stints whose start
-changed are replayed again, until none changes. That state is the sequential result: the first stint's
-start is always right, and a right stint makes the next one's start right. Since a record nearly always
-leaves its key with its own fingerprint, whatever came before, a few passes normally suffice.
+Most keys go their own way: a record is written exactly if its fingerprint differs from the one before it, which a
+window tells. A key is *coupled* to others only if it shares a fingerprint with one, or comes in a run that repeats
+a key and may be refused for it.
+
+The records of coupled keys are split in time, into *stints* of bounded size. All stints are replayed in parallel,
+each from a guess of the rows it starts from. The results give better guesses, and the stints whose start changed
+are replayed again, until none changes. That state is the sequential result: the first stint's start is always
+right, and a right stint makes the next one's start right. A few passes normally suffice.
 """
 
 import logging
 from collections import Counter
 from collections.abc import Callable
-from itertools import groupby
+from itertools import count, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.endpoints import HASH_COLUMN, Endpoint
-from quayside.operators.frames import observed, union_all
+from quayside.operators.frames import union_all
+from quayside.operators.history import with_predecessor
+from quayside.operators.joins import lookup
 from quayside.operators.responses import ARRIVAL_ORDER
 from quayside.operators.windows import SlicedWindow, running_sum
-from quayside.workspace import materialize
+from quayside.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,46 +38,76 @@ _EARLIER_STINTS = "ORDER BY stint RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECED
 def replay_runs(
     runs: DataFrame, stored: DataFrame, endpoint: Endpoint, stint_records: int = STINT_RECORDS
 ) -> DataFrame:
-    """The runs' records, each with its run's ``outcome`` and with ``in_delta`` and ``inserts_key``.
+    """The runs' records, each with ``in_delta``, ``inserts_key`` and whether its run ``repeats_key`` in a page.
 
     ``runs`` are parsed responses whose records are all valid, in a table that is cheap to read.
     """
-    window = SlicedWindow(runs, ["endpoint"], ["fetched_at", "response_id"])
-    records = window.add(runs, read_so_far=running_sum("size(records)")).selectExpr(
-        f"(read_so_far - size(records)) DIV {stint_records} AS stint", "fetched_at", "response_id", "inline(records)"
+    may_repeat = "size(array_distinct(transform(records, r -> concat_ws(' ', r.key_no, r.key_id)))) < size(records)"
+    records = runs.selectExpr("*", f"{may_repeat} AS may_repeat")
+    records = records.selectExpr("fetched_at", "response_id", "may_repeat", "inline(records)")
+    stored = stored.selectExpr(*endpoint.common_key, HASH_COLUMN)
+    stored = materialize(_rows_that_matter(stored, records), "replay-stored")
+    coupled, records = materialize(_coupled_keys(stored, records), "replay-coupled"), records.drop("may_repeat")
+
+    alone = with_predecessor(records.join(coupled, _KEY, "left_anti"), stored, _KEY, [HASH_COLUMN]).selectExpr(
+        *records.columns,
+        "false AS repeats_key",
+        f"NOT predecessor.{HASH_COLUMN} <=> {HASH_COLUMN} AS in_delta",
+        "predecessor IS NULL AS inserts_key",
     )
-    records, observation = observed(records, {"last_stint": "max(stint)"})
-    records = materialize(records, "replay-records")
-    stored = stored.selectExpr("-1L AS stint", *endpoint.common_key, HASH_COLUMN)
-    schema = f"{records.schema.toDDL()}, outcome STRING, in_delta BOOLEAN, inserts_key BOOLEAN"
+    together = _replay_in_stints(records.join(coupled, _KEY, "left_semi"), stored, endpoint, stint_records)
+    return materialize(alone.unionByName(together.drop("stint")), "replay-results")
+
+
+def _rows_that_matter(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored rows that share a key or a hash with a record."""
+    sharing = (stored.join(records.select(*by).distinct(), by, "left_semi") for by in (_KEY, [HASH_COLUMN]))
+    return union_all(sharing).distinct()
+
+
+def _coupled_keys(stored: DataFrame, records: DataFrame) -> DataFrame:
+    holders, key = stored.unionByName(records.select(*stored.columns)), f"struct({', '.join(_KEY)})"
+    shared = holders.groupBy(HASH_COLUMN).agg(F.expr(f"min({key}) != max({key}) AS is_shared")).where("is_shared")
+    by_hash = lookup(holders, shared, [HASH_COLUMN], "left_semi")
+    return by_hash.select(*_KEY).union(records.where("may_repeat").select(*_KEY)).distinct()
+
+
+def _replay_in_stints(records: DataFrame, stored: DataFrame, endpoint: Endpoint, stint_records: int) -> DataFrame:
+    """Replays the records of coupled keys. A pass writes the results of only the stints that it replays."""
+    sizes = records.groupBy("fetched_at", "response_id").count().selectExpr("*", "0 AS log")
+    stints = SlicedWindow(sizes, ["log"], ["fetched_at", "response_id"]).add(sizes, so_far=running_sum("count"))
+    stints = stints.selectExpr("response_id", f"(so_far - count) DIV {stint_records} AS stint")
+    records = materialize(records.join(stints, "response_id"), "replay-records")
+    stored = stored.selectExpr("-1L AS stint", "*")
+    last_stint, size = records.selectExpr("max(stint)", "count(1)").first()
+    logger.info("%s: %d coupled records to replay", endpoint.name, size)
+    schema = f"{records.schema.toDDL()}, repeats_key BOOLEAN, in_delta BOOLEAN, inserts_key BOOLEAN"
 
     def replay(some_records: DataFrame, their_starts: DataFrame) -> DataFrame:
         stints = some_records.groupBy("stint").cogroup(their_starts.groupBy("stint"))
         return stints.applyInArrow(_stint_replayer(endpoint.page_size), schema)
 
-    last_stint = observation.get["last_stint"]
     if not last_stint:
-        return materialize(replay(records, _starting_rows(records, stored, records.limit(0))), "replay-results")
+        return replay(records, _starting_rows(records, stored, records.limit(0)))
 
     stored = materialize(_rows_that_matter(stored, records), "replay-stored")
     starts = materialize(_starting_rows(records, stored, written=records), "replay-starts")
-    results = materialize(replay(records, starts), "replay-results")
-    for _ in range(last_stint):
-        written = results.where("in_delta AND outcome = 'loaded'")
+    stale = records.select("stint").distinct()
+    latest, passes = stale.selectExpr("stint", "0 AS pass_no"), new_folder(records.sparkSession, "replay-passes")
+    for pass_no in count():
+        redone = replay(records.join(stale, "stint", "left_semi"), starts.join(stale, "stint", "left_semi"))
+        redone.write.parquet(f"{passes}/pass_no={pass_no}")
+        latest = latest.join(stale, "stint", "left_anti").union(stale.selectExpr("stint", str(pass_no)))
+        latest = materialize(latest, "replay-latest")
+        results = records.sparkSession.read.parquet(passes).join(latest, ["stint", "pass_no"]).drop("pass_no")
+
+        written = results.where("in_delta AND NOT repeats_key")
         guessed, starts = starts, materialize(_starting_rows(records, stored, written), "replay-starts")
         stale = materialize(_differing_stints(guessed, starts), "replay-stale")
         stale_count = stale.count()
         logger.info("%s: %d stints to replay again", endpoint.name, stale_count)
         if not stale_count:
-            break
-        redone = replay(records.join(stale, "stint", "left_semi"), starts.join(stale, "stint", "left_semi"))
-        results = materialize(results.join(stale, "stint", "left_anti").unionByName(redone), "replay-results")
-    return results
-
-
-def _rows_that_matter(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored rows that share a key or a hash with a record. Further passes need no others."""
-    return union_all(stored.join(records, shared, "left_semi") for shared in (_KEY, [HASH_COLUMN])).distinct()
+            return results
 
 
 def _starting_rows(records: DataFrame, stored: DataFrame, written: DataFrame) -> DataFrame:
@@ -121,22 +155,21 @@ def _stint_replayer(page_size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             return zip(zip(*(rows[name].to_pylist() for name in _KEY)), *(rows[name].to_pylist() for name in more))
 
         table, holders = {}, Counter()
-        for key, fingerprint, count in keyed(starts, HASH_COLUMN, "holders"):
-            if count is None:
+        for key, fingerprint, held in keyed(starts, HASH_COLUMN, "holders"):
+            if held is None:
                 table[key] = fingerprint
             else:
-                holders[fingerprint] = count
+                holders[fingerprint] = held
 
         records = records.sort_by([(column, "ascending") for column in ARRIVAL_ORDER])
-        outcomes, in_delta, inserts_key = [], [], []
+        refused, in_delta, inserts_key = [], [], []
         for _, run in groupby(keyed(records, HASH_COLUMN, "response_id"), key=lambda record: record[2]):
             run = [(key, fingerprint, holders[fingerprint] <= 0) for key, fingerprint, _ in run]
             delta = [key for key, _, is_fresh in run if is_fresh]
             repeats_key = len({(place // page_size, key) for place, key in enumerate(delta)}) < len(delta)
-            outcome = "duplicate_key" if repeats_key else "loaded" if delta else "nothing_new"
             for key, fingerprint, is_fresh in run:
-                is_written = is_fresh and outcome == "loaded"
-                outcomes.append(outcome)
+                is_written = is_fresh and not repeats_key
+                refused.append(repeats_key)
                 in_delta.append(is_fresh)
                 inserts_key.append(is_written and key not in table)
                 if is_written:
@@ -144,7 +177,7 @@ def _stint_replayer(page_size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                     holders[fingerprint] += 1
                     table[key] = fingerprint
         return (
-            records.append_column("outcome", pa.array(outcomes, pa.string()))
+            records.append_column("repeats_key", pa.array(refused, pa.bool_()))
             .append_column("in_delta", pa.array(in_delta, pa.bool_()))
             .append_column("inserts_key", pa.array(inserts_key, pa.bool_()))
         )

@@ -31,7 +31,7 @@ def load_run_by_run(table: StagingTable, responses: DataFrame, stint_records: in
         records = replay_runs(parsed.where(f"NOT {_IS_REFUSED}"), stored, endpoint, stint_records)
         runs, totals = log_responses(transaction, table, _run_entries(parsed, records))
         if totals.rows_to_write:
-            written = records.where("in_delta AND outcome = 'loaded'")
+            written = records.where("in_delta AND NOT repeats_key")
             table.upsert(transaction, fold(as_changes(written, endpoint, ARRIVAL_ORDER), endpoint))
         else:
             skip_upsert(transaction, table)
@@ -46,8 +46,10 @@ def load_run_by_run(table: StagingTable, responses: DataFrame, stint_records: in
 
 def _run_entries(parsed: DataFrame, records: DataFrame) -> DataFrame:
     """The run log entries of the replayed responses, each with the number of keys it inserted."""
-    replayed = records.groupBy("response_id", "outcome").agg(
-        F.expr("count_if(in_delta) AS delta"), F.expr("count_if(inserts_key) AS inserted")
+    replayed = records.groupBy("response_id").agg(
+        F.expr("if(bool_or(repeats_key), 'duplicate_key', if(bool_or(in_delta), 'loaded', NULL)) AS outcome"),
+        F.expr("count_if(in_delta) AS delta"),
+        F.expr("count_if(inserts_key) AS inserted"),
     )
     return parsed.join(replayed, "response_id", "left").selectExpr(
         "* EXCEPT (records, outcome, delta, inserted)",

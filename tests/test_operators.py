@@ -113,3 +113,13 @@ def test_a_replay_follows_effects_that_reach_across_keys_and_stints(spark, tmp_p
     table, outcomes = assert_replay_is_sequential(spark, folder, stint_records=1)
     assert outcomes == ["loaded", "nothing_new", "loaded", "loaded", "loaded", "loaded", "nothing_new", "duplicate_key"]
     assert sorted(rows_of(table.read().select("order_id", "payment_value"))) == [("o", 1), ("o1", 2)]
+
+
+def test_only_the_records_of_coupled_keys_are_replayed_in_passes(spark, tmp_path, caplog):
+    flipping = [{"order_id": "flips", "payment_value": value} for value in (1, 2)]
+    runs = [flipping if n % 10 == 0 else [{"order_id": f"o{n % 3}", "payment_value": n % 2}] for n in range(30)]
+    responses = [response(n, "payments", run) for n, run in enumerate([flipping[:1], *runs])]
+    folder = write_dataset(tmp_path, api_responses=responses)
+    with caplog.at_level("INFO", "quayside"):
+        assert_replay_is_sequential(spark, folder, stint_records=2)
+    assert "payments: 7 coupled records to replay" in caplog.text
