@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.endpoints import ORDER_ITEMS, ORDERS, Endpoint
 from quayside.functions.dates import within_days
@@ -16,30 +17,47 @@ from quayside.sinks.outputs import append_missing, replace_table
 from quayside.sinks.topics import as_json_records, message_after
 from quayside.sinks.versions import VersionedFolder
 from quayside.sources.dataset import Dataset
-from quayside.workspace import materialize, new_folder
+from quayside.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 MESSAGES, COMMITS, RECEIVED = "messages", "commits", "received"
 CHECK_TOPIC, CHECK_PARTITION, CHECK_TEXT, CHECK_GROUP = "heartbeat", 0, "Hello!", "new_group"
 
+# Readers of the archived messages pass over a folder whose name starts like this.
+REDELIVERIES = "_redeliveries/counts"
 
-def publish_text(log: VersionedFolder, topic: str, partition_no: int, text: str) -> int:
-    """Appends one message to a written topic and returns its offset."""
+
+def publish_text(log: VersionedFolder, topic: str, partition_no: int, text: str, initial: DataFrame) -> int:
+    """Appends one message to a written topic and returns its offset. An absent topic starts with ``initial``."""
     with log.transaction(operation="publish") as transaction:
-        message = message_after(log.read(MESSAGES), topic, partition_no, text)
-        return transaction.append(MESSAGES, message, {"offset": "max(msg_offset)"}).metrics["offset"]
+        if MESSAGES in transaction.draft.sections:
+            added = message_after(log.read(MESSAGES), topic, partition_no, text)
+        else:
+            added = initial.union(message_after(initial, topic, partition_no, text))
+        offset = f"max(if(partition_no = {partition_no}, msg_offset, NULL))"
+        return transaction.append(MESSAGES, added, {"offset": offset}).metrics["offset"]
 
 
-def consume_one(log: VersionedFolder, topic: str, partition_no: int, groups: DataFrame) -> DataFrame:
-    """Lets each group read one message of a written topic, and commits its new position.
+def consume_one(
+    log: VersionedFolder, topic: str, partition_no: int, groups: DataFrame, commits: DataFrame
+) -> DataFrame:
+    """Lets each group read one message of a written topic from its commit on, and saves the new commits.
 
     A message that cannot be decoded is reported as a failure and has no ``message_text``. The group still
     moves on, or it would be stuck there for good.
     """
-    commits, position_key = log.read(COMMITS), ["group_id", *PARTITION]
-    positions = groups.selectExpr("group_id", f"{literal(topic)} AS topic", f"{partition_no} AS partition_no")
-    positions = materialize(positions.join(commits, position_key, "left"), "positions")
+    position_key = ["group_id", *PARTITION]
+    own = commits.where(f"topic = {literal(topic)} AND partition_no = {partition_no}").selectExpr("*", "false AS reads")
+    # There is one commit per group, however long the log, so a single task can do without a shuffle.
+    positions = (
+        groups.selectExpr("group_id", f"{literal(topic)} AS topic", f"{partition_no} AS partition_no", "true AS reads")
+        .unionByName(own, allowMissingColumns=True)
+        .coalesce(1)
+        .groupBy(*position_key)
+        .agg(F.expr("max(next_offset) AS next_offset"), F.expr("bool_or(reads) AS reads"))
+        .where("reads")
+    )
     partition = log.read(MESSAGES).where(f"topic = {literal(topic)} AND partition_no = {partition_no}")
     received = next_messages(partition, positions).selectExpr(
         *position_key, "msg_offset", f"{utf8_text('msg_value')} AS message_text", "msg_offset + 1 AS next_offset"
@@ -61,14 +79,11 @@ def topic_round_trip(spark: SparkSession, data_dir: str, output: str | None = No
     on. A group that is behind receives an older message than the one just sent.
     """
     data, log = Dataset(spark, data_dir), VersionedFolder(spark, output or new_folder(spark, "topic-check"))
-    if log.current() is None:
-        with log.transaction(operation="copy") as transaction:
-            transaction.meanwhile(transaction.replace, COMMITS, data.commits())
-            transaction.replace(MESSAGES, data.messages().where(f"topic = {literal(CHECK_TOPIC)}"))
-    sent_at = publish_text(log, CHECK_TOPIC, CHECK_PARTITION, CHECK_TEXT)
-    newcomer = small_frame(spark, [{"group_id": CHECK_GROUP}], "group_id STRING")
-    groups = log.read(COMMITS).select("group_id").union(newcomer).distinct()
-    return consume_one(log, CHECK_TOPIC, CHECK_PARTITION, groups).selectExpr(
+    heartbeats = data.messages().where(f"topic = {literal(CHECK_TOPIC)}")
+    sent_at = publish_text(log, CHECK_TOPIC, CHECK_PARTITION, CHECK_TEXT, initial=heartbeats)
+    commits = log.read(COMMITS) if COMMITS in log.current().sections else data.commits()
+    groups = commits.select("group_id").union(small_frame(spark, [{"group_id": CHECK_GROUP}], "group_id STRING"))
+    return consume_one(log, CHECK_TOPIC, CHECK_PARTITION, groups, commits).selectExpr(
         "group_id", "msg_offset", "message_text", f"msg_offset = {sent_at} AS is_sent_message", "next_offset"
     )
 
@@ -92,27 +107,32 @@ def archive_topic_messages(
     """Stores every message once, raw and decoded, in folders by topic and day, and returns the archive.
 
     Bytes that are not valid UTF-8 give a null text; they are never replaced. An archived message is not
-    touched again, so ``deliveries`` is the count as of the run that archived it. ``first_day`` skips older
-    messages.
+    touched again. It can be delivered again at any time, so counts above one are appended to a table of their
+    own, and the highest is returned as ``deliveries``. ``first_day`` skips older messages.
     """
     deliveries = Dataset(spark, data_dir).messages().where(within_days("msg_time", first_day))
-    messages = count_deliveries(deliveries).selectExpr(
+    messages = deliveries.distinct().selectExpr(
         *MESSAGE_ID,
         "msg_time",
         "date(msg_time) AS msg_date",
         f"{utf8_text('msg_key')} AS key_text",
         f"{utf8_text('msg_value')} AS value_text",
         "length(msg_value) AS value_bytes",
-        "deliveries",
         "msg_key",
         "msg_value",
     )
     # Rebalancing gives few files per folder, and still splits a folder that is too much for one task.
     folders, location = ["topic", "msg_date"], output or new_folder(spark, "topic-archive")
-    balanced = messages.hint("rebalance", *folders)
-    archive = append_missing(balanced, location, MESSAGE_ID, folders, within_days("msg_date", first_day))
+    counts = count_deliveries(deliveries.selectExpr(*MESSAGE_ID, "date(msg_time) AS msg_date")).where("deliveries > 1")
+    is_recent = within_days("msg_date", first_day)
+    archive = append_missing(messages.hint("rebalance", *folders), location, MESSAGE_ID, folders, is_recent)
+    counts = append_missing(counts, f"{location}/{REDELIVERIES}", [*MESSAGE_ID, "deliveries"], within=is_recent)
     # An empty string in a folder name reads back as null.
-    return archive.selectExpr("coalesce(topic, '') AS topic", "* EXCEPT (topic, msg_key, msg_value)")
+    return (
+        archive.selectExpr("coalesce(topic, '') AS topic", "* EXCEPT (topic, msg_key, msg_value)")
+        .join(counts.groupBy(*MESSAGE_ID).agg(F.expr("max(deliveries) AS deliveries")), list(MESSAGE_ID), "left")
+        .fillna({"deliveries": 1})
+    )
 
 
 def topic_as_table(messages: DataFrame, endpoint: Endpoint) -> DataFrame:

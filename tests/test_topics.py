@@ -2,14 +2,15 @@
 
 import json
 from datetime import datetime
+from unittest.mock import Mock, call
 
 import pytest
 
 from quayside.endpoints import ORDERS, TOPIC_ENDPOINTS
-from quayside.plans.topics import publish_orders_to_topic, topic_as_table, topic_round_trip
-from quayside.sinks.topics import as_json_records
+from quayside.plans.topics import archive_topic_messages, publish_orders_to_topic, topic_as_table, topic_round_trip
+from quayside.sinks.topics import as_json_records, send_to_kafka
 from quayside.sources.dataset import Dataset
-from quayside.sources.topics import from_kafka_records
+from quayside.sources.topics import from_kafka_records, stream_kafka
 from tests.support import expected
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import message, write_dataset
@@ -48,3 +49,30 @@ def test_what_is_sent_to_kafka_loads_again(spark, hostile, endpoint):
     table = topic_as_table(from_kafka_records(delivered), endpoint)
     assert rows_of(table.select("is_valid", "msg_time").distinct()) == [(True, datetime(2025, 7, 1, 12))]
     assert_same_rows(rows_of(table.select(*endpoint.data_columns)), rows_of(rows.select(*endpoint.data_columns)))
+
+
+def test_a_round_trip_takes_few_jobs(spark, hostile):
+    spark.sparkContext.setJobGroup("round-trip", "")
+    try:
+        topic_round_trip(spark, hostile).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("round-trip")) <= 11
+
+
+def test_a_redelivery_between_two_runs_is_counted(spark, tmp_path):
+    once, often = message("orders", 1, b"a"), message("orders", 2, b"b")
+    for deliveries in (1, 2, 4):
+        data = write_dataset(tmp_path / f"data{deliveries}", topic_messages=[once, *[often] * deliveries])
+        archive = archive_topic_messages(spark, data, str(tmp_path / "archive"))
+        assert sorted(rows_of(archive.select("msg_offset", "deliveries"))) == [(1, 1), (2, deliveries)]
+
+
+def test_kafka_is_read_from_the_earliest_offset_and_written_with_acknowledgement():
+    # This address is made up for the test.
+    session, records, servers = Mock(), Mock(), {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    stream_kafka(session, *servers.values(), ["orders", "payments"], batch_size=5)
+    reading = {"subscribe": "orders,payments", "startingOffsets": "earliest", "maxOffsetsPerTrigger": 5}
+    session.readStream.assert_has_calls(call.format("kafka").options(**servers, **reading).load().call_list())
+    send_to_kafka(records, *servers.values())
+    records.write.assert_has_calls(call.format("kafka").options(**servers, **{"kafka.acks": "all"}).save().call_list())
