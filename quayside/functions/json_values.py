@@ -25,6 +25,8 @@ _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _PLAIN_STRING = rf'"\w[^"\\]*"|"(?![|{{\[\\]){_CHARACTERS}"'
 _NAME = rf'"{_CHARACTERS}"(?=\s*:)'
 _SCALAR = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null)(?!\s*:)"
+_BRACELESS = rf'[^"{{}}]++|"{_CHARACTERS}"'
+_USUAL_NESTING = 6
 
 # Each match starts where the last one ended, skips what needs no mark and takes one value that does.
 # At the first text that is no JSON the matching ends, and from_json rejects the document there.
@@ -94,8 +96,27 @@ def array_entries(text: str) -> str:
 
 
 def array_elements(text: str) -> str:
-    """Each element of a JSON array as JSON text, with all its fields, explicit nulls included."""
-    return f"from_json({text}, 'ARRAY<STRING>')"
+    """The text of each object in a valid JSON array of objects, exactly as it was sent.
+
+    No parser is involved, so no value is too long and no number is respelled. One pattern finds the objects unless
+    they are nested unusually deep, in which case the braces are counted.
+    """
+    nested = rf"\{{(?:{_BRACELESS})*+\}}"
+    for _ in range(_USUAL_NESTING):
+        nested = rf"\{{(?:{_BRACELESS}|{nested})*+\}}"
+    matched = rf"regexp_extract_all({text}, r'(?s)\G[^{{\x22]*+({nested}|\{{)', 1)"
+    counted = rf"""aggregate(
+        regexp_extract_all({text}, r'(?s)\G(?:{_BRACELESS})*+[{{}}]', 0),
+        named_struct('depth', 0, 'open', '', 'done', CAST(array() AS ARRAY<STRING>)),
+        (s, chunk) -> if(
+            s.depth = 1 AND endswith(chunk, '}}'),
+            named_struct('depth', 0, 'open', '', 'done', array_append(s.done, s.open || chunk)),
+            named_struct(
+                'depth', s.depth + if(endswith(chunk, '}}'), -1, 1),
+                'open', if(s.depth = 0, '{{', s.open || chunk),
+                'done', s.done)),
+        s -> s.done)"""
+    return let("objects", matched, f"if(array_contains(objects, '{{'), {counted}, objects)")
 
 
 def sent_kind(token: str) -> str:

@@ -6,30 +6,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.endpoints import ENDPOINTS, HASH_COLUMN, PAYMENTS
+from quayside.files import Location
 from quayside.functions.dates import within_days
 from quayside.functions.json_values import array_elements
 from quayside.functions.records import fingerprint_only, nothing_more, whole_row
+from quayside.functions.sql import let
 from quayside.operators.frames import decimals_as_doubles
-from quayside.operators.responses import accepted_records, judge_responses, parse_responses
-from quayside.sinks.outputs import append_missing
+from quayside.operators.responses import accepted_records, judge_responses, parse_responses, responses_not_in
+from quayside.sinks.outputs import append_missing, read_folder
+from quayside.sinks.versions import ROWS, VersionedFolder
 from quayside.sources.dataset import Dataset
 from quayside.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
+# Readers of the records pass over a folder whose name starts like this.
+LANDED = "_landed_responses"
+
 
 def land_records(
     spark: SparkSession, data_dir: str, output: str | None = None, first_day: date | None = None
 ) -> DataFrame:
     """Splits all readable responses into single records and stores them by endpoint and day.
 
-    Each stored record keeps its whole JSON, in which absent and null fields stay apart, so a load can be
-    replayed from here. An invalid record has no key and no fingerprint. Responses land roughly in time
-    order, so a task writes to few folders and nothing needs shuffling. ``first_day`` skips older responses.
+    Each stored record keeps its JSON exactly as sent, so a load can be replayed from here. An invalid record
+    has no key and no fingerprint. Responses land roughly in time order, so a task writes to few folders and
+    nothing needs shuffling. ``first_day`` skips older responses.
+
+    A response is listed as landed only after its records are written. A later run parses just the unlisted
+    ones, and completes any that an interrupted run left half written.
     """
-    responses = Dataset(spark, data_dir).responses(in_time_order=True)
-    parsed = parse_responses(responses.where(within_days("fetched_at", first_day)), ENDPOINTS, fingerprint_only)
-    pairs = f"zip_with(records, {array_elements('body')}, (r, json) -> named_struct('r', r, 'record_json', json))"
+    data, location = Dataset(spark, data_dir), output or new_folder(spark, "raw-records")
+    listed, is_recent = VersionedFolder(spark, f"{location}/{LANDED}"), within_days("fetched_at", first_day)
+    responses = data.responses(in_time_order=True).where(is_recent)
+    pending_days = "true"
+    if Location(spark, location).exists():
+        responses = responses_not_in(responses, listed.read()) if listed.current() else responses
+        first, last = responses.selectExpr("min(date(fetched_at))", "max(date(fetched_at))").first()
+        pending_days = within_days("fetched_date", first, last) if first else "false"
+
+    parsed = parse_responses(responses, ENDPOINTS, fingerprint_only)
+    pairs = "transform(records, r -> named_struct('r', r, 'record_json', get(sent, r.record_no)))"
+    pairs = let("sent", array_elements("body"), pairs)
     records = parsed.selectExpr(
         "response_id", "endpoint", "fetched_at", f"inline(if(size(records) > 0, {pairs}, NULL))"
     ).selectExpr(
@@ -42,13 +60,10 @@ def land_records(
         "fetched_at",
         "record_json",
     )
-    landed = append_missing(
-        records,
-        output or new_folder(spark, "raw-records"),
-        keys=["response_id", "record_no"],
-        partition_by=["endpoint", "fetched_date"],
-        within=within_days("fetched_date", first_day),
-    )
+    with listed.transaction(operation="land") as transaction:
+        transaction.meanwhile(transaction.append, ROWS, responses.select("response_id"))
+        append_missing(records, location, ["response_id", "record_no"], ["endpoint", "fetched_date"], pending_days)
+    landed = read_folder(spark, location, records.schema).where(within_days("fetched_date", first_day))
     return landed.drop("fetched_at", "record_json")
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quayside.files import Location
 from quayside.sinks.versions import ROWS, VersionedFolder
@@ -16,6 +17,11 @@ def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
     return folder.read()
 
 
+def read_folder(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A plain Parquet folder, with its partition columns where the schema has them."""
+    return spark.read.schema(schema).parquet(location).selectExpr(*schema.names)
+
+
 def append_missing(
     rows: DataFrame, location: str, keys: Sequence[str], partition_by: Sequence[str] = (), within: str = "true"
 ) -> DataFrame:
@@ -27,7 +33,7 @@ def append_missing(
     spark = rows.sparkSession
 
     def stored() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(location).where(within).selectExpr(*rows.columns)
+        return read_folder(spark, location, rows.schema).where(within)
 
     missing = rows.join(stored(), list(keys), "left_anti") if Location(spark, location).exists() else rows
     missing.write.mode("append").partitionBy(*partition_by).parquet(location)
