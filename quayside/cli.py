@@ -17,6 +17,7 @@ from quayside.plans.load import LOAD_CLOCKS
 from quayside.plans.store import describe_columns, load_tables
 from quayside.sinks.staging import StagingTable
 from quayside.sinks.topics import as_json_records, send_to_kafka
+from quayside.sinks.versions import HISTORY_LENGTH
 from quayside.sources.dataset import Dataset
 from quayside.sources.landing import RESPONSE_SCHEMA, read_payload_files, read_responses
 from quayside.sources.topics import MESSAGE_SCHEMA, stream_kafka
@@ -89,8 +90,9 @@ def backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def versions(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """List a table's versions with their row counts."""
-    return small_frame(spark, list_versions(_table(spark, arguments, arguments.endpoint)), VERSION_SCHEMA)
+    """List a table's latest versions with their row counts."""
+    table = _table(spark, arguments, arguments.endpoint)
+    return small_frame(spark, list_versions(table, arguments.latest), VERSION_SCHEMA)
 
 
 def restore(spark: SparkSession, arguments: Arguments) -> None:
@@ -105,7 +107,7 @@ def restore(spark: SparkSession, arguments: Arguments) -> None:
 def compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge pending changes into the tables' base files, which speeds up readers."""
     for table in _tables(spark, arguments):
-        table.compact()
+        table.compact(arguments.buckets)
 
 
 def unused_folders(spark: SparkSession, arguments: Arguments) -> None:
@@ -199,11 +201,12 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--first-day", type=date.fromisoformat)
     added.add_argument("--last-day", type=date.fromisoformat)
 
-    store_command(versions, None, creates=False)
+    store_command(versions, None, creates=False).add_argument("--latest", type=int, default=HISTORY_LENGTH)
     target = store_command(restore, None, creates=False).add_mutually_exclusive_group(required=True)
     target.add_argument("--as-of", type=datetime.fromisoformat, help="keep the load days that were over by then")
     target.add_argument("--version", type=int)
-    store_command(compact, ENDPOINTS, creates=False)
+    added = store_command(compact, ENDPOINTS, creates=False)
+    added.add_argument("--buckets", type=int, help="bucket the tables by key from now on; 0 to stop")
     store_command(unused_folders, ENDPOINTS, creates=False).add_argument("--keep-versions", type=int, default=30)
 
     on_responses = store_command(stream_responses, None, creates=True)

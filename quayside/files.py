@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._handle)
+
     def names(self) -> Iterator[str]:
         """The names in this folder, in no particular order; none if it does not exist."""
         if self.exists():

@@ -1,9 +1,8 @@
-"""Decimal sums of amounts that one absurd value cannot overflow.
+"""Exact sums of amounts, however large.
 
-A valid amount may be almost as large as its type allows, so two of them would fail a plain ``sum``, and
-with it a report or a stream. A *total* is therefore a struct of two decimals. ``usual`` holds the amounts
-below a billion with all 18 places. ``large`` holds the others with 9, more than a double of that size
-has, and is null in ordinary data.
+A valid amount may be almost as large as its type allows, so two of them would fail a plain ``sum``, and with it a
+report or a stream. A *total* is therefore a struct of two decimals, which sum the ``whole`` parts and the
+``fraction`` parts of the amounts. Neither is ever rounded.
 """
 
 from quayside.functions.sql import struct
@@ -11,22 +10,37 @@ from quayside.functions.sql import struct
 
 def as_total(amount: str) -> str:
     """One amount as a total."""
-    is_large = f"abs({amount}) >= 1000000000"
-    large = f"if({is_large}, CAST({amount} AS DECIMAL(30, 9)), NULL)"
-    return struct({"usual": f"if({is_large}, NULL, {amount})", "large": large})
+    whole = f"CAST(if({amount} < 0, ceil({amount}), floor({amount})) AS DECIMAL(28, 0))"
+    return struct({"whole": whole, "fraction": f"CAST({amount} % 1 AS DECIMAL(28, 18))"})
+
+
+def negated(total: str) -> str:
+    return struct({"whole": f"-{total}.whole", "fraction": f"-{total}.fraction"})
 
 
 def sum_totals(total: str) -> str:
     """An aggregate over totals. Nulls add nothing."""
-    return struct({"usual": f"sum({total}.usual)", "large": f"sum({total}.large)"})
+    return struct({"whole": f"sum({total}.whole)", "fraction": f"sum({total}.fraction)"})
+
 
+def carried(total: str) -> str:
+    """The total with a fraction from 0 to below 1, and 0 for an empty one. Such totals compare like their values."""
+    return struct(dict(zip(("whole", "fraction"), _carried_parts(total))))
 
-def total_as(total: str, sql_type: str) -> str:
-    """A total as one number: 0 if it is empty or null, and null if the type cannot hold it."""
-    usual = f"coalesce({total}.usual, 0)"
-    return f"if({total}.large != 0, try_cast({total}.large + {usual} AS {sql_type}), CAST({usual} AS {sql_type}))"
+
+def total_as_double(total: str) -> str:
+    """The double nearest to a total; 0 if it is empty or null."""
+    whole, fraction = _carried_parts(total)
+    # Where the parts fit no single decimal, doubles lie so far apart that the fraction can only break a tie.
+    huge = f"CAST({whole} AS DECIMAL(36, 0)) + if({fraction} > 0, 0.5, 0.0)"
+    return f"coalesce(double(try_cast({whole} AS DECIMAL(19, 0)) + {fraction}), double({huge}))"
 
 
 def exact_sum(amount: str) -> str:
     """An aggregate: the decimal sum of the amounts, as a double."""
-    return total_as(sum_totals(as_total(amount)), "DOUBLE")
+    return total_as_double(sum_totals(as_total(amount)))
+
+
+def _carried_parts(total: str) -> tuple[str, str]:
+    whole, fraction = f"coalesce({total}.whole, 0)", f"coalesce({total}.fraction, 0)"
+    return f"({whole} + floor({fraction}))", f"CAST(pmod({fraction}, 1) AS DECIMAL(18, 18))"

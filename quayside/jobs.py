@@ -1,7 +1,8 @@
 """The ready-made jobs. Each takes a session and a dataset folder, and returns a DataFrame.
 
 A job that writes also takes ``output``, the folder to write to. It defaults to a new one in the cluster's
-shared folder. Give the same ``output`` again to go on where the last run ended.
+shared folder. Give the same ``output`` again to go on where the last run ended. A streaming job follows the
+dataset's table as files land in it, unless it is given another stream as ``source``.
 """
 
 from quayside.models import categories, freight, ratings, unusual_loads
@@ -16,6 +17,7 @@ from quayside.plans import (
     raw_layer,
     repairs,
     seller_totals,
+    several_runs,
     store,
     topics,
     warehouse,
@@ -28,6 +30,7 @@ JOB_GROUPS = {
     "Staging loads": (
         store.create_staging_tables,
         store.load_all_endpoints,
+        several_runs.load_in_several_runs,
         load.load_users,
         load.load_sellers,
         load.load_products,
@@ -50,6 +53,7 @@ JOB_GROUPS = {
         change_tracking.order_item_change_feed,
         seller_totals.refresh_seller_totals,
         warehouse.build_key_hubs,
+        warehouse.build_key_links,
         warehouse.order_facts,
         export.export_staging_to_database,
     ),

@@ -16,9 +16,9 @@ ROW_GROUP_BYTES = 128 * 1024**2
 _UNKNOWN_SIZE = 2**63 - 1
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With ``fill_missing``, those a frame lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill_missing), frames)
 
 
 def input_bytes(rows: DataFrame) -> int:

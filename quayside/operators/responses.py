@@ -4,7 +4,8 @@ A response is one input row, so everything that concerns one response alone is d
 row, without a shuffle. Any number of endpoints is read in a single scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ PASSES_GATE = "coalesce({}, false)".format(
 GATED_BODY = f"if({PASSES_GATE}, body, NULL)"
 PAGE_SIZE = switch("endpoint", {e.name: str(e.page_size) for e in ENDPOINTS if e.page_size})
 
+Keeper = Callable[[DataFrame], DataFrame]
+"""Makes rows cheap to read more than once."""
+
+write_out: Keeper = partial(materialize, purpose="parsed-responses")
+
 
 def for_endpoints(responses: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """The responses of the given endpoints; the filter reaches the scan."""
@@ -108,7 +114,11 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
 
 
 def screen_responses(
-    responses: DataFrame, endpoints: Sequence[Endpoint], members: Members, stored: DataFrame | None = None
+    responses: DataFrame,
+    endpoints: Sequence[Endpoint],
+    members: Members,
+    stored: DataFrame | None = None,
+    keep: Keeper = write_out,
 ) -> DataFrame:
     """Like ``parse_responses``, but without ``body``, and each record also tells if it ``is_fresh``.
 
@@ -128,34 +138,22 @@ def screen_responses(
     if others:
         parts.append(parse_responses(responses, others, with_freshness).drop("body"))
     if screened:
-        parts.append(_mark_known(parse_responses(responses, screened, with_freshness).drop("body"), stored))
+        parts.append(_mark_known(keep(parse_responses(responses, screened, with_freshness).drop("body")), stored))
     return union_all(parts)
 
 
 def _mark_known(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Clears ``is_fresh`` in the records whose fingerprint is stored.
 
-    The records travel to their hashes and back. What is collected again is one response, so no group
-    outgrows the input row it came from. Only its first record carries the response's own columns.
+    Only hashes and record numbers meet the stored hashes. What comes back is one flag per record of a
+    response, so no group outgrows the input row it came from.
     """
-    hashes = stored.select(HASH_COLUMN)
-    if is_large(hashes):
-        parsed = materialize(parsed, "parsed-responses")
-        hashes = narrowed(hashes, parsed.selectExpr(f"explode(records.{HASH_COLUMN}) AS {HASH_COLUMN}"), [HASH_COLUMN])
-    known = hashes.distinct().selectExpr(HASH_COLUMN, "true AS is_known")
-
-    envelope = ", ".join(column for column in parsed.columns if column != "records")
-    records = parsed.selectExpr("response_id", f"struct({envelope}) AS envelope", "explode_outer(records) AS record")
-    records = records.selectExpr(
-        "response_id", "if(record.record_no > 0, NULL, envelope) AS envelope", "record", f"record.{HASH_COLUMN}"
-    )
-    marked = F.col("record").withField("is_fresh", F.expr("record.is_fresh AND is_known IS NULL"))
-    return (
-        lookup(records, known, [HASH_COLUMN])
-        .groupBy("response_id")
-        .agg(F.expr("any_value(envelope, true) AS envelope"), F.sort_array(F.collect_list(marked)).alias("records"))
-        .select("envelope.*", "records")
-    )
+    sent = parsed.selectExpr("response_id", f"posexplode(records.{HASH_COLUMN}) AS (record_no, {HASH_COLUMN})")
+    hashes = narrowed(stored.select(HASH_COLUMN), sent, [HASH_COLUMN]).distinct()
+    known = lookup(sent, hashes.selectExpr("*", "true AS is_known"), [HASH_COLUMN]).groupBy("response_id")
+    known = known.agg(F.expr("sort_array(collect_list(struct(record_no, is_known))).is_known AS known"))
+    marked = F.zip_with("records", "known", lambda r, is_known: r.withField("is_fresh", r.is_fresh & is_known.isNull()))
+    return parsed.join(known, "response_id", "left").withColumn("records", F.coalesce(marked, "records")).drop("known")
 
 
 def with_record_counts(parsed: DataFrame) -> DataFrame:
@@ -191,10 +189,14 @@ def with_outcome(screened: DataFrame, refuse_invalid: bool = True) -> DataFrame:
 
 
 def judge_responses(
-    responses: DataFrame, endpoints: Sequence[Endpoint], members: Members, stored: DataFrame | None = None
+    responses: DataFrame,
+    endpoints: Sequence[Endpoint],
+    members: Members,
+    stored: DataFrame | None = None,
+    keep: Keeper = write_out,
 ) -> DataFrame:
     """One row per response of the endpoints, with its records, counts and outcome."""
-    return with_outcome(screen_responses(responses, endpoints, members, stored))
+    return with_outcome(screen_responses(responses, endpoints, members, stored, keep))
 
 
 def accepted_records(

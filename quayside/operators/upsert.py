@@ -27,6 +27,10 @@ def position_columns(endpoint: Endpoint) -> list[str]:
     return [LAST_POSITION, FIRST_POSITION] if endpoint.insert_only else [LAST_POSITION]
 
 
+def change_schema(endpoint: Endpoint) -> str:
+    return ", ".join([endpoint.schema, *(f"{name} {POSITION_TYPE}" for name in position_columns(endpoint))])
+
+
 def as_changes(
     records: DataFrame, endpoint: Endpoint, order: Sequence[str], load_time: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:

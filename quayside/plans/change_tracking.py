@@ -16,6 +16,7 @@ from quayside.operators.responses import (
     judge_responses,
     responses_not_in,
 )
+from quayside.sinks.patches import PatchedTable
 from quayside.sinks.versions import ROWS, VersionedFolder
 from quayside.sources.dataset import Dataset
 from quayside.workspace import materialize, new_folder
@@ -33,13 +34,14 @@ def track_changes(
 
     The typed records are kept beside the table, so a run parses only new responses. A late response can
     fall between known ones, which is why the keys it touches are derived again from all their records.
-    ``stored`` must be the same in every run.
+    Only their rows are written. ``stored`` must be the same in every run.
     """
 
     def records_of(judged: DataFrame) -> DataFrame:
         return explode_records(judged, IS_ACCEPTED).selectExpr(*ARRIVAL_ORDER, *endpoint.data_columns, HASH_COLUMN)
 
     keys = list(endpoint.keys)
+    table = PatchedTable(folder, ROWS, keys)
     with folder.transaction(operation="track_changes") as transaction:
         is_first_run = ROWS not in transaction.draft.sections
         if not is_first_run:
@@ -51,8 +53,8 @@ def track_changes(
         elif new.part.rows:
             touched = materialize(records_of(folder.read_written(new)).select(*keys).distinct(), "touched-keys")
             redone = derive(records.join(touched, keys, "left_semi"), stored.join(touched, keys, "left_semi"), endpoint)
-            transaction.replace(ROWS, redone.unionByName(folder.read().join(touched, keys, "left_anti")))
-    return folder.read()
+            table.patch(transaction, touched, redone)
+    return table.read()
 
 
 def product_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,21 +1,24 @@
 """Loading a backlog as one version per day, and going back to an earlier day."""
 
 import logging
-from dataclasses import replace
+from copy import deepcopy
+from dataclasses import astuple, dataclass, replace
 from datetime import date, datetime
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.concurrency import background_jobs
 from quayside.endpoints import HASH_COLUMN, ORDER_ITEMS, ORDERS
 from quayside.functions.dates import within_days
 from quayside.operators.frames import small_frame
 from quayside.operators.responses import ARRIVAL_ORDER, IS_ACCEPTED, explode_records
-from quayside.operators.upsert import LAST_POSITION, as_changes, fold
-from quayside.plans.load import RUN_LOG, RUN_LOG_COLUMNS, judge_pending
+from quayside.operators.upsert import LAST_POSITION, as_changes, change_schema, fold
+from quayside.plans.load import RUN_LOG, RUN_LOG_COLUMNS, RUN_LOG_SCHEMA, judge_pending
 from quayside.sinks.staging import CHANGES, StagingTable
-from quayside.sinks.versions import ROWS, Part, Version, Written
+from quayside.sinks.versions import HISTORY_LENGTH, RETAINED, Part, Transaction, Version, Written
 from quayside.sources.dataset import Dataset
 from quayside.workspace import materialize
 
@@ -29,6 +32,20 @@ DEFAULT_RESTORE_TIME = datetime(2025, 7, 8)
 _LOAD_DATE = "date(fetched_at) AS load_date"
 
 
+class RestoreError(ValueError):
+    """The table cannot be put into the state that was asked for, and stays as it is."""
+
+
+@dataclass(frozen=True)
+class _DayCommit:
+    """Some responses of one day: their run log entries and changes, and the version that added just these, if any."""
+
+    load_date: str
+    version: int | None
+    log: Part
+    changes: Part
+
+
 def load_by_day(
     table: StagingTable, responses: DataFrame, first_day: date | None = None, last_day: date | None = None
 ) -> None:
@@ -36,6 +53,7 @@ def load_by_day(
 
     The backlog is parsed, folded and written in one pass, into a folder per day. Only the commits then
     follow one by one, each with its day's report. A restart finds the uncommitted days still pending.
+    A response that lands after its day was committed gets a commit of its own, and counts for its own day.
     """
     endpoint = table.endpoint
     if endpoint.skips_known_hashes:
@@ -49,28 +67,136 @@ def load_by_day(
         changes = as_changes(explode_records(judged, IS_ACCEPTED), endpoint, ARRIVAL_ORDER, keep=[_LOAD_DATE])
         all_changes = table.folder.write(CHANGES, fold(changes, endpoint, per=["load_date"]), ["load_date"])
 
-    start = table.folder.current()
-    rows = row_count(table, start)
-    for day in _day_effects(table, start, judged, all_changes):
-        load_date, rows = day.pop("load_date").isoformat(), rows + day["keys_inserted"]
-        keys_sent = day["keys_inserted"] + day["keys_changed"] + day["keys_same"]
-        with table.folder.transaction(operation="load_day", load_date=load_date, **day, rows_after=rows) as transaction:
-            transaction.add(RUN_LOG, _one_day(entries.result(), load_date, day["responses"]))
-            table.add_changes(transaction, _one_day(all_changes, load_date, keys_sent))
+    def one_day(written: Written, load_date: str, rows: int) -> Part:
+        return Part(f"{written.part.folder}/load_date={load_date}", rows)
+
+    for report in _reports(table, table.folder.current(), judged, table.folder.read_written(all_changes)):
+        load_date, new_keys = report["load_date"], report["keys_inserted"]
+        log = one_day(entries.result(), load_date, report["responses"])
+        sent = one_day(all_changes, load_date, new_keys + report["keys_changed"] + report["keys_same"])
+        with table.folder.transaction(operation="load_day", **report) as transaction:
             marks = transaction.draft.marks
-            marks["loaded_through"] = max(load_date, marks.get("loaded_through", load_date))
-        logger.info("%s: committed %s with %d rows", endpoint.name, load_date, rows)
+            if load_date > marks.get("loaded_through", ""):
+                marks.setdefault("reports", []).append(report)
+            else:
+                marks["reports"] = _reports_before(transaction.draft, load_date)
+            _add_day(transaction, table, _DayCommit(load_date, transaction.draft.number, log, sent), new_keys)
+        logger.info("%s: committed %s with %d rows", endpoint.name, load_date, report["rows_after"])
+    with table.folder.transaction(operation="report_days") as transaction:
+        if reports := _all_reports(table, transaction.draft):
+            transaction.draft.marks["reports"] = reports
 
 
-def _one_day(written: Written, load_date: str, rows: int) -> Written:
-    """One day's folder of a part that was partitioned by its first column."""
-    return replace(written, part=Part(f"{written.part.folder}/load_date={load_date}", rows), schema=written.schema[1:])
+def day_reports(table: StagingTable) -> DataFrame:
+    """One report for every day in the table's current state, as if all its responses had landed in time."""
+    reports = _all_reports(table, table.folder.current())
+    rows = (report | {"load_date": date.fromisoformat(report["load_date"])} for report in reports)
+    return small_frame(table.spark, rows, DAY_REPORT_SCHEMA)
 
 
-def _day_effects(table: StagingTable, start: Version, judged: DataFrame, all_changes: Written) -> list[dict]:
-    """Each day's counts, in date order. A key has one folded change per day, which bounds its window."""
+def list_versions(table: StagingTable, latest: int = HISTORY_LENGTH) -> list[dict]:
+    """One entry for each of the latest versions, shaped like ``VERSION_SCHEMA``. It reads no rows."""
+    return [
+        {
+            "version": version.number,
+            "operation": version.notes["operation"],
+            "committed_at": version.committed_at,
+            "loaded_through": version.marks.get("loaded_through"),
+            "row_count": table.known_row_count(version),
+        }
+        for version in table.folder.history(latest)
+    ]
+
+
+def restore_as_of(table: StagingTable, moment: datetime) -> Version:
+    """Restores the table to exactly the responses of the days that were over at ``moment``, however late they landed.
+
+    One commit goes back to the version before the first later day, which is returned, and adds again the earlier
+    days that were committed after it. Later versions stay readable, and their responses are pending again.
+    Raises if responses that were not loaded by day keep that state from being reached.
+    """
+    folder, first_undone = table.folder, moment.date().isoformat()
+    newest = folder.current()
+    while newest and newest.notes["operation"] == "restore":
+        newest = folder.version(newest.number - 1)
+    days = _day_commits(newest) if newest else []
+    if not days:
+        raise RestoreError(f"{folder.location} was not loaded by day; restore it by version instead")
+
+    kept = next((place for place, day in enumerate(days) if day.load_date >= first_undone), len(days))
+    base, late = _base_for(table, days, kept), [day for day in days[kept:] if day.load_date < first_undone]
+    with folder.transaction(operation="restore", restored=base.number) as transaction:
+        draft = transaction.draft
+        draft.sections, draft.marks = dict(base.sections), deepcopy(base.marks)
+        for day in days[len(_day_commits(base)) : kept] + late:
+            _add_day(transaction, table, replace(day, version=None))
+        if "days" in draft.marks:
+            draft.marks["reports"] = _reports_before(newest, first_undone)
+        wanted, reached = (_responses_before(table, version, first_undone) for version in (newest, draft))
+        if not wanted == reached == draft.rows(RUN_LOG):
+            raise RestoreError(f"{folder.location} has no state with just the days before {first_undone}")
+    logger.info("%s: version %d is in force again, with %d late commits", table.endpoint.name, base.number, len(late))
+    return base
+
+
+def _day_commits(version: Version) -> list[_DayCommit]:
+    """The daily commits that a version holds, in the order in which they were applied."""
+    stored = version.marks.get("days", ())
+    return [_DayCommit(day, number, Part(*log), Part(*changes)) for day, number, log, changes in stored]
+
+
+def _base_for(table: StagingTable, days: list[_DayCommit], count: int) -> Version:
+    """The latest version that is known to hold no more than the first ``count`` of the daily commits."""
+    if count < len(days) and days[count].version is not None:
+        return table.folder.version(days[count].version - 1)
+    numbers = [day.version for day in days[:count] if day.version is not None]
+    return table.folder.version(numbers[-1] if numbers else table.folder.current().marks["before_days"])
+
+
+def _add_day(transaction: Transaction, table: StagingTable, day: _DayCommit, new_keys: int | None = None) -> None:
+    transaction.add(RUN_LOG, Written(day.log, StructType.fromDDL(RUN_LOG_SCHEMA)))
+    table.add_changes(transaction, Written(day.changes, StructType.fromDDL(change_schema(table.endpoint))), new_keys)
+    marks = transaction.draft.marks
+    marks.setdefault("before_days", transaction.draft.notes.get("restored", transaction.draft.number - 1))
+    marks.setdefault("days", []).append([day.load_date, day.version, [*astuple(day.log)], [*astuple(day.changes)]])
+    marks[RETAINED] = sorted({*marks.get(RETAINED, ()), *(dirname(part.folder) for part in (day.log, day.changes))})
+    marks["loaded_through"] = max(day.load_date, marks.get("loaded_through", ""))
+
+
+def _responses_before(table: StagingTable, version: Version, day: str) -> int:
+    if not version.rows(RUN_LOG):
+        return 0
+    return table.folder.read(RUN_LOG, version).where(f"fetched_at < DATE'{day}'").count()
+
+
+def _reports_before(version: Version, day: str) -> list[dict]:
+    return [report for report in version.marks["reports"] if report["load_date"] < day]
+
+
+def _all_reports(table: StagingTable, version: Version) -> list[dict]:
+    """The stored reports. A late commit voids those from its day on, and they are worked out again."""
+    days, stored = _day_commits(version), version.marks.get("reports", [])
+    missing = {day.load_date for day in days} - {report["load_date"] for report in stored}
+    if not missing:
+        return stored
+    # Commits after the base may be for still earlier days, which then have to be redone as a whole.
+    first, earliest = None, min(missing)
+    while first != earliest:
+        first = earliest
+        base = _base_for(table, days, next(place for place, day in enumerate(days) if day.load_date >= first))
+        redone = days[len(_day_commits(base)) :]
+        earliest = min(day.load_date for day in redone)
+
+    log = table.folder.read_parts([day.log for day in redone], RUN_LOG_SCHEMA)
+    parts = [day.changes for day in redone if day.changes.rows]
+    changes = table.folder.read_parts(parts, change_schema(table.endpoint))
+    changes = fold(changes.selectExpr("*", f"date({LAST_POSITION}.time) AS load_date"), table.endpoint, ["load_date"])
+    return _reports_before(version, first) + _reports(table, base, log, changes)
+
+
+def _reports(table: StagingTable, start: Version, log: DataFrame, changes: DataFrame) -> list[dict]:
+    """What each day does to the table after ``start``. A key has one folded change per day, which bounds its window."""
     keys = ", ".join(table.endpoint.keys)
-    changes = table.folder.read_written(all_changes)
     state = f"struct({LAST_POSITION}, {HASH_COLUMN})"
     earlier_days = f"PARTITION BY {keys} ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     is_same = f"before.{HASH_COLUMN} <=> greatest(before, sent).{HASH_COLUMN}"
@@ -84,65 +210,16 @@ def _day_effects(table: StagingTable, start: Version, judged: DataFrame, all_cha
             F.expr(f"count_if(before IS NOT NULL AND {is_same}) AS keys_same"),
         )
     )
-    received = judged.groupBy(F.expr(_LOAD_DATE)).agg(
+    received = log.groupBy(F.expr(_LOAD_DATE)).agg(
         F.expr("count(1) AS responses"),
         F.expr(f"count_if({IS_ACCEPTED}) AS accepted_responses"),
         F.expr("sum(rows_to_write) AS records"),
     )
-    days = received.join(effects, "load_date", "left").fillna(0).collect()
-    return [day.asDict() for day in sorted(days)]
-
-
-def day_reports(table: StagingTable) -> DataFrame:
-    """The report of every day in the table's current state; days undone by a restore are left out.
-
-    A day that received more responses after its commit has a further row for them.
-    """
-    history, reports = table.folder.history(), []
-    number = len(history) - 1
-    while number >= 0:
-        notes = history[number].notes
-        if notes["operation"] == "load_day":
-            reports.append(notes | {"load_date": date.fromisoformat(notes["load_date"])})
-        number = notes.get("restored", number - 1)
-    return small_frame(table.spark, reversed(reports), DAY_REPORT_SCHEMA)
-
-
-def row_count(table: StagingTable, version: Version) -> int:
-    """The rows in a version. They are counted only if its commit does not tell."""
-    if "rows_after" in version.notes:
-        return version.notes["rows_after"]
-    return table.read(version).count() if version.rows(CHANGES) else version.rows(ROWS)
-
-
-def list_versions(table: StagingTable) -> list[dict]:
-    """One entry per committed version, shaped like ``VERSION_SCHEMA``."""
-    return [
-        {
-            "version": version.number,
-            "operation": version.notes["operation"],
-            "committed_at": version.committed_at,
-            "loaded_through": version.marks.get("loaded_through"),
-            "row_count": row_count(table, version),
-        }
-        for version in table.folder.history()
-    ]
-
-
-def restore_as_of(table: StagingTable, moment: datetime) -> Version:
-    """Restores the last daily version whose days were all over at ``moment``, and returns it.
-
-    Without one, the state before the first daily load is restored. Later versions stay readable, and
-    their responses are pending again.
-    """
-    history = table.folder.history()
-    daily = [version for version in history if version.notes["operation"] == "load_day"]
-    over = [version for version in daily if version.marks["loaded_through"] < moment.date().isoformat()]
-    start = history[daily[0].number - 1] if daily else history[-1]
-    chosen = max(over, key=lambda version: (version.marks["loaded_through"], version.number), default=start)
-    table.folder.restore(chosen)
-    logger.info("%s: version %d is in force again", table.endpoint.name, chosen.number)
-    return chosen
+    rows, reports = table.row_count(start), []
+    for day in sorted(received.join(effects, "load_date", "left").fillna(0).collect()):
+        rows += day.keys_inserted
+        reports.append(day.asDict() | {"load_date": day.load_date.isoformat(), "rows_after": rows})
+    return reports
 
 
 def backfill_order_items_by_day(

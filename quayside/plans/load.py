@@ -5,26 +5,32 @@ their log entries as one version. Running it again, after a success or a crash,
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS, Endpoint
 from quayside.functions.dates import utc_time
 from quayside.functions.records import whole_row
 from quayside.functions.text import preview
 from quayside.operators.frames import decimals_as_doubles, last_per_key, observed
+from quayside.operators.joins import narrowed
 from quayside.operators.responses import (
     ARRIVAL_ORDER,
     IS_ACCEPTED,
+    Keeper,
     explode_records,
     for_endpoints,
     judge_responses,
     responses_not_in,
+    write_out,
 )
-from quayside.operators.upsert import as_changes, fold
+from quayside.operators.upsert import LAST_POSITION, as_changes, fold
 from quayside.sinks.staging import StagingTable, UpsertEffect
-from quayside.sinks.versions import Transaction, Version
+from quayside.sinks.versions import ROWS, Transaction, Version
 from quayside.sources.dataset import Dataset
 from quayside.sources.landing import read_responses
 from quayside.workspace import materialize, new_folder
@@ -32,19 +38,11 @@ from quayside.workspace import materialize, new_folder
 logger = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
+SKIPPED = "skipped"
 LOG_ENTRIES_PER_FILE = 500_000
-RUN_LOG_COLUMNS = (
-    "response_id",
-    "endpoint",
-    "fetched_at",
-    "status_code",
-    "preview",
-    "outcome",
-    "records_read",
-    "invalid_records",
-    "fresh_records",
-    "rows_to_write",
-)
+RUN_LOG_SCHEMA = """response_id BIGINT, endpoint STRING, fetched_at TIMESTAMP_NTZ, status_code INT, preview STRING,
+    outcome STRING, records_read BIGINT, invalid_records BIGINT, fresh_records BIGINT, rows_to_write BIGINT"""
+RUN_LOG_COLUMNS = tuple(column.split()[0] for column in RUN_LOG_SCHEMA.split(","))
 RUN_TOTALS = {
     "responses": "count(1)",
     "accepted_responses": f"count_if({IS_ACCEPTED})",
@@ -116,9 +114,10 @@ def load_in(
     if strict and totals.refused_responses:
         example = judged.where(f"NOT {IS_ACCEPTED}").select("response_id", "status_code", "outcome").first()
         raise RefusedResponsesError(f"{table.endpoint.name}: {totals.refused_responses} refused, such as {example}")
-    if not totals.rows_to_write:
+    changes = accepted_changes(transaction, table, judged, totals, LOAD_CLOCKS[clock])
+    if changes is None:
         return LoadResult(totals, skip_upsert(transaction, table))
-    effect = table.upsert(transaction, accepted_changes(judged, table.endpoint, LOAD_CLOCKS[clock]))
+    effect = table.upsert(transaction, changes)
     logger.info("%s: %s", table.endpoint.name, effect)
     return LoadResult(totals, effect)
 
@@ -141,11 +140,11 @@ def with_preview(responses: DataFrame) -> DataFrame:
     return responses.selectExpr("*", f"{preview('body')} AS preview")
 
 
-def judge_pending(table: StagingTable, responses: DataFrame, version: Version) -> DataFrame:
+def judge_pending(table: StagingTable, responses: DataFrame, version: Version, keep: Keeper = write_out) -> DataFrame:
     """The pending responses with their outcomes and typed records."""
-    endpoint = table.endpoint
+    endpoint, pending = table.endpoint, with_preview(pending_responses(table, responses, version))
     stored = table.read(version) if endpoint.skips_known_hashes else None
-    return judge_responses(with_preview(pending_responses(table, responses, version)), [endpoint], whole_row, stored)
+    return judge_responses(pending, [endpoint], whole_row, stored, keep)
 
 
 def log_responses(transaction: Transaction, table: StagingTable, judged: DataFrame) -> tuple[DataFrame, RunTotals]:
@@ -153,29 +152,55 @@ def log_responses(transaction: Transaction, table: StagingTable, judged: DataFra
 
     Returns a written copy of the responses to go on with, so that each body is parsed only once.
     """
-    name = table.endpoint.name
     judged, observation = observed(judged, RUN_TOTALS)
-    judged = materialize(judged, f"judged-{name}")
-    totals = RunTotals(**observation.get)
+    judged = materialize(judged, f"judged-{table.endpoint.name}")
+    totals = report_totals(table, observation.get)
     entries = judged.selectExpr(*RUN_LOG_COLUMNS).coalesce(totals.responses // LOG_ENTRIES_PER_FILE + 1)
     transaction.meanwhile(transaction.append, RUN_LOG, entries)
+    return judged, totals
+
+
+def report_totals(table: StagingTable, sums: Mapping[str, int]) -> RunTotals:
+    """Logs the ``RUN_TOTALS`` of a load, with a warning if it refused any responses."""
+    name, totals = table.endpoint.name, RunTotals(**sums)
     logger.info("%s: %s", name, totals)
     if totals.refused_responses:
         logger.warning("%s: %d responses refused; the table's run log lists them", name, totals.refused_responses)
-    return judged, totals
+    return totals
 
 
-def accepted_changes(judged: DataFrame, endpoint: Endpoint, load_time: str | None = None) -> DataFrame:
-    """The folded changes that the accepted responses ask for.
+def accepted_changes(
+    transaction: Transaction, table: StagingTable, judged: DataFrame, totals: RunTotals, load_time: str | None = None
+) -> DataFrame | None:
+    """The folded changes that the accepted responses ask for, or None if they have no rows to write.
 
     Where known hashes are skipped, the last response that holds a key decides it. If that response
     brings nothing fresh for the key, the source has returned to what is stored, and earlier edits lapse.
+    So do those that land only in a later run, which is why the positions of skipped records are committed too.
     """
-    records = explode_records(judged, IS_ACCEPTED)
-    if endpoint.skips_known_hashes:
-        deciding = last_per_key(records, endpoint.keys, ["fetched_at", "response_id", "is_fresh", "record_no"])
-        return as_changes(deciding.where("is_fresh"), endpoint, ARRIVAL_ORDER, load_time)
-    return fold(as_changes(records.where("is_valid"), endpoint, ARRIVAL_ORDER, load_time), endpoint)
+    endpoint, records = table.endpoint, explode_records(judged, IS_ACCEPTED)
+    if not endpoint.skips_known_hashes:
+        changes = as_changes(records.where("is_valid"), endpoint, ARRIVAL_ORDER, load_time)
+        return fold(changes, endpoint) if totals.rows_to_write else None
+
+    deciding = last_per_key(records, endpoint.keys, ["fetched_at", "response_id", "is_fresh", "record_no"])
+    changes = as_changes(deciding.where("is_fresh"), endpoint, ARRIVAL_ORDER, load_time)
+    skipped = _last_skips(as_changes(records.where("NOT is_fresh"), endpoint, ARRIVAL_ORDER), endpoint, LAST_POSITION)
+    remember = partial(transaction.append, SKIPPED, skipped)
+    if transaction.draft.rows(SKIPPED):
+        before = table.folder.read(SKIPPED, transaction.draft)
+        overtaking = _last_skips(narrowed(before, records, endpoint.keys), endpoint)
+        changes = changes.join(overtaking, list(endpoint.keys), "left")
+        changes = changes.where(f"skipped_at IS NULL OR skipped_at < {LAST_POSITION}").drop("skipped_at")
+        if transaction.draft.rows(SKIPPED) > 2 * transaction.draft.rows(ROWS):
+            remember = partial(transaction.replace, SKIPPED, _last_skips(before.union(skipped), endpoint))
+    if totals.accepted_responses:
+        transaction.meanwhile(remember)
+    return changes if totals.rows_to_write else None
+
+
+def _last_skips(rows: DataFrame, endpoint: Endpoint, position: str = "skipped_at") -> DataFrame:
+    return rows.groupBy(*endpoint.keys).agg(F.max(position).alias("skipped_at"))
 
 
 def _load_dataset(spark: SparkSession, data_dir: str, output: str | None, endpoint: Endpoint) -> DataFrame:

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.endpoints import HASH_COLUMN, ORDER_ITEMS, ORDERS
+from quayside.endpoints import HASH_COLUMN, ORDER_ITEMS, ORDERS, Endpoint
 from quayside.functions.records import Record, problems, whole_row
 from quayside.operators.frames import decimals_as_doubles
 from quayside.operators.history import with_predecessor
+from quayside.operators.joins import lookup
 from quayside.operators.responses import (
     ARRIVAL_ORDER,
     IS_ACCEPTED,
@@ -18,7 +19,7 @@ from quayside.operators.responses import (
     with_invalid_json,
     with_outcome,
 )
-from quayside.operators.upsert import as_changes, fold
+from quayside.operators.upsert import LAST_POSITION, as_changes, fold
 from quayside.plans.load import (
     LoadResult,
     accepted_changes,
@@ -35,6 +36,7 @@ from quayside.workspace import materialize
 logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
+RECORDS = "records"
 
 
 def load_with_quarantine(table: StagingTable, responses: DataFrame) -> LoadResult:
@@ -59,26 +61,37 @@ def load_with_quarantine(table: StagingTable, responses: DataFrame) -> LoadResul
         )
         transaction.meanwhile(transaction.append, QUARANTINE, set_aside)
         logger.info("%s: %d records quarantined", endpoint.name, totals.records_read - totals.rows_to_write)
-        if not totals.rows_to_write:
+        changes = accepted_changes(transaction, table, judged, totals)
+        if changes is None:
             return LoadResult(totals, skip_upsert(transaction, table))
-        return LoadResult(totals, table.upsert(transaction, accepted_changes(judged, endpoint)))
+        return LoadResult(totals, table.upsert(transaction, changes))
 
 
 def load_changed_only(table: StagingTable, responses: DataFrame) -> DataFrame:
     """Loads only the records whose fingerprint differs from the one their key has at that moment.
 
-    Returns the applied records. Applied or not, a record leaves its key with its own fingerprint, so
-    comparing each with the one before it is the same as going through them one by one.
+    Returns this run's applied records. Applied or not, a record leaves its key with its own fingerprint, so
+    comparing each with the one before it is the same as going through them one by one. A late record can
+    turn a skipped one into a change. So all records are kept, and the keys of a run are derived from all theirs.
     """
-    endpoint = table.endpoint
+    endpoint, keys = table.endpoint, list(table.endpoint.keys)
     with table.folder.transaction(operation="load_changed_only") as transaction:
         judged, totals = log_responses(transaction, table, judge_pending(table, responses, transaction.draft))
-        records = explode_records(judged, IS_ACCEPTED).where("is_fresh")
-        compared = with_predecessor(records, table.read(transaction.draft), endpoint.keys, [HASH_COLUMN])
-        applied = materialize(compared.where(f"NOT predecessor.{HASH_COLUMN} <=> {HASH_COLUMN}"), "applied-records")
+        records = explode_records(judged, IS_ACCEPTED).selectExpr(*ARRIVAL_ORDER, *endpoint.data_columns, HASH_COLUMN)
+        touched, earlier = records.select(*keys).distinct(), records.limit(0)
+        if transaction.draft.rows(RECORDS):
+            earlier = lookup(table.folder.read(RECORDS, transaction.draft), touched, keys, "left_semi")
+        first_touched = touched.join(earlier.select(*keys).distinct(), keys, "left_anti")
+        origins = table.rows_for(first_touched, transaction.draft).select(*keys, HASH_COLUMN)
+        added = transaction.append(RECORDS, records.unionByName(origins, allowMissingColumns=True))
+
+        timeline = table.folder.read_written(added).selectExpr("*", "true AS is_new")
+        timeline = timeline.unionByName(earlier.selectExpr("*", "false AS is_new"))
+        compared = materialize(_mark_applied(timeline, endpoint), "compared-records")
+        applied = compared.where("is_new AND is_applied").drop("is_new", "is_applied")
         applied_count = applied.count()
         if applied_count:
-            effect = table.upsert(transaction, fold(as_changes(applied, endpoint, ARRIVAL_ORDER), endpoint))
+            effect = table.upsert(transaction, _final_changes(compared, endpoint))
         else:
             effect = skip_upsert(transaction, table)
         counts = {
@@ -91,6 +104,27 @@ def load_changed_only(table: StagingTable, responses: DataFrame) -> DataFrame:
     return applied
 
 
+def _mark_applied(timeline: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The records of a timeline with ``is_applied``. Its entries without a response are the rows before any record."""
+    records, origins = timeline.where("response_id IS NOT NULL"), timeline.where("response_id IS NULL")
+    compared = with_predecessor(records, origins, endpoint.keys, [HASH_COLUMN])
+    is_applied = f"NOT predecessor.{HASH_COLUMN} <=> {HASH_COLUMN} AS is_applied"
+    return compared.selectExpr("* EXCEPT (predecessor)", is_applied)
+
+
+def _final_changes(compared: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The applied records folded, for the keys that have a new one among them.
+
+    Such a change must replace what an earlier run derived even if its own last record is older. So it takes the
+    position of the key's last response, numbered by how many records the key has had.
+    """
+    changes = as_changes(compared, endpoint, ARRIVAL_ORDER, keep=["is_new", "is_applied"])
+    position = F.max(LAST_POSITION).withField("number", F.count("*")).alias(LAST_POSITION)
+    ends = changes.groupBy(*endpoint.keys).agg(position, F.expr("bool_or(is_new AND is_applied) AS is_changed"))
+    folded = fold(changes.where("is_applied"), endpoint)
+    return folded.drop(LAST_POSITION).join(ends.where("is_changed"), list(endpoint.keys)).select(*folded.columns)
+
+
 def load_order_items_with_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Loads order items so that a bad record costs only itself, not its response, and returns the table."""
     data = Dataset(spark, data_dir)
@@ -102,11 +136,13 @@ def load_order_items_with_quarantine(spark: SparkSession, data_dir: str, output:
 def load_orders_changed_only(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Loads orders so that the load time tells when a row last really changed.
 
-    Returns the table, with the number of records that this run applied to each row.
+    Returns the table, with the number of records that were applied to each row in all runs.
     """
     data = Dataset(spark, data_dir)
     table = data.table(ORDERS, output)
-    applied = load_changed_only(table, data.responses()).groupBy("order_id").agg(F.expr("count(1) AS applied"))
+    load_changed_only(table, data.responses())
+    records = _mark_applied(table.folder.read(RECORDS), ORDERS)
+    applied = records.groupBy("order_id").agg(F.expr("count_if(is_applied) AS applied"))
     return (
         table.read()
         .join(applied, "order_id", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.endpoints import ORDER_ITEMS
-from quayside.functions.totals import as_total, sum_totals, total_as
+from quayside.functions.totals import as_total, negated, sum_totals, total_as_double
 from quayside.operators.frames import union_all
 from quayside.plans.load import load
 from quayside.sinks.staging import StagingTable
@@ -14,7 +14,7 @@ from quayside.workspace import new_folder
 
 
 def _contributions(items: DataFrame, sign: str) -> DataFrame:
-    revenue = as_total(f"{sign}price")
+    revenue = negated(as_total("price")) if sign == "-" else as_total("price")
     return items.where("seller_id IS NOT NULL").selectExpr("seller_id", f"{sign}1L AS items", f"{revenue} AS total")
 
 
@@ -38,7 +38,7 @@ def refresh_totals(totals: VersionedFolder, items: StagingTable) -> None:
             terms = [totals.read().drop("revenue"), _contributions(old, "-"), _contributions(new, "+")]
         summed = union_all(terms).groupBy("seller_id")
         summed = summed.agg(F.expr("sum(items) AS items"), F.expr(f"{sum_totals('total')} AS total"))
-        revenue = f"{total_as('total', 'DOUBLE')} AS revenue"
+        revenue = f"{total_as_double('total')} AS revenue"
         transaction.replace(ROWS, summed.where("items > 0").selectExpr("*", revenue))
         transaction.draft.marks["items_version"] = now.number
 

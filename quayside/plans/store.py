@@ -106,7 +106,7 @@ def _load_once(table: StagingTable, responses: DataFrame, run_id: str, clock: st
             logger.info("%s: committed by an earlier start of this run", table.endpoint.name)
             return marks["run_summary"]
         result = load_in(transaction, table, responses, clock, strict)
-        rows_after = table.read(transaction.draft).count()
+        rows_after = table.row_count(transaction.draft)
         marks["run_id"] = run_id
         marks["run_summary"] = {
             "endpoint": table.endpoint.name,

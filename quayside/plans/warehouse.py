@@ -21,6 +21,14 @@ HUB_SOURCES = {
     "customer": (ORDERS, FEEDBACK),
 }
 
+# The hubs that each link connects, and the tables that show such a connection.
+LINKS = {
+    "order_customer": (("order", "customer"), (ORDERS, FEEDBACK)),
+    "order_product": (("order", "product"), (ORDERS, ORDER_ITEMS)),
+    "sale": (("order", "product", "seller"), (ORDER_ITEMS,)),
+}
+_LINKED_HUBS = ("order", "customer", "product", "seller")
+
 
 def _hub_rows(data: Dataset, hub: str) -> DataFrame:
     def mention(endpoint: Endpoint) -> list[str]:
@@ -51,6 +59,33 @@ def build_key_hubs(spark: SparkSession, data_dir: str, output: str | None = None
     return union_all(run_concurrently(spark, register, list(HUB_SOURCES)))
 
 
+def _link_rows(data: Dataset, link: str) -> DataFrame:
+    hubs, endpoints = LINKS[link]
+    ids = [f"{hub}_id" for hub in hubs]
+    keys = (f"md5({hub}_id) AS {hub}_key" if hub in hubs else f"'' AS {hub}_key" for hub in _LINKED_HUBS)
+    return (
+        data.all_staged(lambda _: [*ids, LOAD_TIME_COLUMN], endpoints)
+        .dropna(subset=ids)
+        .groupBy(*ids)
+        .agg(F.expr("count(1) AS mentions"), F.expr(f"min({LOAD_TIME_COLUMN}) AS first_loaded_at"))
+        .selectExpr(f"{literal(link)} AS link", *keys, "mentions", "first_loaded_at")
+    )
+
+
+def build_key_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Registers every combination of ids that staging shows once, by hash keys, and returns all three links.
+
+    The keys are those of the hubs; one that is no part of a link is empty. Links are insert-only, like hubs.
+    """
+    data, location = Dataset(spark, data_dir), output or new_folder(spark, "links")
+
+    def register(link: str) -> DataFrame:
+        keys = [f"{hub}_key" for hub in _LINKED_HUBS]
+        return append_missing(_link_rows(data, link), f"{location}/link_{link}", keys)
+
+    return union_all(run_concurrently(spark, register, list(LINKS)))
+
+
 def order_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Writes, by order month, one row per order with its item and payment totals and its latest rating.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.endpoints import ORDER_ITEMS, ORDERS, PAYMENTS
 from quayside.functions.dates import month_text
 from quayside.functions.text import folded
-from quayside.functions.totals import exact_sum
+from quayside.functions.totals import as_total, exact_sum, negated, sum_totals, total_as_double
 from quayside.sources.dataset import Dataset
 
 
@@ -21,7 +21,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "false AS is_payment", "explode(array(price, freight_value)) AS amount"
     )
     ledger = charges.union(data.staged(PAYMENTS).selectExpr("order_id", "true", "payment_value"))
-    difference = exact_sum("if(is_payment, amount, -amount)")
+
+    def summed(payment: str, charge: str) -> str:
+        return total_as_double(sum_totals(f"if(is_payment, {payment}, {charge})"))
+
+    difference = summed("total", negated("total"))
     finding = f"""CASE
         WHEN NOT bool_or(is_payment) THEN 'no_payment'
         WHEN bool_and(is_payment) THEN 'no_items'
@@ -29,11 +33,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN {difference} > 0 THEN 'overpaid'
     END"""
     return (
-        ledger.groupBy("order_id")
+        ledger.selectExpr("*", f"{as_total('amount')} AS total")
+        .groupBy("order_id")
         .agg(
             F.expr(f"{finding} AS finding"),
-            F.expr(f"{exact_sum('if(is_payment, NULL, amount)')} AS billed"),
-            F.expr(f"{exact_sum('if(is_payment, amount, NULL)')} AS paid"),
+            F.expr(f"{summed('NULL', 'total')} AS billed"),
+            F.expr(f"{summed('total', 'NULL')} AS paid"),
             F.expr(f"{difference} AS difference"),
         )
         .where("finding IS NOT NULL")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
 from quayside.functions.dates import month_text
-from quayside.functions.totals import as_total, exact_sum, sum_totals, total_as
+from quayside.functions.totals import as_total, carried, exact_sum, negated, sum_totals, total_as_double
 from quayside.operators.joins import lookup
 from quayside.operators.pairs import repeated_pairs
 from quayside.operators.windows import SlicedWindow, running_sum
@@ -57,8 +57,8 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             "coalesce(category, 'all') AS category",
             "units",
             "order_count",
-            f"{total_as('revenue', 'DOUBLE')} AS revenue",
-            f"{total_as('freight', 'DOUBLE')} AS freight",
+            f"{total_as_double('revenue')} AS revenue",
+            f"{total_as_double('freight')} AS freight",
         )
     )
 
@@ -97,17 +97,17 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         "seller_state",
         "coalesce(items, 0) AS items",
         "coalesce(order_count, 0) AS order_count",
-        f"{total_as('sold', 'DOUBLE')} AS revenue",
+        f"{total_as_double('sold')} AS revenue",
         "coalesce(reviews, 0) AS reviews",
         "avg_rating",
-        f"{total_as('sold', 'DECIMAL(38, 18)')} AS exact_revenue",
+        f"{carried('sold')} AS exact_revenue",
     )
     return _rank_within_state(materialize(sellers, "seller-totals")).drop("exact_revenue")
 
 
 def _rank_within_state(sellers: DataFrame) -> DataFrame:
     """Ranks the distinct revenues instead of the sellers, so that neither a big state nor a big tie is one task."""
-    placed = sellers.selectExpr("*", "struct(-revenue, -exact_revenue) AS descending")
+    placed = sellers.selectExpr("*", f"{negated('exact_revenue')} AS descending")
     levels = placed.groupBy("seller_state", "descending").agg(F.expr("count(1) AS ties"))
     window = SlicedWindow(placed, ["seller_state"], ["descending"])
     # Inside a struct, a null state equals a null state.

@@ -1,27 +1,24 @@
 """Parquet folders bucketed by key, so that joins on the key shuffle only the other side.
 
-Spark knows about buckets only through its catalog. A folder is therefore registered as an external table
-just long enough to write it or to plan a read. Dropping such an entry leaves the files alone.
+Spark knows about buckets only through its catalog, so the writer registers the folder as an external table. Readers
+never change the catalog. One who does not see the entry reads the same rows as plain Parquet.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.files import Location
-from quayside.functions.sql import literal
 
 
-@contextmanager
-def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    name = f"quayside_buckets_{uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+def catalog_name(path: str) -> str:
+    """The table that stands for a bucketed folder, whose own name is unique."""
+    return f"quayside_{path.rpartition('/')[2]}"
+
+
+def unregister(spark: SparkSession, path: str) -> None:
+    """Drops a folder's catalog entry and leaves its files alone."""
+    spark.sql(f"DROP TABLE IF EXISTS {catalog_name(path)}")
 
 
 @dataclass(frozen=True)
@@ -36,16 +33,6 @@ class Buckets:
         return rows.repartition(self.count, *self.keys)
 
     def write(self, aligned: DataFrame, path: str) -> None:
-        """Writes aligned rows to a new folder, as one sorted file per bucket."""
-        spark = aligned.sparkSession
+        """Writes aligned rows to a new folder, as one sorted file per bucket, and registers it."""
         writer = aligned.write.format("parquet").bucketBy(self.count, *self.keys).sortBy(*self.keys)
-        with _catalog_entry(spark) as name:
-            writer.option("path", Location(spark, path).uri()).saveAsTable(name)
-
-    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        keys = ", ".join(self.keys)
-        layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
-        location = literal(Location(spark, path).uri())
-        with _catalog_entry(spark) as name:
-            spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {location}")
-            return spark.table(name)
+        writer.option("path", Location(aligned.sparkSession, path).uri()).saveAsTable(catalog_name(path))

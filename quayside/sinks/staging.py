@@ -5,7 +5,7 @@ merge them over the base rows. Once the changes reach half the size of the base,
 as a new base, which keeps the total work proportional to the records loaded.
 
 Nor must it shuffle a large table. While the changes are few, the base is only filtered by a broadcast of
-their keys. Beyond that they are joined to it, for which a large base is bucketed by key.
+their keys. Beyond that they are joined to it, for which ``compact`` can bucket the base by key.
 """
 
 from dataclasses import dataclass, replace
@@ -16,18 +16,15 @@ from pyspark.sql import functions as F
 
 from quayside.endpoints import HASH_COLUMN, Endpoint
 from quayside.operators.constraints import check_key, conform
-from quayside.operators.frames import input_bytes, small_frame
+from quayside.operators.frames import small_frame
 from quayside.operators.joins import is_large
 from quayside.operators.upsert import MERGE_DETAILS, POSITION_TYPE, fold, merge, position_columns
-from quayside.sinks.buckets import Buckets
+from quayside.sinks.buckets import Buckets, unregister
 from quayside.sinks.versions import ROWS, Transaction, Version, VersionedFolder, Written
 
 CHANGES = "changes"
 REWRITE_AT_SHARE = 0.5
 
-BUCKET_BYTES = 128 * 1024**2
-MIN_BUCKETS, MAX_BUCKETS = 16, 100_000
-
 # The keys of pending changes are broadcast only while the changes stay within both bounds.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 1024**2
@@ -93,6 +90,15 @@ class StagingTable:
         touched = merge(base.join(changed_keys, on, "left_semi"), folded, self.endpoint).drop(*MERGE_DETAILS)
         return touched.unionByName(base.join(changed_keys, on, "left_anti"))
 
+    def known_row_count(self, version: Version) -> int | None:
+        """The number of rows as the commit recorded it. A stream does not look up its keys, and cannot tell."""
+        return version.marks.get("row_count") if version.rows(CHANGES) else version.rows(ROWS)
+
+    def row_count(self, version: Version) -> int:
+        """The number of rows, which are counted only if the commit does not tell."""
+        known = self.known_row_count(version)
+        return self.read(version).count() if known is None else known
+
     def create(self) -> None:
         """Commits the initial rows as the first version, unless the table exists."""
         with self.folder.transaction(operation="create") as transaction:
@@ -129,7 +135,7 @@ class StagingTable:
         written, changes = self.write_changes(changes)
         merged = merge(self.rows_for(changes, transaction.draft), changes, self.endpoint)
         effect = merged.selectExpr(*(f"{sql} AS {name}" for name, sql in _EFFECT.items())).first()
-        self.add_changes(transaction, written)
+        self.add_changes(transaction, written, effect.rows_inserted)
         return UpsertEffect(**effect.asDict())
 
     def write_changes(self, changes: DataFrame) -> tuple[Written, DataFrame]:
@@ -137,13 +143,15 @@ class StagingTable:
         written = self.folder.write(CHANGES, changes)
         return written, self.folder.read_written(written)
 
-    def add_changes(self, transaction: Transaction, written: Written) -> None:
-        """Applies written changes. The table itself is read only when a rewrite is due."""
+    def add_changes(self, transaction: Transaction, written: Written, new_keys: int | None = None) -> None:
+        """Applies written changes, which bring so many ``new_keys``. The table is read only when a rewrite is due."""
         if ROWS not in transaction.draft.sections and self._initial is None:
             self._declare(transaction)
             transaction.add(ROWS, written)
             return
         self.create_in(transaction)
+        rows = self.known_row_count(transaction.draft)
+        transaction.draft.marks["row_count"] = None if rows is None or new_keys is None else rows + new_keys
         transaction.add(CHANGES, written)
         if transaction.draft.rows(CHANGES) > REWRITE_AT_SHARE * transaction.draft.rows(ROWS):
             self.rewrite(transaction, self.read_with_positions(transaction.draft))
@@ -159,18 +167,28 @@ class StagingTable:
         parts = set(then.parts(CHANGES)) ^ set(now.parts(CHANGES))
         return self.folder.read_parts(list(parts), self.endpoint.schema).select(*self.endpoint.keys)
 
-    def compact(self) -> None:
-        """Rewrites the base with all pending changes, so that readers have nothing to merge."""
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrites the base with all pending changes, so that readers have nothing to merge.
+
+        ``buckets`` sets into how many buckets this and later bases are divided by key; 0 is for none. That spares a
+        large base every shuffle, and takes one entry in the catalog.
+        """
         with self.folder.transaction(operation="compact") as transaction:
-            if transaction.draft.rows(CHANGES):
+            if buckets is not None:
+                transaction.draft.marks["buckets"] = buckets
+            if buckets is not None or transaction.draft.rows(CHANGES):
                 self.rewrite(transaction, self.read_with_positions(transaction.draft))
 
     def rewrite(self, transaction: Transaction, rows: DataFrame, **options: Any) -> Written:
         """Makes the rows, which must stem one for one from the table's own, its whole new content."""
-        if ROWS not in transaction.draft.sections:
+        old, count = transaction.draft.sections.get(ROWS), transaction.draft.marks.get("buckets")
+        if old is None:
             self._declare(transaction)
-        written = transaction.replace(ROWS, rows, buckets=self._buckets_for(rows), **options)
+        buckets = Buckets(count, list(self.endpoint.keys)) if count else None
+        written = transaction.replace(ROWS, rows, buckets=buckets, **options)
         transaction.draft.sections.pop(CHANGES, None)
+        if old and old.buckets:
+            unregister(self.spark, old.parts[0].folder)
         return written
 
     def _declare(self, transaction: Transaction) -> None:
@@ -186,11 +204,6 @@ class StagingTable:
             rows = small_frame(self.spark, [], self.endpoint.schema) if self._initial is None else self._initial
         return conform(rows, self.endpoint, dict.fromkeys(position_columns(self.endpoint), POSITION_TYPE))
 
-    def _buckets_for(self, rows: DataFrame) -> Buckets | None:
-        """The buckets for a new base of these rows; none while it is small."""
-        count = min(input_bytes(rows) // BUCKET_BYTES, MAX_BUCKETS)
-        return Buckets(count, list(self.endpoint.keys)) if count >= MIN_BUCKETS else None
-
     def _few_changes(self, version: Version) -> bool:
         """Whether the changed keys can be broadcast, which spares the base a shuffle."""
         return version.rows(CHANGES) <= BROADCAST_ROWS and self.folder.size(version.parts(CHANGES)) <= BROADCAST_BYTES

@@ -28,11 +28,15 @@ from pyspark.sql.types import StructType
 from quayside.concurrency import background_jobs
 from quayside.files import Location
 from quayside.operators.frames import observed, small_frame
-from quayside.sinks.buckets import Buckets
+from quayside.sinks.buckets import Buckets, catalog_name
 
 ROWS = "rows"
 VERSIONS = "_versions"
 MAX_PARTS = 32
+HISTORY_LENGTH = 100
+
+# The mark that lists the folders which a version needs although none of its sections does.
+RETAINED = "retained"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -111,9 +115,10 @@ class VersionedFolder:
         sections = {name: Section.from_json(section) for name, section in stored.pop("sections").items()}
         return Version(sections=sections, **stored)
 
-    def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self.version(number) for number in sorted(self._numbers())]
+    def history(self, latest: int = HISTORY_LENGTH) -> list[Version]:
+        """So many of the latest versions, oldest first."""
+        end = current.number + 1 if (current := self.current()) else 0
+        return [self.version(number) for number in range(max(end - latest, 0), end)]
 
     def read(self, section: str = ROWS, version: Version | None = None) -> DataFrame:
         """A section as of the given version, by default the current one."""
@@ -121,8 +126,8 @@ class VersionedFolder:
         if version is None or section not in version.sections:
             raise FileNotFoundError(f"{self.location} holds no {section}")
         found = version.sections[section]
-        if found.buckets:
-            return found.buckets.read(self.spark, self.path(found.parts[0]), found.schema)
+        if found.buckets and self.spark.catalog.tableExists(name := catalog_name(found.parts[0].folder)):
+            return self.spark.table(name).to(StructType.fromDDL(found.schema))
         return self.read_parts(found.parts, found.schema)
 
     def read_parts(self, parts: Sequence[Part], schema: str) -> DataFrame:
@@ -148,7 +153,6 @@ class VersionedFolder:
         partition_by: Sequence[str] = (),
         metrics: Mapping[str, str] | None = None,
         without: Sequence[str] = (),
-        rows_per_file: int | None = None,
         buckets: Buckets | None = None,
     ) -> Written:
         """Writes the rows to a new folder and takes the ``metrics``, SQL aggregates, in the same pass.
@@ -165,8 +169,7 @@ class VersionedFolder:
         if buckets:
             buckets.write(stored, f"{self.location}/{folder}")
         else:
-            options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-            stored.write.options(**options).partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
+            stored.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
         taken = dict(observation.get)
         return Written(Part(folder, taken.pop("rows")), stored.schema.toNullable(), taken)
 
@@ -197,9 +200,11 @@ class VersionedFolder:
 
         Folders that a running job has written but not yet committed are among them.
         """
-        kept = [self.version(number) for number in sorted(self._numbers())[-keep_versions:]]
+        kept = self.history(keep_versions)
         parts = [part for version in kept for section in version.sections.values() for part in section.parts]
-        used = {tuple(part.folder.split("/")[:2]) for part in parts}
+        folders = [part.folder for part in parts]
+        folders += [folder for version in kept for folder in version.marks.get(RETAINED, ())]
+        used = {tuple(folder.split("/")[:2]) for folder in folders}
         root = Location(self.spark, self.location)
         sections = set(root.names()) - {VERSIONS}
         found = {(section, name) for section in sections for name in (root / section).names()}

@@ -15,7 +15,7 @@ from quayside.operators.messages import MESSAGE_ID, PARTITION, dead_letters, par
 from quayside.sinks.outputs import replace_table
 from quayside.sinks.versions import ROWS, Transaction, VersionedFolder
 from quayside.sources.dataset import Dataset
-from quayside.streaming.runtime import Batch, replay_messages, start_appending, start_batches
+from quayside.streaming.runtime import Batch, start_appending, start_batches, watch_messages
 from quayside.workspace import new_folder
 
 DEFAULT_GROUP = "staging_loader"
@@ -29,10 +29,12 @@ def start_dead_letters(messages: DataFrame, output: str, every: str | None = Non
     return start_appending(unusable, f"{output}/dead_letters", f"{output}/checkpoints/dead_letters", every)
 
 
-def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dead_letters(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Diverts the messages that hold no valid record, with their raw bytes, and lists them with their reasons."""
     output = output or new_folder(spark, "dead-letters")
-    start_dead_letters(replay_messages(Dataset(spark, data_dir), output), output).awaitTermination()
+    start_dead_letters(watch_messages(Dataset(spark, data_dir), source), output).awaitTermination()
     return spark.read.schema(f"{_MESSAGE}, reason STRING, bad_field STRING").parquet(f"{output}/dead_letters")
 
 
@@ -63,11 +65,15 @@ def catch_up_group(messages: DataFrame, commits: DataFrame, group: str, output:
 
 
 def stream_resume_consumer_group(
-    spark: SparkSession, data_dir: str, output: str | None = None, group: str = DEFAULT_GROUP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    source: DataFrame | None = None,
+    group: str = DEFAULT_GROUP,
 ) -> DataFrame:
     """Resumes a consumer group in all topics, from the earliest offset where it has no commit."""
     data, output = Dataset(spark, data_dir), output or new_folder(spark, "consumers")
-    return catch_up_group(replay_messages(data, output), data.commits(), group, output)
+    return catch_up_group(watch_messages(data, source), data.commits(), group, output)
 
 
 def start_throughput(
@@ -100,10 +106,12 @@ def start_throughput(
     return start_batches(hours, handle, checkpoint, every, mode="complete")
 
 
-def stream_topic_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_topic_throughput(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Counts deliveries, distinct messages, bytes and unkeyed messages per topic and hour, late rows included."""
     output = output or new_folder(spark, "throughput")
-    messages = replay_messages(Dataset(spark, data_dir), output)
+    messages = watch_messages(Dataset(spark, data_dir), source)
     windows = VersionedFolder(spark, f"{output}/throughput")
     start_throughput(messages, windows, f"{output}/checkpoints/throughput").awaitTermination()
     return windows.read()

@@ -1,5 +1,8 @@
 """Streams on the payments topic."""
 
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,37 +14,23 @@ from quayside.operators.joins import narrowed
 from quayside.operators.messages import MESSAGE_ID, parse_messages, valid_records
 from quayside.sinks.versions import ROWS, Transaction, VersionedFolder
 from quayside.sources.dataset import Dataset
-from quayside.streaming.runtime import Batch, replay_messages, start_appending, start_batches
+from quayside.streaming.runtime import Batch, days_of, start_batches, watch_messages
 from quayside.workspace import cached, new_folder
 
-PAYMENT_MAY_LEAD = "INTERVAL 10 MINUTES"
-PAYMENT_MAY_FOLLOW = "INTERVAL 24 HOURS"
-MATCH_SALTS = 4
+PAYMENT_MAY_LEAD = timedelta(minutes=10)
+PAYMENT_MAY_FOLLOW = timedelta(hours=24)
 
-MATCH_SCHEMA = """order_partition INT, order_offset BIGINT, payment_partition INT, payment_offset BIGINT,
-    order_id STRING, order_time TIMESTAMP_NTZ, payment_time TIMESTAMP_NTZ, payment_sequential INT,
-    payment_value DOUBLE"""
+SEEN = "seen"
 
 
 def start_new_payments(
     messages: DataFrame, stored: DataFrame, feed: VersionedFolder, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Appends each version of a payment to the feed once, unless a stored row has its fingerprint.
+    """Appends each version of a payment to the feed once per fingerprint, unless a stored row has that fingerprint.
 
-    Repeats are removed by an aggregate, which unlike ``dropDuplicates`` also works before the shuffle. A
-    batch has one ``current_timestamp``, so a version is new as long as it has been seen at only one.
+    A version rarely has more than one, but 0.0 and -0.0, say, are one value with two.
     """
-    versions = (
-        valid_records(parse_messages(messages, [PAYMENTS], whole_row))
-        .selectExpr("*", "current_timestamp() AS seen_at")
-        .groupBy(*PAYMENTS.data_columns)
-        .agg(
-            F.expr(f"min({HASH_COLUMN}) AS {HASH_COLUMN}"),
-            F.expr("min(seen_at) = max(seen_at) AS is_new"),
-        )
-        .where("is_new")
-        .drop("is_new")
-    )
+    records = valid_records(parse_messages(messages, [PAYMENTS], whole_row))
 
     def handle(batch: Batch) -> None:
         def pass_on(transaction: Transaction) -> None:
@@ -51,57 +40,91 @@ def start_new_payments(
 
         batch.commit(feed, pass_on)
 
-    return start_batches(versions, handle, checkpoint, every)
+    return start_batches(records.select(*PAYMENTS.columns).dropDuplicates(), handle, checkpoint, every)
 
 
-def stream_new_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Passes on every payment version from the topic that staging does not know, and returns them."""
+def stream_new_payments(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
+    """Passes on every payment version from the topic that staging does not know, and returns them.
+
+    A version that came with several unknown fingerprints is returned with the lowest.
+    """
     data, output = Dataset(spark, data_dir), output or new_folder(spark, "new-payments")
-    messages, feed = replay_messages(data, output), VersionedFolder(spark, f"{output}/new_payments")
+    messages, feed = watch_messages(data, source), VersionedFolder(spark, f"{output}/new_payments")
     start_new_payments(messages, data.staged(PAYMENTS), feed, f"{output}/checkpoints/new_payments").awaitTermination()
-    return decimals_as_doubles(feed.read())
+    return decimals_as_doubles(feed.read().groupBy(*PAYMENTS.data_columns).agg(F.min(HASH_COLUMN).alias(HASH_COLUMN)))
 
 
-def start_payment_match(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Appends each pair of an order message and a timely payment message to ``<output>/matches``.
+def start_payment_match(
+    messages: DataFrame, matches: VersionedFolder, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Appends each pair of an order message and a timely payment message to the folder's rows.
 
-    The join has no watermark, so no pair is lost to a late row. Besides the order id it is keyed by the
-    payment's day and a salt, with the order repeated under each, which spreads a hot order id's state.
+    No row may be lost for being late, so state could never expire. The messages seen are therefore kept in a table
+    beside the pairs, clustered by day, and a batch reads only the days near its own.
     """
-    first, last = f"order_time - {PAYMENT_MAY_LEAD}", f"order_time + {PAYMENT_MAY_FOLLOW}"
-    orders = (
-        valid_records(parse_messages(messages, [ORDERS], nothing_more))
-        .dropDuplicates(list(MESSAGE_ID))
-        .selectExpr(
-            "partition_no AS order_partition",
-            "msg_offset AS order_offset",
-            "key_id AS order_id",
-            "msg_time AS order_time",
-        )
-        .selectExpr("*", f"explode(sequence(unix_date(date({first})), unix_date(date({last})))) AS day")
-        .selectExpr("*", f"explode(sequence(0, {MATCH_SALTS - 1})) AS salt")
+
+    def handle(batch: Batch) -> None:
+        batch.commit(matches, partial(_match_batch, messages=batch.rows))
+
+    return start_batches(messages, handle, checkpoint, every)
+
+
+def _match_batch(transaction: Transaction, messages: DataFrame) -> None:
+    """Adds the batch's new messages to those seen, and the pairs that have at least one of them."""
+    folder, common = transaction.folder, [*MESSAGE_ID, "msg_time", "date(msg_time) AS msg_date", "key_id AS order_id"]
+    orders = valid_records(parse_messages(messages, [ORDERS], nothing_more)).selectExpr(*common)
+    payments = valid_records(parse_messages(messages, [PAYMENTS], whole_row))
+    payments = payments.selectExpr(*common, "payment_sequential", "double(payment_value) AS payment_value")
+
+    with cached(payments.unionByName(orders, allowMissingColumns=True).distinct()) as arrived:
+        old = arrived.limit(0)
+        if transaction.draft.rows(SEEN):
+            is_near = F.col("msg_date").isin(_near(days_of(arrived, "msg_time")))
+            old = folder.read(SEEN, transaction.draft).where(is_near)
+        unseen = arrived.join(old, list(MESSAGE_ID), "left_anti").hint("rebalance", "msg_date")
+        new = folder.read_written(transaction.append(SEEN, unseen.sortWithinPartitions("msg_date")))
+    transaction.append(ROWS, _timely_pairs(new, new.union(old)).union(_timely_pairs(old, new)))
+
+
+def _near(days: set[date]) -> set[date]:
+    reach = max(PAYMENT_MAY_LEAD, PAYMENT_MAY_FOLLOW).days + 1
+    numbers = {day.toordinal() + shift for day in days for shift in range(-reach, reach + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def _timely_pairs(with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
+    """Joins by order and day, so that a much-used id meets only its neighbours. Spark splits what is still too big."""
+    first, last = F.col("order_time") - F.lit(PAYMENT_MAY_LEAD), F.col("order_time") + F.lit(PAYMENT_MAY_FOLLOW)
+    orders = with_orders.where(F.col("topic") == ORDERS.name).selectExpr(
+        "partition_no AS order_partition", "msg_offset AS order_offset", "order_id", "msg_time AS order_time"
     )
-    payments = (
-        valid_records(parse_messages(messages, [PAYMENTS], whole_row))
-        .dropDuplicates(list(MESSAGE_ID))
+    payments = with_payments.where(F.col("topic") == PAYMENTS.name).withColumn("day", F.unix_date("msg_date"))
+    days = F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date")))
+    return (
+        orders.withColumn("day", F.explode(days))
+        .join(payments, ["order_id", "day"])
+        .where(F.col("msg_time").between(first, last))
         .selectExpr(
+            "order_partition",
+            "order_offset",
             "partition_no AS payment_partition",
             "msg_offset AS payment_offset",
             "order_id",
+            "order_time",
             "msg_time AS payment_time",
             "payment_sequential",
-            "double(payment_value) AS payment_value",
-            "unix_date(date(msg_time)) AS day",
-            f"pmod(hash(partition_no, msg_offset), {MATCH_SALTS}) AS salt",
+            "payment_value",
         )
     )
-    is_timely = f"payment_time >= {first} AND payment_time <= {last}"
-    pairs = orders.join(payments, ["order_id", "day", "salt"]).where(is_timely)
-    return start_appending(pairs.drop("day", "salt"), f"{output}/matches", f"{output}/checkpoints/matches", every)
 
 
-def stream_order_payment_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_order_payment_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Pairs order messages with their payment messages from ten minutes before to a day after."""
     output = output or new_folder(spark, "payment-matches")
-    start_payment_match(replay_messages(Dataset(spark, data_dir), output), output).awaitTermination()
-    return spark.read.schema(MATCH_SCHEMA).parquet(f"{output}/matches")
+    messages, matches = watch_messages(Dataset(spark, data_dir), source), VersionedFolder(spark, f"{output}/matches")
+    start_payment_match(messages, matches, f"{output}/checkpoints/matches").awaitTermination()
+    return matches.read()

@@ -1,26 +1,25 @@
 """Starting streams, and committing their batches exactly once."""
 
 import json
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.files import Location
-from quayside.sinks.versions import ROWS, Transaction, VersionedFolder
+from quayside.sinks.versions import Transaction, VersionedFolder
 from quayside.sources.dataset import Dataset
 from quayside.sources.topics import MESSAGE_SCHEMA
 from quayside.workspace import is_local
 
-MIN_BATCHES = 3
-MIN_PIECE_BYTES = 192 * 1024
 FILES_PER_CORE = 2
 
 # By default Spark passes over a file that is moved in with a time more than a week before the newest one's.
-MAX_FILE_AGE = "3650d"
+# No two file times are as far apart as this.
+MAX_FILE_AGE = f"{2**62}ms"
 
 # State without a watermark keeps growing, so it belongs on the executors' disks and not on their heaps.
 STATE_DEFAULTS = {
@@ -41,35 +40,27 @@ _STARTING = Lock()
 
 
 def watch_folder(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that are in a folder or land there, as a stream.
+    """The Parquet files that are in a folder or land there, or a single file, as a stream.
 
     A batch takes at most a few files per core, which bounds what one task can receive even of a hot key.
     """
+    if Location(spark, location).is_file():
+        # Spark streams only folders and patterns, so this is a pattern that fits nothing but the file.
+        folder, slash, name = location.rpartition("/")
+        location = f"{folder}{slash}{{{name}}}"
     limit = FILES_PER_CORE * spark.sparkContext.defaultParallelism
     options = {"maxFilesPerTrigger": min(files_per_batch or limit, limit), "maxFileAge": MAX_FILE_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(location)
 
 
-def replay_table(spark: SparkSession, location: str, schema: str, scratch: str) -> DataFrame:
-    """A stored table as a stream of several batches.
+def watch_messages(data: Dataset, messages: DataFrame | None = None) -> DataFrame:
+    """The given stream of messages, such as one from Kafka, or else that of the dataset's table as it grows."""
+    return watch_folder(data.spark, data.path("topic_messages"), MESSAGE_SCHEMA) if messages is None else messages
 
-    Spark streams whole files. A table of too few files is therefore cut into pieces in ``scratch``, once,
-    and a restart reads those again. Any other table is streamed where it lies.
-    """
-    rows, pieces = spark.read.schema(schema).parquet(location), VersionedFolder(spark, scratch)
-    if pieces.current() is None and len(rows.inputFiles()) < MIN_BATCHES:
-        with pieces.transaction(operation="cut") as transaction:
-            worth_a_task = Location(spark, location).size() // (MIN_BATCHES * MIN_PIECE_BYTES)
-            per_batch = min(max(worth_a_task, 1), spark.sparkContext.defaultParallelism)
-            transaction.replace(ROWS, rows, rows_per_file=math.ceil(rows.count() / (MIN_BATCHES * per_batch)))
-    if pieces.current() is not None:
-        rows, location = pieces.read(), pieces.path(pieces.current().parts(ROWS)[0])
-    return watch_folder(spark, location, schema, max(len(rows.inputFiles()) // MIN_BATCHES, 1))
-
-
-def replay_messages(data: Dataset, output: str) -> DataFrame:
-    """A dataset's topic messages as a stream, for the job that writes to ``output``."""
-    return replay_table(data.spark, data.path("topic_messages"), MESSAGE_SCHEMA, f"{output}/replayed_messages")
+
+def days_of(rows: DataFrame, moment: str) -> set[date]:
+    """The days that a batch touches. As a filter they let a scan skip the files and row groups of all other days."""
+    return {day for (day,) in rows.selectExpr(f"date({moment})").distinct().collect()}
 
 
 @contextmanager

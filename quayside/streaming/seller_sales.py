@@ -7,49 +7,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.endpoints import LOAD_TIME_COLUMN, ORDER_ITEMS, SELLERS
-from quayside.functions.totals import exact_sum
-from quayside.operators.joins import is_large
+from quayside.functions.totals import as_total, negated, sum_totals, total_as_double
+from quayside.operators.frames import union_all
+from quayside.operators.joins import narrowed
+from quayside.operators.upsert import merge
+from quayside.sinks.patches import PatchedTable
 from quayside.sinks.staging import StagingTable
 from quayside.sinks.versions import Transaction
 from quayside.sources.dataset import Dataset
-from quayside.streaming.runtime import Batch, replay_messages, start_batches
+from quayside.streaming.runtime import Batch, start_batches, watch_messages
 from quayside.streaming.upserts import upsert_messages
 from quayside.workspace import cached, new_folder
 
 SELLER_SALES = "seller_sales"
 
 
-def _sales(items: DataFrame) -> DataFrame:
-    return (
-        items.where("seller_id IS NOT NULL")
-        .groupBy("seller_id")
-        .agg(
-            F.expr("count(1) AS items"),
-            F.expr(f"{exact_sum('price')} AS revenue"),
-            F.expr(f"max({LOAD_TIME_COLUMN}) AS last_msg_time"),
-        )
+def seller_sales(items: StagingTable) -> PatchedTable:
+    """The totals that ``start_seller_sales`` keeps beside the items."""
+    return PatchedTable(items.folder, SELLER_SALES, ["seller_id"])
+
+
+def _gained(items: DataFrame) -> DataFrame:
+    return items.selectExpr(
+        "seller_id", "1L AS items", f"{as_total('price')} AS total", f"{LOAD_TIME_COLUMN} AS last_msg_time"
     )
 
 
-def _apply_batch(transaction: Transaction, items: StagingTable, messages: DataFrame) -> None:
-    """Upserts the items, and sums up again the sellers that gained or may have lost one.
+def _lost(items: DataFrame) -> DataFrame:
+    return _gained(items).selectExpr(
+        "seller_id", "-1L AS items", f"{negated('total')} AS total", "last_msg_time AS lost_time"
+    )
 
-    A latest time cannot be corrected by subtraction, which is why these sellers are not just adjusted.
-    While the items are few, summing all of them is cheaper than finding out which sellers those are.
-    """
-    before = items.folder.current()
+
+def _summed(terms: DataFrame, *more: str) -> DataFrame:
+    sums = "sum(items) AS items", f"{sum_totals('total')} AS total", "max(last_msg_time) AS last_msg_time"
+    summed = terms.where("seller_id IS NOT NULL").groupBy("seller_id").agg(*map(F.expr, sums + more))
+    return summed.selectExpr("*", f"{total_as_double('total')} AS revenue")
+
+
+def _apply_batch(transaction: Transaction, items: StagingTable, messages: DataFrame) -> None:
+    """Upserts the items, subtracts their old versions from their sellers' totals and adds the new ones."""
+    before, sales = items.folder.current(), seller_sales(items)
     changes = upsert_messages(transaction, items, messages)
     latest = items.read(transaction.draft)
-    if before is None or not is_large(latest):
-        transaction.replace(SELLER_SALES, _sales(latest))
+    if before is None or SELLER_SALES not in before.sections:
+        transaction.replace(SELLER_SALES, _summed(_gained(latest)))
         return
-    sellers = items.rows_for(changes, before).select("seller_id").union(changes.select("seller_id")).distinct()
-    with cached(sellers) as affected:
-        if affected.count():
-            # Now that their number is known, Spark filters by the sellers before summing if they are few.
-            unchanged = items.folder.read(SELLER_SALES, before).join(affected, "seller_id", "left_anti")
-            summed_again = _sales(latest).join(affected, "seller_id", "left_semi")
-            transaction.replace(SELLER_SALES, unchanged.unionByName(summed_again))
+    with cached(items.rows_for(changes, before)) as old:
+        moves = _gained(merge(old, changes, ORDER_ITEMS)).unionByName(_lost(old), allowMissingColumns=True)
+        with cached(_summed(moves, "max(lost_time) AS lost_time")) as deltas:
+            sales.patch(transaction, deltas.select("seller_id"), _adjusted(sales.read(before), deltas, latest))
+
+
+def _adjusted(totals: DataFrame, deltas: DataFrame, items: DataFrame) -> DataFrame:
+    """The new totals of the sellers that have deltas.
+
+    A latest time cannot be corrected by subtraction. It is looked up in the items again, but only for a seller who
+    lost the item that had it and gained no later one.
+    """
+    previous = totals.join(deltas.selectExpr("seller_id", "lost_time", "last_msg_time AS gained_time"), "seller_id")
+    is_stale = F.expr("(lost_time >= last_msg_time AND (gained_time >= lost_time) IS NOT TRUE) IS TRUE")
+    terms = [deltas, previous.withColumn("last_msg_time", F.when(~is_stale, F.col("last_msg_time")))]
+    stale = previous.where(is_stale).select("seller_id")
+    if not stale.isEmpty():
+        theirs = narrowed(items, stale, ["seller_id"]).join(stale, "seller_id", "left_semi")
+        terms.append(_gained(theirs).select("seller_id", "last_msg_time"))
+    return _summed(union_all(terms, fill_missing=True)).where("items > 0")
 
 
 def start_seller_sales(
@@ -63,13 +86,16 @@ def start_seller_sales(
     return start_batches(messages, handle, checkpoint, every)
 
 
-def stream_seller_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_seller_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Sums the order item topic per seller. An edit replaces its item's earlier version and may move it."""
     data, output = Dataset(spark, data_dir), output or new_folder(spark, "seller-sales")
     items = StagingTable(spark, ORDER_ITEMS, f"{output}/live_items")
-    start_seller_sales(replay_messages(data, output), items, f"{output}/checkpoints/seller_sales").awaitTermination()
+    start_seller_sales(watch_messages(data, source), items, f"{output}/checkpoints/seller_sales").awaitTermination()
     return (
-        items.folder.read(SELLER_SALES)
+        seller_sales(items)
+        .read()
         .join(data.staged(SELLERS), "seller_id", "left")
         .select("seller_id", "seller_state", "items", "revenue", "last_msg_time")
     )

@@ -5,6 +5,7 @@ with earlier and later batches, so these streams need no state and no watermark.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from quayside.functions.sql import literal
 from quayside.operators.frames import union_all
 from quayside.operators.messages import MESSAGE_ID, MESSAGE_ORDER, dead_letters, parse_messages, valid_records
 from quayside.operators.upsert import LAST_POSITION, as_changes, fold
-from quayside.plans.load import accepted_changes, judge_pending, log_responses
+from quayside.plans.load import RUN_LOG, RUN_LOG_COLUMNS, RUN_TOTALS, accepted_changes, judge_pending, report_totals
 from quayside.sinks.staging import StagingTable
 from quayside.sinks.versions import Transaction
 from quayside.sources.dataset import Dataset
 from quayside.sources.landing import RESPONSE_SCHEMA
-from quayside.streaming.runtime import Batch, replay_messages, replay_table, start_batches
+from quayside.streaming.runtime import Batch, days_of, start_batches, watch_folder, watch_messages
 from quayside.workspace import cached, new_folder
 
 DEAD_LETTERS = "dead_letters"
@@ -32,10 +33,7 @@ def upsert_messages(transaction: Transaction, table: StagingTable, messages: Dat
     """Applies the valid records of the table's topic, sets the other messages aside, and returns the changes."""
     endpoint = table.endpoint
     with cached(parse_messages(messages, [endpoint], whole_row)) as parsed:
-        unusable = dead_letters(parsed).distinct()
-        if transaction.draft.rows(DEAD_LETTERS):
-            unusable = unusable.join(table.folder.read(DEAD_LETTERS, transaction.draft), list(MESSAGE_ID), "left_anti")
-        set_aside = transaction.meanwhile(transaction.append, DEAD_LETTERS, unusable)
+        set_aside = transaction.meanwhile(_set_aside, transaction, dead_letters(parsed))
         records = as_changes(valid_records(parsed), endpoint, MESSAGE_ORDER)
         written, changes = table.write_changes(fold(records, endpoint))
         set_aside.result()
@@ -43,6 +41,18 @@ def upsert_messages(transaction: Transaction, table: StagingTable, messages: Dat
     return changes
 
 
+def _set_aside(transaction: Transaction, unusable: DataFrame) -> None:
+    """Appends the dead letters that are new. A redelivery has its first time, so only the batch's days are read."""
+    letters = unusable.selectExpr("*", "date(msg_time) AS msg_date").distinct()
+    if transaction.draft.rows(DEAD_LETTERS):
+        days = days_of(unusable, "msg_time")
+        if not days:
+            return
+        stored = transaction.folder.read(DEAD_LETTERS, transaction.draft)
+        letters = letters.join(stored.where(stored.msg_date.isin(days)), list(MESSAGE_ID), "left_anti")
+    transaction.append(DEAD_LETTERS, letters.sortWithinPartitions("msg_date"))
+
+
 def start_topic_upserts(
     messages: DataFrame, tables: Sequence[StagingTable], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -72,10 +82,17 @@ def start_response_load(
     """Loads responses as they land, by the rules of the batch load and with the same run log."""
 
     def load_batch(transaction: Transaction, landed: DataFrame) -> None:
-        judged, totals = log_responses(transaction, table, judge_pending(table, landed, transaction.draft))
-        if totals.rows_to_write:
-            written, _ = table.write_changes(accepted_changes(judged, table.endpoint))
-            table.add_changes(transaction, written)
+        # A stream runs for good, so what a batch reads twice is cached for its length instead of written out.
+        with ExitStack() as caches:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
+
+            judged = keep(judge_pending(table, landed, transaction.draft, keep))
+            logged = transaction.append(RUN_LOG, judged.selectExpr(*RUN_LOG_COLUMNS), RUN_TOTALS)
+            changes = accepted_changes(transaction, table, judged, report_totals(table, logged.metrics))
+            if changes is not None:
+                table.add_changes(transaction, table.write_changes(changes)[0])
 
     def handle(batch: Batch) -> None:
         batch.commit(table.folder, partial(load_batch, landed=batch.rows))
@@ -84,19 +101,23 @@ def start_response_load(
     return start_batches(responses, handle, checkpoint, every)
 
 
-def stream_upsert_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_upsert_orders(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Upserts the orders topic into the orders table, as if in message order, and returns the table."""
     data, store = Dataset(spark, data_dir), output or new_folder(spark, "store")
     table = data.table(ORDERS, store)
-    start_topic_upserts(replay_messages(data, store), [table], f"{store}/checkpoints/orders_topic").awaitTermination()
+    start_topic_upserts(watch_messages(data, source), [table], f"{store}/checkpoints/orders_topic").awaitTermination()
     return table.read()
 
 
-def stream_topics_to_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_topics_to_staging(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Upserts all record topics into their tables, and lists every row with the time of its last message."""
     data, store = Dataset(spark, data_dir), output or new_folder(spark, "store")
     tables = [data.table(endpoint, store) for endpoint in TOPIC_ENDPOINTS]
-    start_topic_upserts(replay_messages(data, store), tables, f"{store}/checkpoints/all_topics").awaitTermination()
+    start_topic_upserts(watch_messages(data, source), tables, f"{store}/checkpoints/all_topics").awaitTermination()
     return union_all(
         table.read_with_positions().selectExpr(
             f"{literal(table.endpoint.name)} AS table_name",
@@ -109,10 +130,12 @@ def stream_topics_to_staging(spark: SparkSession, data_dir: str, output: str | N
     )
 
 
-def stream_load_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_load_feedback(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Loads feedback responses as a stream and returns the table, which equals that of the batch load."""
     data, store = Dataset(spark, data_dir), output or new_folder(spark, "store")
     table = data.table(FEEDBACK, store)
-    responses = replay_table(spark, data.path("api_responses"), RESPONSE_SCHEMA, f"{store}/replayed_responses")
+    responses = watch_folder(spark, data.path("api_responses"), RESPONSE_SCHEMA) if source is None else source
     start_response_load(responses, table, f"{store}/checkpoints/feedback_responses").awaitTermination()
     return table.read()

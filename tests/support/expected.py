@@ -1,9 +1,10 @@
 """What each job should return, worked out row by row. A function is named like its job."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import cache, reduce
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow.parquet as pq
 
@@ -103,6 +104,31 @@ def load_all_endpoints(world):
         yield name, *read, len(before), len(after) - len(before), changed, len(after)
 
 
+def _payment_runs(world, runs):
+    table, held_last = world.stored["payments"], {}
+    for run in runs:
+        known = frozenset(row["md5_hash"] for row in table.values())
+        judged = [replace(r, known_hashes=known) for r in world.of("payments") if r.response_id in run]
+        records = [record for response in judged if response.accepted for record in response.records]
+        for record in records:
+            held_last[record.key] = max(record.position[:2], held_last.get(record.key, record.position[:2]))
+        table = upserted(table, [r for r in records if r.position[:2] == held_last[r.key] and r.hash not in known])
+        yield table
+
+
+def load_in_several_runs(world):
+    ids = sorted(response.response_id for response in world.responses)
+    runs = [{ids[number] for number in range(len(ids)) if 3 * number // len(ids) == run} for run in range(3)]
+    for name in FIELDS:
+        landed = ([r for r in world.accepted(name) if r.position[1] in seen] for seen in accumulate(runs, set.union))
+        after = _payment_runs(world, runs) if name == "payments" else (upserted(world.stored[name], r) for r in landed)
+        states = [world.stored[name], *after]
+        for key, row in states[-1].items():
+            hashes = [state[key]["md5_hash"] if key in state else ABSENT for state in states]
+            shown = map(row.get, ("order_id", "product_id", "customer_id", "md5_hash", "dv_load_timestamp"))
+            yield name, *key, *shown, sum(old != new for old, new in pairwise(hashes))
+
+
 def create_staging_tables(world):
     types = {"text": "string", "int": "int", "count": "int", "decimal": "decimal(38,18)", "amount": "decimal(38,18)"}
     for name, fields in FIELDS.items():

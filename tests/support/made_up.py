@@ -59,10 +59,11 @@ def frame(spark, table, rows):
 
 
 def write_dataset(folder, **tables):
-    """Writes a dataset folder in which the tables that are not given are empty."""
+    """Writes a dataset folder in which the tables that are not given are empty. Landing folders stay as they are."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, tables.get(table, [])), f"{folder}/{table}.parquet")
+        if not Path(folder, f"{table}.parquet").is_dir():
+            pq.write_table(arrow_table(table, tables.get(table, [])), f"{folder}/{table}.parquet")
     return str(folder)
 
 

@@ -215,3 +215,23 @@ def test_seller_totals_follow_moves_restores_and_rewrites(spark, table_of, lande
     load(items, landed(response(2, "order_items", [item("a", "big", None)])))
     items.compact()
     assert refreshed() == [("big", 10, 9.0)]
+
+
+def test_a_late_payment_does_not_undo_a_later_resend(table_of, landed):
+    payments, sent = table_of(PAYMENTS), [(1, 10), (1, 30), (2, 20), (3, 40)]
+    rows = [
+        response(n, "payments", [{"order_id": "o", "payment_value": value}], at) for n, (value, at) in enumerate(sent)
+    ]
+    for count, value in enumerate([1, 1, 1, 3], start=1):
+        load(payments, landed(*rows[:count]))
+        assert rows_of(payments.read().select("payment_value")) == [(value,)]
+
+
+@pytest.mark.parametrize(("sent", "changed_at"), [([(1, 10), (1, 30), (2, 20)], 30), ([(1, 30), (1, 10)], 10)])
+def test_a_late_record_is_compared_with_its_neighbours_in_time(orders, landed, sent, changed_at):
+    orders.create()
+    rows = [response(n, "orders", [order("b", "p", quantity)], at) for n, (quantity, at) in enumerate(sent)]
+    load_changed_only(orders, landed(*rows[:-1]))
+    load_changed_only(orders, landed(*rows))
+    found = orders.read().where("order_id = 'b'").select("quantity", "dv_load_timestamp")
+    assert rows_of(found) == [(1, START + timedelta(minutes=changed_at))]

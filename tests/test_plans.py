@@ -61,22 +61,24 @@ def test_reading_a_table_with_few_changes_does_not_shuffle_its_base(spark, sampl
     assert len(filters) == 2 and all("Broadcast" in line for line in filters)
 
 
-def test_a_large_base_is_bucketed_and_never_shuffled(spark, sample, responses, monkeypatch):
-    monkeypatch.setattr(staging, "BUCKET_BYTES", 50_000)
-    monkeypatch.setattr(staging, "MIN_BUCKETS", 2)
+def test_a_bucketed_base_is_never_shuffled_and_is_read_without_ddl(spark, sample, responses, monkeypatch):
     monkeypatch.setattr(staging, "BROADCAST_ROWS", 0)
     table = Dataset(spark, sample).table(ORDER_ITEMS)
+    table.compact(buckets=4)
     assert load(table, responses.where("response_id % 2 = 0")).effect.rows_inserted > 0
     load(table, responses)
     reopened = StagingTable(spark, ORDER_ITEMS, table.folder.location)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), monkeypatch.context() as reader:
+        reader.setattr(spark, "sql", None)
         plan = final_plan(reopened.read())
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
     assert_same_rows(rows_of(reopened.read()), expected.load_order_items(expected.World(sample)))
     reopened.compact()
     assert_same_rows(rows_of(reopened.read()), expected.load_order_items(expected.World(sample)))
     assert reopened.folder.current().rows("rows") == reopened.read().count()
-    assert spark.catalog.listTables(pattern="quayside*") == []
+    [entry] = spark.catalog.listTables(pattern="quayside*")
+    spark.sql(f"DROP TABLE {entry.name}")
+    assert_same_rows(rows_of(reopened.read()), expected.load_order_items(expected.World(sample)))
 
 
 @pytest.mark.parametrize("limit", [0, 10**6])

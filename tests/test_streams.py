@@ -1,25 +1,29 @@
 """Streams across stops, restarts and newly landed files. The corrupted messages are made up for the tests."""
 
 import os
-import time
-from pathlib import Path
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside.endpoints import ORDERS
+from quayside import workspace
+from quayside.endpoints import ORDER_ITEMS, ORDERS, PAYMENTS
 from quayside.jobs import JOBS
 from quayside.plain_sql import plain_sql
 from quayside.sinks.staging import StagingTable
 from quayside.sinks.versions import VersionedFolder
+from quayside.sources.landing import RESPONSE_SCHEMA
 from quayside.sources.topics import MESSAGE_SCHEMA
 from quayside.streaming.consumers import catch_up_group, start_dead_letters
 from quayside.streaming.payment_streams import start_payment_match
-from quayside.streaming.runtime import replay_table, watch_folder
-from quayside.streaming.upserts import DEAD_LETTERS, start_topic_upserts
+from quayside.streaming.runtime import watch_folder
+from quayside.streaming.seller_sales import SELLER_SALES, seller_sales, start_seller_sales
+from quayside.streaming.upserts import DEAD_LETTERS, start_response_load, start_topic_upserts
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.made_up import frame, land, message
+from tests.support.made_up import START, frame, land, message, response, write_dataset
+from tests.support.rules import md5
 
 
 @pytest.fixture
@@ -33,12 +37,30 @@ def deliver(spark, tmp_path):
     return add
 
 
+def assert_right(name, result, folder):
+    if hasattr(expected, name):
+        assert_same_rows(rows_of(result), getattr(expected, name)(expected.World(folder)))
+    else:
+        assert_matches_sql(result, plain_sql(JOBS[name]), folder)
+
+
+def in_three_batches(spark, name, folder, output):
+    """Runs a streaming job over a copy of its table in three files, one per batch."""
+    table, schema = ("api_responses", RESPONSE_SCHEMA) if "feedback" in name else ("topic_messages", MESSAGE_SCHEMA)
+    if not (output / "landing").exists():
+        rows = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+        for start in range(3):
+            land(output / "landing", table, rows[start::3])
+    return JOBS[name](spark, folder, str(output), watch_folder(spark, str(output / "landing"), schema, 1))
+
+
 @pytest.mark.parametrize(
     ("name", "commit"),
     [
         ("stream_topics_to_staging", "/payments/_versions/0000000002"),
         ("stream_load_feedback", "/feedback/_versions/0000000002"),
         ("stream_new_payments", "/new_payments/_versions/0000000001"),
+        ("stream_order_payment_match", "/matches/_versions/0000000001"),
         ("stream_seller_sales", "/live_items/_versions/0000000001"),
     ],
 )
@@ -46,8 +68,8 @@ def deliver(spark, tmp_path):
 def test_a_restart_after_a_stop_loses_and_repeats_nothing(spark, hostile, tmp_path, stop_at_commit, name, commit):
     stop_at_commit(commit)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
-        JOBS[name](spark, hostile, str(tmp_path))
-    result = JOBS[name](spark, hostile, str(tmp_path))
+        in_three_batches(spark, name, hostile, tmp_path)
+    result = in_three_batches(spark, name, hostile, tmp_path)
     assert_same_rows(rows_of(result), getattr(expected, name)(expected.World(hostile)))
     assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) >= 3
 
@@ -56,12 +78,9 @@ def test_a_restart_after_a_stop_loses_and_repeats_nothing(spark, hostile, tmp_pa
 def test_a_batch_that_comes_again_after_its_commit_is_not_applied_twice(spark, hostile, tmp_path, stop_at_commit, name):
     stop_at_commit("_versions/0000000001", after=True)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
-        JOBS[name](spark, hostile, str(tmp_path))
-    result = JOBS[name](spark, hostile, str(tmp_path))
-    if hasattr(expected, name):
-        assert_same_rows(rows_of(result), getattr(expected, name)(expected.World(hostile)))
-    else:
-        assert_matches_sql(result, plain_sql(JOBS[name]), hostile)
+        in_three_batches(spark, name, hostile, tmp_path)
+    result = in_three_batches(spark, name, hostile, tmp_path)
+    assert_right(name, result, hostile)
 
 
 def test_a_continuous_upsert_takes_late_and_repeated_messages(spark, tmp_path, deliver):
@@ -82,8 +101,8 @@ def test_a_continuous_upsert_takes_late_and_repeated_messages(spark, tmp_path, d
 def test_a_restart_remembers_dead_letters_and_takes_old_files(spark, tmp_path, deliver):
     first, second = message("orders", 1, b"\xff"), message("payments", 2, {"order_id": "a", "payment_value": None})
     start_dead_letters(deliver(first), str(tmp_path)).awaitTermination()
-    stream, a_month_ago = deliver(first, second), time.time() - 30 * 86400
-    os.utime(tmp_path / "landing" / "0001.parquet", (a_month_ago, a_month_ago))
+    stream = deliver(first, second)
+    os.utime(tmp_path / "landing" / "0001.parquet", (0, 0))
     start_dead_letters(stream, str(tmp_path)).awaitTermination()
     letters = spark.read.parquet(str(tmp_path / "dead_letters")).select("reason", "bad_field", "msg_value")
     wanted = [("bad_utf8", None, b"\xff"), ("invalid_record", "payment_value", second["msg_value"])]
@@ -103,16 +122,68 @@ def test_a_group_commits_its_position_and_still_gets_late_rows(spark, tmp_path,
 def test_an_order_that_comes_days_late_still_meets_its_payments(spark, tmp_path, deliver):
     minutes = [-11, -10, 0, 24 * 60, 24 * 60 + 1, 9 * 24 * 60]
     payments = [message("payments", offset, {"order_id": "a"}, minute) for offset, minute in enumerate(minutes)]
-    start_payment_match(deliver(*payments), str(tmp_path)).awaitTermination()
-    start_payment_match(deliver(message("orders", 0, {"order_id": "a"}), *payments), str(tmp_path)).awaitTermination()
-    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "matches")).select("payment_offset"))) == [(1,), (2,), (3,)]
-
-
-def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path, deliver):
-    for offset in range(3):
-        deliver(message("orders", offset, b""))
-    stream = replay_table(spark, str(tmp_path / "landing"), MESSAGE_SCHEMA, str(tmp_path / "scratch"))
-    query = start_dead_letters(stream, str(tmp_path))
-    query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
-    assert not Path(tmp_path, "scratch").exists()
+    matches = VersionedFolder(spark, str(tmp_path / "matches"))
+    for rows in (payments, [message("orders", 0, {"order_id": "a"}), *payments]):
+        start_payment_match(deliver(*rows), matches, str(tmp_path / "progress")).awaitTermination()
+    assert sorted(rows_of(matches.read().select("payment_offset"))) == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize(("number", "name"), list(enumerate(name for name in JOBS if name.startswith("stream_"))))
+def test_a_job_takes_the_files_that_land_before_its_restart(spark, tmp_path, number, name):
+    def arrivals(n):
+        record = {"order_id": f"o{n}", "order_item_id": 1, "feedback_id": f"f{n}", "seller_id": "s", "price": n}
+        sent = [message(topic, n, record) for topic in ("orders", "order_items", "payments")]
+        broken = message("orders", 99 + n, b"{")
+        return {"topic_messages": [*sent, broken], "api_responses": [response(n, "feedback", [record])]}
+
+    growing, at_first = tmp_path / "growing", 1 + number % 3
+    for n in range(at_first + 1):
+        if n == at_first:
+            JOBS[name](spark, write_dataset(growing), str(tmp_path / "out"))
+        for table, rows in arrivals(n).items():
+            land(growing / f"{table}.parquet", table, rows)
+    for landed_last in growing.glob(f"*/{at_first:04d}.parquet"):
+        os.utime(landed_last, (0, 0))
+
+    result = JOBS[name](spark, str(growing), str(tmp_path / "out"))
+    tables = {table: [row for n in range(at_first + 1) for row in arrivals(n)[table]] for table in arrivals(0)}
+    assert_right(name, result, write_dataset(tmp_path / "whole", **tables))
+
+
+@pytest.mark.parametrize("values", [(0.0, -0.0), (-0.0, 0.0)])
+def test_a_known_fingerprint_does_not_hide_a_fresh_one_of_the_same_version(spark, tmp_path, deliver, values):
+    stored = {"order_id": "o", "payment_sequential": 0, "md5_hash": md5("o000.0")}
+    data = write_dataset(tmp_path / "data", stg_payments=[stored])
+    for offset, value in enumerate(values):
+        source = deliver(message("payments", offset, {"order_id": "o", "payment_value": value}))
+        passed_on = JOBS["stream_new_payments"](spark, data, str(tmp_path), source)
+    assert rows_of(passed_on.select("md5_hash")) == [(md5("o00-0.0"),)]
+
+
+def test_a_moved_item_patches_only_its_two_sellers(spark, tmp_path, deliver):
+    def item(offset, order_id, seller):
+        return message(
+            "order_items", offset, {"order_id": order_id, "order_item_id": 1, "seller_id": seller, "price": offset}
+        )
+
+    items = StagingTable(spark, ORDER_ITEMS, str(tmp_path / "items"))
+    first = [item(1, "a", "left"), item(2, "b", "left"), *(item(n, f"o{n}", f"s{n}") for n in range(3, 20))]
+    for rows in (first, [item(30, "b", "joined")]):
+        start_seller_sales(deliver(*rows), items, str(tmp_path / "progress")).awaitTermination()
+    before, after = items.folder.history()
+    assert (after.parts(SELLER_SALES), after.parts("rows")) == (before.parts(SELLER_SALES), before.parts("rows"))
+    moved = seller_sales(items).read().where("seller_id < 's'").select("seller_id", "items", "revenue", "last_msg_time")
+    assert sorted(rows_of(moved)) == [
+        ("joined", 1, 30.0, START + timedelta(minutes=30)),
+        ("left", 1, 1.0, START + timedelta(minutes=1)),
+    ]
+
+
+def test_a_response_stream_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    land(tmp_path / "landing", "api_responses", [response(1, "payments", [{"order_id": "o"}])])
+    table, responses = StagingTable(spark, PAYMENTS, str(tmp_path / "payments")), str(tmp_path / "landing")
+    stream = watch_folder(spark, responses, RESPONSE_SCHEMA)
+    start_response_load(stream, table, str(tmp_path / "progress")).awaitTermination()
+    assert table.read().count() == 1
+    assert not (tmp_path / "scratch").exists()

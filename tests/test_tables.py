@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ import pytest
 from quayside.endpoints import ORDER_ITEMS, ORDERS, SELLERS
 from quayside.jobs import JOBS
 from quayside.operators.constraints import ConstraintError
-from quayside.plans.daily import day_reports, list_versions, load_by_day, restore_as_of
+from quayside.plans.daily import RestoreError, day_reports, list_versions, load_by_day, restore_as_of
 from quayside.plans.load import load
 from quayside.sinks import staging, versions
 from quayside.sinks.staging import CHANGES, StagingTable
@@ -19,7 +19,8 @@ from quayside.sinks.versions import ROWS, ConcurrentCommitError, VersionedFolder
 from quayside.sources.dataset import STORE_SETTING, Dataset
 from tests.support import expected
 from tests.support.compare import assert_same_rows, rows_of, settings
-from tests.support.made_up import frame
+from tests.support.made_up import START, frame, response, write_dataset
+from tests.support.rules import md5
 
 
 def test_the_second_of_two_concurrent_commits_fails(spark, tmp_path):
@@ -169,3 +170,77 @@ def test_the_raw_layer_keeps_each_record_as_sent(spark, sample, tmp_path):
 def test_an_empty_delta_writes_nothing(spark, empty, tmp_path):
     assert JOBS["payments_delta"](spark, empty, str(tmp_path / "delta")).isEmpty()
     assert not (tmp_path / "delta").exists()
+
+
+def order_on_day(response_id, day, order_id):
+    return response(
+        response_id, "orders", [{"order_id": order_id, "quantity": response_id}], day * 24 * 60 + response_id
+    )
+
+
+def test_a_late_response_counts_for_its_own_day_and_survives_a_restore(spark, tmp_path):
+    table = StagingTable(spark, ORDERS, str(tmp_path))
+    rows = [order_on_day(1, 0, "a"), order_on_day(2, 9, "b"), order_on_day(3, 0, "b"), order_on_day(4, 1, "late")]
+    load_by_day(table, frame(spark, "api_responses", rows[:2]))
+    load_by_day(table, frame(spark, "api_responses", rows))
+    days = [(START + timedelta(days=day)).date() for day in (0, 1, 9)]
+    reports = [(days[0], 2, 2, 2, 2, 0, 0, 2), (days[1], 1, 1, 1, 1, 0, 0, 3), (days[2], 1, 1, 1, 0, 1, 0, 3)]
+    assert rows_of(day_reports(table)) == reports
+
+    restore_as_of(table, START + timedelta(days=3))
+    assert sorted(rows_of(table.read().select("order_id", "quantity"))) == [("a", 1), ("b", 3), ("late", 4)]
+    assert rows_of(day_reports(table)) == reports[:2]
+
+    load_by_day(table, frame(spark, "api_responses", [*rows, order_on_day(5, 1, "a")]))
+    assert rows_of(day_reports(table)) == [reports[0], (days[1], 2, 2, 2, 1, 1, 0, 3), reports[2]]
+    restore_as_of(table, START + timedelta(days=1))
+    assert sorted(rows_of(table.read().select("order_id", "quantity"))) == [("a", 1), ("b", 3)]
+
+
+def test_a_restore_by_time_that_cannot_be_met_fails(spark, tmp_path):
+    table = StagingTable(spark, ORDERS, str(tmp_path))
+    load(table, frame(spark, "api_responses", [order_on_day(1, 5, "a")]))
+    with pytest.raises(RestoreError, match="not loaded by day"):
+        restore_as_of(table, START)
+    load_by_day(table, frame(spark, "api_responses", [order_on_day(2, 6, "b")]))
+    with pytest.raises(RestoreError, match="no state with just the days before"):
+        restore_as_of(table, START)
+    assert table.read().count() == 2
+
+
+def test_records_of_any_size_land_and_are_quarantined_exactly_as_sent(spark, tmp_path):
+    # These records are made up for the test.
+    values = ['"' + "x" * 21_000_000 + '"', "7" * 1100, "1e999", '{"a": ' * 40 + '"}\\""' + "}" * 40]
+    sent = [
+        [f'{{"order_id": {key}, "order_item_id" : 1, "extra": {value}}}' for key in ('"o{"', "null")] for value in values
+    ]
+    rows = [response(number, "order_items", f" [{' , '.join(records)}]") for number, records in enumerate(sent)]
+    data = write_dataset(tmp_path / "data", api_responses=rows)
+    for name, stored in (("land_records", sum(sent, [])), ("invalid_values", [invalid for _, invalid in sent])):
+        assert JOBS[name](spark, data, str(tmp_path / name)).count() == len(stored)
+        found = spark.read.parquet(str(tmp_path / name)).selectExpr("md5(record_json)")
+        assert sorted(rows_of(found)) == sorted((md5(text),) for text in stored)
+
+
+def test_only_unlisted_responses_are_parsed_and_a_stopped_run_is_completed(spark, tmp_path, stop_at_commit):
+    def land_from(name, *rows):
+        data = write_dataset(tmp_path / name, api_responses=rows)
+        return sorted(rows_of(JOBS["land_records"](spark, data, str(tmp_path / "raw")).select("response_id", "key_id")))
+
+    land_from("first", order_on_day(1, 0, "a"))
+    altered = response(1, "orders", [{"order_id": "a"}, {"order_id": "would land if parsed again"}])
+    stop_at_commit("_landed_responses")
+    with pytest.raises(OSError):
+        land_from("stopped", altered, order_on_day(2, 0, "b"))
+    landed = land_from("last", altered, order_on_day(2, 0, "b"), order_on_day(3, 1, "c"))
+    assert landed == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_one_new_response_patches_a_history_without_rewriting_it(spark, tmp_path):
+    stored = [{"product_id": f"p{number}"} for number in range(20)]
+    rows = [response(number, "products", [{"product_id": "p1", "product_weight_g": number}]) for number in range(3)]
+    for count in (1, 2, 3):
+        data = write_dataset(tmp_path / f"data{count}", stg_products=stored, api_responses=rows[-count:])
+        history = JOBS["product_history"](spark, data, str(tmp_path / "history"))
+    assert_same_rows(rows_of(history), expected.product_history(expected.World(data)))
+    assert len(list(tmp_path.glob("history/rows/*"))) == 1
