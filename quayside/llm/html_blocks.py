@@ -42,7 +42,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements of a page that the same tags and class names lead to.
+    """All elements of a page that the same tags and class names lead to. Each article has a path of its own.
 
     ``furniture`` counts the elements on the way that are marked as menu, advert and the like, and ``article`` is
     the innermost ``<article>`` on the way.
@@ -146,7 +146,7 @@ class _BlockReader(HTMLParser):
                 self._end_innermost()
 
     def _path(self, parent: TagPath, tag: str, words: frozenset, furniture: bool) -> TagPath:
-        step = (tag, words, furniture)
+        step = (tag, words, furniture, len(self.paths) if tag == "article" else 0)
         if step not in parent.children:
             path = parent.children[step] = TagPath(tag, parent, parent.furniture + furniture, parent.article)
             if tag == "article":
@@ -166,4 +166,5 @@ def _name_words(names: str | None) -> frozenset:
 def _is_furniture(tag: str, role: str | None, words: frozenset, in_article: bool) -> bool:
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS) | ({role} & _FURNITURE_ROLES)
     holds_headline = in_article and marks == {"header"}
-    return bool(marks) and not holds_headline and tag not in ("html", "body")
+    is_comment = in_article and tag == "article"
+    return is_comment or (bool(marks) and not holds_headline and tag not in ("html", "body"))

@@ -19,6 +19,9 @@ from quayside.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 
 THRESHOLD = 0.25
 
+# What is left of the ratio of a path outside the part of the page that the headline belongs to.
+_AWAY_FROM_HEADLINE = 0.1
+
 # A Gaussian with a deviation of half a level: what a path gets of a score from 0, 1 and 2 levels further in.
 _KERNEL = tuple(math.exp(-2.0 * levels**2) for levels in range(3))
 
@@ -46,7 +49,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of the paths that score at least ``threshold`` times the page's best, one per line."""
     paths, blocks = read_blocks(html)
     totals = _path_totals(blocks)
-    smoothed = _smooth(paths, {path: total.fused_ratio() for path, total in totals.items()})
+    ratios = {path: total.fused_ratio() for path, total in totals.items()}
+    smoothed = _smooth(paths, _favour_headline(paths, ratios))
     scores = {path: smoothed[path] * total.prose_share(path) for path, total in totals.items()}
     cut = threshold * max(scores.values(), default=0.0)
     return "\n".join(block.text for block in blocks if 0 < scores.get(block.path, 0.0) >= cut)
@@ -92,6 +96,28 @@ def _in_wrapped_article(path: TagPath) -> bool:
     return path.article is not None and path.furniture == path.article.parent.furniture == 1
 
 
+def _favour_headline(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Lowers the ratios away from the headline, since unmarked notices and comments read much like an article.
+
+    The headline's part of the page is its article, or else the nearest element around it that holds good text.
+    """
+    headlines = [path for path in ratios if path.tag == "h1"]
+    if not headlines:
+        return ratios
+    best_within = {path: 0.0 if path.tag in HEADINGS else ratios.get(path, 0.0) for path in paths}
+    for path in reversed(paths[1:]):
+        best_within[path.parent] = max(best_within[path.parent], best_within[path])
+    part = next((headline.article for headline in headlines if headline.article), headlines[-1])
+    while not part.article and best_within[part] < THRESHOLD * best_within[paths[0]]:
+        part = part.parent
+
+    near = {part}
+    for path in paths:
+        if path.parent in near:
+            near.add(path)
+    return {path: ratio if path in near else _AWAY_FROM_HEADLINE * ratio for path, ratio in ratios.items()}
+
+
 def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
     """Lends each path's ratio to its neighbours in the tree, so that headings and short lists stay with their text.
 

@@ -68,6 +68,8 @@ def test_templates_carry_labels_over_to_unlabelled_urls_of_their_host(spark):
         f"<div id=a>{LINKS}</div><div id=b><h2>Port</h2><div>{BODY}</div></div><div id=c><div>Rights kept</div></div>",
         f"<main><h1>Port</h1>{BODY}<section id=userComments>{BODY * 9}</section><aside>{BODY}</aside></main>",
         f"<table><tr><td class=l>Menu<br>Shop<td class=r><b>Port</b><br>{FIRST}<br>{SECOND}<tr><td class=l>Imprint",
+        f"<div id=a><p>{FIRST}</div><div id=b><h1>Port</h1>{BODY}</div><div id=c><div>{BODY * 2}</div></div>",
+        f"<article><h1>Port</h1>{BODY}<article>{BODY}</article></article><article><h2>Next</h2>{BODY}</article>",
         f"<form><nav>{LINKS}</nav><article><h1>Port</h1>{BODY}<div class=ad>Buy, now!</div></article></form>",
         f"<div class=has-sidebar><h1>Port<p>{FIRST}<span class=ad>Buy!</span><p hidden>No.<p>{SECOND}{LINKS}</div>",
         f"<h1>Port</h1><script>a = '<p>{FIRST}</p>'</script><![if x]><!-- <p>No.</p> -->{BODY}<form>Name, please.",
