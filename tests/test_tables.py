@@ -212,7 +212,8 @@ def test_records_of_any_size_land_and_are_quarantined_exactly_as_sent(spark, tmp
     # These records are made up for the test.
     values = ['"' + "x" * 21_000_000 + '"', "7" * 1100, "1e999", '{"a": ' * 40 + '"}\\""' + "}" * 40]
     sent = [
-        [f'{{"order_id": {key}, "order_item_id" : 1, "extra": {value}}}' for key in ('"o{"', "null")] for value in values
+        [f'{{"order_id": {key}, "order_item_id" : 1, "extra": {value}}}' for key in ('"o{"', "null")]
+        for value in values
     ]
     rows = [response(number, "order_items", f" [{' , '.join(records)}]") for number, records in enumerate(sent)]
     data = write_dataset(tmp_path / "data", api_responses=rows)
