@@ -87,26 +87,30 @@ def _run(sets: DataFrame, runs: range, search: ChosenPath, scratch: Scratch) ->
     sets = sets.select("node", "sketch")
     active, small, edges, depth = sets.withColumn("path", F.lit(0).cast("long")), [], [], 0
     while not active.isEmpty():
-        paths = _split(active, runs if depth == 0 else range(1), search)
+        paths = _split(active.join(sets, "node"), range(1), search) if depth else _split(active, runs, search)
         sizes = paths.groupBy("path").count().where("count > 1")
         members = scratch.step(lookup(paths, sizes, ["path"], "inner"))
         is_small = F.col("count") <= search.bucket_size
         small.append(members.where(is_small))
         depth += LEVELS_PER_SHUFFLE
-        if members.where(~is_small).isEmpty():
+        large = members.where(~is_small)
+        if large.isEmpty():
             break
-        large = members.where(~is_small).drop("count").join(sets, "node")
         large = scratch.step(lookup(large, _densities(large), ["path"], "inner"))
         is_dense = F.col("similarity") >= _DENSE_SHARE * search.threshold
         edges.append(large.where(is_dense).selectExpr("node AS a", "leader AS b"))
-        active = large.where(~is_dense).select("node", "sketch", "path")
+        active = large.where(~is_dense).select("node", "path")
     if small:
         edges.append(_compare_sketches(union_all(small), sets, search))
     return edges or [sets.selectExpr("node AS a", "node AS b")], depth
 
 
 def _split(members: DataFrame, runs: range, search: ChosenPath) -> DataFrame:
-    """The buckets (``path``, ``node``) that the members reach some levels further down. A path is a hash."""
+    """The buckets (``path``, ``node``) that the members reach some levels further down.
+
+    A path is a hash. Each row takes along one bit of some sketch entries, so that a bucket's density is known without
+    fetching its members' sketches.
+    """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "sketch"):
@@ -117,14 +121,15 @@ def _split(members: DataFrame, runs: range, search: ChosenPath) -> DataFrame:
                 parents, sample = unroll((1 / search.threshold + (paths >> 11) / 2.0**53).astype(np.int64))
                 rows, draws = rows[parents], mix(paths[parents] + sample.view(np.uint64))
                 paths = mix(mix(draws) + sketches[rows, (draws % SKETCH_SIZE).view(np.int64)])
-            yield pa.record_batch({"path": paths.view(np.int64), "node": batch["node"].take(rows)})
+            bits = ((sketches[:, :_DENSITY_BITS] & 1) << np.arange(_DENSITY_BITS)).sum(axis=1)
+            yield pa.record_batch({"path": paths.view(np.int64), "node": batch["node"].take(rows), "bits": bits[rows]})
 
-    return members.mapInArrow(descend, "path BIGINT, node BIGINT")
+    return members.mapInArrow(descend, "path BIGINT, node BIGINT, bits BIGINT")
 
 
 def _densities(members: DataFrame) -> DataFrame:
-    """Each bucket's ``leader`` and mean ``similarity``, from how often one bit of some sketch entries is set."""
-    shares = (F.avg((F.substring("sketch", 2 * entry + 1, 1) >= F.lit(b"\x80")).cast("int")) for entry in range(_DENSITY_BITS))
+    """Each bucket's ``leader`` and mean ``similarity``, from how often each of the ``bits`` is set."""
+    shares = (F.avg(F.getbit("bits", F.lit(place))) for place in range(_DENSITY_BITS))
     buckets = members.groupBy("path").agg(F.min("node").alias("leader"), F.array(*shares).alias("shares"))
     total = F.aggregate("shares", F.lit(0.0), lambda total, share: total + F.pow(2 * share - 1, 2))
     return buckets.select("path", "leader", (total / _DENSITY_BITS).alias("similarity"))
