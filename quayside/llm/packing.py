@@ -17,6 +17,7 @@ from quayside.llm.scratch import Scratch
 from quayside.llm.tokenizing import Encoder
 from quayside.operators.frames import small_frame
 
+_BATCH_BYTES = 32 << 20
 _PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 _SLOTS = "length BIGINT, first_item BIGINT, items BIGINT, per_sequence BIGINT, first_sequence BIGINT, offset BIGINT"
 
@@ -71,30 +72,32 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in in_slices(batches, "text", 2 << 20):
+        for batch in in_slices(batches, "text", _BATCH_BYTES):
             encoder = encoder or Encoder(tokenizer)
-            ids, bounds = encoder.encode(batch["text"])
-            ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
-            rows, piece = unroll(-(-sizes // capacity))
-            remainder = (sizes[rows] - 1) % capacity + 1
-            lengths = np.where(piece == 0, remainder, capacity)
-            cuts = bounds_of(lengths)
-            columns = {
-                "doc_id": batch["doc_id"].take(rows),
-                "piece": piece.astype(np.int32),
-                "start": remainder + piece * capacity - lengths,
-                "length": lengths,
-                "ids_crc32": pa.array([zlib.crc32(part) for part in np.split(ids, cuts[1:-1])], pa.int64()),
-            }
-            if with_ids:
-                columns["ids"] = pa.ListArray.from_arrays(cuts.astype(np.int32), ids.astype(np.int32))
-            yield pa.record_batch(columns)
+            for rows, ids, bounds in encoder.encode(batch["text"]):
+                yield cut(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1)
+
+    def cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+        rows, piece = unroll(-(-sizes // capacity))
+        remainder = (sizes[rows] - 1) % capacity + 1
+        lengths = np.where(piece == 0, remainder, capacity)
+        cuts = bounds_of(lengths)
+        columns = {
+            "doc_id": doc_ids.take(rows),
+            "piece": piece.astype(np.int32),
+            "start": remainder + piece * capacity - lengths,
+            "length": lengths,
+            "ids_crc32": pa.array([zlib.crc32(part) for part in np.split(ids, cuts[1:-1])], pa.int64()),
+        }
+        if with_ids:
+            columns["ids"] = pa.ListArray.from_arrays(cuts.astype(np.int32), ids.astype(np.int32))
+        return pa.record_batch(columns)
 
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
     rows = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text()).alias("text"))
-    return on_all_cores(rows).mapInArrow(cut, f"{schema}, ids ARRAY<INT>" if with_ids else schema)
+    return on_all_cores(rows).mapInArrow(tokenize, f"{schema}, ids ARRAY<INT>" if with_ids else schema)
 
 
 def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[dict[str, int]]:

@@ -1,7 +1,12 @@
-"""Token ids of whole texts, by a byte-level BPE tokenizer in the JSON form of the ``tokenizers`` library."""
+"""Token ids of whole texts, by a byte-level BPE tokenizer in the JSON form of the ``tokenizers`` library.
+
+No token of such a tokenizer reaches from a word across the blank or punctuation mark that follows it. So a batch of
+texts can be cut there, and each distinct word is tokenized only once.
+"""
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -10,72 +15,86 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quayside.llm.arrays import bounds_of
+from quayside.llm.arrays import bounds_of, row_ranges
 from quayside.llm.units import Bytes
 
-MAX_REMEMBERED_WORDS = 400_000
-
-_WORDS_PER_CALL = 4096
+_MARKS = "\n!,.:;?"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_WORDS_PER_STRING = 256
+_BYTES_PER_CALL = 1 << 16
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The definition in a local file, by default in the folder that ``TOKENIZER_DIR`` names.
-
-    It must be one whose tokens never reach from a word across the blank that follows it.
-    """
+    """The definition in a local file, by default in the folder that ``TOKENIZER_DIR`` names."""
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    blank_in_token = any(" " in added["content"] or added["rstrip"] for added in parts["added_tokens"])
-    if not splits_words or splitter["add_prefix_space"] or parts["normalizer"] or blank_in_token:
+    spans_words = any(
+        set(added["content"]) & {" ", *_MARKS} or added["lstrip"] or added["rstrip"] for added in parts["added_tokens"]
+    )
+    if not splits_words or splitter["add_prefix_space"] or parts["normalizer"] or spans_words:
         raise ValueError(f"{name} is not a plain byte-level tokenizer")
     return definition
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, but asks it only once for each word."""
+    """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, without special tokens, and the bounds of each text's ids."""
-        texts = Bytes(texts)
-        cuts = _word_cuts(texts)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(texts.data))
-        words = words.dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
-        bounds = bounds_of(pc.list_value_length(ids).to_numpy())[np.searchsorted(cuts, texts.bounds)]
-        return ids.flatten().to_numpy(), bounds
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self._numbers) > MAX_REMEMBERED_WORDS or self._ids.nbytes > 100 * MAX_REMEMBERED_WORDS:
-            self._forget()
-        new = [word for word in words if word not in self._numbers]
-        self._numbers.update(zip(new, range(len(self._ids), len(self._ids) + len(new))))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        return self._ids.take(np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words)))
-
-    def _tokenize(self, words: list[str]) -> pa.Array:
-        ids = [word.ids for word in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return pa.LargeListArray.from_arrays(bounds_of(list(map(len, ids))), flat)
-
-    def _forget(self) -> None:
-        self._numbers, self._ids = {}, pa.array([], pa.large_list(pa.uint32()))
-
-
-def _word_cuts(texts: Bytes) -> np.ndarray:
-    """The texts' bounds, and each blank after a character that is surely no white space.
-
-    Those are printable ASCII and the two-byte characters from U+00C0 on.
-    """
-    data, cut = texts.data, np.zeros(len(texts.data) + 1, bool)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        # The library's own cache of words would never be hit.
+        self._tokenizer.model._resize_cache(0)
+
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Yields, for a few texts at a time: their rows, their ids in a row, and the bounds of each text's ids."""
+        ranges, words, firsts = list(row_ranges(texts)), [], []
+        for rows in ranges:
+            some = Bytes(texts[rows])
+            is_cut = _token_borders(some.data)
+            is_cut[some.bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            words.append(_strings(some.data, cuts))
+            firsts.append(np.searchsorted(cuts, some.bounds))
+
+        encoded = pa.chunked_array(words, pa.large_string()).combine_chunks().dictionary_encode()
+        known = [self._tokenize(encoded.dictionary[rows]) for rows in row_ranges(encoded.dictionary, _BYTES_PER_CALL)]
+        known = pa.chunked_array(known, pa.large_list(pa.uint32())).combine_chunks()
+        for rows, first, before in zip(ranges, firsts, bounds_of(list(map(len, words)))):
+            ids = known.take(encoded.indices.slice(before, first[-1]))
+            yield rows, ids.flatten().to_numpy(), bounds_of(pc.list_value_length(ids).to_numpy())[first]
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. To save calls, words go in as one string wherever a token border lies between them."""
+        joined = Bytes(words)
+        apart = ~_token_borders(joined.data)[joined.bounds]
+        apart[::_WORDS_PER_STRING] = True
+        strings = _strings(joined.data, joined.bounds[apart]).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        places = bounds_of(self._token_bytes[ids])
+        if places[-1] != len(joined.data):
+            raise ValueError("the tokenizer lacks a token for some byte")
+        return pa.LargeListArray.from_arrays(np.searchsorted(places, joined.bounds), ids)
+
+
+def _token_borders(data: np.ndarray) -> np.ndarray:
+    """Marks each blank after printable ASCII or U+00C0 to U+07FF, and each punctuation mark after one of a to z."""
+    borders = np.zeros(len(data) + 1, bool)
     printable, two_byte = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F), (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    cut[2:-1] = (data[2:] == 0x20) & (printable | two_byte)
-    cut[texts.bounds] = True
-    return np.flatnonzero(cut)
+    borders[2:-1] = (data[2:] == 0x20) & (printable | two_byte)
+    borders[1:-1] |= _IS_MARK[data[1:]] & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    return borders
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
