@@ -5,7 +5,8 @@ documents. See Krell and others, "Efficient Sequence Packing without Cross-conta
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 
@@ -20,16 +21,16 @@ Pattern = tuple[int, ...]
 def plan_patterns(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     """Patterns and their repeats that hold each item exactly once. ``histogram[n]`` items have length n.
 
-    The last length of the histogram is the capacity of a sequence.
+    The last length of the histogram is the capacity of a sequence. The fitted repeats are rounded down, or once
+    further to leave the residuals more choice, and those are filled in two ways. The shortest plan wins.
     """
     patterns = full_patterns(histogram)
-    repeats = fit_repeats(patterns, histogram)
-    left, plan = histogram.copy(), []
-    for number in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 1)]:
-        pattern = tuple(int(length) for length in patterns[number] if length)
-        if taken := _take(left, pattern, int(repeats[number])):
-            plan.append((pattern, taken))
-    return plan + list(_pack_residuals(left))
+    repeats = np.floor(fit_repeats(patterns, histogram)).astype(np.int64)
+    plans = []
+    for held_back, fill in product((0, 1), (_best_fit, _longest_first)):
+        left = histogram.copy()
+        plans.append([*_pack_repeats(left, patterns, repeats - held_back), *_pack_residuals(left, fill)])
+    return min(plans, key=lambda plan: sum(count for _, count in plan))
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -96,16 +97,34 @@ def _take(left: np.ndarray, pattern: Pattern, wanted: int) -> int:
     return repeats
 
 
-def _pack_residuals(left: np.ndarray) -> Iterator[tuple[Pattern, int]]:
-    """Packs what the rounded repeats leave: the longest item with the best fit for the room beside it, and so on."""
+def _pack_repeats(left: np.ndarray, patterns: np.ndarray, repeats: np.ndarray) -> Iterator[tuple[Pattern, int]]:
+    """Uses the patterns as often as their repeats say and the items last, the commonest first."""
+    for number in sorted(np.flatnonzero(repeats > 0), key=lambda number: -repeats[number]):
+        pattern = tuple(int(length) for length in patterns[number] if length)
+        if taken := _take(left, pattern, int(repeats[number])):
+            yield pattern, taken
+
+
+def _pack_residuals(left: np.ndarray, fill: Callable[[np.ndarray, int], list[int]]) -> Iterator[tuple[Pattern, int]]:
+    """Packs what the rounded repeats leave: the longest item with a filling for the room beside it, and so on."""
     while left.any():
         longest = int(np.flatnonzero(left)[-1])
         others = left.copy()
         others[longest] -= 1
-        pattern = (longest, *_best_fit(others, len(left) - 1 - longest))
+        pattern = (longest, *fill(others, len(left) - 1 - longest))
         yield pattern, _take(left, pattern, int(left[longest]))
 
 
+def _longest_first(histogram: np.ndarray, room: int) -> list[int]:
+    """The longest item that fits the room, then the longest that still fits, and so on."""
+    chosen, below = [], room + 1
+    while len(fitting := np.flatnonzero(histogram[: min(below, room + 1)])):
+        below = int(fitting[-1])
+        count = min(int(histogram[below]), room // below)
+        chosen, room = chosen + [below] * count, room - below * count
+    return chosen
+
+
 def _best_fit(histogram: np.ndarray, room: int) -> list[int]:
     """The items that fill the room best, longest first. Short items are used only if no longer ones will do."""
     reachable, limit, tried = 1, (2 << room) - 1, []
