@@ -23,9 +23,8 @@ def test_the_permutation_index_finds_nine_in_ten_neighbours_with_exact_scores(sp
     index = PermutationIndex.build(frame, shard_vectors=2500)
     found = index.search(frame.where("vec_id % 50 = 0"), k=10, block_queries=70).collect()
     frame.unpersist()
-    wanted = {
-        (query, hit) for query, _, hit, _ in brute_force.top_inner_products(range(6000), vectors, range(0, 6000, 50), 10)
-    }
+    exact = brute_force.top_inner_products(range(6000), vectors, range(0, 6000, 50), 10)
+    wanted = {(query, hit) for query, _, hit, _ in exact}
     assert len(found) == len(wanted)
     assert len(wanted & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(wanted)
     assert all(row.score == (vectors[row.query_id] * vectors[row.vec_id]).sum() for row in found)
