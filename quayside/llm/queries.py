@@ -17,7 +17,6 @@ from quayside.llm.suffix_dedup import remove_repeated_bytes
 from quayside.llm.threshold_search import exact_top_k
 from quayside.llm.tokenizing import read_tokenizer
 from quayside.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from quayside.llm.units import SPACE
 from quayside.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, longest_rule
 
 URL_RULES = (
@@ -106,9 +105,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removes the 13-word passages that an earlier document has, and reports what went and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    single_spaced = F.rtrim(F.regexp_replace("text", rf"[\x09-\x0D]{SPACE}*| {SPACE}+", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), keep_layout=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ from quayside.operators.joins import lookup
 
 MAX_WINDOW = 1 << 14
 
+# An anchor that one text has more often than this counts as shared, which costs only comparisons.
+_MAX_UNSALTED_RUNS = 128
+
 # A text is known by its hash within a scope, which is the id of its document or the anchor of its piece.
 _KEY = ["scope", "digest"]
 
@@ -43,7 +46,8 @@ class Search:
         gram: The length of the first round's anchors.
         match: Takes a block of pieces, the offsets of their anchors, the window and the gram. Returns where each
             window starts in the block, and a class number that exactly the equal windows share.
-        needs_offsets: Whether ``match`` relies on each piece having one anchor, at its offset.
+        within_documents: Whether a window counts as repeated if only its own document has it again. If so, a
+            periodic stretch is one piece with many anchors, and all offsets are 0.
         max_pieces: The most distinct pieces that an anchor may have before it is lengthened.
     """
 
@@ -51,7 +55,7 @@ class Search:
     window: int
     gram: int
     match: Matcher
-    needs_offsets: bool
+    within_documents: bool
     max_pieces: int
 
     def __post_init__(self):
@@ -60,7 +64,7 @@ class Search:
 
 
 def repeated_ranges(documents: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
-    """The ranges of the documents that are covered by windows which start at least twice in the corpus.
+    """The ranges of the documents that are covered by repeated windows.
 
     Returns ``scope`` (the document's id), ``digest`` (of its text), ``start``, ``end`` and ``source``, the lowest id
     of a document with those windows. Ranges may overlap.
@@ -91,12 +95,6 @@ def removed_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def between_spans(spans: Column, total: Column, part: Callable[[Column, Column], Column]) -> Column:
-    """An array of ``part(position from 1, length)`` for the stretches before, between and after the spans."""
-    starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("long")), F.array_append(spans["start"], total)
-    return F.zip_with(starts, ends, lambda start, end: part((start + 1).cast("int"), (end - start).cast("int")))
-
-
 def _search(texts: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     """One round over texts that stand for ``copies`` equal ones, of which the first is in the document ``source``."""
     pieces = scratch.step(_cut_pieces(texts, scratch.step(_shared_runs(texts, search)), search))
@@ -124,28 +122,32 @@ def _search(texts: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
 def _shared_runs(texts: DataFrame, search: Search) -> DataFrame:
     """For each text, the ``runs`` of windows whose anchor is also that of other windows.
 
-    Anchors are counted within a batch first. One run per batch takes the count to the anchor's task. The others
-    are known to be shared and get a ``salt`` that deals them out evenly, so a hot anchor burdens no task.
+    Anchors are counted within a batch first, and one run takes the count to the anchor's task. If that count
+    settles the matter, the batch's other runs get a ``salt`` that deals them out, so a hot anchor burdens no task.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", 16 << 20):
             found = (_packed_runs(batch, rows, search) for rows in row_ranges(batch["text"]))
             rows, anchor, run, weight = map(np.concatenate, zip(*found))
-            order = np.argsort(anchor)
-            leads = changes(anchor[order])
-            counts = np.zeros(len(rows), np.int64)
-            counts[order[leads]] = np.add.reduceat(weight[order], np.flatnonzero(leads))
+            order = np.argsort(anchor, kind="stable")
+            rows, anchor, run, weight = rows[order], anchor[order], run[order], weight[order]
+            leads, counted = changes(anchor), search.within_documents | changes(anchor, rows)
+            group = np.cumsum(leads) - 1
+            totals = np.add.reduceat(weight * counted, np.flatnonzero(leads))[group]
+            settled = (totals > 1) | (np.bincount(group)[group] > _MAX_UNSALTED_RUNS)
+            counts = pa.array(totals * leads, mask=settled & ~leads)
             keys = {name: batch[name].take(rows) for name in _KEY}
-            yield pa.record_batch(keys | {"anchor": anchor, "run": run, "count": counts})
+            # In text order, the keys compress well in the shuffle.
+            yield pa.record_batch(keys | {"anchor": anchor, "run": run, "count": counts}).take(np.argsort(order))
 
     schema = "scope BIGINT, digest BIGINT, anchor BIGINT, run BIGINT, count BIGINT"
     return (
         texts.select(*_KEY, "text", "copies")
         .mapInArrow(anchors, schema)
-        .withColumn("salt", F.when(F.col("count") == 0, F.xxhash64(*_KEY, "run")).otherwise(0))
+        .withColumn("salt", F.when(F.isnull("count"), F.xxhash64(*_KEY, "run")).otherwise(0))
         .withColumn("total", F.sum("count").over(Window.partitionBy("anchor", "salt")))
-        .where("count = 0 OR total > 1")
+        .where("count IS NULL OR total > 1")
         .groupBy(*_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("run", "anchor"))).alias("runs"))
     )
@@ -154,8 +156,8 @@ def _shared_runs(texts: DataFrame, search: Search) -> DataFrame:
 def _packed_runs(batch: pa.RecordBatch, rows: slice, search: Search) -> tuple[np.ndarray, ...]:
     """For each run: its row, its anchor, its first window, windows and offset in one number, and its weight."""
     units = search.units(batch["text"][rows])
-    runs = winnow(units.symbols(), units.bounds, search.window, search.gram, merge=not search.needs_offsets)
-    packed = runs.first << 32 | runs.windows << 16 | runs.offset * search.needs_offsets
+    runs = winnow(units.symbols(), units.bounds, search.window, search.gram, merge=search.within_documents)
+    packed = runs.first << 32 | runs.windows << 16 | (0 if search.within_documents else runs.offset)
     row = rows.start + runs.text
     return row, runs.anchor, packed, batch["copies"].to_numpy()[row] + runs.merged
 

@@ -9,7 +9,7 @@ from quayside.workspace import new_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups bound a writer's memory and let the next step read in many tasks.
-_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 1024**2)}
+_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 1024**2)}
 
 
 class Scratch:

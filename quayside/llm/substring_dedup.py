@@ -4,18 +4,23 @@ The documents are joined on winnowed anchors, which are the seeds (see ``repeats
 to the left and to the right, word by word, and the extended matches of neighbouring seeds chain into maximal repeats.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.arrays import row_ranges, unroll
 from quayside.llm.frames import text, with_derived
-from quayside.llm.repeats import Search, between_spans, removed_length, repeated_ranges, with_spans
+from quayside.llm.repeats import Search, removed_length, repeated_ranges, with_spans
 from quayside.llm.scratch import Scratch
-from quayside.llm.units import SPACE, WORD, Words
+from quayside.llm.units import Words
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = 13, seed_words: int = 6, max_pieces: int = 2000
+    documents: DataFrame, min_words: int = 13, seed_words: int = 6, max_pieces: int = 2000, keep_layout: bool = True
 ) -> DataFrame:
     """Removes each word of a ``text`` that lies in ``min_words`` consecutive words which a smaller ``doc_id`` has too.
 
@@ -24,19 +29,37 @@ def remove_repeated_passages(
     ``seed_words`` and ``max_pieces`` steer the work, not the result.
 
     Adds ``n_words`` (of the input), ``n_removed`` and ``spans`` (the maximal repeats, as word ``start``, ``end`` and
-    the lowest ``source`` document). ``text`` becomes the other words, each with the white space that followed it;
-    a null text becomes empty.
+    the lowest ``source`` document). ``text`` loses those words with the white space after them. Without
+    ``keep_layout``, it becomes the other words joined by one blank. A null text becomes empty.
     """
-    search = Search(Words, min_words, min(seed_words, min_words), _extend_seeds, True, max_pieces)
+    search = Search(Words, min_words, min(seed_words, min_words), _extend_seeds, False, max_pieces)
     with Scratch(documents.sparkSession, "repeated-passages") as scratch:
         marked = with_spans(documents, repeated_ranges(documents, search, scratch).where("source < scope"), scratch)
 
-    def cut(words: Column) -> dict[str, Column]:
-        spans, size = F.col("spans"), F.size(words).cast("long")
-        parts = between_spans(spans, size, lambda start, length: F.array_join(F.slice(words, start, length), ""))
-        return {"n_words": size, "n_removed": removed_length(spans), "text": F.array_join(parts, "")}
-
-    return with_derived(marked, F.regexp_extract_all(text(), F.lit(f"{WORD}{SPACE}*"), 0), cut)
+    @F.arrow_udf("n_words BIGINT, text BINARY")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        found = (row for rows in row_ranges(texts) for row in _without_spans(texts[rows], spans[rows]))
+        results = [(size, kept if keep_layout else b" ".join(kept.split())) for size, kept in found]
+        return pa.array(results, pa.struct({"n_words": pa.int64(), "text": pa.binary()}))
+
+    def columns(result: Column) -> dict[str, Column]:
+        removed = removed_length(F.col("spans"))
+        return {"n_words": result["n_words"], "n_removed": removed, "text": result["text"].cast("string")}
+
+    return with_derived(marked, cut(text(), "spans"), columns)
+
+
+def _without_spans(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[int, bytes]]:
+    """For each text, its number of words and the bytes outside its spans of words."""
+    words, flat = Words(texts), spans.flatten()
+    rows, _ = unroll(pc.list_value_length(spans).to_numpy())
+    places, ends = np.append(words.starts, len(words.bytes.data)), words.bytes.bounds[1:]
+    starts = places[words.bounds[rows] + flat.field("start").to_numpy()]
+    lengths = np.minimum(places[words.bounds[rows] + flat.field("end").to_numpy()], ends[rows]) - starts
+    span, place = unroll(lengths)
+    kept = np.delete(words.bytes.data, starts[span] + place)
+    cuts = ends - np.cumsum(np.bincount(rows, lengths, len(texts))).astype(np.int64)
+    return zip(np.diff(words.bounds).tolist(), map(np.ndarray.tobytes, np.split(kept, cuts[:-1])))
 
 
 def _extend_seeds(pieces: Words, offsets: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import text, with_derived
-from quayside.llm.repeats import Search, between_spans, removed_length, repeated_ranges, with_spans
+from quayside.llm.repeats import Search, removed_length, repeated_ranges, with_spans
 from quayside.llm.scratch import Scratch
 from quayside.llm.suffix_arrays import common_prefixes, suffix_array
 from quayside.llm.units import Bytes
@@ -25,13 +25,14 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_pieces
     and the lowest ``source`` document of their strings) and ``kept`` (exactly the other bytes). ``text`` becomes
     those bytes without the fragments of characters that were cut through; a null text becomes empty.
     """
-    search = Search(Bytes, min_bytes, max(min_bytes // 4, 1), _equal_prefixes, False, max_pieces)
+    search = Search(Bytes, min_bytes, max(min_bytes // 4, 1), _equal_prefixes, True, max_pieces)
     with Scratch(documents.sparkSession, "repeated-bytes") as scratch:
         marked = with_spans(documents, repeated_ranges(documents, search, scratch), scratch)
 
     def cut(data: Column) -> dict[str, Column]:
         spans, size = F.col("spans"), F.length(data).cast("long")
-        parts = between_spans(spans, size, lambda start, length: F.substring(data, start, length).cast("string"))
+        starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("long")), F.array_append(spans["start"], size)
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
         return {
             "n_bytes": size,
             "n_removed": removed_length(spans),
