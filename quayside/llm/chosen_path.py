@@ -42,11 +42,11 @@ class ChosenPath:
 
     threshold: float = 0.8
     recall: float = 0.999
-    bucket_size: int = 128
+    bucket_size: int = 2048
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 - _SKETCH_MISS_RATE):
-            raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 0.999999)")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 - 2 * _SKETCH_MISS_RATE):
+            raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 0.999998)")
 
     def runs_needed(self, depth: int) -> int:
         """How many runs give the target recall at this depth, by the survival chance of a branching process."""
@@ -55,20 +55,12 @@ class ChosenPath:
         for _ in range(depth):
             lost = 1 - agreement * survival
             survival = 1 - lost**samples * (1 - extra + extra * lost)
-        least, runs = self.least_agreement(), 1
-        chances = np.array(self._agreement_chances()[least:])
-        while chances @ (1 - (1 - survival[least:]) ** runs) < self.recall:
+        least, runs = _least_agreement(self.threshold), 1
+        chances = np.array(_agreement_chances(self.threshold)[least:])
+        while chances @ (1 - (1 - survival[least:]) ** runs) - _SKETCH_MISS_RATE < self.recall:
             runs += 1
         return runs
 
-    def least_agreement(self) -> int:
-        """The number of equal sketch entries that all but one in a million pairs at the threshold reach."""
-        return sum(chance < _SKETCH_MISS_RATE for chance in accumulate(self._agreement_chances()))
-
-    def _agreement_chances(self) -> list[float]:
-        same, other = self.threshold, 1 - self.threshold
-        return [math.comb(SKETCH_SIZE, n) * same**n * other ** (SKETCH_SIZE - n) for n in range(SKETCH_SIZE + 1)]
-
 
 def candidate_edges(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
     """Edges (``a``, ``b``) between the sets (``node``, ``sketch``) that connect the candidate pairs.
@@ -82,6 +74,16 @@ def candidate_edges(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> Da
     return union_all(edges)
 
 
+def _agreement_chances(chance: float) -> list[float]:
+    """The distribution of the number of equal entries in two sketches, if each is equal with this chance."""
+    return [math.comb(SKETCH_SIZE, n) * chance**n * (1 - chance) ** (SKETCH_SIZE - n) for n in range(SKETCH_SIZE + 1)]
+
+
+def _least_agreement(chance: float) -> int:
+    """The number of equal entries that all but one in a million such pairs reach."""
+    return sum(total < _SKETCH_MISS_RATE for total in accumulate(_agreement_chances(chance)))
+
+
 def _run(sets: DataFrame, runs: range, search: ChosenPath, scratch: Scratch) -> tuple[list[DataFrame], int]:
     """Grows the trees of some runs side by side. Returns their edges and the depth that they reached."""
     sets = sets.select("node", "sketch")
@@ -136,15 +138,21 @@ def _densities(members: DataFrame) -> DataFrame:
 
 
 def _compare_sketches(members: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """Brute force within the small buckets. Many runs find the same bucket, which is compared only once."""
-    least = search.least_agreement()
+    """Brute force within the small buckets. Many runs find the same bucket, which is compared only once.
+
+    One bit of each entry is compared first. The bits of different entries agree half of the time.
+    """
+    least, least_bits = _least_agreement(search.threshold), _least_agreement((1 + search.threshold) / 2)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, ["path"], "sketch"):
             sketches, paths, nodes = from_binary(block["sketch"]), block["path"].to_numpy(), block["node"].to_numpy()
+            bits = np.packbits(sketches & 1, axis=1).view(np.uint64).T
             pairs, rows, distance = [np.empty((2, 0), np.int64)], np.arange(len(block)), 1
             while len(rows := rows[(rows >= distance) & (paths[rows] == paths[rows - distance])]):
-                alike = rows[np.count_nonzero(sketches[rows] == sketches[rows - distance], axis=1) >= least]
+                differing = sum(np.bitwise_count(some[rows] ^ some[rows - distance]) for some in bits)
+                alike = rows[differing <= SKETCH_SIZE - least_bits]
+                alike = alike[np.count_nonzero(sketches[alike] == sketches[alike - distance], axis=1) >= least]
                 pairs.append(np.stack([alike, alike - distance]))
                 distance += 1
             yield pa.record_batch({"a": nodes, "b": nodes[lowest_connected(len(nodes), *np.hstack(pairs))]})

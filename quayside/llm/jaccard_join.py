@@ -75,7 +75,8 @@ def _linked_texts(
     clusters = scratch.step(connected_components(candidate_edges(sets, search, scratch)).toDF("node", "cluster"))
     members = scratch.step(_in_blocks(sets.drop("sketch").join(clusters, "node"), block_texts))
 
-    texts = narrowed(rows, members, ["first_id"]).join(members, ["first_id", "digest"])
+    first_row = ["first_id", "digest"]
+    texts = narrowed(rows, members, ["first_id"]).join(members, first_row).dropDuplicates(first_row)
     verified = scratch.step(_verify(texts, shingle_words, search.threshold))
     classes = connected_components(verified.selectExpr("node AS a", "root AS b"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -121,7 +122,6 @@ def _verify(members: DataFrame, shingle_words: int, threshold: float) -> DataFra
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, _TILE, "text"):
-            rows = rows.filter(changes(*(rows[key].to_numpy() for key in (*_TILE, "node"))))
             nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
             is_diagonal = rows["low"].to_numpy() == rows["high"].to_numpy()
             shingles, bounds = shingle_hashes(rows["text"], shingle_words)
@@ -139,7 +139,7 @@ def _verify(members: DataFrame, shingle_words: int, threshold: float) -> DataFra
     tiled = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).selectExpr(
         "cluster", "least(block, other) AS low", "greatest(block, other) AS high", "block", "node", "copies", "text"
     )
-    in_tiles = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+    in_tiles = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return in_tiles.mapInArrow(compare, "node BIGINT, root BIGINT, links BIGINT")
 
 

@@ -22,7 +22,7 @@ def rows():
     return repetitive_corpus() + list(enumerate([*texts, "two words", "two\nwords", "two", ""], 1000))
 
 
-@pytest.mark.parametrize(("bucket_size", "block_texts"), [(128, 512), (4, 7)])
+@pytest.mark.parametrize(("bucket_size", "block_texts"), [(2048, 512), (4, 7)])
 def test_classes_and_link_counts_are_those_of_brute_force(spark, rows, bucket_size, block_texts):
     found = link_near_duplicates(documents(spark, rows), 5, ChosenPath(bucket_size=bucket_size), block_texts)
     assert Counter(map(tuple, found.collect())) == Counter(brute_force.near_duplicate_classes(rows))
