@@ -119,6 +119,8 @@ def restore_as_of(table: StagingTable, moment: datetime) -> Version:
     newest = folder.current()
     while newest and newest.notes["operation"] == "restore":
         newest = folder.version(newest.number - 1)
+    if newest and newest.notes["operation"] == "create":
+        return newest
     days = _day_commits(newest) if newest else []
     if not days:
         raise RestoreError(f"{folder.location} was not loaded by day; restore it by version instead")
