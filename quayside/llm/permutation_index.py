@@ -104,13 +104,15 @@ def footrule_distances(shard: Arrays, nearest: np.ndarray, posted: int) -> np.nd
     largest distance, and only the files that the query reads can lower it.
     """
     (queries, read), files = nearest.shape, shard["files"]
-    query_ranks = np.full((len(files) - 1, queries), read, np.int32)
+    # The narrowest type that holds the largest distance. Its arithmetic wraps around, which leaves the sums exact.
+    unsigned = np.min_scalar_type(max(farthest := int(np.sum(read - np.arange(posted))), 2 * read))
+    query_ranks = np.full((len(files) - 1, queries), read, f"i{unsigned.itemsize}")
     query_ranks[nearest, np.arange(queries)[:, None]] = np.arange(read)
-    distances = np.full((len(shard["ids"]), queries), np.sum(read - np.arange(posted)), np.int32)
+    distances = np.full((len(shard["ids"]), queries), farthest, unsigned)
     for pivot in np.flatnonzero((query_ranks < read).any(axis=1)):
         entries = slice(files[pivot], files[pivot + 1])
-        ranks = shard["ranks"][entries, None].astype(np.int32)
-        distances[shard["rows"][entries]] += np.abs(query_ranks[pivot] - ranks) - (read - ranks)
+        ranks = shard["ranks"][entries, None].astype(query_ranks.dtype)
+        distances[shard["rows"][entries]] += (np.abs(query_ranks[pivot] - ranks) - (read - ranks)).view(unsigned)
     return np.ascontiguousarray(distances.T)
 
 
