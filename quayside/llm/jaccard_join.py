@@ -51,15 +51,25 @@ def link_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, search: ChosenPath = ChosenPath(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """Keeps one row of each class of ``link_near_duplicates``, one with the lowest ``doc_id``, with all its columns."""
+    """Keeps one row of each class of ``link_near_duplicates``, one with the lowest ``doc_id``, with all its columns.
+
+    What goes is decided on ids and digests alone. The whole rows then pass one anti join on both, which spreads even
+    a large group of copies evenly. If the row that stays is repeated, all its twins go and one is added again.
+    """
+    key = free_name(documents, "key")
+    keyed = documents.withColumn(key, F.struct(doc_id().alias("id"), _digest().alias("digest")))
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         linked = _linked_texts(documents, shingle_words, search, block_texts, scratch)
-
-    name = free_name(documents, "class")
-    own = F.col(name)
-    rows = with_looked_up(documents, linked.drop("n_links"), {"digest": _digest()}, lambda match: {name: match})
-    leaders = rows.where(own["leads"] & (doc_id() == own["class_id"])).dropDuplicates([name])
-    return rows.where(own.isNull()).unionByName(leaders).drop(name)
+        members = lookup(keyed.select(f"{key}.*"), linked, ["digest"], "inner")
+        stays = F.expr("leads AND id = class_id AS stays")
+        members = scratch.step(members.groupBy(F.struct("id", "digest").alias(key), stays).count())
+        removed = scratch.result(members.where("NOT stays OR count > 1").select(key))
+        twins = scratch.result(members.where("stays AND count > 1").select(key))
+
+    kept = keyed.join(removed, key, "left_anti")
+    if not twins.isEmpty():
+        kept = kept.unionByName(keyed.join(twins, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _digest() -> Column:

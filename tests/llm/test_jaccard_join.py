@@ -39,6 +39,13 @@ def test_one_document_of_each_class_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_dropping_joins_the_whole_rows_only_once(spark):
+    rows = [(number, prose(number % 3, 50)) for number in range(60)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert link_near_duplicates(documents(spark, [])).collect() == []
 
