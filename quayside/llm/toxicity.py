@@ -78,7 +78,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     examples = (
         documents.select("doc_id", text().alias("text"))
         .join(F.broadcast(sample), "doc_id")
-        .repartition(documents.sparkSession.sparkContext.defaultParallelism, "text")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
