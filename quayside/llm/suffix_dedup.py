@@ -4,6 +4,8 @@ One suffix array of a whole corpus would fit no machine. But only suffixes that
 matter to each other, and ``repeats`` brings those into one block. Each block gets a suffix array of its own.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,14 @@ from quayside.llm.suffix_arrays import common_prefixes, suffix_array
 from quayside.llm.units import Bytes
 
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_pieces: int = 2000) -> DataFrame:
+def remove_repeated_bytes(
+    documents: DataFrame, min_bytes: int = 400, max_pieces: int = 2000, only: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Removes each byte of a ``text`` that is covered by a string of ``min_bytes`` which also starts anywhere else.
 
     All occurrences go, overlapping ones and those in the same document too, and a repeated row is an occurrence.
     Strings are judged on the input, and never cross documents. ``max_pieces`` bounds a block, not the result.
+    ``only`` is a condition on the text of a maximal repeated range. If it is given, the ranges that fail it stay.
 
     Adds ``n_bytes`` (of the input), ``n_removed``, ``spans`` (the maximal removed ranges, as byte ``start``, ``end``
     and the lowest ``source`` document of their strings) and ``kept`` (exactly the other bytes). ``text`` becomes
@@ -29,6 +34,12 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_pieces
     with Scratch(documents.sparkSession, "repeated-bytes") as scratch:
         marked = with_spans(documents, repeated_ranges(documents, search, scratch), scratch)
 
+    def choose(data: Column) -> dict[str, Column]:
+        def goes(span: Column) -> Column:
+            return only(F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
+
+        return {"spans": F.filter("spans", goes)}
+
     def cut(data: Column) -> dict[str, Column]:
         spans, size = F.col("spans"), F.length(data).cast("long")
         starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("long")), F.array_append(spans["start"], size)
@@ -40,6 +51,8 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 400, max_pieces
             "text": F.array_join(F.transform(parts, _whole_characters), ""),
         }
 
+    if only is not None:
+        marked = with_derived(marked, text().cast("binary"), choose)
     return with_derived(marked, text().cast("binary"), cut)
 
 

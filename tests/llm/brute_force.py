@@ -23,13 +23,15 @@ def _spans(covered):
     return list(zip(edges[::2], edges[1::2]))
 
 
-def without_repeated_bytes(texts, window):
+def without_repeated_bytes(texts, window, only=bool):
     """For each text, its removed spans and its remaining bytes."""
     datas = [(text or "").encode() for text in texts]
     windows = [[hash(data[start : start + window]) for start in range(len(data) - window + 1)] for data in datas]
     counts = Counter(key for keys in windows for key in keys)
     for data, keys in zip(datas, windows):
         covered = _covered(len(data), (start for start, key in enumerate(keys) if counts[key] > 1), window)
+        for start, end in _spans(covered):
+            covered[start:end] = only(data[start:end])
         yield _spans(covered), np.frombuffer(data, np.uint8)[~covered].tobytes()
 
 
