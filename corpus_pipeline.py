@@ -4,7 +4,7 @@ Each stage takes the session, the documents that its predecessor kept and the co
 the columns of the documents, so that a stage can be left out, or repeated from its predecessor's Parquet table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.jaccard_join import drop_near_duplicates
@@ -17,6 +17,11 @@ from quayside.llm.toxicity import score_toxicity
 from quayside.llm.units import WORD
 from quayside.workspace import materialize
 
+# Fifty words of prose take about 300 bytes and hardly ever under 200, so repeats are sought from that length on.
+SOUGHT_BYTES = 200
+LONG_WORDS = 51
+LONG_BYTES = 400
+
 _OPERATOR_INPUTS = ("doc_id", "text", "source")
 
 
@@ -32,8 +37,12 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts all repeated strings of 400 bytes out of the texts, and drops the documents that this leaves wordless."""
-    cut = remove_repeated_bytes(_set_aside(docs))
+    """Cuts the repeated passages of over 50 words, or of 400 bytes, and drops the documents that this leaves wordless.
+
+    A passage is a maximal range that repeated strings of 200 bytes cover. Shorter stock phrases stay, as do texts that
+    had no words before; a null text becomes empty.
+    """
+    cut = remove_repeated_bytes(_set_aside(docs), SOUGHT_BYTES, only=_is_long)
     cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD))
     return _recounted(_restored(cut, docs))
 
@@ -66,6 +75,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _is_long(passage: Column) -> Column:
+    return (F.octet_length(passage) >= LONG_BYTES) | (F.regexp_count(passage, F.lit(WORD)) >= LONG_WORDS)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Moves the columns that no operator reads into a struct, where no result column can replace them."""
     others = [docs[f"`{name}`"] for name in docs.columns if name not in _OPERATOR_INPUTS]

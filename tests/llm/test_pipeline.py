@@ -11,7 +11,7 @@ from quayside.llm.queries import read_table
 from quayside.llm.scratch import Scratch
 from quayside.workspace import materialize
 from tests.llm import brute_force
-from tests.llm.made_up import assert_clashing_columns_kept, with_clashing_columns
+from tests.llm.made_up import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -48,11 +48,24 @@ def test_the_first_of_each_group_stays(stages):
 
 def test_repeats_are_cut_from_the_texts(stages):
     before, after = stages["suffix_array_dedup"]
-    remaining = brute_force.without_repeated_bytes([row.text for row in before], 400)
+    remaining = brute_force.without_repeated_bytes(
+        [row.text for row in before], 200, only=lambda passage: len(passage) >= 400 or len(passage.split()) > 50
+    )
     wanted = {row.doc_id: kept.decode(errors="ignore") for row, (_, kept) in zip(before, remaining) if kept.strip()}
     assert {row.doc_id: row.text for row in after} == wanted != {row.doc_id: row.text for row in before}
 
 
+def test_passages_go_by_their_words_or_their_bytes_and_stock_phrases_stay(spark, sample):
+    many_words, many_bytes, stock_phrase = prose("words", 51, 99), prose("bytes", 30, 10**15), prose("stock", 50, 99)
+    assert 200 < len(many_words.encode()) < 400 and len(stock_phrase.encode()) > 200
+    passages = [many_words, many_bytes, stock_phrase] * 2
+    rows = [(number, f"{number} {passage} {number}") for number, passage in enumerate(passages)]
+    odd = [(6, many_words), (7, None), (8, " ")]
+    found = corpus_pipeline.cut_repeats(spark, documents(spark, rows + odd), sample).collect()
+    wanted = {number: text if stock_phrase in text else f"{number}{number}" for number, text in rows}
+    assert {row.doc_id: row.text for row in found} == wanted | {7: "", 8: " "}
+
+
 def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(stages):
     before, after = (sum(len(brute_force.words_of(row.text)) for row in rows) for rows in stages["source_mixing"])
     assert after == pytest.approx(1.5 * before, abs=10)
