@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import changes, lowest_connected, run_bounds, unroll, whole_groups
 from quayside.llm.chosen_path import ChosenPath, candidate_edges
 from quayside.llm.frames import LAST_ID, doc_id, free_name, on_all_cores, text, with_looked_up
-from quayside.llm.scratch import Scratch
+from quayside.llm.scratch import SMALL_BATCH_BYTES, Scratch
 from quayside.llm.shingles import shingle_hashes, sketches, to_binary
 from quayside.operators.components import connected_components
 from quayside.operators.joins import lookup, narrowed
@@ -37,7 +37,7 @@ def link_near_duplicates(
     and a text shorter than a shingle is one shingle. A text without words is linked to nothing, and a repeated row
     is linked to its twin. No false link is reported. Other columns are ignored.
     """
-    with Scratch(documents.sparkSession, "near-duplicates") as scratch:
+    with Scratch(documents.sparkSession, "near-duplicates", SMALL_BATCH_BYTES) as scratch:
         linked = _linked_texts(documents, shingle_words, search, block_texts, scratch)
 
     def columns(own: Column) -> dict[str, Column]:
@@ -58,7 +58,7 @@ def drop_near_duplicates(
     """
     key = free_name(documents, "key")
     keyed = documents.withColumn(key, F.struct(doc_id().alias("id"), _digest().alias("digest")))
-    with Scratch(documents.sparkSession, "near-duplicates") as scratch:
+    with Scratch(documents.sparkSession, "near-duplicates", SMALL_BATCH_BYTES) as scratch:
         linked = _linked_texts(documents, shingle_words, search, block_texts, scratch)
         members = lookup(keyed.select(f"{key}.*"), linked, ["digest"], "inner")
         stays = F.expr("leads AND id = class_id AS stays")

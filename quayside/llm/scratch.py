@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.workspace import new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A task holds an Arrow batch several times outside the heap, and again in Python. Spark's default size is 64 MB.
+SMALL_BATCH_BYTES = 4 << 20
 
 # Small row groups bound a writer's memory and let the next step read in many tasks.
 _OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 1024**2)}
@@ -17,12 +21,15 @@ class Scratch:
 
     That cuts the lineage, so a lost executor repeats only part of one step, and the step's shuffle files can go
     as soon as it ends. The context makes a new folder for its tables and removes it on leaving.
+
+    ``batch_bytes`` bounds the batches that steps hand to Python. The session gets its settings back after each step.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, batch_bytes: int | None = None):
         self._spark, self._purpose = spark, purpose
         self._folder = new_folder(spark, f"{purpose}-steps")
         self._numbers = count()
+        self._settings = {_SHUFFLE_CLEANUP: "true"} | ({_ARROW_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
 
     def __enter__(self) -> "Scratch":
         return self
@@ -40,10 +47,14 @@ class Scratch:
         return self._written(rows, new_folder(self._spark, self._purpose))
 
     def _written(self, rows: DataFrame, folder: str) -> DataFrame:
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        before = {name: self._spark.conf.get(name) for name in self._settings}
+        self._configure(self._settings)
         try:
             rows.write.options(**_OPTIONS).parquet(folder)
         finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
+            self._configure(before)
         return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def _configure(self, settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            self._spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.frames import text, with_derived
 from quayside.llm.repeats import Search, removed_length, repeated_ranges, with_spans
-from quayside.llm.scratch import Scratch
+from quayside.llm.scratch import SMALL_BATCH_BYTES, Scratch
 from quayside.llm.suffix_arrays import common_prefixes, suffix_array
 from quayside.llm.units import Bytes
 
@@ -31,7 +31,7 @@ def remove_repeated_bytes(
     those bytes without the fragments of characters that were cut through; a null text becomes empty.
     """
     search = Search(Bytes, min_bytes, max(min_bytes // 4, 1), _equal_prefixes, True, max_pieces)
-    with Scratch(documents.sparkSession, "repeated-bytes") as scratch:
+    with Scratch(documents.sparkSession, "repeated-bytes", SMALL_BATCH_BYTES) as scratch:
         marked = with_spans(documents, repeated_ranges(documents, search, scratch), scratch)
 
     def choose(data: Column) -> dict[str, Column]:

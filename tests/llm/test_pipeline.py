@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -86,3 +87,14 @@ def test_steps_are_removed_and_results_stay(spark):
         result, files = scratch.result(step), step.inputFiles()
     assert result.count() == 3
     assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
+def test_a_step_hands_python_small_batches_and_leaves_the_session_as_it_was(spark):
+    def batch_sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    texts = spark.range(100, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    with Scratch(spark, "example", batch_bytes=100_000) as scratch:
+        sizes = [row.rows for row in scratch.step(texts.mapInArrow(batch_sizes, "rows BIGINT")).collect()]
+    assert sum(sizes) == 100 and max(sizes) <= 11
+    assert [row.rows for row in texts.mapInArrow(batch_sizes, "rows BIGINT").collect()] == [100]
