@@ -15,7 +15,7 @@ from quayside.functions.json_values import array_elements, array_length, array_t
 from quayside.functions.records import Members, Record, fingerprint_only, read_record, sent_values
 from quayside.functions.sql import columns_from, let, literal, switch
 from quayside.operators.frames import union_all
-from quayside.operators.joins import is_large, lookup, narrowed
+from quayside.operators.joins import is_large, lookup, sieve
 from quayside.workspace import materialize
 
 ARRIVAL_ORDER = ("fetched_at", "response_id", "record_no")
@@ -149,7 +149,8 @@ def _mark_known(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     response, so no group outgrows the input row it came from.
     """
     sent = parsed.selectExpr("response_id", f"posexplode(records.{HASH_COLUMN}) AS (record_no, {HASH_COLUMN})")
-    hashes = narrowed(stored.select(HASH_COLUMN), sent, [HASH_COLUMN]).distinct()
+    candidates, _ = sieve(stored.select(HASH_COLUMN), sent, [HASH_COLUMN])
+    hashes = candidates.distinct()
     known = lookup(sent, hashes.selectExpr("*", "true AS is_known"), [HASH_COLUMN]).groupBy("response_id")
     known = known.agg(F.expr("sort_array(collect_list(struct(record_no, is_known))).is_known AS known"))
     marked = F.zip_with("records", "known", lambda r, is_known: r.withField("is_fresh", r.is_fresh & is_known.isNull()))

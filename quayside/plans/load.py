@@ -107,9 +107,14 @@ def load(table: StagingTable, responses: DataFrame, clock: str = "fetched", stri
 
 
 def load_in(
-    transaction: Transaction, table: StagingTable, responses: DataFrame, clock: str = "fetched", strict: bool = False
+    transaction: Transaction,
+    table: StagingTable,
+    responses: DataFrame,
+    clock: str = "fetched",
+    strict: bool = False,
+    note_revisions: bool = False,
 ) -> LoadResult:
-    """Like ``load``, as part of a larger commit."""
+    """Like ``load``, as part of a larger commit. ``note_revisions`` is that of ``StagingTable.upsert``."""
     judged, totals = log_responses(transaction, table, judge_pending(table, responses, transaction.draft))
     if strict and totals.refused_responses:
         example = judged.where(f"NOT {IS_ACCEPTED}").select("response_id", "status_code", "outcome").first()
@@ -117,7 +122,7 @@ def load_in(
     changes = accepted_changes(transaction, table, judged, totals, LOAD_CLOCKS[clock])
     if changes is None:
         return LoadResult(totals, skip_upsert(transaction, table))
-    effect = table.upsert(transaction, changes)
+    effect = table.upsert(transaction, changes, note_revisions)
     logger.info("%s: %s", table.endpoint.name, effect)
     return LoadResult(totals, effect)
 

@@ -7,10 +7,10 @@ from quayside.concurrency import run_concurrently
 from quayside.endpoints import ENDPOINTS, HASH_COLUMN, LOAD_TIME_COLUMN, Endpoint
 from quayside.functions.sql import literal
 from quayside.operators.frames import union_all
+from quayside.operators.joins import sieve
 from quayside.operators.windows import SlicedWindow, running_sum
 from quayside.plans.load import load_in
 from quayside.sinks.staging import StagingTable
-from quayside.sinks.versions import Version
 from quayside.sources.dataset import Dataset
 from quayside.workspace import new_folder
 
@@ -34,34 +34,26 @@ def run_ends(responses: DataFrame, runs: int) -> list[int]:
 
 
 def load_up_to(table: StagingTable, responses: DataFrame, last_id: int) -> None:
-    """One run: loads the responses up to an id that no earlier run took, and notes the version if there were any."""
+    """One run: loads the responses up to an id that no earlier run took, and notes which keys that changed."""
     with table.folder.transaction(operation="load", last_response=last_id) as transaction:
-        if load_in(transaction, table, responses.where(f"response_id <= {last_id}")).totals.responses:
-            transaction.draft.marks.setdefault("runs", []).append(transaction.draft.number)
+        load_in(transaction, table, responses.where(f"response_id <= {last_id}"), note_revisions=True)
 
 
 def with_changed_runs(table: StagingTable) -> DataFrame:
-    """The table's keys, references and audit columns, and in how many runs each was inserted or got another hash."""
-    endpoint, current = table.endpoint, table.folder.current()
-    runs = current.marks.get("runs", [])
-    numbers = sorted({current.number, *runs, *(number - 1 for number in runs)})
+    """The table's keys, references and audit columns, and in how many runs each was inserted or got another hash.
+
+    The runs have noted those keys, so no earlier version is read, and hardly any of the other rows are shuffled.
+    """
+    endpoint, current, keys = table.endpoint, table.folder.current(), list(table.endpoint.keys)
     shown = [
         name if name in endpoint.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _SHOWN_COLUMNS.items()
     ]
-
-    def state(number: int) -> DataFrame:
-        rows = table.read(table.folder.version(number) if number >= 0 else Version(-1))
-        columns = shown if number == current.number else [HASH_COLUMN]
-        return rows.selectExpr(*endpoint.common_key, f"{number} AS version", *columns)
-
-    def hash_in(number: int) -> str:
-        return f"max(struct({HASH_COLUMN})) FILTER (WHERE version = {number})"
-
-    changed = " + ".join(["0", *(f"int(NOT {hash_in(number - 1)} <=> {hash_in(number)})" for number in runs)])
-    final = (F.expr(f"max({name}) FILTER (WHERE version = {current.number}) AS {name}") for name in _SHOWN_COLUMNS)
-    states = union_all(map(state, numbers), fill_missing=True)
-    keys = states.groupBy(F.expr(f"{literal(endpoint.name)} AS endpoint"), "key_id", "key_no")
-    return keys.agg(*final, F.expr(f"{changed} AS changed_runs"))
+    revisions = table.revisions(current)
+    candidates, unchanged = sieve(table.read(current), revisions, keys)
+    counted = candidates.join(revisions.groupBy(*keys).agg(F.expr("count(1) AS runs")), keys, "left")
+    return counted.unionByName(unchanged, allowMissingColumns=True).selectExpr(
+        f"{literal(endpoint.name)} AS endpoint", *endpoint.common_key, *shown, "int(coalesce(runs, 0)) AS changed_runs"
+    )
 
 
 def load_in_several_runs(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = RUNS) -> DataFrame:

@@ -5,7 +5,8 @@ merge them over the base rows. Once the changes reach half the size of the base,
 as a new base, which keeps the total work proportional to the records loaded.
 
 Nor must it shuffle a large table. While the changes are few, the base is only filtered by a broadcast of
-their keys. Beyond that they are joined to it, for which ``compact`` can bucket the base by key.
+their keys. Beyond that they are joined to the rows that a Bloom filter of their keys lets through, or to
+the whole base if ``compact`` has bucketed it by key.
 """
 
 from dataclasses import dataclass, replace
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from quayside.endpoints import HASH_COLUMN, Endpoint
 from quayside.operators.constraints import check_key, conform
 from quayside.operators.frames import small_frame
-from quayside.operators.joins import is_large
+from quayside.operators.joins import is_large, matching, sieve
 from quayside.operators.upsert import MERGE_DETAILS, POSITION_TYPE, fold, merge, position_columns
 from quayside.sinks.buckets import Buckets, unregister
 from quayside.sinks.versions import ROWS, Transaction, Version, VersionedFolder, Written
 
 CHANGES = "changes"
+REVISIONS = "revisions"
 REWRITE_AT_SHARE = 0.5
 
 # The keys of pending changes are broadcast only while the changes stay within both bounds.
@@ -77,18 +79,26 @@ class StagingTable:
         on = list(self.endpoint.keys)
 
         def chosen(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, on, "left_semi")
+            return rows if keys is None else matching(rows, keys, on)
 
         base = chosen(self._base(version))
         if not version.rows(CHANGES):
             return base
         changes, buckets = chosen(self.folder.read(CHANGES, version)), version.sections[ROWS].buckets
         folded = fold(buckets.align(changes) if buckets else changes, self.endpoint)
-        if keys is not None or not self._few_changes(version):
+        if keys is None and self._few_changes(version):
+            changed_keys = F.broadcast(changes.select(*on))
+            touched, untouched = base.join(changed_keys, on, "left_semi"), base.join(changed_keys, on, "left_anti")
+        elif keys is None and not buckets:
+            touched, untouched = sieve(base, changes, on)
+        else:
             return merge(base, folded, self.endpoint).drop(*MERGE_DETAILS)
-        changed_keys = F.broadcast(changes.select(*on))
-        touched = merge(base.join(changed_keys, on, "left_semi"), folded, self.endpoint).drop(*MERGE_DETAILS)
-        return touched.unionByName(base.join(changed_keys, on, "left_anti"))
+        return merge(touched, folded, self.endpoint).drop(*MERGE_DETAILS).unionByName(untouched)
+
+    def revisions(self, version: Version) -> DataFrame:
+        """Each key once for every upsert with ``note_revisions`` that inserted it or gave it another fingerprint."""
+        noted = self.folder.read_parts(version.parts(REVISIONS), f"{self.endpoint.schema}, is_revised boolean")
+        return noted.where("is_revised").select(*self.endpoint.keys)
 
     def known_row_count(self, version: Version) -> int | None:
         """The number of rows as the commit recorded it. A stream does not look up its keys, and cannot tell."""
@@ -122,21 +132,25 @@ class StagingTable:
             transaction.draft.sections[ROWS] = replace(old, schema=schema)
         return list(missing)
 
-    def upsert(self, transaction: Transaction, changes: DataFrame) -> UpsertEffect:
+    def upsert(self, transaction: Transaction, changes: DataFrame, note_revisions: bool = False) -> UpsertEffect:
         """Applies folded changes and counts their effect.
 
         An absent table is created in the same pass, unless its initial rows are too many to shuffle for that.
+        With ``note_revisions`` it is created first, and the effect on each key is committed too; see ``revisions``.
         """
-        if self._initial is not None and is_large(self._initial):
+        if note_revisions or (self._initial is not None and is_large(self._initial)):
             self.create_in(transaction)
         if ROWS not in transaction.draft.sections:
             merged = merge(self._base(transaction.draft), changes, self.endpoint)
             return UpsertEffect(**self.rewrite(transaction, merged, metrics=_EFFECT, without=MERGE_DETAILS).metrics)
         written, changes = self.write_changes(changes)
         merged = merge(self.rows_for(changes, transaction.draft), changes, self.endpoint)
-        effect = merged.selectExpr(*(f"{sql} AS {name}" for name, sql in _EFFECT.items())).first()
-        self.add_changes(transaction, written, effect.rows_inserted)
-        return UpsertEffect(**effect.asDict())
+        if note_revisions:
+            effect = self._note_revisions(transaction, merged).metrics
+        else:
+            effect = merged.selectExpr(*(f"{sql} AS {name}" for name, sql in _EFFECT.items())).first().asDict()
+        self.add_changes(transaction, written, effect["rows_inserted"])
+        return UpsertEffect(**effect)
 
     def write_changes(self, changes: DataFrame) -> tuple[Written, DataFrame]:
         """Writes folded changes without applying them, and returns the part with its rows."""
@@ -191,6 +205,15 @@ class StagingTable:
             unregister(self.spark, old.parts[0].folder)
         return written
 
+    def _note_revisions(self, transaction: Transaction, merged: DataFrame) -> Written:
+        """Notes which of the merged keys are new or have another fingerprint, and counts the effect on the way."""
+        details = (*MERGE_DETAILS, HASH_COLUMN)
+        is_revised = f"action = 'insert' OR NOT previous_hash <=> {HASH_COLUMN} AS is_revised"
+        noted = merged.selectExpr(*self.endpoint.keys, is_revised, *details)
+        written = self.folder.write(REVISIONS, noted, metrics=_EFFECT, without=details)
+        transaction.add(REVISIONS, written)
+        return written
+
     def _declare(self, transaction: Transaction) -> None:
         """Records the key and checks it in the initial rows. Upserts keep it unique from then on."""
         if self._initial is not None:

@@ -35,6 +35,9 @@ VERSIONS = "_versions"
 MAX_PARTS = 32
 HISTORY_LENGTH = 100
 
+# The tables are mostly hexadecimal ids and hashes, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 # The mark that lists the folders which a version needs although none of its sections does.
 RETAINED = "retained"
 
@@ -169,7 +172,7 @@ class VersionedFolder:
         if buckets:
             buckets.write(stored, f"{self.location}/{folder}")
         else:
-            stored.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}")
+            stored.write.partitionBy(*partition_by).parquet(f"{self.location}/{folder}", compression=COMPRESSION)
         taken = dict(observation.get)
         return Written(Part(folder, taken.pop("rows")), stored.schema.toNullable(), taken)
 

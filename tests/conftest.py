@@ -50,6 +50,7 @@ def dataset(request):
 def all_tables_large(monkeypatch):
     """Makes jobs take the paths that they reserve for large tables."""
     monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", -1)
+    monkeypatch.setattr(joins, "SIEVED_TABLE_BYTES", -1)
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
+from uuid import uuid4
 
 import duckdb
 
@@ -47,6 +48,23 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Yields a list that holds, once the block has ended, how many rows each of its stages shuffled."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first. They shuffled nothing.
+    for stage in filter(tracker.getStageInfo, stages):
+        counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark, values):
     """Session settings for the length of a block."""
