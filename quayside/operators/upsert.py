@@ -82,6 +82,19 @@ def merge(stored: DataFrame, changes: DataFrame, endpoint: Endpoint) -> DataFram
     )
 
 
+def lasting_values(overwritten: DataFrame, endpoint: Endpoint, columns: Sequence[str]) -> DataFrame:
+    """What a merge of ``columns`` needs of stored rows that have no position and each meet a change.
+
+    Only insert-only values outlast the change. If none of the columns is one, the rows are not read at all.
+    """
+    lasting = tuple(column for column in endpoint.insert_only if column in columns)
+    if not lasting:
+        return overwritten.limit(0)
+    return overwritten.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in overwritten.dtypes if name not in endpoint.keys + lasting}
+    )
+
+
 def _column_groups(endpoint: Endpoint) -> tuple[list[str], list[str]]:
     """The columns taken from the first and from the last record, each group led by its position."""
     inserted = [FIRST_POSITION, *endpoint.insert_only] if endpoint.insert_only else []

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.endpoints import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS, Endpoint
+from quayside.endpoints import FEEDBACK, HASH_COLUMN, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS, Endpoint
 from quayside.functions.dates import utc_time
 from quayside.functions.records import whole_row
 from quayside.functions.text import preview
@@ -148,7 +148,7 @@ def with_preview(responses: DataFrame) -> DataFrame:
 def judge_pending(table: StagingTable, responses: DataFrame, version: Version, keep: Keeper = write_out) -> DataFrame:
     """The pending responses with their outcomes and typed records."""
     endpoint, pending = table.endpoint, with_preview(pending_responses(table, responses, version))
-    stored = table.read(version) if endpoint.skips_known_hashes else None
+    stored = table.read(version, [HASH_COLUMN]) if endpoint.skips_known_hashes else None
     return judge_responses(pending, [endpoint], whole_row, stored, keep)
 
 

@@ -43,13 +43,17 @@ def with_changed_runs(table: StagingTable) -> DataFrame:
     """The table's keys, references and audit columns, and in how many runs each was inserted or got another hash.
 
     The runs have noted those keys, so no earlier version is read, and hardly any of the other rows are shuffled.
+    The base is searched for them only once a rewrite has moved loaded rows into it.
     """
     endpoint, current, keys = table.endpoint, table.folder.current(), list(table.endpoint.keys)
     shown = [
         name if name in endpoint.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _SHOWN_COLUMNS.items()
     ]
     revisions = table.revisions(current)
-    candidates, unchanged = sieve(table.read(current), revisions, keys)
+    candidates, unchanged = table.read_apart(current, [name for name in _SHOWN_COLUMNS if name in endpoint.columns])
+    if not table.has_initial_base(current):
+        rewritten, unchanged = sieve(unchanged, revisions, keys)
+        candidates = candidates.unionByName(rewritten)
     counted = candidates.join(revisions.groupBy(*keys).agg(F.expr("count(1) AS runs")), keys, "left")
     return counted.unionByName(unchanged, allowMissingColumns=True).selectExpr(
         f"{literal(endpoint.name)} AS endpoint", *endpoint.common_key, *shown, "int(coalesce(runs, 0)) AS changed_runs"
@@ -66,9 +70,11 @@ def load_in_several_runs(spark: SparkSession, data_dir: str, output: str | None
     ends = run_ends(responses, runs)
 
     def load_runs(endpoint: Endpoint) -> DataFrame:
-        table = data.table(endpoint, store)
+        table, remaining = data.table(endpoint, store), responses
         for last_id in ends:
-            load_up_to(table, responses, last_id)
+            load_up_to(table, remaining, last_id)
+            # The run log lists all responses up to here now, so later scans can skip their bodies.
+            remaining = responses.where(f"response_id > {last_id}")
         table.create()
         return with_changed_runs(table)
 

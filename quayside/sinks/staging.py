@@ -9,17 +9,27 @@ their keys. Beyond that they are joined to the rows that a Bloom filter of their
 the whole base if ``compact`` has bucketed it by key.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.endpoints import HASH_COLUMN, Endpoint
 from quayside.operators.constraints import check_key, conform
-from quayside.operators.frames import small_frame
+from quayside.operators.frames import small_frame, union_all
 from quayside.operators.joins import is_large, matching, sieve
-from quayside.operators.upsert import MERGE_DETAILS, POSITION_TYPE, fold, merge, position_columns
+from quayside.operators.upsert import (
+    LAST_POSITION,
+    MERGE_DETAILS,
+    POSITION_TYPE,
+    fold,
+    lasting_values,
+    merge,
+    position_columns,
+)
 from quayside.sinks.buckets import Buckets, unregister
 from quayside.sinks.versions import ROWS, Transaction, Version, VersionedFolder, Written
 
@@ -66,34 +76,51 @@ class StagingTable:
         """The endpoint's table in a store, which is a folder with one table per endpoint."""
         return cls(spark, endpoint, f"{store.rstrip('/')}/{endpoint.name}", initial)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows as of the given version, by default the current one."""
-        return self.read_with_positions(version).selectExpr(*self.endpoint.columns)
+    def read(self, version: Version | None = None, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows as of the given version, by default the current one. Naming their ``columns`` can save a scan."""
+        return self.read_with_positions(version, columns=columns).selectExpr(*(columns or self.endpoint.columns))
 
-    def read_with_positions(self, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows with the positions of their records; with ``keys``, only the rows that have one of them."""
+    def read_with_positions(
+        self, version: Version | None = None, keys: DataFrame | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows with the positions of their records; with ``keys``, only the rows that have one of them.
+
+        With ``columns``, a row has only these, its key and its last position.
+        """
         version = version or self.folder.current()
         if version is None and self._initial is None:
             raise FileNotFoundError(f"there is no {self.endpoint.name} table at {self.folder.location}")
         version = version or Version(-1)
-        on = list(self.endpoint.keys)
+        if keys is None and version.rows(CHANGES):
+            return union_all(self.read_apart(version, columns))
+        rows = self._base(version) if keys is None else matching(self._base(version), keys, self.endpoint.keys)
+        if version.rows(CHANGES):
+            rows = self._merged(rows, matching(self.folder.read(CHANGES, version), keys, self.endpoint.keys), version)
+        return self._only(rows, columns)
 
-        def chosen(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else matching(rows, keys, on)
+    def read_apart(self, version: Version, columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """Like ``read_with_positions``, as the rows merged with pending changes and those straight from the base.
 
-        base = chosen(self._base(version))
+        Every key with a pending change is in the first part. The second is not shuffled.
+        """
+        base, on = self._base(version), list(self.endpoint.keys)
         if not version.rows(CHANGES):
-            return base
-        changes, buckets = chosen(self.folder.read(CHANGES, version)), version.sections[ROWS].buckets
-        folded = fold(buckets.align(changes) if buckets else changes, self.endpoint)
-        if keys is None and self._few_changes(version):
+            return self._only(base.limit(0), columns), self._only(base, columns)
+        changes = self.folder.read(CHANGES, version)
+        if self._few_changes(version):
             changed_keys = F.broadcast(changes.select(*on))
             touched, untouched = base.join(changed_keys, on, "left_semi"), base.join(changed_keys, on, "left_anti")
-        elif keys is None and not buckets:
-            touched, untouched = sieve(base, changes, on)
+            if columns and self.has_initial_base(version):
+                touched = lasting_values(touched, self.endpoint, columns)
+        elif version.sections[ROWS].buckets:
+            touched, untouched = base, base.limit(0)
         else:
-            return merge(base, folded, self.endpoint).drop(*MERGE_DETAILS)
-        return merge(touched, folded, self.endpoint).drop(*MERGE_DETAILS).unionByName(untouched)
+            touched, untouched = sieve(base, changes, on)
+        return self._only(self._merged(touched, changes, version), columns), self._only(untouched, columns)
+
+    def has_initial_base(self, version: Version) -> bool:
+        """Whether the base holds only rows from before any load, so that all loaded rows are pending changes."""
+        return LAST_POSITION not in StructType.fromDDL(version.sections[ROWS].schema).names
 
     def revisions(self, version: Version) -> DataFrame:
         """Each key once for every upsert with ``note_revisions`` that inserted it or gave it another fingerprint."""
@@ -227,6 +254,14 @@ class StagingTable:
             rows = small_frame(self.spark, [], self.endpoint.schema) if self._initial is None else self._initial
         return conform(rows, self.endpoint, dict.fromkeys(position_columns(self.endpoint), POSITION_TYPE))
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, version: Version) -> DataFrame:
+        buckets = version.sections[ROWS].buckets
+        folded = fold(buckets.align(changes) if buckets else changes, self.endpoint)
+        return merge(stored, folded, self.endpoint).drop(*MERGE_DETAILS)
+
+    def _only(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.select(*dict.fromkeys([*self.endpoint.keys, *columns, LAST_POSITION])) if columns else rows
+
     def _few_changes(self, version: Version) -> bool:
         """Whether the changed keys can be broadcast, which spares the base a shuffle."""
         return version.rows(CHANGES) <= BROADCAST_ROWS and self.folder.size(version.parts(CHANGES)) <= BROADCAST_BYTES

@@ -48,9 +48,18 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Yields a list that holds, once the block has ended, how many rows each of its stages shuffled."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark):
+    """Like ``shuffled_rows``, for the rows that each stage read from files. A cached block counts as one."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _per_stage(spark, measure):
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -60,9 +69,9 @@ def shuffled_rows(spark):
     tracker, core = context.statusTracker(), context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    # A long session forgets skipped stages first. They shuffled nothing.
+    # A long session forgets skipped stages first. They read and shuffled nothing.
     for stage in filter(tracker.getStageInfo, stages):
-        counts.append(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+        counts.append(measure(core.statusStore().lastStageAttempt(stage)))
 
 
 @contextmanager

@@ -2,15 +2,17 @@
 
 import pytest
 
-from quayside.endpoints import PAYMENTS
+from quayside.endpoints import ORDERS, PAYMENTS
 from quayside.operators import joins
 from quayside.operators.joins import matching, sieve
+from quayside.plans import several_runs
+from quayside.plans.load import judge_pending
 from quayside.plans.several_runs import load_in_several_runs, load_up_to, with_changed_runs
 from quayside.sinks import staging
 from quayside.sinks.staging import StagingTable
 from tests.support import expected
-from tests.support.compare import assert_same_rows, rows_of, settings, shuffled_rows
-from tests.support.made_up import frame, response
+from tests.support.compare import assert_same_rows, rows_of, scanned_rows, settings, shuffled_rows
+from tests.support.made_up import frame, response, write_dataset
 
 
 @pytest.fixture
@@ -47,6 +49,59 @@ def test_rows_that_no_run_touches_are_not_shuffled(spark, tmp_path, many_changes
     assert 0 < sum(shuffled) < 500
 
 
+@pytest.mark.parametrize(("broadcast_rows", "scans"), [(1000, 1), (0, 2)])
+def test_counting_the_runs_adds_no_scan_of_the_base(
+    spark, tmp_path, all_tables_large, monkeypatch, broadcast_rows, scans
+):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", broadcast_rows)
+    table = payments_table(spark, tmp_path, orders=5000)
+    load_up_to(table, frame(spark, "api_responses", [paid(1, o1=1, new=1)]), 1)
+    with scanned_rows(spark) as scanned:
+        counts = changed_runs(table)
+    assert counts == {f"o{number}": 0 for number in range(5000)} | {"o1": 1, "new": 1}
+    assert sum(scanned) // 5000 == scans
+
+
+def test_the_stored_hashes_are_found_in_one_scan_of_the_base(spark, tmp_path):
+    table = payments_table(spark, tmp_path, orders=5000)
+    responses = frame(spark, "api_responses", [paid(1, o1=1), paid(2, o1=1, o2=2)])
+    load_up_to(table, responses, 1)
+    with scanned_rows(spark) as scanned:
+        judged = rows_of(judge_pending(table, responses, table.folder.current()).select("response_id", "fresh_records"))
+    assert judged == [(2, 1)]
+    assert sum(scanned) // 5000 == 1
+
+
+def test_a_run_does_not_read_the_responses_of_earlier_runs(spark, tmp_path, monkeypatch):
+    load_in, offered = several_runs.load_in, []
+
+    def noting(transaction, table, responses, **options):
+        offered.append(sorted(row.response_id for row in responses.collect()))
+        return load_in(transaction, table, responses, **options)
+
+    monkeypatch.setattr(several_runs, "ENDPOINTS", [PAYMENTS])
+    monkeypatch.setattr(several_runs, "load_in", noting)
+    data = write_dataset(tmp_path, api_responses=[paid(number, o=number) for number in (1, 2, 2, 3, 4, 5)])
+    assert rows_of(load_in_several_runs(spark, data).select("key_id", "changed_runs")) == [("o", 3)]
+    assert offered == [[1, 2, 2], [3], [4, 5]]
+
+
+def test_nulls_overwrite_and_insert_only_values_last_before_and_after_a_rewrite(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "REWRITE_AT_SHARE", 100)
+    stored = [{"order_id": "a", "product_id": "p", "quantity": 1}, {"order_id": "b"}, {"order_id": "", "quantity": 3}]
+    table = StagingTable(spark, ORDERS, str(tmp_path), frame(spark, "stg_orders", stored))
+    sent = [{"order_id": key, "product_id": "new"} for key in "abcc"]
+    late = [{"order_id": key, "product_id": "late", "quantity": 9} for key in "ac"]
+    rows = [response(1, "orders", sent), response(2, "orders", [{"order_id": None}]), response(3, "orders", late, 0)]
+    for last_id, product in ((2, "new"), (3, "late")):
+        load_up_to(table, frame(spark, "api_responses", rows), last_id)
+        found = sorted(rows_of(table.read(columns=["order_id", "product_id", "quantity"])))
+        assert found == [("", None, 3), ("a", "p", None), ("b", None, None), ("c", product, None)]
+        assert_same_rows(rows_of(table.read(columns=["quantity"])), [row[2:] for row in found])
+        assert changed_runs(table) == {"": 0, "a": 1, "b": 1, "c": 1}
+        table.compact()
+
+
 def test_a_restart_counts_each_run_once_across_rewrites(spark, tmp_path, stop_at_commit):
     table = payments_table(spark, tmp_path, orders=2)
     responses = frame(spark, "api_responses", [paid(1, o1=1, new=1), paid(2, o1=2), paid(3, minute=0, o1=3)])
