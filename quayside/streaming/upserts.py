@@ -33,10 +33,10 @@ def upsert_messages(transaction: Transaction, table: StagingTable, messages: Dat
     """Applies the valid records of the table's topic, sets the other messages aside, and returns the changes."""
     endpoint = table.endpoint
     with cached(parse_messages(messages, [endpoint], whole_row)) as parsed:
-        set_aside = transaction.meanwhile(_set_aside, transaction, dead_letters(parsed))
         records = as_changes(valid_records(parsed), endpoint, MESSAGE_ORDER)
         written, changes = table.write_changes(fold(records, endpoint))
-        set_aside.result()
+        # Only now is the cache filled. A job that ran alongside would parse the messages again on other executors.
+        _set_aside(transaction, dead_letters(parsed))
     table.add_changes(transaction, written)
     return changes
 
@@ -70,6 +70,8 @@ def start_topic_upserts(
             upsert(tables[0])
         else:
             with cached(batch.rows):
+                # Fills the cache, or else each table's job may fetch the batch from the source for itself.
+                batch.rows.count()
                 run_concurrently(messages.sparkSession, upsert, tables)
 
     run_concurrently(messages.sparkSession, StagingTable.create, tables)
@@ -118,12 +120,12 @@ def stream_topics_to_staging(
     data, store = Dataset(spark, data_dir), output or new_folder(spark, "store")
     tables = [data.table(endpoint, store) for endpoint in TOPIC_ENDPOINTS]
     start_topic_upserts(watch_messages(data, source), tables, f"{store}/checkpoints/all_topics").awaitTermination()
+    shown = ["order_id", HASH_COLUMN]
     return union_all(
-        table.read_with_positions().selectExpr(
+        table.read_with_positions(columns=shown).selectExpr(
             f"{literal(table.endpoint.name)} AS table_name",
             *table.endpoint.common_key,
-            "order_id",
-            HASH_COLUMN,
+            *shown,
             f"{LAST_POSITION}.time AS last_msg_time",
         )
         for table in tables

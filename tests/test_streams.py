@@ -15,13 +15,14 @@ from quayside.sinks.staging import StagingTable
 from quayside.sinks.versions import VersionedFolder
 from quayside.sources.landing import RESPONSE_SCHEMA
 from quayside.sources.topics import MESSAGE_SCHEMA
+from quayside.streaming import upserts
 from quayside.streaming.consumers import catch_up_group, start_dead_letters
 from quayside.streaming.payment_streams import start_payment_match
 from quayside.streaming.runtime import watch_folder
 from quayside.streaming.seller_sales import SELLER_SALES, seller_sales, start_seller_sales
 from quayside.streaming.upserts import DEAD_LETTERS, start_response_load, start_topic_upserts
 from tests.support import expected
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, scanned_rows
 from tests.support.made_up import START, frame, land, message, response, write_dataset
 from tests.support.rules import md5
 
@@ -98,6 +99,40 @@ def test_a_continuous_upsert_takes_late_and_repeated_messages(spark, tmp_path, d
     assert rows_of(table.folder.read(DEAD_LETTERS).select("reason", "msg_value")) == [("bad_json", b"{")]
 
 
+def test_routed_tables_are_listed_in_one_scan_whatever_the_messages(spark, tmp_path):
+    stored = [{"order_id": f"o{n}", "order_item_id": 1, "payment_sequential": 1} for n in range(1000)]
+    values = [stored[1], stored[1] | {"order_id": "new"}, {"order_id": None}, {}, b"", None]
+    topics = ("orders", "order_items", "payments")
+    sent = [message(topic, offset, value) for topic in topics for offset, value in enumerate(values)]
+    sent += [message("feedback", n, {"feedback_id": key, "order_id": "sent"}) for n, key in enumerate("abc")]
+    feedback = [{"feedback_id": "a", "order_id": "kept"}, {"feedback_id": "b"}]
+    tables = {f"stg_{topic}": stored for topic in topics}
+    data = write_dataset(tmp_path / "data", topic_messages=sent * 2, stg_feedback=feedback, **tables)
+    result = JOBS["stream_topics_to_staging"](spark, data, str(tmp_path / "store"))
+    with scanned_rows(spark) as scanned:
+        assert_right("stream_topics_to_staging", result, data)
+    assert sum(scanned) // len(stored) == len(tables)
+
+
+def test_jobs_share_a_batch_only_once_it_is_cached(spark, tmp_path, deliver, monkeypatch):
+    filled = []
+
+    def noting(step):
+        def run(rows, *arguments):
+            filled.append(rows._jdf.queryExecution().withCachedData().cacheBuilder().isCachedColumnBuffersLoaded())
+            return step(rows, *arguments)
+
+        return run
+
+    for name in ("parse_messages", "dead_letters"):
+        monkeypatch.setattr(upserts, name, noting(getattr(upserts, name)))
+    tables = [StagingTable.in_store(spark, endpoint, str(tmp_path)) for endpoint in (ORDERS, PAYMENTS)]
+    stream = deliver(message("orders", 1, {"order_id": "a"}), message("payments", 1, b"{"))
+    start_topic_upserts(stream, tables, str(tmp_path / "progress")).awaitTermination()
+    assert filled == [True] * 4
+    assert [(table.read().count(), table.folder.read(DEAD_LETTERS).count()) for table in tables] == [(1, 0), (0, 1)]
+
+
 def test_a_restart_remembers_dead_letters_and_takes_old_files(spark, tmp_path, deliver):
     first, second = message("orders", 1, b"\xff"), message("payments", 2, {"order_id": "a", "payment_value": None})
     start_dead_letters(deliver(first), str(tmp_path)).awaitTermination()
