stream_seller_sales: update the totals with fewer scans

Symptom: A batch read the stored seller totals three times, and went through the item table twice more for its deltas even when it had just rewritten that whole table.
Evidence: On the 0.02 GB input the job read 2,574,689 rows in 115 stages and shuffled 66 MB, with 68 MB in its largest task. The two batches that rewrote the items spent 37 stages and 580,866 rows on their totals.
Fix: After a rewrite the totals are summed from the new items in one scan. Other batches still patch only their sellers, and look up those sellers' stored totals once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 652 s, shuffle 0.52 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 136 MB; at 6 GB of input CPU 1912 -> 1474 s, shuffle 2.93 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 14.32 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 235 -> 105 MB; with hot keys, at 1 GB of input CPU 914 -> 681 s, shuffle 0.51 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.45 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 143 -> 135 MB.

@@ -41,5 +41,9 @@ class PatchedTable:
         patches = rows.select(*self.keys, F.struct("*").alias("row")).unionByName(touched, allowMissingColumns=True)
         transaction.append(self._patches, patches.withColumn("revision", F.lit(transaction.draft.number)))
         if transaction.draft.rows(self._patches) > REWRITE_AT_SHARE * transaction.draft.rows(self.section):
-            transaction.replace(self.section, self.read(transaction.draft))
-            del transaction.draft.sections[self._patches]
+            self.replace(transaction, self.read(transaction.draft))
+
+    def replace(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Makes the rows the table's whole content, which leaves no patches."""
+        transaction.replace(self.section, rows)
+        transaction.draft.sections.pop(self._patches, None)

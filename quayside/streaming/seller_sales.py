@@ -13,7 +13,7 @@ from quayside.operators.joins import narrowed
 from quayside.operators.upsert import merge
 from quayside.sinks.patches import PatchedTable
 from quayside.sinks.staging import StagingTable
-from quayside.sinks.versions import Transaction
+from quayside.sinks.versions import ROWS, Transaction
 from quayside.sources.dataset import Dataset
 from quayside.streaming.runtime import Batch, start_batches, watch_messages
 from quayside.streaming.upserts import upsert_messages
@@ -46,26 +46,36 @@ def _summed(terms: DataFrame, *more: str) -> DataFrame:
 
 
 def _apply_batch(transaction: Transaction, items: StagingTable, messages: DataFrame) -> None:
-    """Upserts the items, subtracts their old versions from their sellers' totals and adds the new ones."""
+    """Upserts the items, subtracts their old versions from their sellers' totals and adds the new ones.
+
+    If the upsert has just rewritten all items, they are summed afresh instead, which takes a single scan.
+    """
     before, sales = items.folder.current(), seller_sales(items)
     changes = upsert_messages(transaction, items, messages)
     latest = items.read(transaction.draft)
-    if before is None or SELLER_SALES not in before.sections:
-        transaction.replace(SELLER_SALES, _summed(_gained(latest)))
+    if before is None or SELLER_SALES not in before.sections or before.parts(ROWS) != transaction.draft.parts(ROWS):
+        sales.replace(transaction, _summed(_gained(latest)))
         return
     with cached(items.rows_for(changes, before)) as old:
         moves = _gained(merge(old, changes, ORDER_ITEMS)).unionByName(_lost(old), allowMissingColumns=True)
-        with cached(_summed(moves, "max(lost_time) AS lost_time")) as deltas:
-            sales.patch(transaction, deltas.select("seller_id"), _adjusted(sales.read(before), deltas, latest))
+        with (
+            cached(_summed(moves, "max(lost_time) AS lost_time")) as deltas,
+            cached(_previous(sales.read(before), deltas)) as previous,
+        ):
+            sales.patch(transaction, deltas.select("seller_id"), _adjusted(previous, deltas, latest))
+
+
+def _previous(totals: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The stored totals of the sellers that have deltas, with the latest times that they lost and gained."""
+    return totals.join(deltas.selectExpr("seller_id", "lost_time", "last_msg_time AS gained_time"), "seller_id")
 
 
-def _adjusted(totals: DataFrame, deltas: DataFrame, items: DataFrame) -> DataFrame:
+def _adjusted(previous: DataFrame, deltas: DataFrame, items: DataFrame) -> DataFrame:
     """The new totals of the sellers that have deltas.
 
     A latest time cannot be corrected by subtraction. It is looked up in the items again, but only for a seller who
     lost the item that had it and gained no later one.
     """
-    previous = totals.join(deltas.selectExpr("seller_id", "lost_time", "last_msg_time AS gained_time"), "seller_id")
     is_stale = F.expr("(lost_time >= last_msg_time AND (gained_time >= lost_time) IS NOT TRUE) IS TRUE")
     terms = [deltas, previous.withColumn("last_msg_time", F.when(~is_stale, F.col("last_msg_time")))]
     stale = previous.where(is_stale).select("seller_id")

@@ -19,7 +19,7 @@ from quayside.streaming import upserts
 from quayside.streaming.consumers import catch_up_group, start_dead_letters
 from quayside.streaming.payment_streams import start_payment_match
 from quayside.streaming.runtime import watch_folder
-from quayside.streaming.seller_sales import SELLER_SALES, seller_sales, start_seller_sales
+from quayside.streaming.seller_sales import SELLER_SALES, _apply_batch, seller_sales, start_seller_sales
 from quayside.streaming.upserts import DEAD_LETTERS, start_response_load, start_topic_upserts
 from tests.support import expected
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, scanned_rows
@@ -214,6 +214,49 @@ def test_a_moved_item_patches_only_its_two_sellers(spark, tmp_path, deliver):
     ]
 
 
+def sold(offset, order_id, seller, price=1):
+    record = {"order_id": order_id, "order_item_id": 1, "seller_id": seller, "price": price}
+    return message("order_items", offset, record)
+
+
+def rows_read_for(items, messages):
+    """Applies one batch to the items and their sellers' totals, and tells how many stored rows that read."""
+    with scanned_rows(items.spark) as scanned, items.folder.transaction() as transaction:
+        _apply_batch(transaction, items, frame(items.spark, "topic_messages", messages))
+    return sum(scanned)
+
+
+def test_a_small_batch_reads_the_items_and_the_totals_once(spark, tmp_path):
+    items = StagingTable(spark, ORDER_ITEMS, str(tmp_path))
+    rows_read_for(items, [sold(n, f"o{n}", f"s{n}") for n in range(1000)])
+    assert rows_read_for(items, [sold(1000, "o1", "s1", price=5)]) // 1000 == 2
+    assert rows_of(seller_sales(items).read().where("revenue != 1").select("seller_id", "revenue")) == [("s1", 5.0)]
+
+
+def test_a_batch_that_rewrites_the_items_sums_them_in_one_more_scan(spark, tmp_path):
+    items = StagingTable(spark, ORDER_ITEMS, str(tmp_path))
+    rows_read_for(items, [sold(n, f"o{n}", f"s{n % 7}") for n in range(600)])
+    scans = rows_read_for(items, [sold(1000 + n, f"o{n}", f"s{n % 5}") for n in range(500, 1000)]) // 1000
+    assert scans == 3, "two for the rewrite and one for the totals"
+    assert rows_of(seller_sales(items).read().selectExpr("count(1)", "sum(items)")) == [(7, 1000)]
+
+
+def test_patched_and_fresh_totals_agree_on_null_repeated_late_and_empty_messages(spark, tmp_path):
+    first = [sold(10, "a", "gone"), sold(11, "b", None), *(sold(n, f"o{n}", f"s{n}") for n in range(12, 30))]
+    patched = [sold(30, "a", "passing"), sold(31, "b", "unpriced", None), sold(1, "o12", "late"), sold(32, None, "s")]
+    rewritten = [sold(40, "a", None), *patched, *(sold(n, f"o{n}", "s12") for n in range(41, 55))]
+    items, sent, layouts = StagingTable(spark, ORDER_ITEMS, str(tmp_path / "items")), [], []
+    for batch in (first, patched * 2, rewritten, [message("order_items", 60, b"")]):
+        rows_read_for(items, batch)
+        sent += batch
+        data = write_dataset(tmp_path / f"data{len(sent)}", topic_messages=sent)
+        wanted = [(seller, *totals) for seller, _, *totals in expected.stream_seller_sales(expected.World(data))]
+        found = seller_sales(items).read().select("seller_id", "items", "revenue", "last_msg_time")
+        assert_same_rows(rows_of(found), wanted)
+        layouts.append(bool(items.folder.current().rows(f"{SELLER_SALES}_patches")))
+    assert layouts == [False, True, False, False]
+
+
 def test_a_response_stream_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "scratch"))
     land(tmp_path / "landing", "api_responses", [response(1, "payments", [{"order_id": "o"}])])
